@@ -141,8 +141,8 @@ def sample_values(df: DataFrame, n: int = 3, order_by: str | None = None) -> dic
             key = quoted(order_by) if order_by else value
             is_next = f"{value} IS NOT NULL" + (f" AND {key} > :key{index}" if last_keys else "")
             minima.append(f"min(if({is_next}, struct({key}, {value}), NULL))")
-        query = f"SELECT {', '.join(minima)} FROM {{table}}"
-        picks = df.sparkSession.sql(query, args=last_keys, table=df).first()
+        selected = ", ".join(minima).replace("{", "{{").replace("}", "}}")
+        picks = df.sparkSession.sql(f"SELECT {selected} FROM {{df}}", last_keys, df=df).first()
         found = {name: pick for name, pick in zip(open_columns, picks) if pick is not None}
         if not found:
             break

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +100,11 @@ def _leaves(regressor: Regressor, training: DataFrame) -> list[Leaf]:
         lambda: _nodes(regressor, training),
         lambda: _rows_per_leaf(regressor, training),
     )
+    weights = np.array(regressor.model.treeWeights)
+    if isinstance(regressor.model, RandomForestRegressionModel):
+        weights /= weights.sum()
     leaves = []
-    for tree, weight in enumerate(regressor.model.treeWeights):
+    for tree, weight in enumerate(weights):
         splits = {node.id: node for node in nodes if node.tree == tree}
         # Nodes and leaves are both numbered in pre-order, so children follow their parent.
         ends = sorted(node.id for node in splits.values() if node.left < 0)

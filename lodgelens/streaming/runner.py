@@ -7,12 +7,12 @@ warehouse goes on where it stopped and picks up the files that arrived in betwee
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lodgelens.session import session_options
 from lodgelens.sources.files import Files
 from lodgelens.sources.schemas import Dataset
 from lodgelens.sources.snapshot import Snapshot
@@ -96,24 +96,9 @@ def _drain(
 ) -> None:
     checkpoint = warehouse.path(f"_streams/{name}")
     # A query copies the session's options as it starts.
-    with _session_options(spark, options):
+    with session_options(spark, options):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
