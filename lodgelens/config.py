@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
@@ -27,10 +28,10 @@ class ModelSettings:
     ridge_penalty: float = 0.001
     forest_trees: int = 24
     forest_depth: int = 7
-    boosting_trees: int = 12
-    boosting_depth: int = 4
-    boosting_step: float = 0.4
-    min_leaf_rows: int = 5
+    boosting_trees: int = 16
+    boosting_depth: int = 3
+    boosting_step: float = 0.25
+    min_leaf_rows: int = 10
 
     def __post_init__(self) -> None:
         if self.folds < 2:
@@ -59,6 +60,8 @@ class Settings:
         high_vif_above: Variance inflation factor beyond which a predictor is flagged.
         seed: Seed of every sample, fold and model.
         stream_batches: Micro-batches that a stream splits its backlog into.
+        paths: Inputs that lie outside the input folder, by name: listings, calendar, reviews,
+            neighbourhoods, boundaries or deliveries.
     """
 
     market_name: str = "unnamed market"
@@ -77,6 +80,7 @@ class Settings:
     high_vif_above: float = 5.0
     seed: int = 42
     stream_batches: int = 3
+    paths: Mapping[str, str] = field(default_factory=dict)
     limits: Limits = Limits()
     model: ModelSettings = ModelSettings()
 
@@ -89,7 +93,7 @@ DEFAULT_SETTINGS = Settings()
 
 
 def load_settings(path: str | Path) -> Settings:
-    """Read settings from a TOML file with optional ``[limits]`` and ``[model]`` sections."""
+    """Read settings from a TOML file with optional sections paths, limits and model."""
     values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     if "snapshot_date" in values:
         values["snapshot_date"] = str(values["snapshot_date"])

@@ -19,7 +19,8 @@ _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
 def _cast_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    return F.regexp_extract(text, rf"\A{pattern}\z", 0).try_cast(data_type)
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
 
 
 def parse_whole(text: ColumnOrName) -> Column:
@@ -39,12 +40,12 @@ def parse_decimal(text: ColumnOrName) -> Column:
 
 def parse_money(text: ColumnOrName) -> Column:
     """``$1,250.50`` as 1250.5."""
-    return parse_decimal(F.regexp_replace(text, "[$,]", ""))
+    return parse_decimal(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
 def parse_percentage(text: ColumnOrName) -> Column:
     """``94%`` as 0.94. Rates beyond 100% are kept as they are."""
-    return parse_decimal(F.regexp_replace(text, "%", "")) / 100
+    return parse_decimal(F.replace(text, F.lit("%"))) / 100
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,18 @@ def derive(df: DataFrame, derivations: Iterable[Derivation]) -> DataFrame:
     return df.withColumns({each.name: each.column() for each in applicable(df, derivations)})
 
 
+def evaluate_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep later filters on costly derived columns from computing them all over again.
+
+    The optimiser copies a column's whole expression into each filter that it pushes down, but it
+    cannot push one through a generator. Filters on the other columns still reach the scan.
+    """
+    if not columns:
+        return df
+    others = (name for name in df.columns if name not in columns)
+    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(df.columns)
+
+
 def audit_nulls(
     df: DataFrame, derivations: Iterable[Derivation], flags: Mapping[str, Column] | None = None
 ) -> DataFrame:

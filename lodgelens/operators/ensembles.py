@@ -1,0 +1,36 @@
+"""MLlib's tree ensembles, without a cost that PySpark adds to every fit.
+
+While PySpark lists a new model's parameters it also evaluates the cached property ``trees``, at
+about a hundred JVM calls per tree. As a plain property, it is evaluated only when it is used.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+
+
+class _ForestModel(RandomForestRegressionModel):
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _BoostedModel(GBTRegressionModel):
+    @property
+    def trees(self):
+        return super().trees
+
+
+class RandomForest(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
+class BoostedTrees(GBTRegressor):
+    def _create_model(self, java_model) -> GBTRegressionModel:
+        return _BoostedModel(java_model)

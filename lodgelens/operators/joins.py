@@ -28,14 +28,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a dimension with one row per ``key``; ``how`` is left or inner.
+    """Join ``rows`` to a dimension on ``key``; ``how`` is left, inner or left_semi.
 
     A dimension that is measured to be small is broadcast. Otherwise each hot key is salted over
     as many tasks as its share of the rows calls for, and only its dimension row is repeated.
     The dimension is read twice, so pass one that is stored or cheap to compute.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is a left or inner join, not {how!r}")
+    if how not in ("left", "inner", "left_semi"):
+        raise ValueError(f"a lookup is a left, inner or left_semi join, not {how!r}")
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
     hot = F.broadcast(_hot_keys(rows, key))
@@ -77,4 +77,4 @@ def keep_large_groups(df: DataFrame, group: str, min_size: int) -> DataFrame:
     """The rows of the non-null groups that have at least ``min_size`` of them."""
     sizes = df.groupBy(group).agg(F.count("*").alias("_rows"))
     large = materialize(sizes.where(F.col("_rows") >= min_size).select(group))
-    return lookup(df, large, group, "inner")
+    return lookup(df, large, group, "left_semi")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def latest_per_key(
     return df.groupBy(*key).agg(latest.alias("_latest")).select("_latest.*")
 
 
+def thin_copies(df: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of rows, with no shuffle.
+
+    On a stream ``dropDuplicates`` has no partial step, so without this every copy of a row that is
+    resent over and over would travel to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return df.mapInArrow(thin, df.schema)
+
+
 class Merge(NamedTuple):
     """The merged ``rows``, and the ``actions`` (inserted or updated) of the keys that changed."""
 

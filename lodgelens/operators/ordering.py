@@ -28,7 +28,7 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> D
     """Put a column ``name`` first that counts from 1, without gaps, along a unique order."""
     ordered = in_slices(df, order_by).sortWithinPartitions(*order_by)
     sliced = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    if _is_one_slice(sliced):
+    if _is_one_partition(sliced):
         return sliced.select((F.col("_id") + 1).alias(name), "*").drop(SLICE, "_id")
     # One row per shuffle partition, which bounds both the window and the broadcast.
     sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
@@ -47,16 +47,17 @@ def running_totals(
 
     Adds ``<amount>_so_far``, which includes the row itself, and the group's ``<amount>_total``.
     """
-    sliced = materialize(in_slices(df, [*by, *order_by]))
-    if _is_one_slice(sliced):
+    stored = materialize(df)
+    if _is_one_partition(stored):
         # Adaptive execution found the input tiny. Saying so spares every later shuffle.
-        rows = sliced.coalesce(1)
+        rows = stored.coalesce(1).withColumn(SLICE, F.spark_partition_id())
         within = Window.partitionBy(*by, SLICE)
         so_far = within.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
         totals = {f"{amount}_total": F.sum(amount).over(within) for amount in amounts}
         running = {f"{amount}_so_far": F.sum(amount).over(so_far) for amount in amounts}
         return rows.withColumns(running | totals).drop(SLICE)
 
+    sliced = materialize(in_slices(stored, [*by, *order_by]))
     rows = sliced.unionByName(_opening_balances(sliced, amounts, by), allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*by, SLICE)
@@ -82,8 +83,8 @@ def _opening_balances(sliced: DataFrame, amounts: Sequence[str], by: Sequence[st
     )
 
 
-def _is_one_slice(sliced: DataFrame) -> bool:
-    return sliced.rdd.getNumPartitions() <= 1
+def _is_one_partition(stored: DataFrame) -> bool:
+    return stored.rdd.getNumPartitions() <= 1
 
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:

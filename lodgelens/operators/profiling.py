@@ -12,7 +12,7 @@ from functools import reduce
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
@@ -62,27 +62,32 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's type, ``n_rows``, ``n_missing``, ``pct_missing`` and exact ``n_unique``.
 
-    All cells of all tables go through the same two aggregations. Every stored column is read
-    once, and a repeated value leaves its task only once.
+    The cells of all tables are counted together, as whole numbers, reals or texts. Every stored
+    column is read once, and a repeated value leaves its task only once.
     """
-    cells, first_number = [], 0
+    cells_by_kind, first_number = defaultdict(list), 0
     for df in tables.values():
-        by_kind = defaultdict(list)
+        values_by_kind = defaultdict(dict)
         for number, (name, data_type) in enumerate(df.dtypes, first_number):
             kind, value = _identity(name, data_type)
-            by_kind[kind].append(f"{number}, {value}")
-        cells += [
-            df.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_number, {kind})")
-            for kind, pairs in by_kind.items()
-        ]
+            values_by_kind[kind][str(number)] = value
+        for kind, values in values_by_kind.items():
+            cells = df.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (i, value)")
+            number = f"array({', '.join(values)})[i] AS column_number"
+            cells_by_kind[kind].append(cells.selectExpr(number, "value"))
         first_number += len(df.columns)
-    all_cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cells)
-    is_missing = " AND ".join(f"{kind} IS NULL" for kind in all_cells.columns[1:])
-    values = all_cells.groupBy(all_cells.columns).agg(F.count("*").alias("n"))
-    counts = values.groupBy("column_number").agg(
-        F.sum("n").alias("n_rows"),
-        F.expr(f"sum(if({is_missing}, n, 0))").alias("n_missing"),
-        F.expr(f"count_if(NOT ({is_missing}))").alias("n_unique"),
+    distinct_values = (
+        reduce(DataFrame.union, cells)
+        .groupBy("column_number", "value")
+        .agg(F.count("*").alias("n"))
+        .selectExpr("column_number", "value IS NULL AS is_missing", "n")
+        for cells in cells_by_kind.values()
+    )
+    per_column = reduce(DataFrame.union, distinct_values).groupBy("column_number")
+    counts = per_column.agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(if(is_missing, n, 0)) AS n_missing"),
+        F.expr("count_if(NOT is_missing) AS n_unique"),
     )
     return _for_every_column(tables, counts).selectExpr(
         "* EXCEPT (n_unique)", f"{_PCT_MISSING} AS pct_missing", "n_unique"
@@ -124,35 +129,47 @@ def _for_every_column(tables: Mapping[str, DataFrame], counts: DataFrame) -> Dat
     return named.fillna(0).drop("column_number")
 
 
-def sample_values(df: DataFrame, n: int = 3, order_by: str | None = None) -> dict[str, list[str]]:
-    """Up to ``n`` example values of each column, as text.
+def first_values(df: DataFrame, order_by: str, n: int = 3) -> dict[str, list[str]]:
+    """Each column's first ``n`` values along a unique order, as text, repeats included.
 
-    With ``order_by``, a unique column, they are the first values along it, repeats included.
-    Without it, they are the smallest distinct values. Each scan finds every column's next
-    example as a plain minimum, which is far cheaper than sorting or shuffling all cells.
+    One top-k scan settles every well-filled column. Further scans read only the sparse columns
+    that are left, and each settles at least one more.
     """
     samples: dict[str, list[str]] = {name: [] for name in df.columns}
     values = {name: _present(name, data_type) for name, data_type in df.dtypes}
-    open_columns, last_keys = df.columns, {}
-    for _ in range(n):
-        minima = []
-        for index, name in enumerate(open_columns):
-            value = values[name]
-            key = quoted(order_by) if order_by else value
-            is_next = f"{value} IS NOT NULL" + (f" AND {key} > :key{index}" if last_keys else "")
-            minima.append(f"min(if({is_next}, struct({key}, {value}), NULL))")
-        selected = ", ".join(minima).replace("{", "{{").replace("}", "}}")
-        picks = df.sparkSession.sql(f"SELECT {selected} FROM {{df}}", last_keys, df=df).first()
-        found = {name: pick for name, pick in zip(open_columns, picks) if pick is not None}
-        if not found:
-            break
-        for name, (_, value) in found.items():
-            samples[name].append(_as_text(value))
-        open_columns = list(found)
-        last_keys = {f"key{index}": key for index, (key, _) in enumerate(found.values())}
+    unsettled = df.columns
+    while unsettled:
+        cells = [values[name] for name in unsettled]
+        enough = n * len(unsettled)
+        filled = df.where(" OR ".join(f"{cell} IS NOT NULL" for cell in cells))
+        rows = filled.orderBy(F.asc_nulls_last(order_by)).limit(enough).selectExpr(*cells).collect()
+        for name, column in zip(unsettled, zip(*rows)):
+            samples[name] = [_as_text(value) for value in column if value is not None][:n]
+        unsettled = [name for name in unsettled if len(samples[name]) < n and len(rows) == enough]
     return samples
 
 
+def smallest_values(df: DataFrame, n: int = 3) -> dict[str, list[str]]:
+    """Each column's ``n`` smallest distinct values, as text.
+
+    Each scan finds every column's next value as a plain minimum, which is far cheaper than
+    shuffling all distinct values.
+    """
+    found: dict[str, list[Any]] = {name: [] for name in df.columns}
+    values = {name: F.expr(_present(name, data_type)) for name, data_type in df.dtypes}
+
+    def next_smallest(name: str) -> Column:
+        value = values[name]
+        return F.min(F.when(value > F.lit(found[name][-1]), value) if found[name] else value)
+
+    for count in range(n):
+        if unsettled := [name for name in df.columns if len(found[name]) == count]:
+            for name, value in zip(unsettled, df.agg(*map(next_smallest, unsettled)).first()):
+                if value is not None:
+                    found[name].append(value)
+    return {name: list(map(_as_text, smallest)) for name, smallest in found.items()}
+
+
 def _as_text(value: Any) -> str:
     if isinstance(value, bool):
         return str(value).lower()

@@ -100,11 +100,8 @@ def box_summary(
     inside it. Values beyond that reach are outliers.
     """
     values = distribution(df, value, by)
-    quartiles = values.groupBy(*by).agg(
-        quantile(0.25).alias("q1"), median().alias("median"), quantile(0.75).alias("q3")
-    )
-    reach = (F.col("q3") - F.col("q1")) * whisker_reach
-    inside = F.col(VALUE).between(F.col("q1") - reach, F.col("q3") + reach)
+    quartiles = _quartiles_and_fences(values, by, whisker_reach)
+    inside = F.col(VALUE).between(F.col("lower_fence"), F.col("upper_fence"))
     return (
         attach(values, quartiles, by)
         .groupBy(*by)
@@ -118,6 +115,23 @@ def box_summary(
     )
 
 
+def outliers(df: DataFrame, value: str, group: str, whisker_reach: float = 1.5) -> DataFrame:
+    """The rows that ``box_summary`` counts as outliers, with their non-null group's fences."""
+    quartiles = _quartiles_and_fences(distribution(df, value, [group]), [group], whisker_reach)
+    fences = materialize(quartiles.select(group, "lower_fence", "upper_fence"))
+    inside = as_measure(value).between(F.col("lower_fence"), F.col("upper_fence"))
+    return lookup(df, fences, group, "inner").where(~inside)
+
+
+def _quartiles_and_fences(values: DataFrame, by: Sequence[str], whisker_reach: float) -> DataFrame:
+    quartiles = values.groupBy(*by).agg(
+        quantile(0.25).alias("q1"), median().alias("median"), quantile(0.75).alias("q3")
+    )
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * whisker_reach
+    return quartiles.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach})
+
+
 def approximate_quartiles(
     df: DataFrame, value: str, by: Sequence[str] = (), rank_error: float = 0.001
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lodgelens.functions.columns import as_measure
 from lodgelens.functions.distributions import chi_square_tail, f_tail, normal_tail
 from lodgelens.functions.labels import COHENS_D_CUTS, RANK_BISERIAL_CUTS, magnitude, p_display
-from lodgelens.operators.joins import attach
 from lodgelens.operators.ordering import running_totals
 from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, distribution, median, midrank
 

@@ -1,6 +1,6 @@
 """Ordinary least squares with classical inference, from a single aggregation of the data.
 
-Spark reduces the rows to counts, means and covariances. What is left to solve is a system with
+Spark reduces the rows to sums of products. What is left to solve is a system with
 one equation per term, whatever the number of rows.
 """
 
@@ -13,7 +13,7 @@ from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
@@ -66,32 +66,36 @@ def fit_least_squares(
     categories = categories or {}
     numeric = [target, *predictors]
     rows = df.dropna(subset=[*numeric, *categories])
-    doubles = [f"double({quoted(name)})" for name in numeric]
-    covariances = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(doubles, 2))
-    moments = rows.groupBy(*categories).agg(
-        F.count("*").alias("_n"),
-        F.expr(f"array({', '.join(f'avg({x})' for x in doubles)})").alias("_means"),
-        F.expr(f"array({', '.join(covariances)})").alias("_covariances"),
-    )
-    cells = sorted(collect_small(moments.where("_n > 0"), _MAX_LEVELS))
+    # Measured from any one row, plain sums keep their precision and a constant is exactly zero.
+    origin = np.array(rows.select(*map(quoted, numeric)).first() or [0] * len(numeric), float)
+    factors = ["1D", *(f"({quoted(x)} - {at!r}D)" for x, at in zip(numeric, origin.tolist()))]
+    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
+    moments = rows.groupBy(*categories).agg(F.expr(f"array({sums})").alias("_sums"))
+    cells = sorted(collect_small(moments.where("_sums[0] > 0"), _MAX_LEVELS))
     dummies = [
         Term(f"{prefix}_{level}", category, level)
         for category, prefix in categories.items()
         for level in sorted({cell[category] for cell in cells})[1:]
     ]
+    products = _cross_products(cells, len(factors), dummies)
+    n, totals = int(products[0, 0]), products[0, 1:]
+    means = np.pad(origin, (0, len(dummies))) + totals / max(n, 1)
+    scatter = products[1:, 1:] - np.outer(totals, totals) / max(n, 1)
+    terms = [*(Term(name, name) for name in predictors), *dummies]
+    return LinearFit(rows, target, terms, n, means, scatter)
+
 
-    sizes = np.array([cell["_n"] for cell in cells], dtype=float)
-    cell_means = np.array(
-        [cell["_means"] + [cell[term.source] == term.level for term in dummies] for cell in cells]
-    ).reshape(len(cells), len(numeric) + len(dummies))
-    means = sizes @ cell_means / max(sizes.sum(), 1)
-    scatter = ((cell_means - means).T * sizes) @ (cell_means - means)
-    within = np.zeros_like(scatter)
+def _cross_products(cells: Sequence[Row], width: int, dummies: Sequence[Term]) -> np.ndarray:
+    """Sums of products of the ``width`` factors and the dummies, from those of each cell."""
+    products = np.zeros((width + len(dummies), width + len(dummies)))
     for cell in cells:
-        within[np.triu_indices(len(numeric))] += np.multiply(cell["_covariances"], cell["_n"])
-    scatter += within + np.triu(within, 1).T
-    terms = [*(Term(name, name) for name in predictors), *dummies]
-    return LinearFit(rows, target, terms, int(sizes.sum()), means, scatter)
+        own = np.zeros((width, width))
+        own[np.triu_indices(width)] = cell["_sums"]
+        # Within a cell a dummy is either 0 or the same as the first factor, the constant 1.
+        widen = np.eye(len(products), width)
+        widen[width:, 0] = [cell[term.source] == term.level for term in dummies]
+        products += widen @ (own + np.triu(own, 1).T) @ widen.T
+    return products
 
 
 class LinearFit:
@@ -112,7 +116,7 @@ class LinearFit:
     ) -> None:
         """``means`` and ``scatter`` (centred cross-products) list the target, then the terms."""
         self.rows, self.target, self.terms, self.n = rows, target, list(terms), n
-        kept = _independent(scatter, means, n)
+        kept = _independent(scatter, n)
         self._estimable = [self.terms[index - 1] for index in kept]
         self._means = means[kept]
         self._scatter = scatter[np.ix_(kept, kept)]
@@ -122,7 +126,7 @@ class LinearFit:
         self.target_mean = float(means[0]) if n else math.nan
         self.df_model = len(kept)
         self.df_residual = max(n - len(kept) - 1, 0)
-        self._total_squares = float(scatter[0, 0]) if _varies(scatter, means, n, 0) else 0.0
+        self._total_squares = float(scatter[0, 0])
         left = self._total_squares - float(self._slopes @ scatter[kept, 0])
         self._residual_squares = left if left > _NOISE * self._total_squares else 0.0
 
@@ -213,16 +217,11 @@ class LinearFit:
         return float(np.linalg.cond(factor))
 
 
-def _varies(scatter: np.ndarray, means: np.ndarray, n: int, index: int) -> bool:
-    return scatter[index, index] > n * (_NOISE * means[index]) ** 2
-
-
-def _independent(scatter: np.ndarray, means: np.ndarray, n: int) -> list[int]:
+def _independent(scatter: np.ndarray, n: int) -> list[int]:
     """Indices of the terms that keep some variance once the earlier ones are accounted for."""
     left, kept = scatter.copy(), []
     for index in range(1, len(scatter)):
-        is_new = left[index, index] > _NOISE * scatter[index, index]
-        if is_new and _varies(scatter, means, n, index) and len(kept) < n - 1:
+        if left[index, index] > _NOISE * scatter[index, index] and len(kept) < n - 1:
             kept.append(index)
             left -= np.outer(left[index], left[index]) / left[index, index]
     return kept

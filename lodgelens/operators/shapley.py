@@ -10,9 +10,11 @@ lie, with no shuffle.
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,34 +32,45 @@ from lodgelens.session import collect_small, concurrently, shared_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_NODES = 1_000_000
-# A leaf with more features on its path is evaluated per row instead of from a table of all cases.
-_MAX_TABULATED_FEATURES = 8
-_ROWS_PER_TASK = 5000
+# Neighbouring leaves share a table of all cases as long as they have this many splits in all.
+_SPLITS_PER_TABLE = 8
+# Leaves below more splits than this are solved row by row, as their table would be too large.
+_MAX_TABULATED_SPLITS = 12
 
-# A leaf's weighted value and, by feature on its path, the (low, high] range that leads to it and
-# the share of training rows that the path's splits on that feature let through.
-Leaf = tuple[float, dict[int, tuple[float, float, float]]]
+
+class Split(NamedTuple):
+    feature: int
+    threshold: float
+
+
+class Leaf(NamedTuple):
+    """A leaf's weighted value, and its path: each split, whether it turns right there, and the
+    share of the training rows at that split that turn the same way."""
+
+    value: float
+    path: tuple[tuple[Split, bool, float], ...]
 
 
 def explain_trees(regressor: Regressor, training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, ``base_value`` and the arrays ``feature_values`` and ``contributions``.
 
     A row's contributions and the base value, which is the mean prediction over ``training``, add
-    up to its prediction. What is broadcast grows with the model, never with the data.
+    up to its prediction. What tasks are sent grows with the model, never with the data.
     """
     leaves = _leaves(regressor, training)
-    base_value = sum(value * np.prod([split[2] for split in path.values()]) for value, path in leaves)
-    shared = rows.sparkSession.sparkContext.broadcast(leaves)
+    base_value = sum(value * math.prod(share for _, _, share in path) for value, path in leaves)
     width = len(regressor.fill_values)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        games = None
+        blocks = None
         for batch in batches:
-            games = games or _games(shared.value)
+            blocks = blocks or _blocks(leaves)
             values = batch["feature_values"].flatten().to_numpy().reshape(-1, width).T.copy()
+            splits = {split for block in blocks for split in block.splits}
+            turns_right = {split: values[split.feature] > split.threshold for split in splits}
             contributions = np.zeros_like(values)
-            for game in games:
-                game.add_contributions(values, contributions)
+            for block in blocks:
+                block.add_contributions(turns_right, contributions)
             offsets = np.arange(0, contributions.size + 1, width, dtype=np.int32)
             column = pa.ListArray.from_arrays(offsets, contributions.T.ravel())
             yield batch.append_column("contributions", column)
@@ -105,29 +118,25 @@ def _leaves(regressor: Regressor, training: DataFrame) -> list[Leaf]:
         weights /= weights.sum()
     leaves = []
     for tree, weight in enumerate(weights):
-        splits = {node.id: node for node in nodes if node.tree == tree}
+        by_id = {node.id: node for node in nodes if node.tree == tree}
         # Nodes and leaves are both numbered in pre-order, so children follow their parent.
-        ends = sorted(node.id for node in splits.values() if node.left < 0)
+        ends = sorted(node.id for node in by_id.values() if node.left < 0)
         rows = {node_id: counts.get((tree, index), 0) for index, node_id in enumerate(ends)}
         if not all(rows.values()):
             raise ValueError("a leaf has no training rows: pass those the model was fitted on")
-        for node_id in sorted(splits.keys() - rows.keys(), reverse=True):
-            rows[node_id] = rows[splits[node_id].left] + rows[splits[node_id].right]
+        for node_id in sorted(by_id.keys() - rows.keys(), reverse=True):
+            rows[node_id] = rows[by_id[node_id].left] + rows[by_id[node_id].right]
 
-        pending = [(splits[0], {})]
+        pending = [(by_id[0], ())]
         while pending:
             node, path = pending.pop()
             if node.left < 0:
-                leaves.append((weight * node.value, path))
+                leaves.append(Leaf(float(weight) * node.value, path))
                 continue
-            low, high, share = path.get(node.feature, (-np.inf, np.inf, 1.0))
-            ranges = {
-                node.left: (low, min(high, node.threshold)),
-                node.right: (max(low, node.threshold), high),
-            }
-            for child, bounds in ranges.items():
-                narrowed = (*bounds, share * rows[child] / rows[node.id])
-                pending.append((splits[child], path | {node.feature: narrowed}))
+            split = Split(node.feature, node.threshold)
+            for child in (node.left, node.right):
+                turn = (split, child == node.right, rows[child] / rows[node.id])
+                pending.append((by_id[child], (*path, turn)))
     return leaves
 
 
@@ -157,39 +166,57 @@ def _rows_per_leaf(regressor: Regressor, training: DataFrame) -> dict[tuple[int,
     return {(tree, int(leaf)): count for tree, leaf, count in counts}
 
 
-def _games(leaves: Sequence[Leaf]) -> list[_LeafGame]:
-    depth = max(len(path) for _, path in leaves)
+def _blocks(leaves: Sequence[Leaf]) -> list[_Block]:
+    """Gather leaves, which come tree by tree in path order, into blocks with few splits each."""
+    depth = max(len(leaf.path) for leaf in leaves)
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
-    return [_LeafGame(leaf, (points + 1) / 2, weights / 2) for leaf in leaves if leaf[1]]
-
-
-class _LeafGame:
-    """What one leaf adds to each feature. It depends only on which of its ranges a row is in."""
-
-    def __init__(self, leaf: Leaf, points: np.ndarray, weights: np.ndarray) -> None:
-        value, self._path = leaf
-        self._shares = np.array([[share] for _, _, share in self._path.values()])
-        self._points, self._weights = points[:, None, None], value * weights[:, None, None]
+    quadrature = ((points[:, None, None] + 1) / 2, weights[:, None, None] / 2)
+    groups: list[tuple[set[Split], list[Leaf]]] = []
+    for leaf in leaves:
+        own = {split for split, _, _ in leaf.path}
+        if groups and len(groups[-1][0] | own) <= max(len(own), _SPLITS_PER_TABLE):
+            groups[-1][0].update(own)
+            groups[-1][1].append(leaf)
+        elif own:
+            groups.append((own, [leaf]))
+    return [_Block(sorted(splits), members, quadrature) for splits, members in groups]
+
+
+class _Block:
+    """What some leaves add to each feature, which depends only on a row's turns at their splits."""
+
+    def __init__(
+        self, splits: list[Split], leaves: list[Leaf], quadrature: tuple[np.ndarray, np.ndarray]
+    ) -> None:
+        self.splits, self._leaves, (self._points, self._weights) = splits, leaves, quadrature
+        self._features = sorted({split.feature for split in splits})
         self._table = None
-        if (depth := len(self._path)) <= _MAX_TABULATED_FEATURES:
-            self._table = self._solve(np.arange(2**depth) >> np.arange(depth)[:, None] & 1)
-
-    def _solve(self, inside: np.ndarray) -> np.ndarray:
-        """Shapley values by feature and case, given which ranges each case is inside."""
-        gain = inside - self._shares
-        factors = self._shares + self._points * gain
-        others = factors.prod(axis=1, keepdims=True) / factors
-        return gain * (self._weights * others).sum(axis=0)
-
-    def add_contributions(self, values: np.ndarray, contributions: np.ndarray) -> None:
-        """Both arrays have one row per feature and one column per explained row."""
-        inside = [
-            ((values[feature] > low) & (values[feature] <= high)).view(np.uint8)
-            for feature, (low, high, _) in self._path.items()
-        ]
+        if len(splits) <= _MAX_TABULATED_SPLITS:
+            cases = np.arange(2 ** len(splits))
+            self._table = self._solve({split: cases >> bit & 1 for bit, split in enumerate(splits)})
+
+    def _solve(self, turns_right: Mapping[Split, np.ndarray]) -> np.ndarray:
+        """Shapley values with one row per feature of the block and one column per case."""
+        total = np.zeros((len(self._features), len(turns_right[self.splits[0]])))
+        for value, path in self._leaves:
+            # A feature's factor: 1 or 0 if it is present, and its splits' shares if it is absent.
+            present, absent = np.ones_like(total), np.ones((len(total), 1))
+            for split, right, share in path:
+                place = self._features.index(split.feature)
+                present[place] *= turns_right[split] == right
+                absent[place] *= share
+            factors = absent + self._points * (present - absent)
+            others = factors.prod(axis=1, keepdims=True) / factors
+            total += value * (present - absent) * (self._weights * others).sum(axis=0)
+        return total
+
+    def add_contributions(
+        self, turns_right: Mapping[Split, np.ndarray], contributions: np.ndarray
+    ) -> None:
         if self._table is None:
-            contributions[list(self._path)] += self._solve(np.array(inside))
+            contributions[self._features] += self._solve(turns_right)
             return
-        case = sum(bit * np.uint8(1 << place) for place, bit in enumerate(inside)).astype(np.intp)
-        for feature, by_case in zip(self._path, self._table):
+        bits = (turns_right[split] * np.uint16(1 << bit) for bit, split in enumerate(self.splits))
+        case = sum(bits).astype(np.intp)
+        for feature, by_case in zip(self._features, self._table):
             contributions[feature] += by_case[case]

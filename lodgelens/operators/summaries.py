@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.functions.columns import as_measure, percent
+from lodgelens.functions.columns import percent
 from lodgelens.operators.joins import attach
 from lodgelens.operators.ordering import running_totals
 from lodgelens.operators.quantiles import COUNT, VALUE, tally
@@ -39,7 +39,7 @@ def mask_small_groups(df: DataFrame, size: str, statistic: str, min_size: int) -
 
 
 def means_against_overall(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Each group's ``n`` and ``mean``, the ``overall_mean`` of all rows and their ``difference``."""
+    """Each group's ``n`` and ``mean``, beside the ``overall_mean`` and the ``difference``."""
     present = df.dropna(subset=value)
     # Stored, so that the overall mean and later filters on the groups share one scan.
     groups = materialize(
@@ -81,9 +81,10 @@ def histogram(df: DataFrame, value: str, bins: int | Column, by: Sequence[str] =
     """
     tallies = materialize(tally(df, value, by))
     margin = f"if(min({VALUE}) = max({VALUE}), 0.5D, 0D)"
+    low, high = F.expr(f"min({VALUE}) - {margin}"), F.expr(f"max({VALUE}) + {margin}")
     ranges = (
         tallies.groupBy(*by)
-        .agg(F.expr(f"min({VALUE}) - {margin} AS _low"), F.expr(f"max({VALUE}) + {margin} AS _high"))
+        .agg(low.alias("_low"), high.alias("_high"))
         .where("_low IS NOT NULL")
         .withColumn("_bins", F.lit(bins))
         .withColumn("_width", F.expr("(_high - _low) / _bins"))

@@ -56,8 +56,9 @@ def top_neighbourhoods_by_price(
 
 def price_map(market: Market, medians: DataFrame) -> DataFrame:
     shapes = market.snapshot.boundaries()
+    statistics = ("n_listings", "reliable", "median_price")
     return shapes.join(medians, F.col("neighbourhood") == F.col(AREA), "left").select(
-        "file_name", "position", "neighbourhood", "n_listings", "reliable", "median_price", "geometry"
+        "file_name", "position", "neighbourhood", *statistics, "geometry"
     )
 
 
@@ -123,12 +124,18 @@ def neighbourhood_revenue(
 
 
 def parking_shares(market: Market) -> DataFrame:
-    """By ``neighbourhood_cleansed`` as written, whether or not the lookup knows the name."""
     located = market.listings.where("neighbourhood_cleansed IS NOT NULL")
     shares = flag_share(located, has_keyword("amenities", "parking"), ["neighbourhood_cleansed"])
     return shares.withColumnsRenamed({"n": "n_listings", "share": "parking_share"})
 
 
+def parking_by_neighbourhood(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The share of listings whose amenities mention parking, for every area name as written."""
+    return parking_shares(Market(spark, data_dir, settings))
+
+
 def parking_extreme_neighbourhoods(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

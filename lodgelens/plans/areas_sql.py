@@ -2,7 +2,7 @@
 
 from lodgelens.plans.market_sql import BOUNDARY_FEATURES, WITH_LISTINGS, count_where, without_nan
 
-PARKING_SHARES = f"""
+PARKING_BY_NEIGHBOURHOOD = f"""
 SELECT neighbourhood_cleansed, count(*) AS n_listings,
     {count_where("amenities ILIKE '%parking%'")} / count(*) AS parking_share
 FROM listings WHERE neighbourhood_cleansed IS NOT NULL GROUP BY ALL
@@ -47,7 +47,7 @@ PARKING_EXTREME_NEIGHBOURHOODS = f"""
 WITH ordered AS (
     SELECT *, row_number() OVER (ORDER BY parking_share, neighbourhood_cleansed) AS lowest,
         count(*) OVER () + 1 - lowest AS highest
-    FROM ({PARKING_SHARES})
+    FROM ({PARKING_BY_NEIGHBOURHOOD})
 )
 SELECT side, place::INTEGER AS position, neighbourhood_cleansed, n_listings, parking_share
 FROM (UNPIVOT ordered ON lowest, highest INTO NAME side VALUE place) WHERE place <= 5
@@ -58,7 +58,7 @@ WITH ranked AS (
     SELECT neighbourhood_name, shares.n_listings, parking_share, median_price,
         rank() OVER by_share + count(*) OVER by_share AS share_rank,
         rank() OVER by_price + count(*) OVER by_price AS price_rank
-    FROM ({PARKING_SHARES}) AS shares
+    FROM ({PARKING_BY_NEIGHBOURHOOD}) AS shares
     JOIN ({NEIGHBOURHOOD_MEDIAN_PRICES}) ON neighbourhood_cleansed = neighbourhood_name
     WHERE reliable
     WINDOW by_share AS (ORDER BY parking_share), by_price AS (ORDER BY median_price)

@@ -18,7 +18,8 @@ def monthly_review_demand(
     """Reviews, reviewed listings and distinct guests per area and calendar month."""
     market = Market(spark, data_dir, settings)
     reviews = market.snapshot.table(REVIEWS).where("date IS NOT NULL")
-    stays = reviews.selectExpr("listing_id", "id", "reviewer_id", "trunc(date, 'MM') AS month_start")
+    month = F.trunc("date", "MM").alias("month_start")
+    stays = reviews.select("listing_id", "id", "reviewer_id", month)
     located = lookup(stays, market.area_facts("listing_id"), "listing_id", "inner")
     return located.groupBy(AREA, "month_start").agg(
         F.count_distinct("id").alias("n_reviews"),

@@ -56,11 +56,11 @@ def listing_features(market: Market) -> DataFrame:
     """
     facts = market.prices_or_null("id", "room_type", "amenities", *PREDICTORS)
     rooms = {name: dummy("room_type", level) for name, level in ROOM_DUMMIES.items()}
-    simple = (name for name in FEATURES if name not in INTERACTIONS)
+    doubles = (f"nanvl(double({x}), NULL) AS {x}" for x in FEATURES if x not in INTERACTIONS)
     return (
         _with_amenities(facts)
         .withColumns(rooms)
-        .selectExpr("id", "room_type", "price", *(f"nanvl(double({x}), NULL) AS {x}" for x in simple))
+        .selectExpr("id", "room_type", "price", *doubles)
         .selectExpr(
             "*",
             *(f"{a} * {b} AS {name}" for name, (a, b) in INTERACTIONS.items()),

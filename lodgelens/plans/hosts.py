@@ -12,9 +12,12 @@ from lodgelens.operators import summaries
 from lodgelens.operators.dimensions import first_present
 from lodgelens.operators.joins import lookup
 from lodgelens.operators.ordering import top_k
-from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, median
+from lodgelens.operators.quantiles import COUNT, VALUE, box_summary, cumulate, median
 from lodgelens.plans.market import Market
 from lodgelens.session import materialize
+from lodgelens.sources.schemas import LISTINGS
+
+SCORE_COLUMNS = tuple(name for name in LISTINGS.columns if name.startswith("review_scores_"))
 
 _RATING = "review_scores_rating"
 _TOP_HOSTS = 10
@@ -133,6 +136,14 @@ def rating_threshold_shares(
     return rating_shares(Market(spark, data_dir, settings))
 
 
+def review_score_spread(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """A box summary of the overall rating and each sub-score: which ones tell listings apart."""
+    scores = Market(spark, data_dir, settings).facts(*SCORE_COLUMNS)
+    return box_summary(scores.unpivot([], None, "score", "value"), "value", ["score"])
+
+
 def rating_by_superhost(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``hosts`` in DuckDB's SQL."""
 
-from lodgelens.plans.market_sql import WITH_LISTINGS, count_where, percent_where
+from lodgelens.plans.market_sql import WITH_LISTINGS, box_summary, count_where, percent_where
 
 HOST_PORTFOLIO_CURVE = f"""{WITH_LISTINGS}
 SELECT host_id, n_listings, row_number() OVER largest_first AS position,
@@ -57,6 +57,13 @@ SELECT count(*) AS n_rated, {percent_where("rating >= 4.8")} AS pct_at_least_4_8
 FROM cleaned WHERE rating IS NOT NULL
 """
 
+REVIEW_SCORE_SPREAD = box_summary(
+    "score",
+    """SELECT score, x
+       FROM (UNPIVOT listings ON COLUMNS('^review_scores_') INTO NAME score VALUE x)
+       WHERE NOT isnan(x)""",
+)
+
 RATING_BY_SUPERHOST = f"""{WITH_LISTINGS}
 SELECT CASE host_is_superhost WHEN true THEN 'superhost' WHEN false THEN 'regular'
             ELSE 'unknown' END AS host_status,

@@ -8,7 +8,7 @@ adjusted for multiple testing.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,18 +44,17 @@ class _Comparison:
     alternative: str
     headline_effect: str
 
-    def rows(self, market: Market, *columns: str) -> DataFrame:
-        if self.value == "price":
-            return market.prices(self.split_by, *columns)
-        return market.facts(self.value, self.split_by, *columns)
-
     def test(self, market: Market, *by: str) -> DataFrame:
-        return compare_cohorts(self.rows(market, *by), self.value, self.in_a, self.alternative, by)
+        if self.value == "price":
+            rows = market.prices(self.split_by, *by)
+        else:
+            rows = market.facts(self.value, self.split_by, *by)
+        return compare_cohorts(rows, self.value, self.in_a, self.alternative, by)
 
-    def cohort_values(self, market: Market) -> DataFrame:
+    def membership(self) -> Column:
+        """A listing's ``cohort``, if it has one, and its ``value``."""
         cohort = F.when(self.in_a, self.cohorts[0]).when(~self.in_a, self.cohorts[1])
-        rows = self.rows(market, "listing_id")
-        return rows.select(cohort.alias("cohort"), "listing_id", F.col(self.value).alias("value"))
+        return F.struct(cohort.alias("cohort"), F.col(self.value).alias("value"))
 
 
 def _room_types() -> _Comparison:
@@ -182,7 +181,9 @@ def weekend_availability_test(
 
 def _normality(market: Market) -> DataFrame:
     settings, comparisons = market.settings, _comparisons(market.settings)
-    values = reduce(DataFrame.union, (each.cohort_values(market) for each in comparisons))
+    used = {name for each in comparisons for name in (each.value, each.split_by)} - {"price"}
+    memberships = F.inline(F.array(*(each.membership() for each in comparisons)))
+    values = market.prices_or_null("listing_id", *sorted(used)).select("listing_id", memberships)
     checks = shapiro_wilk(
         values, "value", "cohort", "listing_id", settings.normality_sample_size, settings.seed
     )

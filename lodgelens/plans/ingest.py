@@ -33,9 +33,8 @@ _DUPLICATE_COUNT = {
 
 
 def _load(market: Market, dataset: Dataset) -> DataFrame:
-    name = f"{dataset.name}_raw"
-    stored = market.warehouse.write(name, market.snapshot.exports(dataset))
-    logger.info("%s holds %d rows", name, stored.count())
+    stored = market.warehouse.write(dataset.raw_table, market.snapshot.exports(dataset))
+    logger.info("%s holds %d rows", dataset.raw_table, stored.count())
     return stored
 
 
@@ -71,7 +70,7 @@ def load_boundaries_geojson(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The GeoJSON boundary files as one row per area shape."""
-    return Snapshot(spark, data_dir).boundaries()
+    return Snapshot(spark, data_dir, settings.paths).boundaries()
 
 
 def ingest_quality_report(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.config import Settings
 from lodgelens.functions.dates import date_attributes
+from lodgelens.operators.cleaning import evaluate_once
+from lodgelens.operators.joins import lookup
 from lodgelens.operators.summaries import value_counts
 from lodgelens.plans.listing_rules import FACT_SOURCES, cleaning_steps
 from lodgelens.session import materialize, shared_folder
@@ -28,14 +30,15 @@ class Market:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        self.snapshot = Snapshot(spark, data_dir)
+        self.snapshot = Snapshot(spark, data_dir, settings.paths)
         self._run_id = uuid.uuid4().hex[:12]
 
     @cached_property
     def warehouse(self) -> Warehouse:
         root = self.settings.output_dir or f"{shared_folder(self.spark)}/lodgelens/{self._run_id}"
-        inputs = (self.snapshot.fingerprint(), replace(self.settings, data_dir=None, output_dir=None))
-        return Warehouse(self.spark, root, hashlib.sha256(repr(inputs).encode()).hexdigest())
+        choices = replace(self.settings, data_dir=None, output_dir=None)
+        origin = repr((self.snapshot.fingerprint(), choices))
+        return Warehouse(self.spark, root, hashlib.sha256(origin.encode()).hexdigest())
 
     @property
     def listings(self) -> DataFrame:
@@ -46,12 +49,13 @@ class Market:
         """Cleaned columns of every listing, under the names that the listing fact gives them."""
         steps = cleaning_steps(self.settings)
         sources = {name: FACT_SOURCES.get(name, name) for name in columns}
-        return self.listings.select(
+        facts = self.listings.select(
             *(
                 (steps[source].column() if source in steps else F.col(source)).alias(name)
                 for name, source in sources.items()
             )
         )
+        return evaluate_once(facts, [name for name, source in sources.items() if source in steps])
 
     def area_facts(self, *columns: str) -> DataFrame:
         """``facts`` with the ``AREA`` name, for the listings whose area is in the lookup."""
@@ -59,7 +63,7 @@ class Market:
 
     def in_known_areas(self, df: DataFrame) -> DataFrame:
         names = self.snapshot.table(NEIGHBOURHOODS).select(F.col("neighbourhood").alias(AREA))
-        return df.join(names, AREA, "left_semi")
+        return lookup(df, names, AREA, "left_semi")
 
     def prices(self, *columns: str) -> DataFrame:
         """The valid ``price`` and other facts of the listings that have one.
@@ -114,12 +118,14 @@ class StarMarket(Market):
         return self._fact.select(*columns)
 
     def area_facts(self, *columns: str) -> DataFrame:
-        areas = self.warehouse.read("dim_neighbourhood")
-        return self._fact.join(areas, "neighbourhood_key").select(AREA, *columns)
+        key = "neighbourhood_key"
+        areas = self.warehouse.read("dim_neighbourhood").select(key, AREA)
+        return lookup(self.facts(key, *columns), areas, key, "inner").select(AREA, *columns)
 
     def portfolios(self) -> DataFrame:
         sizes = value_counts(self._fact, ["host_key"], "n_listings")
-        return sizes.join(self.warehouse.read("dim_host"), "host_key").select("host_id", "n_listings")
+        hosts = self.warehouse.read("dim_host")
+        return sizes.join(hosts, "host_key").select("host_id", "n_listings")
 
     def days(self) -> DataFrame:
         return materialize(self._daily_counts().join(self.warehouse.read("dim_date"), "date_key"))

@@ -23,6 +23,10 @@ def without_nan(number: str) -> str:
     return f"if(isnan({number}), NULL, {number})"
 
 
+def money(text: str) -> str:
+    return decimal(f"translate({text}, '$,', '')")
+
+
 def _rate(text: str) -> str:
     return decimal(f"replace({text}, '%', '')") + " / 100"
 
@@ -41,6 +45,23 @@ def season(date: str) -> str:
              WHEN month({date}) <= 8 THEN 'Summer' ELSE 'Autumn' END"""
 
 
+def box_summary(group: str, values: str) -> str:
+    """The box plot of column x of a statement, by group."""
+    return f"""
+    SELECT {group}, count(*) AS n, q1, median, q3,
+        least(min(x) FILTER (WHERE inside), q1) AS lower_whisker,
+        greatest(max(x) FILTER (WHERE inside), q3) AS upper_whisker,
+        {count_where("NOT inside")} AS n_outliers
+    FROM (
+        SELECT *, quantile_cont(x, 0.25) OVER box AS q1, median(x) OVER box AS median,
+            quantile_cont(x, 0.75) OVER box AS q3,
+            x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+        FROM ({values}) WINDOW box AS (PARTITION BY {group})
+    )
+    GROUP BY {group}, q1, median, q3
+    """
+
+
 # Opens a WITH clause. "priced" holds the listings with a valid price, "located" those of them
 # whose area is in the lookup.
 WITH_LISTINGS = f"""
@@ -58,7 +79,7 @@ WITH cleaned AS (
             {flag("host_identity_verified")} AS host_identity_verified,
             {flag("has_availability")} AS has_availability,
             {flag("instant_bookable")} AS instant_bookable),
-        {decimal("translate(price, '$,', '')")} AS price_clean,
+        {money("price")} AS price_clean,
         coalesce(abs(price_clean - 9999) <= 0.09999, false) AS price_is_sentinel,
         CASE WHEN NOT price_is_sentinel THEN price_clean END AS valid_price,
         coalesce(

@@ -29,7 +29,9 @@ def market_overview_report(
     Works from the star schema, and stores the table behind each figure as ``figure_<name>``.
     """
     market = through_star_schema(Market(spark, data_dir, settings))
-    days, medians = concurrently(spark, market.days, lambda: materialize(areas.area_medians(market)))
+    days, medians = concurrently(
+        spark, market.days, lambda: materialize(areas.area_medians(market))
+    )
     figures = {
         "histograms": partial(prices.histograms, market),
         "price_boxes": partial(prices.price_boxes, market),

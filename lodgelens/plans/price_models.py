@@ -5,18 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import (
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.labels import band
 from lodgelens.operators import prediction, shapley
+from lodgelens.operators.ensembles import BoostedTrees, RandomForest
 from lodgelens.plans.features import FEATURES, listing_features, training_rows
 from lodgelens.plans.listing_rules import HOTEL_ROOM, SHARED_ROOM
 from lodgelens.plans.market import Market
@@ -40,10 +36,8 @@ def _estimator(family: str, settings: Settings) -> Estimator:
         return LinearRegression(regParam=model.ridge_penalty, elasticNetParam=0.0, solver="normal")
     shared = {"minInstancesPerNode": model.min_leaf_rows, "seed": settings.seed}
     if family == FOREST:
-        return RandomForestRegressor(
-            numTrees=model.forest_trees, maxDepth=model.forest_depth, **shared
-        )
-    return GBTRegressor(
+        return RandomForest(numTrees=model.forest_trees, maxDepth=model.forest_depth, **shared)
+    return BoostedTrees(
         maxIter=model.boosting_trees,
         maxDepth=model.boosting_depth,
         stepSize=model.boosting_step,
@@ -62,7 +56,7 @@ def _out_of_fold(market: Market, *families: str) -> DataFrame:
         folds=settings.model.folds,
         seed=settings.seed,
     )
-    return predictions.select("model", "id", "fold", "room_type", "price", "log_price", "prediction")
+    return predictions.drop(*FEATURES)
 
 
 def _held_out(market: Market, family: str) -> DataFrame:
@@ -154,7 +148,7 @@ def _contributions(market: Market) -> DataFrame:
 def shapley_contributions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The forest's log price for every listing, as a base value plus a Shapley value per feature."""
+    """Each listing's log price by the forest, as a base value plus a Shapley value per feature."""
     contributions = _contributions(Market(spark, data_dir, settings))
     return contributions.select("id", "feature", "contribution", "base_value", "prediction")
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.labels import floor_to_multiple, floor_to_power_of_two
+from lodgelens.operators import quantiles
 from lodgelens.operators.intervals import bootstrap_median_intervals, mean_intervals
 from lodgelens.operators.ordering import number_rows
-from lodgelens.operators.quantiles import box_summary, summarize_with_overall, with_midranks
 from lodgelens.operators.summaries import histogram, skew_summary, value_counts
 from lodgelens.plans.market import Market
 
@@ -28,8 +28,9 @@ def price_by_room_type(
 ) -> DataFrame:
     """Room types ranked by median price, beside the median of the whole market."""
     prices = Market(spark, data_dir, settings).chart_prices("room_type")
-    summary = summarize_with_overall(prices, "price", "room_type").where("room_type IS NOT NULL")
-    return number_rows(summary, [F.desc("median"), "room_type"], "position").selectExpr(
+    summary = quantiles.summarize_with_overall(prices, "price", "room_type")
+    room_types = summary.where("room_type IS NOT NULL")
+    return number_rows(room_types, [F.desc("median"), "room_type"], "position").selectExpr(
         "room_type",
         "n AS n_listings",
         "median AS median_price",
@@ -41,7 +42,7 @@ def price_by_room_type(
 
 def price_boxes(market: Market) -> DataFrame:
     prices = market.chart_prices("room_type").where("room_type IS NOT NULL")
-    return box_summary(prices, "price", ["room_type"])
+    return quantiles.box_summary(prices, "price", ["room_type"])
 
 
 def price_box_summary(
@@ -51,6 +52,20 @@ def price_box_summary(
     return price_boxes(Market(spark, data_dir, settings))
 
 
+def price_outlier_listings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The listings whose valid price lies beyond their room type's whiskers, however high.
+
+    The price per guest tells a mistake from, say, a whole dormitory let as a shared room.
+    """
+    prices = Market(spark, data_dir, settings).prices("id", "room_type", "accommodates")
+    per_guest = F.try_divide("price", "accommodates").alias("price_per_guest")
+    return quantiles.outliers(prices, "price", "room_type").select(
+        "id", "room_type", "price", "lower_fence", "upper_fence", per_guest
+    )
+
+
 def price_skew_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -65,7 +80,7 @@ def price_midranks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The rank of every valid price in the whole market, with ties sharing their mean rank."""
-    ranked = with_midranks(Market(spark, data_dir, settings).prices("id"), "price")
+    ranked = quantiles.with_midranks(Market(spark, data_dir, settings).prices("id"), "price")
     return ranked.select("id", "price", "n_tied", "midrank")
 
 

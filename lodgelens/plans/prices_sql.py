@@ -1,6 +1,6 @@
 """The results of ``prices`` that SQL can state, in DuckDB's dialect."""
 
-from lodgelens.plans.market_sql import WITH_LISTINGS, count_where
+from lodgelens.plans.market_sql import WITH_LISTINGS, box_summary, count_where
 
 PRICE_BY_ROOM_TYPE = f"""{WITH_LISTINGS}
 SELECT room_type, count(*) AS n_listings, median(price) AS median_price, avg(price) AS mean_price,
@@ -9,19 +9,19 @@ SELECT room_type, count(*) AS n_listings, median(price) AS median_price, avg(pri
 FROM priced WHERE price < 1000 AND room_type IS NOT NULL GROUP BY room_type
 """
 
-PRICE_BOX_SUMMARY = f"""{WITH_LISTINGS},
-boxed AS (
-    SELECT room_type, price, quantile_cont(price, 0.25) OVER room AS q1,
-        median(price) OVER room AS median, quantile_cont(price, 0.75) OVER room AS q3,
-        price BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-    FROM priced WHERE price < 1000 AND room_type IS NOT NULL
-    WINDOW room AS (PARTITION BY room_type)
+PRICE_BOX_SUMMARY = WITH_LISTINGS + box_summary(
+    "room_type",
+    "SELECT room_type, price AS x FROM priced WHERE price < 1000 AND room_type IS NOT NULL",
 )
-SELECT room_type, count(*) AS n, q1, median, q3,
-    least(min(price) FILTER (WHERE inside), q1) AS lower_whisker,
-    greatest(max(price) FILTER (WHERE inside), q3) AS upper_whisker,
-    {count_where("NOT inside")} AS n_outliers
-FROM boxed GROUP BY room_type, q1, median, q3
+
+PRICE_OUTLIER_LISTINGS = f"""{WITH_LISTINGS}
+SELECT id, room_type, price, q1 - 1.5 * (q3 - q1) AS lower_fence,
+    q3 + 1.5 * (q3 - q1) AS upper_fence, price / nullif(accommodates, 0) AS price_per_guest
+FROM (
+    SELECT *, quantile_cont(price, 0.25) OVER room AS q1, quantile_cont(price, 0.75) OVER room AS q3
+    FROM priced WHERE room_type IS NOT NULL WINDOW room AS (PARTITION BY room_type)
+)
+WHERE price < lower_fence OR price > upper_fence
 """
 
 PRICE_SKEW_SUMMARY = f"""{WITH_LISTINGS},

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
+from lodgelens.functions.columns import percent
+from lodgelens.functions.labels import is_near
+from lodgelens.functions.parsing import parse_money
 from lodgelens.operators import profiling, validation
+from lodgelens.operators.joins import lookup
 from lodgelens.plans.listing_rules import HOST_ATTRIBUTES, validation_rules
 from lodgelens.plans.market import Market
 from lodgelens.session import collect_small, concurrently, map_concurrently, small_frame
@@ -18,6 +22,7 @@ from lodgelens.sources.schemas import CALENDAR, DATASETS, LISTINGS, NEIGHBOURHOO
 from lodgelens.sources.snapshot import Snapshot
 
 _LARGE_DATASETS = (LISTINGS, CALENDAR, REVIEWS)
+_CALENDAR_PRICES = ("price", "adjusted_price")
 
 
 def _tables(snapshot: Snapshot, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
@@ -31,7 +36,9 @@ def _labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def _samples(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, dict[str, list]]:
     def sample(name: str) -> dict[str, list[str]]:
-        return profiling.sample_values(tables[name], order_by="id" if name == "listings" else None)
+        if name == LISTINGS.name:
+            return profiling.first_values(tables[name], order_by="id")
+        return profiling.smallest_values(tables[name])
 
     return dict(zip(tables, map_concurrently(spark, sample, tables)))
 
@@ -40,14 +47,14 @@ def profile_columns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Type, missing values and exact cardinality of every column of the four tables."""
-    return profiling.exact_profile(_tables(Snapshot(spark, data_dir), DATASETS))
+    return profiling.exact_profile(_tables(Snapshot(spark, data_dir, settings.paths), DATASETS))
 
 
 def profile_distinct_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """A cheap profile of the large tables: exact missing counts and estimated cardinalities."""
-    tables = _tables(Snapshot(spark, data_dir), _LARGE_DATASETS)
+    tables = _tables(Snapshot(spark, data_dir, settings.paths), _LARGE_DATASETS)
     return profiling.approximate_profile(tables).drop("data_type")
 
 
@@ -58,7 +65,7 @@ def profile_sample_values(
 
     Listings show their first values by id; the calendar and reviews their smallest distinct ones.
     """
-    samples = _samples(spark, _tables(Snapshot(spark, data_dir), _LARGE_DATASETS))
+    samples = _samples(spark, _tables(Snapshot(spark, data_dir, settings.paths), _LARGE_DATASETS))
     rows = (
         {"table_name": table, "column_name": column, "position": position, "sample_value": value}
         for table, columns in samples.items()
@@ -73,7 +80,7 @@ def duplicate_row_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Exact copies of rows and repeated natural keys in each of the four tables."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data_dir, settings.paths)
     counts = {
         dataset.table: profiling.count_duplicates(snapshot.table(dataset), dataset.key)
         for dataset in DATASETS
@@ -86,7 +93,7 @@ def repeated_calendar_nights(
 ) -> DataFrame:
     """Each night that a listing reports more than once, and whether the reports disagree."""
     nights = validation.repeated_keys(
-        Snapshot(spark, data_dir).table(CALENDAR),
+        Snapshot(spark, data_dir, settings.paths).table(CALENDAR),
         CALENDAR.key,
         F.expr("count_if(available) AS n_available"),
         F.expr("count_if(NOT available) AS n_taken"),
@@ -98,7 +105,7 @@ def validate_listings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How many listings break each domain rule. Rules on absent columns are skipped."""
-    listings = Snapshot(spark, data_dir).table(LISTINGS)
+    listings = Snapshot(spark, data_dir, settings.paths).table(LISTINGS)
     return validation.count_violations(listings, validation_rules(settings.limits))
 
 
@@ -106,7 +113,8 @@ def orphan_references(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """For each relationship of the model, the rows whose parent is missing."""
-    listings, calendar, reviews, areas = map(Snapshot(spark, data_dir).table, DATASETS)
+    snapshot = Snapshot(spark, data_dir, settings.paths)
+    listings, calendar, reviews, areas = map(snapshot.table, DATASETS)
     audits = {
         # Hosts are derived from the listings, so only a listing without a host id can lack one.
         "listing_host": listings.selectExpr(
@@ -121,12 +129,36 @@ def orphan_references(
     return _labelled("relation", audits)
 
 
+def unmatched_listings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The listings that will lack a host or an area key, so that they can be put right.
+
+    ``suggested_neighbourhood`` is the lookup name that differs only in case or outer spaces.
+    """
+    snapshot = Snapshot(spark, data_dir, settings.paths)
+    name, written = "neighbourhood", "neighbourhood_cleansed"
+    areas = snapshot.table(NEIGHBOURHOODS)
+    known = areas.select(F.col(name).alias(written), F.lit(False).alias("lacks_area")).distinct()
+    listings = snapshot.table(LISTINGS).selectExpr("id", written, "host_id IS NULL AS lacks_host")
+    flagged = lookup(listings, known, written).fillna(True, "lacks_area")
+    unmatched = flagged.where("lacks_host OR lacks_area").withColumn(
+        "loose", F.when(F.col("lacks_area"), F.lower(F.trim(written)))
+    )
+    suggestions = areas.groupBy(F.lower(F.trim(name)).alias("loose")).agg(
+        F.min(name).alias("suggested_neighbourhood")
+    )
+    return lookup(unmatched, suggestions, "loose").select(
+        "id", "lacks_host", "lacks_area", written, "suggested_neighbourhood"
+    )
+
+
 def host_coordinate_collisions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Groups of listings with the same host and exact coordinates: multi-unit buildings."""
     site = ["host_id", "latitude", "longitude"]
-    located = Snapshot(spark, data_dir).table(LISTINGS).dropna(subset=site)
+    located = Snapshot(spark, data_dir, settings.paths).table(LISTINGS).dropna(subset=site)
     groups = validation.repeated_keys(located, site, F.min("id").alias("first_listing_id"))
     return groups.select("first_listing_id", *site, F.col("n_rows").alias("n_listings"))
 
@@ -135,7 +167,7 @@ def host_attribute_conflicts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Hosts whose listings disagree about an attribute that the host dimension keeps only once."""
-    listings = Snapshot(spark, data_dir).table(LISTINGS)
+    listings = Snapshot(spark, data_dir, settings.paths).table(LISTINGS)
     conflicts = validation.attribute_conflicts(listings, "host_id", HOST_ATTRIBUTES)
     return conflicts.withColumnRenamed("n_rows", "n_listings")
 
@@ -146,15 +178,35 @@ def calendar_missing_by_availability(
     """Whether calendar fields are missing everywhere, or only on free or on taken nights."""
     available = F.col("available")
     segment = F.when(available, "available").when(~available, "unavailable").otherwise("unknown")
-    fields = ["price", "adjusted_price", "minimum_nights", "maximum_nights"]
-    return validation.missing_by_segment(Snapshot(spark, data_dir).table(CALENDAR), segment, fields)
+    fields = [*_CALENDAR_PRICES, "minimum_nights", "maximum_nights"]
+    calendar = Snapshot(spark, data_dir, settings.paths).table(CALENDAR)
+    return validation.missing_by_segment(calendar, segment, fields)
+
+
+def calendar_price_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per month, how many nights have a valid price: whether nightly prices can be studied."""
+    calendar = Snapshot(spark, data_dir, settings.paths).table(CALENDAR).where("date IS NOT NULL")
+    prices = calendar.withColumns({name: parse_money(name) for name in _CALENDAR_PRICES})
+    valid = {
+        name: F.when(~is_near(name, settings.sentinel_price), F.col(name))
+        for name in _CALENDAR_PRICES
+    }
+    return prices.groupBy(F.trunc("date", "MM").alias("month_start")).agg(
+        F.count("*").alias("n_nights"),
+        F.count(valid["price"]).alias("n_priced"),
+        F.count(valid["adjusted_price"]).alias("n_adjusted"),
+        percent(F.count(valid["price"]), F.count("*")).alias("pct_priced"),
+        F.avg(valid["price"]).alias("mean_price"),
+    )
 
 
 def neighbourhood_key_match(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Whether each area name has listings, exactly one lookup row and exactly one boundary."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data_dir, settings.paths)
     names = {
         "n_listings": snapshot.table(LISTINGS).select("neighbourhood_cleansed"),
         "n_lookup_rows": snapshot.table(NEIGHBOURHOODS).select("neighbourhood"),

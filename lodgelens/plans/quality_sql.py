@@ -5,6 +5,7 @@ from lodgelens.plans.market_sql import (
     BOUNDARY_FEATURES,
     WITH_LISTINGS,
     count_where,
+    money,
     percent_where,
     without_nan,
 )
@@ -76,7 +77,9 @@ ORPHAN_COUNTS = _UNION.join(
     f"""
     SELECT '{relation}' AS relation, count(*) AS n_rows, {count_where("is_orphan")} AS n_orphans,
         count(DISTINCT child_key) FILTER (WHERE is_orphan) AS n_orphan_keys
-    FROM (SELECT {key} AS child_key, ({key} IN ({parents})) IS NOT TRUE AS is_orphan FROM {table})"""
+    FROM (
+        SELECT {key} AS child_key, ({key} IN ({parents})) IS NOT TRUE AS is_orphan FROM {table}
+    )"""
     for relation, table, key, parents in (
         ("listing_host", "listings", "host_id", "SELECT host_id FROM listings"),
         (
@@ -90,6 +93,34 @@ ORPHAN_COUNTS = _UNION.join(
     )
 )
 
+UNMATCHED_LISTINGS = """
+SELECT *, (
+    SELECT min(neighbourhood) FROM neighbourhoods
+    WHERE lacks_area AND lower(trim(neighbourhood)) = lower(trim(neighbourhood_cleansed))
+) AS suggested_neighbourhood
+FROM (
+    SELECT id, host_id IS NULL AS lacks_host,
+        (neighbourhood_cleansed IN (SELECT neighbourhood FROM neighbourhoods)) IS NOT TRUE
+            AS lacks_area,
+        neighbourhood_cleansed
+    FROM listings
+)
+WHERE lacks_host OR lacks_area
+"""
+
+CALENDAR_PRICE_COVERAGE = f"""
+SELECT date_trunc('month', date)::DATE AS month_start, count(*) AS n_nights,
+    {count_where("is_valid")} AS n_priced,
+    {count_where("abs(adjusted - 9999) > 0.09999")} AS n_adjusted,
+    {percent_where("is_valid")} AS pct_priced, avg(asked) FILTER (WHERE is_valid) AS mean_price
+FROM (
+    SELECT date, {money("price")} AS asked, {money("adjusted_price")} AS adjusted,
+        abs(asked - 9999) > 0.09999 AS is_valid
+    FROM listing_calendar
+)
+GROUP BY month_start
+"""
+
 HOST_COORDINATE_COLLISIONS = """
 SELECT min(id) AS first_listing_id, host_id, latitude, longitude, count(*) AS n_listings
 FROM listings WHERE host_id IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)

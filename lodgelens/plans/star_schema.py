@@ -52,7 +52,7 @@ def _store_fact(market: Market, cleaned: DataFrame) -> dict[str, DataFrame]:
         market.spark, partial(_store_areas, market), partial(_store_hosts, market, cleaned)
     )
     columns = ("listing_id", "host_id", AREA, *FACT_MEASURES)
-    listings = cleaned.selectExpr(*(f"{FACT_SOURCES.get(name, name)} AS {name}" for name in columns))
+    listings = cleaned.selectExpr([f"{FACT_SOURCES.get(name, name)} AS {name}" for name in columns])
     located = lookup(listings, areas.select(AREA, "neighbourhood_key"), AREA).drop(AREA)
     keyed = lookup(located, hosts.select("host_id", "host_key"), "host_id")
     fact = market.warehouse.write(

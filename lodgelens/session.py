@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,13 +19,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 16
+_CHECKPOINT_SETUP = threading.Lock()
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Jobs share many small plans. With one class loader and a larger cache each compiles once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a wide projection is faster in several parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The ICU case tables take seconds to load in each JVM, and keywords match alike without them.
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -60,25 +67,23 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names for all executors, ready for checkpoints.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgelens-"))
-    return context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    with _CHECKPOINT_SETUP:
+        if context.getCheckpointDir() is None:
+            if not (named or context.master.startswith("local")):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="lodgelens-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

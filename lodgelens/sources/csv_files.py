@@ -13,22 +13,28 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
 from lodgelens.functions.parsing import parse_flag, parse_iso_date, parse_real, parse_whole
+from lodgelens.operators.cleaning import evaluate_once
 from lodgelens.sources.schemas import Dataset
 
 RECORD_NUMBER = "record_number"
 
+# A quote is escaped by doubling it. Without the second option, Spark drops NUL inside quotes.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _PARSERS = {
-    "string": F.col,
     "bigint": parse_whole,
     "double": parse_real,
     "date": parse_iso_date,
     "boolean": parse_flag,
 }
 
-# A field is quoted only if it starts with a quote. Possessive quantifiers keep the match linear
-# in time and off the stack, however long the text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# A record runs to the first line break outside quotes, and only a quote at the start of a field
+# opens them. Possessive quantifiers keep the match linear and off the stack, however long it is.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|")++'
+
+# from_csv takes U+FFFF for a line end, and lets what follows it spill into the next row. These
+# replacements hide that character from it, and are undone afterwards.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -39,15 +45,10 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     header = spark.read.text(path, lineSep="\n").first()
     # With the line end stated, the reader leaves line breaks inside quotes as they are.
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    fields = spark.read.csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=dataset.multi_line,
-        lineSep=line_end,
+    fields = spark.read.options(**_QUOTING).csv(
+        path, header=True, enforceSchema=False, multiLine=dataset.multi_line, lineSep=line_end
     )
-    return _typed(fields, dataset)
+    return _typed(fields, F.array(*map(quoted, fields.columns)), fields.columns, dataset)
 
 
 def parse_csv_contents(
@@ -58,19 +59,13 @@ def parse_csv_contents(
     ``keep`` names columns to carry over to each record: any of the file's own, and
     ``RECORD_NUMBER``, the record's position in its file from 1.
     """
-    records = files.select(
-        "*",
-        F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0)).alias(
-            RECORD_NUMBER, "_record"
-        ),
-    ).where(F.col(RECORD_NUMBER) > 0)
-    # from_csv would end a record at U+FFFF and shift the rest of it into the next row.
-    written = F.regexp_extract_all(F.concat(F.lit(","), "_record"), F.lit(f",({_FIELD})"), 1)
-    fields = records.select(*keep, F.transform(written, _unquoted).alias("_fields")).selectExpr(
-        *map(quoted, keep),
-        *(f"get(_fields, {index}) AS {quoted(name)}" for index, name in enumerate(dataset.columns)),
-    )
-    return _typed(fields, dataset)
+    lines = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    records = files.select("*", lines.alias(RECORD_NUMBER, "_record")).where(f"{RECORD_NUMBER} > 0")
+    schema = ", ".join(f"{quoted(name)} string" for name in dataset.columns)
+    parsed = F.from_csv(_escaped(F.col("_record")), schema, _QUOTING)
+    fields = records.select(*keep, parsed.alias("_fields"))
+    texts = F.transform(F.expr("array(_fields.*)"), _unescaped)
+    return _typed(fields, texts, list(dataset.columns), dataset, keep)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -85,17 +80,35 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def _escaped(text: Column) -> Column:
+    for plain, escape in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    return text
 
 
-def _typed(fields: DataFrame, dataset: Dataset) -> DataFrame:
-    declared = [name for name in fields.columns if name in dataset.columns]
+def _unescaped(text: Column) -> Column:
+    for plain, escape in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escape), F.lit(plain))
+    return text
+
+
+def _typed(
+    df: DataFrame, texts: Column, names: Sequence[str], dataset: Dataset, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn an array of field texts into the typed columns ``names``.
+
+    The fields of each type are parsed as one array. A parser per column would make the code for a
+    wide table too large for the JVM to compile.
+    """
     missing = F.lit(["", *dataset.missing_tokens])
-    present = {
-        name: F.when(~F.array_contains(missing, F.col(quoted(name))), F.col(quoted(name)))
-        for name in declared
-    }
-    parsed = {name: _PARSERS[dataset.columns[name]](quoted(name)) for name in declared}
-    return fields.withColumns(present).withColumns(parsed)
+    present = F.transform(texts, lambda text: F.when(~F.array_contains(missing, text), text))
+    values = {name: f"_texts[{index}]" for index, name in enumerate(names)}
+    arrays = {}
+    for data_type, parse in _PARSERS.items():
+        if members := [name for name in names if dataset.columns.get(name) == data_type]:
+            unparsed = F.expr(f"array({', '.join(values[name] for name in members)})")
+            arrays[f"_{data_type}"] = F.transform(unparsed, parse)
+            values |= {name: f"_{data_type}[{index}]" for index, name in enumerate(members)}
+    parsed = df.select(*keep, present.alias("_texts")).withColumns(arrays)
+    named = (f"{value} AS {quoted(name)}" for name, value in values.items())
+    return evaluate_once(parsed, ["_texts", *arrays]).selectExpr(*map(quoted, keep), *named)

@@ -29,6 +29,11 @@ class Dataset:
     missing_tokens: tuple[str, ...] = ()
     multi_line: bool = True
 
+    @property
+    def raw_table(self) -> str:
+        """What a warehouse calls the dataset's loaded exports."""
+        return f"{self.name}_raw"
+
 
 LISTINGS = Dataset(
     name="listings",

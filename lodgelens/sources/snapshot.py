@@ -1,8 +1,8 @@
-"""The input folder of one market: Parquet tables, or the crawl's own CSV and GeoJSON files."""
+"""The inputs of one market: Parquet tables, or the crawl's own CSV and GeoJSON files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,72 +11,93 @@ from lodgelens.sources.csv_files import parse_csv_contents, read_csv
 from lodgelens.sources.files import Files
 from lodgelens.sources.geojson import parse_features, read_geojson_files
 from lodgelens.sources.schemas import DATASETS, Dataset
+from lodgelens.sources.warehouse import Warehouse
 
-_DELIVERIES = "export_files.parquet"
+_CSV_SUFFIXES = (".csv", ".csv.gz")
+_GEOJSON_SUFFIXES = (".geojson", ".json")
+
+# What each input may be called in the folder, in order of preference.
+_FILE_NAMES = {
+    dataset.name: (
+        f"{dataset.table}.parquet",
+        *(dataset.name + suffix for suffix in _CSV_SUFFIXES),
+        dataset.raw_table,
+    )
+    for dataset in DATASETS
+} | {
+    "boundaries": ("boundary_files.parquet", "neighbourhoods.geojson"),
+    "deliveries": ("export_files.parquet",),
+}
+
+
+def is_csv(path: str) -> bool:
+    return path.endswith(_CSV_SUFFIXES)
 
 
 class Snapshot:
-    """Finds and reads the inputs in ``folder``.
+    """Finds and reads the inputs in ``folder``; ``paths`` names those that lie elsewhere.
 
-    A dataset is read from ``<table>.parquet`` or, failing that, from ``<name>.csv`` or
-    ``<name>.csv.gz``. Each may be a file or a folder of files.
+    An input may be a file, a folder of files or a table of a warehouse. So a warehouse into which
+    exports were loaded is an input folder too, and their text need never be parsed again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._paths = paths or {}
         self._files = Files(spark)
         self._tables: dict[str, DataFrame] = {}
+        if unknown := self._paths.keys() - _FILE_NAMES.keys():
+            raise ValueError(f"paths may name {list(_FILE_NAMES)}, not {sorted(unknown)}")
 
-    def path(self, dataset: Dataset) -> str:
-        return self._require(_stored_names(dataset))
+    def path(self, name: str) -> str:
+        """Where an input lies."""
+        path = self._find(name)
+        if path is None:
+            raise FileNotFoundError(f"found no {name} at {' or '.join(self._candidates(name))}")
+        return path
 
     def table(self, dataset: Dataset) -> DataFrame:
         """The dataset's rows, typed but not cleaned."""
         if dataset.name not in self._tables:
-            path = self.path(dataset)
-            self._tables[dataset.name] = (
-                self.spark.read.parquet(path)
-                if path.endswith(".parquet")
-                else read_csv(self.spark, path, dataset)
-            )
+            path, spark = self.path(dataset.name), self.spark
+            rows = read_csv(spark, path, dataset) if is_csv(path) else spark.read.parquet(path)
+            self._tables[dataset.name] = rows
         return self._tables[dataset.name]
 
     def deliveries(self, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-        """The dataset's records in ``export_files``, a table with one delivered file per row."""
-        files = self.spark.read.parquet(self._require([_DELIVERIES]))
+        """The dataset's records in the table that holds one delivered CSV file per row."""
+        files = self.spark.read.parquet(self.path("deliveries"))
         return parse_csv_contents(files.where(F.col("dataset") == dataset.name), dataset, keep=keep)
 
     def exports(self, dataset: Dataset) -> DataFrame:
-        """The dataset's CSV records: from its own file if there is one, else as delivered."""
-        path = self._first_existing(_csv_names(dataset))
-        return read_csv(self.spark, path, dataset) if path else self.deliveries(dataset)
+        """The dataset's CSV records: from its own files if those are CSV, else as delivered."""
+        path = self._find(dataset.name)
+        return self.table(dataset) if path and is_csv(path) else self.deliveries(dataset)
 
     def boundaries(self) -> DataFrame:
-        """One row per area shape, from ``boundary_files`` or ``neighbourhoods.geojson``."""
-        path = self._require(["boundary_files.parquet", "neighbourhoods.geojson"])
-        if path.endswith(".parquet"):
-            return parse_features(self.spark.read.parquet(path), "neighbourhood")
-        return parse_features(read_geojson_files(self.spark, path), "neighbourhood")
+        """One row per area shape, from GeoJSON files or a table that holds one per row."""
+        path = self.path("boundaries")
+        if path.endswith(_GEOJSON_SUFFIXES):
+            return parse_features(read_geojson_files(self.spark, path), "neighbourhood")
+        return parse_features(self.spark.read.parquet(path), "neighbourhood")
 
     def fingerprint(self) -> list[tuple[str, int, int]]:
         """Path, size and modification time of each dataset: enough to notice a changed input."""
-        paths = filter(None, (self._first_existing(_stored_names(each)) for each in DATASETS))
+        paths = filter(None, (self._find(dataset.name) for dataset in DATASETS))
         return [(path, self._files.size(path), self._files.modified_at(path)) for path in paths]
 
-    def _first_existing(self, names: Sequence[str]) -> str | None:
-        return next(filter(self._files.exists, (f"{self.folder}/{name}" for name in names)), None)
-
-    def _require(self, names: Sequence[str]) -> str:
-        path = self._first_existing(names)
-        if path is None:
-            raise FileNotFoundError(f"{self.folder} holds no {' or '.join(names)}")
-        return path
-
-
-def _csv_names(dataset: Dataset) -> list[str]:
-    return [f"{dataset.name}.csv", f"{dataset.name}.csv.gz"]
-
-
-def _stored_names(dataset: Dataset) -> list[str]:
-    return [f"{dataset.table}.parquet", *_csv_names(dataset)]
+    def _candidates(self, name: str) -> list[str]:
+        if name in self._paths:
+            return [self._paths[name].rstrip("/")]
+        return [f"{self.folder}/{file_name}" for file_name in _FILE_NAMES[name]]
+
+    def _find(self, name: str) -> str | None:
+        path = next(filter(self._files.exists, self._candidates(name)), None)
+        if path is None or path.endswith((".parquet", *_CSV_SUFFIXES, *_GEOJSON_SUFFIXES)):
+            return path
+        root, _, table = path.rpartition("/")
+        warehouse = Warehouse(self.spark, root or ".")
+        return warehouse.location(table) if warehouse.has_table(table) else path

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.columns import percent
+from lodgelens.operators.merging import thin_copies
 from lodgelens.operators.validation import violation_flags
 from lodgelens.plans.listing_rules import cleaning_steps, validation_rules
 from lodgelens.plans.market import Market
@@ -43,7 +44,7 @@ def stream_daily_availability(
 def stream_listing_validation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Append each arriving listing, with its clean price and rule flags, to ``checked_listings``."""
+    """Append each arriving listing, with clean price and rule flags, to ``checked_listings``."""
     market = Market(spark, data_dir, settings)
     listings = _arrivals(market, LISTINGS, "id", "price", "latitude", "longitude", "minimum_nights")
     steps = cleaning_steps(settings)
@@ -63,7 +64,8 @@ def stream_review_activity(
     market = Market(spark, data_dir, settings)
     reviews = _arrivals(market, REVIEWS, "listing_id", "id", "date")
     activity = (
-        reviews.dropDuplicates(["id"])
+        thin_copies(reviews)
+        .dropDuplicates(["id"])
         .groupBy("listing_id")
         .agg(
             F.count("id").alias("n_reviews"),

@@ -15,10 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from lodgelens.session import session_options
 from lodgelens.sources.files import Files
 from lodgelens.sources.schemas import Dataset
-from lodgelens.sources.snapshot import Snapshot
+from lodgelens.sources.snapshot import Snapshot, is_csv
 from lodgelens.sources.warehouse import Warehouse
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
+# Bounds the work that is repeated after a stop, however long the backlog.
+_MAX_FILES_PER_BATCH = 10_000
 
 # State that grows with the data belongs on disk, with only its changes uploaded per batch.
 STATE_ON_DISK = {
@@ -26,32 +28,34 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def tasks_for(snapshot: Snapshot, dataset: Dataset) -> int:
     """How many tasks the stored size of a dataset calls for."""
-    return max(math.ceil(Files(snapshot.spark).size(snapshot.path(dataset)) / _BYTES_PER_TASK), 1)
+    size = Files(snapshot.spark).size(snapshot.path(dataset.name))
+    return max(math.ceil(size / _BYTES_PER_TASK), 1)
 
 
 def read_stream(
     snapshot: Snapshot, warehouse: Warehouse, dataset: Dataset, columns: Sequence[str], batches: int
 ) -> DataFrame:
-    """Columns of a dataset as a stream that takes its present files in ``batches`` steps.
+    """Columns of a dataset as a stream that takes its present files in ``batches`` steps or more.
 
     A folder of Parquet files is followed in place. A stream cannot take part of a file, so a
     dataset in any other form is first stored, once, as several files in the warehouse.
     """
-    spark, folder = snapshot.spark, snapshot.path(dataset)
+    spark, folder = snapshot.spark, snapshot.path(dataset.name)
     table = snapshot.table(dataset).select(*columns)
-    if not (folder.endswith(".parquet") and Files(spark).is_folder(folder)):
+    if is_csv(folder) or not Files(spark).is_folder(folder):
         name = f"{dataset.table}_backlog"
         if not warehouse.has_table(name):
             files = batches * math.ceil(tasks_for(snapshot, dataset) / batches)
             warehouse.write(name, table.repartition(files))
         folder = warehouse.location(name)
         table = spark.read.schema(table.schema).parquet(folder)
-    files_per_batch = max(len(table.inputFiles()) // batches, 1)
+    files_per_batch = min(max(len(table.inputFiles()) // batches, 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 

@@ -19,7 +19,12 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # No test runs long enough for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    }
     session = build_session("lodgelens tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -126,6 +126,7 @@ def _listing(rng, number):
     guests = rng.randint(1, 8)
     price = round(math.exp(3.6 + guests / 5 + room_type.startswith("E") / 2 + rng.gauss(0, 0.4)))
     amenities = rng.sample(["Wifi", "Free PARKING", "Private entrance", 'Bathtub "XL"', "Café"], 2)
+    odd_lists = ['["parking', "[1]", "[null]"]
     odd_prices = ["$9,999.00", "9999.09", "$9,999.10", "-$45.00", "$0.00", "nan", "1d", "£8", " 9 "]
     return {
         "id": BIG_ID + number,
@@ -146,7 +147,7 @@ def _listing(rng, number):
         "bedrooms": mostly(1 + guests // 3 + rng.randrange(2)),
         "bathrooms": rng.choice([1.0, 1.0, 1.5, 2.0, None, math.nan]),
         "bathrooms_text": mostly("1.5 Shared baths", "Half bath", "approx. 2 baths", "baths: 3"),
-        "amenities": mostly(json.dumps(amenities * rng.randint(1, 2)), '["parking', "[1]", "[null]"),
+        "amenities": mostly(json.dumps(amenities * rng.randint(1, 2)), *odd_lists),
         "price": rng.choice(odd_prices) if number % 9 == 0 else mostly(f"${price:,.2f}"),
         "minimum_nights": mostly(rng.randint(1, 5), 0, -1, 365),
         "number_of_reviews": mostly(rng.randrange(24), 1024),

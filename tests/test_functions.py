@@ -58,8 +58,8 @@ def test_only_the_first_run_of_digits_and_dots_counts(spark):
 
 def test_string_lists(spark):
     readable = {'["a", " A ", "a"]': ["a", " A ", "a"], r'["é\"", "]"]': ['é"', "]"]}
-    others = [None, "", "[]", '["a", "b', "[1]", '["a", null]', '[["a"]]', "['a']", '["a"] x', '"a"']
-    cases = readable | {text: [] for text in others}
+    others = ["[]", '["a", "b', "[1]", '["a", null]', '[["a"]]', "['a']", '["a"] x', '"a"']
+    cases = readable | {text: [] for text in unreadable(*others)}
     assert_maps(spark, parsing.parse_string_list("x"), cases)
     assert_maps(spark, parsing.parse_string_list("x", "'"), {"['a', 'b']": ["a", "b"], "None": []})
 
@@ -141,8 +141,8 @@ def test_tails(spark, tail, arguments, expected):
 
 def test_tails_of_undefined_statistics_are_null(spark):
     cases = frame(spark, "x double, df bigint", [(None, 3), (1.0, None), (1.0, 0)])
-    tails = cases.select(distributions.chi_square_tail("x", "df"), distributions.f_tail("x", "df", "df"))
-    assert tails.collect() == [(None, None)] * 3
+    tails = distributions.chi_square_tail("x", "df"), distributions.f_tail("x", "df", "df")
+    assert cases.select(*tails).collect() == [(None, None)] * 3
 
 
 def test_critical_values_of_t(spark):

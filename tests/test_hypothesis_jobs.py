@@ -126,7 +126,8 @@ def test_normality_of_each_cohort(spark, market):
 def test_large_cohorts_are_sampled_for_normality(spark, sample_market, settings):
     capped = replace(settings, normality_sample_size=200)
     rows = hypotheses.normality_checks(spark, sample_market, capped).collect()
-    assert [(row.n_tested, row.capped, row.looks_normal) for row in rows] == [(200, True, False)] * 6
+    verdicts = [(row.n_tested, row.capped, row.looks_normal) for row in rows]
+    assert verdicts == [(200, True, False)] * 6
 
 
 def prices_by_room_type(market):

@@ -98,14 +98,15 @@ def test_shapiro_wilk(spark):
     groups = {f"n{n}": rng.lognormal(size=n) for n in (4, 5, 6, 11, 12, 300)}
     # The weights of eleven men, from Shapiro and Wilk (1965).
     groups["men"] = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
-    df = samples(spark, **groups, three=[1, 2, 4], line=[1, 2, 3], two=[1, 2], one=[1], flat=[2] * 9)
+    untestable = {"two": [1, 2], "one": [1], "flat": [2] * 9}
+    df = samples(spark, **groups, **untestable, three=[1, 2, 4], line=[1, 2, 3])
     rows = {row.g: row for row in shapiro_wilk(df, "x", "g", "id").collect()}
     for name, values in groups.items():
         assert rows[name].shapiro_w == close(brute_force.shapiro_w(values))
     assert rows["men"][4:] == (close(0.78881, 1e-4), close(0.0067038, 1e-4), False)
     assert rows["three"][4:] == (close(27 / 28), close(0.6368868, 1e-6), True)
     assert rows["line"][4:] == (close(1.0), close(1.0, 1e-6), True)
-    assert [rows[name][4:] for name in ("two", "one", "flat")] == [(None, None, None)] * 3
+    assert [rows[name][4:] for name in untestable] == [(None, None, None)] * 3
 
 
 def test_far_tails_of_shapiro_wilk(spark):

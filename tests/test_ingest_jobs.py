@@ -104,7 +104,10 @@ def test_the_latest_version_of_each_listing_wins(spark, market, settings):
 
     assert_same_rows(
         ingest.upsert_recrawled_listings(spark, market, settings).collect(),
-        [(k, actions[k], row["last_scraped"], row["name"], row["price"]) for k, row in merged.items()],
+        [
+            (key, actions[key], row["last_scraped"], row["name"], row["price"])
+            for key, row in merged.items()
+        ],
     )
     warehouse = Warehouse(spark, settings.output_dir)
     once = warehouse.read(ingest.MERGED_LISTINGS).collect()

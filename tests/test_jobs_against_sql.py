@@ -39,9 +39,11 @@ STATEMENTS = {
     quality.repeated_calendar_nights: quality_sql.REPEATED_CALENDAR_NIGHTS,
     quality.validate_listings: quality_sql.LISTING_VIOLATIONS,
     quality.orphan_references: quality_sql.ORPHAN_COUNTS,
+    quality.unmatched_listings: quality_sql.UNMATCHED_LISTINGS,
     quality.host_coordinate_collisions: quality_sql.HOST_COORDINATE_COLLISIONS,
     quality.host_attribute_conflicts: quality_sql.HOST_ATTRIBUTE_CONFLICTS,
     quality.calendar_missing_by_availability: quality_sql.CALENDAR_MISSING_BY_AVAILABILITY,
+    quality.calendar_price_coverage: quality_sql.CALENDAR_PRICE_COVERAGE,
     quality.neighbourhood_key_match: quality_sql.NEIGHBOURHOOD_KEY_MATCH,
     cleaning.clean_listings: cleaning_sql.CLEAN_LISTINGS,
     cleaning.cleaning_audit: cleaning_sql.CLEANING_AUDIT,
@@ -53,6 +55,7 @@ STATEMENTS = {
     star_schema.build_star_schema: star_schema_sql.STAR_SCHEMA_SIZES,
     prices.price_by_room_type: prices_sql.PRICE_BY_ROOM_TYPE,
     prices.price_box_summary: prices_sql.PRICE_BOX_SUMMARY,
+    prices.price_outlier_listings: prices_sql.PRICE_OUTLIER_LISTINGS,
     prices.price_skew_summary: prices_sql.PRICE_SKEW_SUMMARY,
     prices.price_midranks: prices_sql.PRICE_MIDRANKS,
     prices.distribution_histograms: prices_sql.DISTRIBUTION_HISTOGRAMS,
@@ -63,19 +66,23 @@ STATEMENTS = {
     hosts.host_segments: hosts_sql.HOST_SEGMENTS,
     hosts.host_verification_methods: hosts_sql.HOST_VERIFICATION_METHODS,
     hosts.rating_threshold_shares: hosts_sql.RATING_THRESHOLD_SHARES,
+    hosts.review_score_spread: hosts_sql.REVIEW_SCORE_SPREAD,
     hosts.rating_by_superhost: hosts_sql.RATING_BY_SUPERHOST,
     areas.neighbourhood_median_prices: areas_sql.NEIGHBOURHOOD_MEDIAN_PRICES,
     areas.top_neighbourhoods_by_price: areas_sql.TOP_NEIGHBOURHOODS_BY_PRICE,
     areas.neighbourhood_price_map: areas_sql.NEIGHBOURHOOD_PRICE_MAP,
     areas.neighbourhood_capacity_vs_overall: areas_sql.NEIGHBOURHOOD_CAPACITY_VS_OVERALL,
     areas.neighbourhood_revenue: areas_sql.NEIGHBOURHOOD_REVENUE,
+    areas.parking_by_neighbourhood: areas_sql.PARKING_BY_NEIGHBOURHOOD,
     areas.parking_extreme_neighbourhoods: areas_sql.PARKING_EXTREME_NEIGHBOURHOODS,
     areas.parking_vs_area_price: areas_sql.PARKING_VS_AREA_PRICE,
     availability.daily_availability: availability_sql.DAILY_AVAILABILITY,
     availability.weekday_availability: availability_sql.WEEKDAY_AVAILABILITY,
     availability.seasonal_availability: availability_sql.SEASONAL_AVAILABILITY,
     availability.weekly_weekend_gap: availability_sql.WEEKLY_WEEKEND_GAP,
-    availability.neighbourhood_availability_trend: availability_sql.NEIGHBOURHOOD_AVAILABILITY_TREND,
+    availability.neighbourhood_availability_trend: (
+        availability_sql.NEIGHBOURHOOD_AVAILABILITY_TREND
+    ),
     demand.monthly_review_demand: demand_sql.MONTHLY_REVIEW_DEMAND,
     demand.listing_demand_summary: demand_sql.LISTING_DEMAND_SUMMARY,
     hypotheses.weekend_contingency: hypotheses_sql.WEEKEND_CONTINGENCY,

@@ -57,7 +57,7 @@ def test_a_centred_mean_needs_all_its_rows(spark):
     assert [row[0] for row in means] == [None, None, None, 4, 5, None, None, None]
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_lookup_equals_a_plain_join(spark, either_size, how):
     rows = frame(spark, "k int", [1] * 200 + [None] * 100 + list(range(50)))
     dimension = frame(spark, "k int, name string", [(k, str(k)) for k in (None, *range(40))])

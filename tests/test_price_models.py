@@ -124,10 +124,10 @@ def expected_output(nodes, node, reaching, row, known):
     )
 
 
-@pytest.mark.parametrize("tabulated", [8, 1], ids=["from tables", "per row"])
+@pytest.mark.parametrize("tabulated", [12, 1], ids=["from tables", "per row"])
 @pytest.mark.parametrize("family", ["forest", "boosted"])
 def test_shapley_values_against_all_subsets(spark, tmp_path, monkeypatch, family, tabulated):
-    monkeypatch.setattr(shapley, "_MAX_TABULATED_FEATURES", tabulated)
+    monkeypatch.setattr(shapley, "_MAX_TABULATED_SPLITS", tabulated)
     rng = np.random.default_rng(8)
     x = np.column_stack([rng.normal(size=(150, 2)), rng.integers(0, 2, 150), np.zeros(150)])
     y = x[:, 0] * x[:, 2] + abs(x[:, 1])
@@ -188,7 +188,7 @@ def test_a_stored_model_scores_every_listing_of_any_snapshot(
 
     monkeypatch.delattr(prediction, "fit_regressor")
     rescored = to_pandas(jobs.rescore_listing_prices(spark, odd_market, settings))
-    rare = "SELECT id FROM listings WHERE room_type IN ('Hotel room', 'Shared room')"
+    rare = query(odd_market, "FROM listings WHERE room_type IN ('Hotel room', 'Shared room')")
     assert len(rescored) == 360
     assert rescored.predicted_price.between(1, 10_000).all()
-    assert set(rescored.id[rescored.low_confidence]) == set(query(odd_market, rare)["id"].to_pylist())
+    assert set(rescored.id[rescored.low_confidence]) == set(rare["id"].to_pylist())

@@ -41,15 +41,35 @@ def test_profiles_tell_apart_values_that_print_alike(spark):
 
 def test_sample_values(spark):
     day = dt.date(2024, 1, 2)
-    rows = [(4, 1e21, True, day), (2, 1e-7, True, None), (1, math.nan, None, None), (3, 5.0, False, day)]
+    rows = [
+        (4, 1e21, True, day),
+        (2, 1e-7, True, None),
+        (1, math.nan, None, None),
+        (3, 5.0, False, day),
+    ]
     df = frame(spark, "id int, `x{y}` double, flag boolean, day date", rows)
-    assert profiling.sample_values(df) == {
+    assert profiling.smallest_values(df) == {
         "id": ["1", "2", "3"],
         "x{y}": ["0.0000001", "5.0", "1000000000000000000000.0"],
         "flag": ["false", "true"],
         "day": ["2024-01-02"],
     }
-    assert profiling.sample_values(df, order_by="id")["flag"] == ["true", "false", "true"]
+    assert profiling.first_values(df, order_by="id")["flag"] == ["true", "false", "true"]
+
+
+def test_first_values_of_sparse_columns_are_found_however_late(spark):
+    df = spark.range(1000).selectExpr(
+        "id",
+        "if(id > 99, id, NULL) AS late",
+        "if(id % 999 = 0, id, NULL) AS rare",
+        "int(NULL) AS no",
+    )
+    assert profiling.first_values(df, order_by="id") == {
+        "id": ["0", "1", "2"],
+        "late": ["100", "101", "102"],
+        "rare": ["0", "999"],
+        "no": [],
+    }
 
 
 def test_estimated_cardinalities_are_close(spark, market):

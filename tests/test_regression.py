@@ -79,7 +79,8 @@ def test_coefficients(spark, market):
         t = estimate / error
         assert row[1:5] == close((estimate, error, t, brute_force.f_tail(t**2, 1, df)), 1e-7)
         assert row.ci_lower + row.ci_upper == close(2 * estimate, 1e-7)
-        assert brute_force.f_tail(((row.ci_upper - estimate) / error) ** 2, 1, df) == close(0.05, 1e-7)
+        critical = (row.ci_upper - estimate) / error
+        assert brute_force.f_tail(critical**2, 1, df) == close(0.05, 1e-7)
 
 
 def test_fit_summary(spark, market):

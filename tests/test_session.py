@@ -1,6 +1,6 @@
 """The shared folder and the helpers that run Spark actions."""
 
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,13 +9,14 @@ from lodgelens import session
 
 def session_on(master, options):
     """A made-up stand-in for a session, since the tests have no cluster."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=options)
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, conf=options)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     named = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert session.shared_folder(named) == "hdfs:///shared"
+    named.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(session_on("yarn", {}))
 
@@ -29,5 +30,7 @@ def test_a_large_result_is_refused_rather_than_cut(spark):
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
-    results = session.map_concurrently(spark, lambda i: (i, context.getLocalProperty("owner")), [2, 1])
+    results = session.map_concurrently(
+        spark, lambda number: (number, context.getLocalProperty("owner")), [2, 1]
+    )
     assert results == [(2, "caller"), (1, "caller")]

@@ -13,8 +13,9 @@ from lodgelens.sources.csv_files import RECORD_NUMBER, parse_csv_contents, read_
 from lodgelens.sources.geojson import parse_features, read_geojson_files
 from lodgelens.sources.schemas import CALENDAR, LISTINGS, NEIGHBOURHOODS, REVIEWS
 from lodgelens.sources.snapshot import Snapshot
+from lodgelens.sources.warehouse import Warehouse
 from tests.markets import BIG_ID, csv_text, feature_collection
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 AWKWARD_TEXTS = ['a "b", c', "x\r\ny\nz", " padded ", "ends in \\", '"', '""', "N/A", "#1", "良 🌿"]
 
@@ -26,7 +27,8 @@ def reviews_with(texts):
 
 
 def parse(spark, dataset, *contents, keep=()):
-    return parse_csv_contents(frame(spark, "content string", contents), dataset, keep=keep).collect()
+    files = frame(spark, "content string", contents)
+    return parse_csv_contents(files, dataset, keep=keep).collect()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -66,6 +68,11 @@ def test_a_quote_inside_a_bare_field_is_plain_text(spark):
     assert parse(spark, NEIGHBOURHOODS, content) == [(None, '5" Lane'), (None, "Quay")]
 
 
+def test_a_filter_does_not_parse_the_records_again(spark, odd_market):
+    records = Snapshot(spark, odd_market).deliveries(LISTINGS).where("id > 0 AND latitude > 0")
+    assert plan_of(records).count("from_csv(") == 1
+
+
 def test_files_are_matched_by_header_name(spark, tmp_path):
     (tmp_path / "listings.csv.gz").write_bytes(gzip.compress(b"price,novel.field,id\nN/A,07,12\n"))
     rows = Snapshot(spark, tmp_path).table(LISTINGS).collect()
@@ -73,15 +80,26 @@ def test_files_are_matched_by_header_name(spark, tmp_path):
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
-    reviews = reviews_with(AWKWARD_TEXTS)
-    table = parse_csv_contents(frame(spark, "content string", [csv_text(REVIEWS, reviews)]), REVIEWS)
+    content = csv_text(REVIEWS, reviews_with(AWKWARD_TEXTS))
+    table = parse_csv_contents(frame(spark, "content string", [content]), REVIEWS)
     write_csv(table.repartition(3), str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), REVIEWS).collect(), table.collect())
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="listing_calendar.parquet or calendar.csv"):
+    with pytest.raises(FileNotFoundError, match="listing_calendar.parquet or .*calendar.csv"):
         Snapshot(spark, tmp_path).table(CALENDAR)
+    with pytest.raises(ValueError, match="calender"):
+        Snapshot(spark, tmp_path, {"calender": "nights.csv"})
+
+
+def test_warehouse_tables_serve_as_inputs(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for name, n_rows in [("listings_raw", 1), ("listings_raw", 2), ("listings_merged", 3)]:
+        warehouse.write(name, spark.range(n_rows))
+    assert Snapshot(spark, tmp_path).table(LISTINGS).count() == 2
+    elsewhere = {"listings": warehouse.path("listings_merged")}
+    assert Snapshot(spark, tmp_path, elsewhere).table(LISTINGS).count() == 3
 
 
 def test_geojson_features(spark, tmp_path):

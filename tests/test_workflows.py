@@ -41,7 +41,7 @@ def test_the_overview_stores_the_star_schema_and_every_figure(spark, market, set
         "figure_daily_availability": availability_sql.DAILY_AVAILABILITY,
         "figure_weekday_availability": availability_sql.WEEKDAY_AVAILABILITY,
         "figure_review_price_grid": prices_sql.REVIEWS_PRICE_DENSITY,
-        "figure_parking_by_area": areas_sql.PARKING_SHARES,
+        "figure_parking_by_area": areas_sql.PARKING_BY_NEIGHBOURHOOD,
     }
     warehouse = Warehouse(spark, settings.output_dir)
     assert warehouse.tables() == sorted(statements)
@@ -91,8 +91,9 @@ def test_a_stopped_run_goes_on_where_it_stopped(spark, odd_market, settings, mon
 def test_outputs_of_other_inputs_or_settings_are_not_reused(spark, tmp_path, settings):
     market = markets.write_market(tmp_path / "market", listings=[{"id": 1}])
     full_run.snapshot_full_run(spark, market, settings, stage="clean")
+    other_settings = replace(settings, sentinel_price=1)
     with pytest.raises(ValueError, match="needs a current listings_clean"):
-        full_run.snapshot_full_run(spark, market, replace(settings, sentinel_price=1), stage="model")
+        full_run.snapshot_full_run(spark, market, other_settings, stage="model")
     markets.write_market(tmp_path / "market", listings=[{"id": 1}, {"id": 2}])
     with pytest.raises(ValueError, match="needs a current listings_clean"):
         full_run.snapshot_full_run(spark, market, settings, stage="model")
