@@ -32,6 +32,8 @@ class ModelSettings:
     boosting_depth: int = 3
     boosting_step: float = 0.25
     min_leaf_rows: int = 10
+    # Each tree fit that is under way keeps its own binned copy of the training rows.
+    parallel_fits: int = 10
 
     def __post_init__(self) -> None:
         if self.folds < 2:

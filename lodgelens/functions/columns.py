@@ -1,4 +1,4 @@
-"""Helpers for naming columns and for treating NaN as missing."""
+"""Helpers for writing column expressions and for treating NaN as missing."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_double(value: float) -> str:
+    """A number as SQL text for exactly that double, infinities included."""
+    return f"double('{float(value)!r}')"
+
+
 def as_measure(column: ColumnOrName) -> Column:
     """A number as a double, with NaN turned into null: the library's one form of missing."""
     return F.nanvl(as_column(column).cast("double"), F.lit(None))

@@ -62,15 +62,14 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the columns of its group's one-row summary; null is a group like any other.
 
-    Without groups the summary becomes a scalar subquery, so no join is planned at all. With
-    groups, aggregate ``rows`` first, because a group's rows may meet in one task.
+    Without groups the summary becomes a scalar subquery, so no join is planned at all.
     """
     if not by:
         packed = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
         return packed.select("*", "_summary.*").drop("_summary")
-    aliases = {name: f"_by_{index}" for index, name in enumerate(by)}
-    same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(summary.withColumnsRenamed(aliases), same_group).drop(*aliases.values())
+    group = F.struct(*by).alias("_group")
+    stored = materialize(summary.select(group, "*").drop(*by))
+    return lookup(rows.select(group, "*"), stored, "_group", "inner").drop("_group")
 
 
 def keep_large_groups(df: DataFrame, group: str, min_size: int) -> DataFrame:

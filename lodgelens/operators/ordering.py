@@ -3,7 +3,8 @@
 Rows are range-partitioned into consecutive slices, so a group that holds a third of the table
 spreads over a third of the slices. Each slice is numbered or summed by its own task, and then
 shifted by the totals of the slices before it. Slices are checkpointed first: their boundaries
-come from a sample, and every later step has to see the same ones.
+come from a sample, and every later step has to see the same ones. An input that adaptive
+execution has already coalesced into a single partition needs no slicing.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ def in_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
 
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Put a column ``name`` first that counts from 1, without gaps, along a unique order."""
-    ordered = in_slices(df, order_by).sortWithinPartitions(*order_by)
+    stored = materialize(df)
+    if _is_one_partition(stored):
+        position = F.monotonically_increasing_id() + 1
+        return stored.sortWithinPartitions(*order_by).select(position.alias(name), "*")
+
+    ordered = in_slices(stored, order_by).sortWithinPartitions(*order_by)
     sliced = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    if _is_one_partition(sliced):
-        return sliced.select((F.col("_id") + 1).alias(name), "*").drop(SLICE, "_id")
     # One row per shuffle partition, which bounds both the window and the broadcast.
     sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
     shift = F.sum("n").over(Window.orderBy(SLICE)) - F.col("last_id")
@@ -49,7 +53,7 @@ def running_totals(
     """
     stored = materialize(df)
     if _is_one_partition(stored):
-        # Adaptive execution found the input tiny. Saying so spares every later shuffle.
+        # This moves nothing: it tells the planner of the one partition, to spare later shuffles.
         rows = stored.coalesce(1).withColumn(SLICE, F.spark_partition_id())
         within = Window.partitionBy(*by, SLICE)
         so_far = within.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

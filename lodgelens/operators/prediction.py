@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.functions.columns import percent, quoted
+from lodgelens.functions.columns import percent, quoted, sql_double
 from lodgelens.operators.joins import attach
 from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, median, tally
 from lodgelens.session import collect_small, map_concurrently, materialize
@@ -46,7 +46,7 @@ class Regressor:
 def filled_features(fill_values: FillValues) -> Column:
     """The features as an array of doubles without null or NaN."""
     filled = (
-        f"coalesce(nanvl(double({quoted(name)}), NULL), {float(fill)!r}D)"
+        f"coalesce(nanvl(double({quoted(name)}), NULL), {sql_double(fill)})"
         for name, fill in fill_values.items()
     )
     return F.expr(f"array({', '.join(filled)})")
@@ -80,12 +80,13 @@ def out_of_fold_predictions(
     row_id: str,
     folds: int = 5,
     seed: int = 42,
+    parallel_fits: int = 10,
 ) -> DataFrame:
     """Each row once per ``model``, with its ``fold`` and a ``prediction`` by the other folds.
 
     A row's fold is a hash of its id, so it is the same for every model and any row order. Fill
-    values, like the model, come from the training folds alone. All fits run side by side. If one
-    fold holds every row there is nothing to learn from, and its predictions are null.
+    values, like the model, come from the training folds alone. If one fold holds every row there
+    is nothing to learn from, and its predictions are null.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(folds)).cast("int")
     table = training_table(df.withColumn("fold", fold), row_id)
@@ -108,7 +109,8 @@ def out_of_fold_predictions(
         return _fit(training, estimators[name].copy(), fills[number], target).predict(held_out)
 
     jobs = product(estimators, range(folds))
-    return reduce(DataFrame.union, map_concurrently(df.sparkSession, predict_fold, jobs))
+    parts = map_concurrently(df.sparkSession, predict_fold, jobs, parallel_fits)
+    return reduce(DataFrame.union, parts)
 
 
 def _fit(rows: DataFrame, estimator: Estimator, fill_values: FillValues, target: str) -> Regressor:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.columns import as_measure
+from lodgelens.functions.columns import as_measure, sql_double
 from lodgelens.operators.joins import attach, lookup
 from lodgelens.operators.ordering import running_totals
 from lodgelens.session import materialize
@@ -38,7 +38,7 @@ def distribution(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 def quantile(fraction: float, count: str = COUNT) -> Column:
     """Aggregate of a distribution: the value at position ``fraction * (n - 1)``, interpolated."""
-    position = f"({float(fraction)!r}D * ({count}_total - 1))"
+    position = f"({sql_double(fraction)} * ({count}_total - 1))"
     below = f"min(CASE WHEN {count} > 0 AND {count}_so_far > floor({position}) THEN {VALUE} END)"
     above = f"min(CASE WHEN {count} > 0 AND {count}_so_far > ceil({position}) THEN {VALUE} END)"
     weight = f"max({position} - floor({position}))"
@@ -115,12 +115,13 @@ def box_summary(
     )
 
 
-def outliers(df: DataFrame, value: str, group: str, whisker_reach: float = 1.5) -> DataFrame:
-    """The rows that ``box_summary`` counts as outliers, with their non-null group's fences."""
-    quartiles = _quartiles_and_fences(distribution(df, value, [group]), [group], whisker_reach)
-    fences = materialize(quartiles.select(group, "lower_fence", "upper_fence"))
+def outliers(
+    df: DataFrame, value: str, by: Sequence[str] = (), whisker_reach: float = 1.5
+) -> DataFrame:
+    """The rows that ``box_summary`` counts as outliers, with their group's two fences."""
+    quartiles = _quartiles_and_fences(distribution(df, value, by), by, whisker_reach)
     inside = as_measure(value).between(F.col("lower_fence"), F.col("upper_fence"))
-    return lookup(df, fences, group, "inner").where(~inside)
+    return attach(df, quartiles.select(*by, "lower_fence", "upper_fence"), by).where(~inside)
 
 
 def _quartiles_and_fences(values: DataFrame, by: Sequence[str], whisker_reach: float) -> DataFrame:

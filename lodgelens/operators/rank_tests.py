@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.columns import as_measure
 from lodgelens.functions.distributions import chi_square_tail, f_tail, normal_tail
 from lodgelens.functions.labels import COHENS_D_CUTS, RANK_BISERIAL_CUTS, magnitude, p_display
+from lodgelens.operators.joins import attach
 from lodgelens.operators.ordering import running_totals
 from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, distribution, median, midrank
 
@@ -153,7 +154,7 @@ def _group_sums(df: DataFrame, value: str, group: str, min_size: int) -> DataFra
     pooled = cumulate(values.groupBy(VALUE).agg(F.sum("_tested").alias(COUNT)))
     ranks = pooled.select(VALUE, (midrank() - F.expr(f"({COUNT}_total + 1) / 2")).alias("_rank"))
     return (
-        values.join(medians, group)
+        attach(values, medians, [group])
         .join(ranks, VALUE)
         .groupBy(group)
         .agg(

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lodgelens.functions.columns import quoted
+from lodgelens.functions.columns import quoted, sql_double
 from lodgelens.functions.distributions import f_tail, t_critical, t_two_sided_tail
 from lodgelens.session import collect_small, small_frame
 
@@ -68,7 +68,7 @@ def fit_least_squares(
     rows = df.dropna(subset=[*numeric, *categories])
     # Measured from any one row, plain sums keep their precision and a constant is exactly zero.
     origin = np.array(rows.select(*map(quoted, numeric)).first() or [0] * len(numeric), float)
-    factors = ["1D", *(f"({quoted(x)} - {at!r}D)" for x, at in zip(numeric, origin.tolist()))]
+    factors = ["1D", *(f"({quoted(x)} - {sql_double(at)})" for x, at in zip(numeric, origin))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
     moments = rows.groupBy(*categories).agg(F.expr(f"array({sums})").alias("_sums"))
     cells = sorted(collect_small(moments.where("_sums[0] > 0"), _MAX_LEVELS))

@@ -89,7 +89,7 @@ def histogram(df: DataFrame, value: str, bins: int | Column, by: Sequence[str] =
         .withColumn("_bins", F.lit(bins))
         .withColumn("_width", F.expr("(_high - _low) / _bins"))
     )
-    guess = f"int(least(floor(({VALUE} - _low) / _width), _bins - 1))"
+    guess = f"int(least(floor(try_divide({VALUE} - _low, _width)), _bins - 1))"
     # Division may put a value that lies on an edge one bin off; the printed edges decide.
     settled = f"""
         CASE WHEN {VALUE} < _low + _guess * _width THEN _guess - 1

@@ -14,6 +14,7 @@ from lodgelens.operators.joins import attach
 from lodgelens.operators.summaries import value_counts
 from lodgelens.plans import listing_rules as rules
 from lodgelens.plans.market import Market
+from lodgelens.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ def property_type_buckets(
     """Every raw property type with its category and frequency, to see what falls into Other."""
     listings = Market(spark, data_dir, settings).listings
     labelled = listings.select("property_type").fillna("(none)")
-    types = value_counts(labelled, ["property_type"], "n_listings").select(
+    types = materialize(value_counts(labelled, ["property_type"], "n_listings")).select(
         "property_type",
         rules.property_category(F.col("property_type")).alias("property_category"),
         "n_listings",

@@ -55,6 +55,7 @@ def _out_of_fold(market: Market, *families: str) -> DataFrame:
         row_id="id",
         folds=settings.model.folds,
         seed=settings.seed,
+        parallel_fits=settings.model.parallel_fits,
     )
     return predictions.drop(*FEATURES)
 
@@ -92,7 +93,7 @@ def price_model_comparison(
     The predictions are kept in the table ``out_of_fold_predictions`` for error analysis.
     """
     market = Market(spark, data_dir, settings)
-    stored = market.warehouse.write(OUT_OF_FOLD_TABLE, _out_of_fold(market, RIDGE, FOREST, BOOSTED))
+    stored = market.warehouse.write(OUT_OF_FOLD_TABLE, _out_of_fold(market, BOOSTED, FOREST, RIDGE))
     return prediction.compare_models(stored, "price").withColumnRenamed("mae", "mae_price")
 
 

@@ -11,19 +11,25 @@ traits AS (
     WHERE rating + bathrooms_filled + accommodates + bedrooms + minimum_nights IS NOT NULL
 )"""
 
+_VARIABLES = "price, accommodates, bedrooms, bathrooms, minimum_nights, review_scores_rating"
+
 SPEARMAN_MATRIX = f"""{_WITH_TRAITS},
 ranks AS (
     SELECT id, trait, rank() OVER by_value + count(*) OVER by_value AS double_rank
-    FROM (
-        UNPIVOT traits
-        ON price, accommodates, bedrooms, bathrooms, minimum_nights, review_scores_rating
-        INTO NAME trait VALUE x
-    )
+    FROM (UNPIVOT traits ON {_VARIABLES} INTO NAME trait VALUE x)
     WINDOW by_value AS (PARTITION BY trait ORDER BY x)
+),
+measured AS (
+    SELECT a.trait AS variable_a, b.trait AS variable_b, count(*) AS n_rows,
+        nullif(corr(a.double_rank, b.double_rank), 'NaN') AS rho
+    FROM ranks AS a JOIN ranks AS b USING (id) GROUP BY ALL
+),
+cells AS (
+    SELECT variable_a, unnest(names) AS variable_b
+    FROM (SELECT string_split('{_VARIABLES}', ', ') AS names, unnest(names) AS variable_a)
 )
-SELECT a.trait AS variable_a, b.trait AS variable_b, count(*) AS n,
-    nullif(corr(a.double_rank, b.double_rank), 'NaN') AS rho
-FROM ranks AS a JOIN ranks AS b USING (id) GROUP BY ALL
+SELECT variable_a, variable_b, coalesce(n_rows, 0) AS n, rho
+FROM cells LEFT JOIN measured USING (variable_a, variable_b)
 """
 
 REGRESSION_DESIGN_MATRIX = f"""{_WITH_TRAITS},

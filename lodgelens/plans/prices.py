@@ -61,7 +61,7 @@ def price_outlier_listings(
     """
     prices = Market(spark, data_dir, settings).prices("id", "room_type", "accommodates")
     per_guest = F.try_divide("price", "accommodates").alias("price_per_guest")
-    return quantiles.outliers(prices, "price", "room_type").select(
+    return quantiles.outliers(prices.where("room_type IS NOT NULL"), "price", ["room_type"]).select(
         "id", "room_type", "price", "lower_fence", "upper_fence", per_guest
     )
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,7 +17,6 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_JOBS = 16
 _CHECKPOINT_SETUP = threading.Lock()
 
 _SESSION_OPTIONS = {
@@ -50,20 +48,13 @@ def build_session(
     return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some options changed, which leaves the caller's untouched."""
+    copy = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for key, value in (inherited | dict(options)).items():
+        copy.conf.set(key, value)
+    return copy
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -113,9 +104,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 16
 ) -> list[Result]:
     """``action`` for each item, side by side and within the caller's job group."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

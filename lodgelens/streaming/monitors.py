@@ -5,6 +5,8 @@ None of them sets a watermark: rows can arrive years late, and must still count.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,12 @@ from lodgelens.plans.market import Market
 from lodgelens.sources.schemas import CALENDAR, LISTINGS, REVIEWS, Dataset
 from lodgelens.streaming import runner
 
-# The state is one row per date, however large the calendar.
-_DATE_STATE_PARTITIONS = 2
-
 
-def _arrivals(market: Market, dataset: Dataset, *columns: str) -> DataFrame:
+def _arrivals(
+    market: Market, dataset: Dataset, columns: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
     batches = market.settings.stream_batches
-    return runner.read_stream(market.snapshot, market.warehouse, dataset, columns, batches)
+    return runner.read_stream(market.snapshot, market.warehouse, dataset, columns, batches, options)
 
 
 def stream_daily_availability(
@@ -31,14 +32,11 @@ def stream_daily_availability(
 ) -> DataFrame:
     """Keep the table ``daily_availability`` current while calendar rows arrive."""
     market = Market(spark, data_dir, settings)
-    nights = _arrivals(market, CALENDAR, "date", "available").where("date IS NOT NULL")
-    days = nights.groupBy(F.col("date").alias("date_key")).agg(
-        F.count_if("available").alias("n_available"), F.count("*").alias("n_total")
-    )
+    nights = _arrivals(market, CALENDAR, ["date", "available"], runner.SMALL_STATE)
+    dates = nights.where("date IS NOT NULL").groupBy(F.col("date").alias("date_key"))
+    days = dates.agg(F.count_if("available").alias("n_available"), F.count("*").alias("n_total"))
     rates = days.withColumn("pct_available", percent("n_available", "n_total"))
-    return runner.upsert_stream(
-        rates, market.warehouse, "daily_availability", ["date_key"], _DATE_STATE_PARTITIONS
-    )
+    return runner.upsert_stream(rates, market.warehouse, "daily_availability", ["date_key"])
 
 
 def stream_listing_validation(
@@ -46,10 +44,13 @@ def stream_listing_validation(
 ) -> DataFrame:
     """Append each arriving listing, with clean price and rule flags, to ``checked_listings``."""
     market = Market(spark, data_dir, settings)
-    listings = _arrivals(market, LISTINGS, "id", "price", "latitude", "longitude", "minimum_nights")
+    rules = validation_rules(settings.limits)
+    needed = {"id", "price", *(rule.column for rule in rules)}
+    columns = [name for name in market.listings.columns if name in needed]
+    listings = _arrivals(market, LISTINGS, columns, options={})
     steps = cleaning_steps(settings)
     checks = {name: steps[name].column() for name in ("price_clean", "price_is_sentinel")}
-    checks |= violation_flags(listings, validation_rules(settings.limits))
+    checks |= violation_flags(listings, rules)
     checked = listings.withColumns(checks).select("id", *checks)
     return runner.append_stream(checked, market.warehouse, "checked_listings")
 
@@ -62,7 +63,8 @@ def stream_review_activity(
     Every review id is remembered, so that one sent again counts once however late it comes.
     """
     market = Market(spark, data_dir, settings)
-    reviews = _arrivals(market, REVIEWS, "listing_id", "id", "date")
+    state = runner.growing_state(market.snapshot, REVIEWS)
+    reviews = _arrivals(market, REVIEWS, ["listing_id", "id", "date"], state)
     activity = (
         thin_copies(reviews)
         .dropDuplicates(["id"])
@@ -73,7 +75,4 @@ def stream_review_activity(
             F.max("date").alias("last_review"),
         )
     )
-    tasks = max(runner.tasks_for(market.snapshot, REVIEWS), spark.sparkContext.defaultParallelism)
-    return runner.upsert_stream(
-        activity, market.warehouse, "review_activity", ["listing_id"], tasks, runner.STATE_ON_DISK
-    )
+    return runner.upsert_stream(activity, market.warehouse, "review_activity", ["listing_id"])

@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgelens.session import session_options
+from lodgelens.session import session_with, small_frame
 from lodgelens.sources.files import Files
 from lodgelens.sources.schemas import Dataset
 from lodgelens.sources.snapshot import Snapshot, is_csv
@@ -22,87 +22,84 @@ _BYTES_PER_TASK = 128 * 1024 * 1024
 # Bounds the work that is repeated after a stop, however long the backlog.
 _MAX_FILES_PER_BATCH = 10_000
 
-# State that grows with the data belongs on disk, with only its changes uploaded per batch.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Options for state that stays small, such as a row per date. Each partition costs a file per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
-def tasks_for(snapshot: Snapshot, dataset: Dataset) -> int:
-    """How many tasks the stored size of a dataset calls for."""
-    size = Files(snapshot.spark).size(snapshot.path(dataset.name))
-    return max(math.ceil(size / _BYTES_PER_TASK), 1)
+def growing_state(snapshot: Snapshot, dataset: Dataset) -> dict[str, str]:
+    """Options for state that grows with a dataset: kept on disk, with only its changes uploaded."""
+    partitions = max(_tasks_for(snapshot, dataset), snapshot.spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 def read_stream(
-    snapshot: Snapshot, warehouse: Warehouse, dataset: Dataset, columns: Sequence[str], batches: int
+    snapshot: Snapshot,
+    warehouse: Warehouse,
+    dataset: Dataset,
+    columns: Sequence[str],
+    batches: int,
+    options: Mapping[str, str],
 ) -> DataFrame:
     """Columns of a dataset as a stream that takes its present files in ``batches`` steps or more.
 
     A folder of Parquet files is followed in place. A stream cannot take part of a file, so a
-    dataset in any other form is first stored, once, as several files in the warehouse.
+    dataset in any other form is first stored, once, as several files in the warehouse. The stream
+    runs with ``options`` in a session of its own.
     """
     spark, folder = snapshot.spark, snapshot.path(dataset.name)
     table = snapshot.table(dataset).select(*columns)
     if is_csv(folder) or not Files(spark).is_folder(folder):
         name = f"{dataset.table}_backlog"
         if not warehouse.has_table(name):
-            files = batches * math.ceil(tasks_for(snapshot, dataset) / batches)
+            files = batches * math.ceil(_tasks_for(snapshot, dataset) / batches)
             warehouse.write(name, table.repartition(files))
         folder = warehouse.location(name)
         table = spark.read.schema(table.schema).parquet(folder)
     files_per_batch = min(max(len(table.inputFiles()) // batches, 1), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = session_with(spark, options).readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def upsert_stream(
-    results: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    key: Sequence[str],
-    state_partitions: int,
-    options: Mapping[str, str] | None = None,
+    results: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str]
 ) -> DataFrame:
     """Upsert a streaming aggregate into a warehouse table, and return the table's rows.
 
     Each batch carries the full new values of the keys that it changed. So a batch that is run
     again after a stop writes the same rows again, and nothing is counted twice.
     """
-    spark = results.sparkSession
     writer = results.writeStream.outputMode("update").foreachBatch(
         lambda changes, _: warehouse.upsert(name, changes, key)
     )
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
-    _drain(spark, writer, warehouse, name, partitions | dict(options or {}))
+    _drain(writer, warehouse, name)
     if not warehouse.has_table(name):
-        return spark.createDataFrame([], results.schema)
+        return small_frame(warehouse.spark, [], results.schema.toDDL())
     return warehouse.read(name)
 
 
 def append_stream(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append a stream to a Parquet folder, whose commit log keeps each row exactly once."""
-    spark, path = rows.sparkSession, warehouse.path(name)
-    _drain(spark, rows.writeStream.format("parquet").option("path", path), warehouse, name, {})
-    return spark.read.schema(rows.schema).parquet(path)
+    path = warehouse.path(name)
+    _drain(rows.writeStream.format("parquet").option("path", path), warehouse, name)
+    return warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
-def _drain(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    warehouse: Warehouse,
-    name: str,
-    options: Mapping[str, str],
-) -> None:
+def _drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     checkpoint = warehouse.path(f"_streams/{name}")
-    # A query copies the session's options as it starts.
-    with session_options(spark, options):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _tasks_for(snapshot: Snapshot, dataset: Dataset) -> int:
+    size = Files(snapshot.spark).size(snapshot.path(dataset.name))
+    return max(math.ceil(size / _BYTES_PER_TASK), 1)

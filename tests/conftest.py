@@ -5,16 +5,8 @@ from pathlib import Path
 import pytest
 
 from lodgelens import DEFAULT_SETTINGS, build_session
-from lodgelens.operators.joins import MAX_BROADCAST_BYTES_OPTION
-from lodgelens.session import session_options
 from tests import markets
-
-# Small inputs then take the paths of large ones: many slices, and salted joins with no broadcast.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    MAX_BROADCAST_BYTES_OPTION: "-1",
-}
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +14,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # No test runs long enough for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("lodgelens tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -32,8 +24,11 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    with session_options(spark, AS_IF_LARGE):
-        yield
+    for key, value in AS_IF_LARGE.items():
+        spark.conf.set(key, value)
+    yield
+    for key in AS_IF_LARGE:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["small", "as_if_large"])

@@ -7,8 +7,16 @@ import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
+from lodgelens.operators.joins import MAX_BROADCAST_BYTES_OPTION
 from lodgelens.session import small_frame
 
+# Small inputs then take the paths of large ones: many slices, and salted joins with no broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MAX_BROADCAST_BYTES_OPTION: "-1",
+}
+
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples, or from bare values for a single column."""
@@ -51,7 +59,10 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(df, folder, sql):
-    actual, expected = df.toArrow(), query(folder, sql)
+    assert_same_tables(df.toArrow(), query(folder, sql))
+
+
+def assert_same_tables(actual, expected):
     assert actual.column_names == expected.column_names
     assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against DuckDB running that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lodgelens.plans import (
@@ -28,8 +30,9 @@ from lodgelens.plans import (
     star_schema,
     star_schema_sql,
 )
+from lodgelens.session import session_with
 from lodgelens.streaming import monitors, monitors_sql
-from tests.support import assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, assert_same_tables, plan_of, query
 
 STATEMENTS = {
     ingest.load_boundaries_geojson: ingest_sql.BOUNDARIES,
@@ -96,21 +99,27 @@ STATEMENTS = {
     monitors.stream_review_activity: monitors_sql.REVIEW_ACTIVITY,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["sample_market", "odd_market", "empty_market"])
+def runs(request, spark):
+    """A market, and each selected job's coming result and plan. Jobs run several at a time."""
+    market = request.getfixturevalue(request.param)
+    session = session_with(spark, AS_IF_LARGE if request.param == "odd_market" else {})
+
+    def run(job):
+        result = job(session, market)
+        return result.toArrow(), plan_of(result)
 
-@each_job
-def test_job_matches_its_statement_without_a_cross_join(spark, market, job):
-    result = job(spark, market)
-    assert_matches_sql(result, market, STATEMENTS[job])
-    assert "NestedLoopJoin" not in plan_of(result)
-    assert "CartesianProduct" not in plan_of(result)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
+    pool = ThreadPoolExecutor(6)
+    yield market, {job: pool.submit(run, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_job_handles_a_market_without_rows(spark, empty_market, job):
-    result = job(spark, empty_market)
-    if job is price_regression.spearman_matrix:
-        assert [(row.n, row.rho) for row in result.collect()] == [(0, None)] * 36
-    else:
-        assert_matches_sql(result, empty_market, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement_without_cross_joins_or_python(runs, job):
+    market, results = runs
+    rows, plan = results[job].result()
+    assert_same_tables(rows, query(market, STATEMENTS[job]))
+    assert not any(step in plan for step in ("NestedLoopJoin", "CartesianProduct", "Python"))

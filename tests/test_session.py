@@ -21,6 +21,12 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(session_on("yarn", {}))
 
 
+def test_a_copied_session_inherits_options_and_keeps_its_own(spark, as_if_large):
+    copy = session.session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert copy.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (copy, spark)] == ["3", "8"]
+
+
 def test_a_large_result_is_refused_rather_than_cut(spark):
     assert len(session.collect_small(spark.range(3), max_rows=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
