@@ -50,6 +50,7 @@ class Settings:
         data_dir: Input folder of the command line, unless it is given another.
         output_dir: Warehouse folder. Without one, each job writes to a new folder under
             ``spark.checkpoint.dir``.
+        database: An existing catalog database in which rebuilt tables also get their names.
         sentinel_price: Placeholder that hosts enter instead of a real price.
         chart_price_cap: Descriptive figures use prices below this; tests and models use all.
         min_group_size: Fewest valid prices for an area's statistics to be trusted.
@@ -70,6 +71,7 @@ class Settings:
     snapshot_date: str | None = None
     data_dir: str | None = None
     output_dir: str | None = None
+    database: str | None = None
     sentinel_price: float = 9999.0
     chart_price_cap: float = 1000.0
     min_group_size: int = 10

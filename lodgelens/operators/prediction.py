@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,28 +21,40 @@ from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, median, tally
 from lodgelens.session import collect_small, map_concurrently, materialize
 from lodgelens.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 FillValues = Mapping[str, float]
 
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5000, 1_000_000
+
 
 @dataclass(frozen=True)
 class Regressor:
-    """A fitted model with its features, in order, and the value that fills a gap in each."""
+    """A fitted model with its features, in order, and the value that fills a gap in each.
 
-    model: Model
+    If there was no row to learn from, there is no model and every prediction is null.
+    """
+
+    model: Model | None
     fill_values: FillValues
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` to every row, whichever features it lacks."""
+        if self.model is None:
+            return df.withColumn("prediction", F.lit(None).cast("double"))
         return self.model.transform(with_feature_vector(df, self.fill_values)).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.save(f"{path}/model")
-        Files(spark).write_text(f"{path}/fill_values.json", json.dumps(self.fill_values, indent=2))
+        if self.model is not None:
+            self.model.save(f"{path}/model")
+        description = {"is_fitted": self.model is not None, "fill_values": self.fill_values}
+        Files(spark).write_text(f"{path}/regressor.json", json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, model_class: type[Model]) -> Regressor:
-        fill_values = json.loads(Files(spark).read_text(f"{path}/fill_values.json"))
-        return cls(model_class.load(f"{path}/model"), fill_values)
+        description = json.loads(Files(spark).read_text(f"{path}/regressor.json"))
+        model = model_class.load(f"{path}/model") if description["is_fitted"] else None
+        return cls(model, description["fill_values"])
 
 
 def filled_features(fill_values: FillValues) -> Column:
@@ -57,8 +71,14 @@ def with_feature_vector(df: DataFrame, fill_values: FillValues) -> DataFrame:
 
 
 def training_table(df: DataFrame, row_id: str) -> DataFrame:
-    """Store rows that many fits will read, in an order of their own so that seeds repeat."""
-    return materialize(df.repartition(row_id).sortWithinPartitions(row_id))
+    """Store rows that many fits will read.
+
+    MLlib draws its samples per partition. So the layout depends on nothing but the rows
+    themselves, and a seed gives the same model on any cluster and for any input order.
+    """
+    n = df.count()
+    partitions = math.ceil(max(math.sqrt(n / _MIN_PARTITION_ROWS), n / _MAX_PARTITION_ROWS, 1))
+    return materialize(df.repartition(partitions, row_id).sortWithinPartitions(row_id))
 
 
 def fit_regressor(
@@ -66,10 +86,8 @@ def fit_regressor(
 ) -> Regressor:
     """Fit on all rows of a ``training_table``, filling gaps with each feature's median."""
     tallies = _feature_tallies(table.withColumn("fold", F.lit(0)), features)
-    fills = _medians_by_fold(tallies, features)
-    if not fills:
-        raise ValueError("there are no rows to train on")
-    return _fit(table, estimator, fills[0], target)
+    medians = _medians_by_fold(tallies, features)
+    return _fit(table, estimator, features, medians.get(0), target)
 
 
 def out_of_fold_predictions(
@@ -85,8 +103,7 @@ def out_of_fold_predictions(
     """Each row once per ``model``, with its ``fold`` and a ``prediction`` by the other folds.
 
     A row's fold is a hash of its id, so it is the same for every model and any row order. Fill
-    values, like the model, come from the training folds alone. If one fold holds every row there
-    is nothing to learn from, and its predictions are null.
+    values, like the model, come from the training folds alone.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(folds)).cast("int")
     table = training_table(df.withColumn("fold", fold), row_id)
@@ -98,22 +115,31 @@ def out_of_fold_predictions(
         .groupBy("fold", "feature", VALUE)
         .agg(F.sum(COUNT).alias(COUNT))
     )
-    fills = _medians_by_fold(tallies, features)
+    medians = _medians_by_fold(tallies, features)
 
     def predict_fold(job: tuple[str, int]) -> DataFrame:
         name, number = job
-        held_out = table.where(F.col("fold") == number).withColumn("model", F.lit(name))
-        if number not in fills:
-            return held_out.withColumn("prediction", F.lit(None).cast("double"))
-        training = table.where(F.col("fold") != number)
-        return _fit(training, estimators[name].copy(), fills[number], target).predict(held_out)
+        is_held_out, estimator = F.col("fold") == number, estimators[name].copy()
+        fitted = _fit(table.where(~is_held_out), estimator, features, medians.get(number), target)
+        return fitted.predict(table.where(is_held_out).withColumn("model", F.lit(name)))
 
     jobs = product(estimators, range(folds))
     parts = map_concurrently(df.sparkSession, predict_fold, jobs, parallel_fits)
     return reduce(DataFrame.union, parts)
 
 
-def _fit(rows: DataFrame, estimator: Estimator, fill_values: FillValues, target: str) -> Regressor:
+def _fit(
+    rows: DataFrame,
+    estimator: Estimator,
+    features: Sequence[str],
+    medians: FillValues | None,
+    target: str,
+) -> Regressor:
+    """A feature that has no median, being null in all the rows, is filled with 0."""
+    fill_values = dict.fromkeys(features, 0.0) | dict(medians or {})
+    if not medians:
+        logger.warning("There are no rows to learn from, so predictions will be null")
+        return Regressor(None, fill_values)
     labelled = with_feature_vector(rows, fill_values).withColumn("label", F.col(target))
     return Regressor(estimator.fit(labelled.select("features", "label")), fill_values)
 
@@ -125,12 +151,11 @@ def _feature_tallies(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _medians_by_fold(tallies: DataFrame, features: Sequence[str]) -> dict[int, FillValues]:
-    """For each fold that has values, every feature's median, or 0 for one that has none."""
     by = ["fold", "feature"]
-    fills: dict[int, dict[str, float]] = {}
+    medians: dict[int, dict[str, float]] = {}
     for fold, feature, value in collect_small(cumulate(tallies, by).groupBy(by).agg(median())):
-        fills.setdefault(fold, dict.fromkeys(features, 0.0))[features[feature]] = value
-    return fills
+        medians.setdefault(fold, {})[features[feature]] = value
+    return medians
 
 
 def percentage_error(actual: str, log_prediction: str = "prediction") -> Column:

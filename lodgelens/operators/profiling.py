@@ -9,18 +9,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
-from lodgelens.session import small_frame
+from lodgelens.operators.validation import repeated_keys
+from lodgelens.session import map_concurrently, small_frame
 
 _FLOATING_TYPES = ("float", "double")
 _WHOLE_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
-_DIGEST_LENGTH = 64
+_MAX_PLAIN_BYTES = 64
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCHES_PER_MERGE = 512
@@ -43,7 +45,8 @@ def _identity(name: str, data_type: str) -> tuple[str, str]:
     if data_type in _FLOATING_TYPES:
         return "real", f"double({column})"
     text = f"to_json({column})" if "<" in data_type else f"string({column})"
-    return "text", f"if(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"
+    is_short = f"octet_length({text}) <= {_MAX_PLAIN_BYTES}"
+    return "text", f"if({is_short}, binary({text}), unhex(sha2({text}, 256)))"
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,19 +158,25 @@ def smallest_values(df: DataFrame, n: int = 3) -> dict[str, list[str]]:
     Each scan finds every column's next value as a plain minimum, which is far cheaper than
     shuffling all distinct values.
     """
-    found: dict[str, list[Any]] = {name: [] for name in df.columns}
-    values = {name: F.expr(_present(name, data_type)) for name, data_type in df.dtypes}
+    # One text column would keep a whole aggregation out of generated code, so they go apart.
+    texts = [quoted(name) for name, data_type in df.dtypes if data_type == "string"]
+    others = [quoted(name) for name, data_type in df.dtypes if data_type != "string"]
+    parts = map_concurrently(df.sparkSession, lambda part: _minima(df[part], n), [texts, others])
+    return {name: list(map(_as_text, found)) for name, found in (parts[0] | parts[1]).items()}
 
-    def next_smallest(name: str) -> Column:
-        value = values[name]
-        return F.min(F.when(value > F.lit(found[name][-1]), value) if found[name] else value)
 
-    for count in range(n):
-        if unsettled := [name for name in df.columns if len(found[name]) == count]:
-            for name, value in zip(unsettled, df.agg(*map(next_smallest, unsettled)).first()):
-                if value is not None:
-                    found[name].append(value)
-    return {name: list(map(_as_text, smallest)) for name, smallest in found.items()}
+def _minima(df: DataFrame, n: int) -> dict[str, list[Any]]:
+    found: dict[str, list[Any]] = {name: [] for name in df.columns}
+    values = {name: F.expr(_present(name, data_type)) for name, data_type in df.dtypes}
+    wanted = {name: value.isNotNull() for name, value in values.items()}
+    while wanted:
+        minima = (F.min(F.when(is_next, values[name])) for name, is_next in wanted.items())
+        row = df.where(reduce(or_, wanted.values())).agg(*minima).first()
+        latest = {name: value for name, value in zip(wanted, row) if value is not None}
+        for name, value in latest.items():
+            found[name].append(value)
+        wanted = {name: values[name] > latest[name] for name in latest if len(found[name]) < n}
+    return found
 
 
 def _as_text(value: Any) -> str:
@@ -178,6 +187,11 @@ def _as_text(value: Any) -> str:
     return str(value)
 
 
+def narrow_if_unique(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only the key, if it proves to be unique: such rows are no copies, whatever else they hold."""
+    return df.select(*key) if repeated_keys(df, key).isEmpty() else df
+
+
 def count_duplicates(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row on exact copies, with nulls equal.
 

@@ -57,7 +57,7 @@ def explain_trees(regressor: Regressor, training: DataFrame, rows: DataFrame) ->
     A row's contributions and the base value, which is the mean prediction over ``training``, add
     up to its prediction. What tasks are sent grows with the model, never with the data.
     """
-    leaves = _leaves(regressor, training)
+    leaves = _leaves(regressor, training) if regressor.model else []
     base_value = sum(value * math.prod(share for _, _, share in path) for value, path in leaves)
     width = len(regressor.fill_values)
 
@@ -168,7 +168,7 @@ def _rows_per_leaf(regressor: Regressor, training: DataFrame) -> dict[tuple[int,
 
 def _blocks(leaves: Sequence[Leaf]) -> list[_Block]:
     """Gather leaves, which come tree by tree in path order, into blocks with few splits each."""
-    depth = max(len(leaf.path) for leaf in leaves)
+    depth = max((len(leaf.path) for leaf in leaves), default=0)
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     quadrature = ((points[:, None, None] + 1) / 2, weights[:, None, None] / 2)
     groups: list[tuple[set[Split], list[Leaf]]] = []

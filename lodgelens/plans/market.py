@@ -37,8 +37,8 @@ class Market:
     def warehouse(self) -> Warehouse:
         root = self.settings.output_dir or f"{shared_folder(self.spark)}/lodgelens/{self._run_id}"
         choices = replace(self.settings, data_dir=None, output_dir=None)
-        origin = repr((self.snapshot.fingerprint(), choices))
-        return Warehouse(self.spark, root, hashlib.sha256(origin.encode()).hexdigest())
+        origin = hashlib.sha256(repr((self.snapshot.fingerprint(), choices)).encode()).hexdigest()
+        return Warehouse(self.spark, root, origin, self.settings.database)
 
     @property
     def listings(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
@@ -43,6 +43,12 @@ def _samples(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str,
     return dict(zip(tables, map_concurrently(spark, sample, tables)))
 
 
+def _copies(name: str, df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Listings are wide and normally unique, so a look at their ids can spare reading the rest."""
+    compared = profiling.narrow_if_unique(df, LISTINGS.key) if name == LISTINGS.name else df
+    return profiling.count_duplicates(compared, key)
+
+
 def profile_columns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -82,7 +88,7 @@ def duplicate_row_counts(
     """Exact copies of rows and repeated natural keys in each of the four tables."""
     snapshot = Snapshot(spark, data_dir, settings.paths)
     counts = {
-        dataset.table: profiling.count_duplicates(snapshot.table(dataset), dataset.key)
+        dataset.table: _copies(dataset.name, snapshot.table(dataset), dataset.key)
         for dataset in DATASETS
     }
     return _labelled("table_name", counts)
@@ -219,7 +225,7 @@ def neighbourhood_key_match(
 def quality_report(market: Market, tables: Mapping[str, DataFrame]) -> dict[str, Any]:
     """The nested report on tables named by dataset: profiles, examples, copies and violations."""
     spark, settings = market.spark, market.settings
-    copies = {name: profiling.count_duplicates(df) for name, df in tables.items()}
+    copies = {name: _copies(name, df) for name, df in tables.items()}
     rules = validation_rules(settings.limits)
     profiles, duplicates, violations, samples = concurrently(
         spark,

@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.functions.columns import quoted
 from lodgelens.operators.merging import latest_per_key
 from lodgelens.session import collect_small
 from lodgelens.sources.files import Files
@@ -50,13 +51,17 @@ class Warehouse:
     """The outputs under ``root``.
 
     ``origin`` identifies the inputs and settings of the current run. It is stored with each
-    output, so that ``is_current`` can tell which ones need no rebuilding.
+    output, so that ``is_current`` can tell which ones need no rebuilding. With a ``database``,
+    each table that is written also gets its name there, in the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, origin: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, origin: str = "", database: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._origin = origin
+        self._database = database
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
@@ -64,7 +69,13 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table in full, and return its stored rows."""
-        return self.spark.read.schema(df.schema).parquet(self._add_version(name, df, _FULL))
+        path = self._add_version(name, df, _FULL)
+        if self._database:
+            # A view, because replacing one switches readers to the new version in a single step.
+            view = f"{quoted(self._database)}.{quoted(name)}"
+            rows = f"SELECT * FROM parquet.{quoted(self.location(name))}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by key; doing so twice in a row changes nothing more.

@@ -35,7 +35,8 @@ def query(folder, sql):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+            table = connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)")
+            table.create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

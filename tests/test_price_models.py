@@ -7,15 +7,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 
 from lodgelens import DEFAULT_SETTINGS, ModelSettings
 from lodgelens.operators import prediction, shapley
+from lodgelens.operators.ensembles import BoostedTrees, RandomForest
 from lodgelens.plans import price_models as jobs
 from lodgelens.plans.features import FEATURES
 from lodgelens.plans.features_sql import PRICE_FEATURE_MATRIX
+from lodgelens.session import session_with
 from lodgelens.sources.warehouse import Warehouse
-from tests.support import close, frame, query
+from tests.support import AS_IF_LARGE, close, frame, query
 
 SMALL_MODELS = replace(
     DEFAULT_SETTINGS, model=ModelSettings(forest_trees=3, forest_depth=3, boosting_trees=2)
@@ -109,6 +111,21 @@ def test_too_few_rows_leave_nothing_to_learn_from(spark, rows):
     assert found.prediction.isna().sum() == len(found) == len(rows)
 
 
+def test_a_seed_gives_the_same_forest_for_any_layout_of_the_rows(spark):
+    def forest(session, partitions):
+        rows = session.range(12_000).selectExpr("id", "id % 31 AS x", "double(id % 7) AS y")
+        table = prediction.training_table(rows.repartition(partitions), "id")
+        model = prediction.fit_regressor(table, RandomForest(numTrees=2, seed=1), ["x"], "y").model
+        return [tree.toDebugString.partition("\n")[2] for tree in model.trees]
+
+    assert forest(spark, 1) == forest(session_with(spark, AS_IF_LARGE), 5)
+
+
+@pytest.mark.parametrize("job", [jobs.shapley_importance, jobs.score_listing_prices])
+def test_a_market_without_listings_gives_no_rows(spark, empty_market, job):
+    assert job(spark, empty_market).collect() == []
+
+
 def expected_output(nodes, node, reaching, row, known):
     """A tree's output, averaging over the training rows ``reaching`` splits on unknown features."""
     if node["leftChild"] < 0:
@@ -133,7 +150,7 @@ def test_shapley_values_against_all_subsets(spark, tmp_path, monkeypatch, family
     y = x[:, 0] * x[:, 2] + abs(x[:, 1])
     schema = "id int, a double, b double, c double, unused double, y double"
     table = frame(spark, schema, [(i, *x[i], y[i]) for i in range(150)])
-    estimator = {"forest": RandomForestRegressor(numTrees=3), "boosted": GBTRegressor(maxIter=3)}
+    estimator = {"forest": RandomForest(numTrees=3), "boosted": BoostedTrees(maxIter=3)}
     regressor = prediction.fit_regressor(table, estimator[family], table.columns[1:5], "y")
     regressor.model.save(str(tmp_path / "model"))
     trees = [{}, {}, {}]

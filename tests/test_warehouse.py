@@ -26,6 +26,13 @@ def test_a_later_session_reads_the_replaced_table_by_name(spark, warehouse):
     assert later.superseded("numbers") == [earlier]
 
 
+def test_the_catalog_follows_the_newest_version(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE example_bay LOCATION '{tmp_path / 'database'}'")
+    for n_rows in (5, 2):
+        Warehouse(spark, tmp_path, database="example_bay").write("numbers", spark.range(n_rows))
+        assert spark.newSession().table("example_bay.numbers").count() == n_rows
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     warehouse.write("numbers", spark.range(5))
     failing = spark.range(0, 8, 1, 8).where(F.assert_true(F.col("id") < 7, "stopped").isNull())
