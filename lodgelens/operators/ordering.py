@@ -62,7 +62,9 @@ def running_totals(
         return rows.withColumns(running | totals).drop(SLICE)
 
     sliced = materialize(in_slices(stored, [*by, *order_by]))
-    rows = sliced.unionByName(_opening_balances(sliced, amounts, by), allowMissingColumns=True)
+    opened = sliced.unionByName(_opening_balances(sliced, amounts, by), allowMissingColumns=True)
+    # One slice to a task: the window's own hash partitioning would give some tasks several.
+    rows = opened.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col(SLICE))
     so_far = (
         Window.partitionBy(*by, SLICE)
         .orderBy(F.desc_nulls_last("_opening"), *order_by)
