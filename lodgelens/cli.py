@@ -58,7 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"lodgelens {arguments.job}", arguments.master)
     options = {"stage": arguments.stage} if "stage" in arguments else {}
-    result = JOBS[arguments.job](spark, settings.data_dir, settings, **options)
+    try:
+        result = JOBS[arguments.job](spark, settings.data_dir, settings, **options)
+    except FileNotFoundError as error:
+        parser.exit(1, f"lodgelens: {error}\n")
     if arguments.export:
         write_csv(result, arguments.export)
     else:

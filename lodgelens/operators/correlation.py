@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import as_measure
 from lodgelens.operators.joins import fits_broadcast, lookup
-from lodgelens.operators.quantiles import COUNT, VALUE, distribution, midrank
+from lodgelens.operators.quantiles import VALUE, centred_rank, distribution
 from lodgelens.session import materialize
 
 
@@ -20,37 +20,34 @@ def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only the ``n`` rows that have all the columns are used. Ties share their mean rank, and
     ``rho`` is null for a constant variable.
     """
-    indices = range(len(columns))
-    complete = df.select(*(as_measure(columns[i]).alias(f"x{i}") for i in indices)).dropna()
-
-    def products(a: int, b: int) -> str:
-        return f"sum(r{min(a, b)} * r{max(a, b)})"
-
-    cells = ", ".join(
-        f"struct({a} AS a, {b} AS b, count(*) AS n,"
-        f" try_divide({products(a, b)}, sqrt({products(a, a)} * {products(b, b)})) AS rho)"
-        for a, b in product(indices, indices)
+    k = len(columns)
+    complete = df.select(*(as_measure(columns[i]).alias(f"x{i}") for i in range(k))).dropna()
+    products = (f"sum(r{min(pair)} * r{max(pair)})" for pair in product(range(k), repeat=2))
+    sums = _with_centred_ranks(complete).selectExpr(
+        "count(*) AS n", f"array({', '.join(products)}) AS sums"
+    )
+    cells = sums.selectExpr("*", "posexplode(sums) AS (cell, own)").selectExpr(
+        "*", f"int(cell div {k}) AS a", f"cell % {k} AS b"
     )
-    matrix = _with_centred_ranks(complete).selectExpr(f"array({cells}) AS cells")
     names = F.lit(list(columns))
-    return matrix.select(F.inline("cells")).select(
-        F.get(names, "a").alias("variable_a"), F.get(names, "b").alias("variable_b"), "n", "rho"
+    return cells.select(
+        F.get(names, "a").alias("variable_a"),
+        F.get(names, "b").alias("variable_b"),
+        "n",
+        F.expr(f"try_divide(own, sqrt(sums[a * {k} + a] * sums[b * {k} + b])) AS rho"),
     )
 
 
 def _with_centred_ranks(complete: DataFrame) -> DataFrame:
     """Add ``r<i>``, the midrank less the mean rank, for each column ``x<i>``."""
     cells = complete.select(F.posexplode(F.array(complete.columns)).alias("variable", "x"))
-    centred = midrank() - F.expr(f"({COUNT}_total + 1) / 2")
-    ranks = materialize(distribution(cells, "x", ["variable"]).select("variable", VALUE, centred))
-    is_small = fits_broadcast(ranks.toDF("variable", "value", "rank"))
+    values = distribution(cells, "x", ["variable"])
+    ranks = materialize(values.select("variable", VALUE, centred_rank().alias("rank")))
+    all_fit = fits_broadcast(ranks)
     ranked = complete
     for index, name in enumerate(complete.columns):
         own = ranks.where(F.col("variable") == index).drop("variable").toDF(name, f"r{index}")
-        if is_small:
-            ranked = ranked.join(F.broadcast(own), name)
-        else:
-            ranked = lookup(ranked, own, name, "inner")
+        ranked = ranked.join(F.broadcast(own), name) if all_fit else lookup(ranked, own, name)
     return ranked
 
 

@@ -105,16 +105,18 @@ def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     partials, first_number = [], 0
     for df in tables.values():
-        entries = []
-        for number, (name, data_type) in enumerate(df.dtypes, first_number):
-            value = _present(name, data_type)
-            hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-            entries.append(
-                f"struct({number} AS column_number, count(*) AS n, count({value}) AS n_present,"
-                f" hll_sketch_agg({hashed}, {_SKETCH_BITS}) AS sketch)"
-            )
-        batches = df.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
-        sketches = batches.agg(F.expr(f"array({', '.join(entries)})").alias("entries"))
+        numbers = range(first_number, first_number + len(df.columns))
+        values = (_present(name, data_type) for name, data_type in df.dtypes)
+        hashes = df.selectExpr(
+            f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS batch",
+            *(f"nvl2({x}, xxhash64({x}), NULL) AS h{number}" for number, x in zip(numbers, values)),
+        )
+        entries = ", ".join(
+            f"struct({number} AS column_number, count(*) AS n, count(h{number}) AS n_present,"
+            f" hll_sketch_agg(h{number}, {_SKETCH_BITS}) AS sketch)"
+            for number in numbers
+        )
+        sketches = hashes.groupBy("batch").agg(F.expr(f"array({entries}) AS entries"))
         partials.append(sketches.select(F.inline("entries")))
         first_number += len(df.columns)
     per_column = reduce(DataFrame.union, partials).groupBy("column_number")

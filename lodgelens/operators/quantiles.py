@@ -59,6 +59,11 @@ def midrank() -> Column:
     return F.expr(f"{COUNT}_so_far - ({COUNT} - 1) / 2")
 
 
+def centred_rank() -> Column:
+    """On a row of a distribution: its midrank less the mean rank of its group."""
+    return midrank() - F.expr(f"({COUNT}_total + 1) / 2")
+
+
 def with_midranks(df: DataFrame, value: str) -> DataFrame:
     """The rows that have a value, with ``n_tied`` and their ``midrank`` in the whole table."""
     ranks = distribution(df, value).select(

@@ -15,7 +15,7 @@ from lodgelens.functions.distributions import chi_square_tail, f_tail, normal_ta
 from lodgelens.functions.labels import COHENS_D_CUTS, RANK_BISERIAL_CUTS, magnitude, p_display
 from lodgelens.operators.joins import attach
 from lodgelens.operators.ordering import running_totals
-from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, distribution, median, midrank
+from lodgelens.operators.quantiles import COUNT, VALUE, centred_rank, cumulate, distribution, median
 
 # How far U lies from its mean in the direction of each alternative, and the number of tails.
 _ALTERNATIVES = {
@@ -152,7 +152,7 @@ def _group_sums(df: DataFrame, value: str, group: str, min_size: int) -> DataFra
     values = distribution(df, value, [group]).withColumn("_tested", tested)
     medians = values.groupBy(group).agg(median().alias("_median"))
     pooled = cumulate(values.groupBy(VALUE).agg(F.sum("_tested").alias(COUNT)))
-    ranks = pooled.select(VALUE, (midrank() - F.expr(f"({COUNT}_total + 1) / 2")).alias("_rank"))
+    ranks = pooled.select(VALUE, centred_rank().alias("_rank"))
     return (
         attach(values, medians, [group])
         .join(ranks, VALUE)

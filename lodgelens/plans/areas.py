@@ -43,6 +43,7 @@ def neighbourhood_median_prices(
 
 
 def dearest_areas(medians: DataFrame) -> DataFrame:
+    """The top of the reliable ``area_medians``, ties going by name."""
     reliable = medians.where("reliable").drop("reliable")
     return top_k(reliable, [F.desc("median_price"), AREA], _TOP_AREAS)
 
@@ -55,6 +56,7 @@ def top_neighbourhoods_by_price(
 
 
 def price_map(market: Market, medians: DataFrame) -> DataFrame:
+    """Every boundary with its ``area_medians``, which are null where it has no priced area."""
     shapes = market.snapshot.boundaries()
     statistics = ("n_listings", "reliable", "median_price")
     return shapes.join(medians, F.col("neighbourhood") == F.col(AREA), "left").select(
@@ -63,6 +65,7 @@ def price_map(market: Market, medians: DataFrame) -> DataFrame:
 
 
 def count_areas(medians: DataFrame) -> DataFrame:
+    """One row: how many ``area_medians`` there are, and how many of them are hidden."""
     return medians.selectExpr("count(*) AS n_areas", "count_if(NOT reliable) AS n_unreliable_areas")
 
 
@@ -124,6 +127,7 @@ def neighbourhood_revenue(
 
 
 def parking_shares(market: Market) -> DataFrame:
+    """The share of raw listings that mention parking, by the area name they give."""
     located = market.listings.where("neighbourhood_cleansed IS NOT NULL")
     shares = flag_share(located, has_keyword("amenities", "parking"), ["neighbourhood_cleansed"])
     return shares.withColumnsRenamed({"n": "n_listings", "share": "parking_share"})

@@ -22,6 +22,7 @@ _FRIDAY, _SATURDAY = 5, 6
 
 
 def daily_rates(days: DataFrame) -> DataFrame:
+    """``Market.days`` with the percentage of free nights and its trend."""
     rates = days.select(
         "date_key",
         F.col("month").cast("int"),
@@ -42,6 +43,7 @@ def daily_availability(
 
 
 def weekday_rates(days: DataFrame) -> DataFrame:
+    """``Market.days`` summed by weekday, so that each night weighs the same."""
     weekdays = days.groupBy(
         F.col("day_of_week").cast("int"), F.dayname("date_key").alias("day_name")
     ).agg(F.sum("n_available").alias("n_available"), F.sum("n_total").alias("n_total"))

@@ -24,6 +24,7 @@ _TOP_HOSTS = 10
 
 
 def portfolio_curve(market: Market) -> DataFrame:
+    """Hosts in order of size, with their cumulative listings."""
     curve = summaries.cumulative_share(market.portfolios(), "host_id", "n_listings")
     return curve.withColumnRenamed("cum_size", "cum_listings")
 
@@ -36,6 +37,7 @@ def host_portfolio_curve(
 
 
 def supply_concentration(market: Market) -> DataFrame:
+    """One row on single-listing hosts and the largest tenth."""
     return summaries.concentration(market.portfolios(), "n_listings", top_percent=10).selectExpr(
         "n_owners AS n_hosts",
         "n_single AS n_single_hosts",
@@ -119,6 +121,7 @@ def host_verification_methods(
 
 
 def rating_shares(market: Market) -> DataFrame:
+    """One row with the percentage of rated listings beyond each threshold."""
     rating = F.col(_RATING)
     thresholds = {
         "pct_at_least_4_8": rating >= 4.8,

@@ -121,16 +121,15 @@ def linear_price_contributions(
 
 
 def _interval_table(market: Market) -> DataFrame:
-    def limits(statistic: str) -> list[str]:
-        return [
-            f"round({statistic}_price, 2) AS {statistic}_price",
-            f"round(ci_lower, 2) AS {statistic}_ci_lower",
-            f"round(ci_upper, 2) AS {statistic}_ci_upper",
-        ]
-
-    means = mean_price_limits(market).selectExpr("room_type", "n", *limits("mean"))
-    medians = median_price_limits(market).selectExpr("room_type", *limits("median"))
-    return means.join(medians, "room_type").orderBy("room_type")
+    means = mean_price_limits(market).withColumnsRenamed(
+        {"ci_lower": "ci_mean_lower", "ci_upper": "ci_mean_upper"}
+    )
+    medians = median_price_limits(market).withColumnsRenamed(
+        {"ci_lower": "ci_median_lower_bootstrap", "ci_upper": "ci_median_upper_bootstrap"}
+    )
+    table = means.join(medians.drop("n"), "room_type")
+    in_cents = {name: F.round(name, 2) for name, data_type in table.dtypes if data_type == "double"}
+    return table.withColumns(in_cents).orderBy("room_type")
 
 
 def _regression_results(market: Market) -> dict[str, Any]:

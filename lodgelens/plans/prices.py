@@ -41,6 +41,7 @@ def price_by_room_type(
 
 
 def price_boxes(market: Market) -> DataFrame:
+    """The box summary of chart prices by room type."""
     prices = market.chart_prices("room_type").where("room_type IS NOT NULL")
     return quantiles.box_summary(prices, "price", ["room_type"])
 
@@ -85,6 +86,7 @@ def price_midranks(
 
 
 def histograms(market: Market) -> DataFrame:
+    """The three histograms in one table, told apart by ``measure``."""
     measures = {
         "price": market.chart_prices(),
         "portfolio_size": market.portfolios().select("n_listings"),
@@ -103,6 +105,7 @@ def distribution_histograms(
 
 
 def review_price_grid(market: Market) -> DataFrame:
+    """Rated listings counted by power of two of their reviews and by price step."""
     listings = market.chart_prices("number_of_reviews", "review_scores_rating")
     reviewed = listings.dropna(subset="review_scores_rating").where("number_of_reviews >= 1")
     cells = reviewed.select(
@@ -120,6 +123,7 @@ def reviews_price_density(
 
 
 def mean_price_limits(market: Market) -> DataFrame:
+    """Each room type's mean price with its confidence limits."""
     prices = market.prices("room_type").where("room_type IS NOT NULL")
     intervals = mean_intervals(prices, "price", ["room_type"], market.settings.confidence)
     return intervals.withColumnRenamed("mean", "mean_price")
@@ -133,6 +137,7 @@ def mean_price_intervals(
 
 
 def median_price_limits(market: Market) -> DataFrame:
+    """Each room type's median price with its bootstrap limits."""
     intervals = bootstrap_median_intervals(
         market.prices("room_type"),
         "price",

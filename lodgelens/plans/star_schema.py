@@ -73,6 +73,7 @@ def store_star_schema(market: Market, cleaned: DataFrame) -> dict[str, DataFrame
 
 
 def has_star_schema(market: Market) -> bool:
+    """Whether all four tables are stored, from the market's present inputs and settings."""
     return all(map(market.warehouse.is_current, STAR_TABLES))
 
 

@@ -43,6 +43,8 @@ class Files:
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
+        if not system.exists(location):
+            raise FileNotFoundError(f"found no {path}")
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

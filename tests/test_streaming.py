@@ -59,6 +59,18 @@ def test_late_and_resent_reviews_arrive_between_runs(spark, tmp_path, settings):
     assert dict(spark.conf.getAll) == options
 
 
+def test_a_batch_that_was_stored_but_not_committed_is_not_appended_again(
+    spark, odd_market, settings
+):
+    monitors.stream_listing_validation(spark, odd_market, settings)
+    for record_of_last_batch in Path(settings.output_dir).glob("_streams/*/commits/*2*"):
+        record_of_last_batch.unlink()
+    assert batches_committed(settings) == 2
+    checked = monitors.stream_listing_validation(spark, odd_market, settings)
+    assert_matches_sql(checked, odd_market, monitors_sql.CHECKED_LISTINGS)
+    assert batches_committed(settings) == 3
+
+
 def test_each_listing_is_stored_once_across_restarts(spark, tmp_path, settings):
     for number in range(3):
         rows = [{"id": number, "price": "-$1"}] if number < 2 else []

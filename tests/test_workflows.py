@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lodgelens import DEFAULT_SETTINGS, cli, load_settings
+from lodgelens import DEFAULT_SETTINGS, Settings, cli, load_settings
 from lodgelens.jobs import JOBS
 from lodgelens.plans import (
     areas_sql,
@@ -122,6 +122,22 @@ def test_the_command_line_needs_an_input_folder(capsys):
     assert "--data-dir" in capsys.readouterr().err
 
 
+def test_the_command_line_names_a_missing_model(spark, odd_market, tmp_path, capsys):
+    folders = ["--data-dir", odd_market, "--output-dir", str(tmp_path)]
+    with pytest.raises(SystemExit):
+        cli.main(["rescore_listing_prices", *folders])
+    assert f"found no {tmp_path}/price_model.json" in capsys.readouterr().err
+
+
+def test_settings_change_the_calendar_and_the_price_rules(spark, odd_market):
+    settings = Settings(weekend_days=(5, 6), festival_months=(), sentinel_price=0, min_group_size=1)
+    for day in star_schema.dim_date(spark, odd_market, settings).collect():
+        assert (day.is_weekend, day.is_festival_month) == (day.date_key.weekday() in (4, 5), False)
+    sql = areas_sql.NEIGHBOURHOOD_MEDIAN_PRICES.replace("- 9999", "- 0").replace(">= 10", ">= 1")
+    found = JOBS["neighbourhood_median_prices"](spark, odd_market, settings)
+    assert_matches_sql(found, odd_market, sql)
+
+
 def test_the_example_configuration_states_the_defaults():
     example = load_settings(Path(__file__).parents[1] / "market.example.toml")
     own = ("market_name", "snapshot_date", "data_dir", "output_dir")
