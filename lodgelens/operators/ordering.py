@@ -29,8 +29,7 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> D
     """Put a column ``name`` first that counts from 1, without gaps, along a unique order."""
     stored = materialize(df)
     if _is_one_partition(stored):
-        position = F.monotonically_increasing_id() + 1
-        return stored.sortWithinPartitions(*order_by).select(position.alias(name), "*")
+        return _number_one_partition(stored, order_by, name)
 
     ordered = in_slices(stored, order_by).sortWithinPartitions(*order_by)
     sliced = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
@@ -41,6 +40,11 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> D
     return shifted.select(F.expr("_id + _shift").alias(name), "*").drop(SLICE, "_id", "_shift")
 
 
+def _number_one_partition(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    position = F.monotonically_increasing_id() + 1
+    return df.coalesce(1).sortWithinPartitions(*order_by).select(position.alias(name), "*")
+
+
 def running_totals(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
@@ -95,8 +99,8 @@ def _is_one_partition(stored: DataFrame) -> bool:
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, with their ``position`` from 1. Each task passes on only ``k`` rows."""
-    position = F.row_number().over(Window.orderBy(*order_by))
-    return df.orderBy(*order_by).limit(k).select(position.alias("position"), "*")
+    numbered = _number_one_partition(df.orderBy(*order_by).limit(k), order_by, "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def extremes(df: DataFrame, order_by: Sequence[str], k: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import percent, quoted, sql_double
 from lodgelens.operators.joins import attach
+from lodgelens.operators.ordering import number_rows
 from lodgelens.operators.quantiles import COUNT, VALUE, cumulate, median, tally
 from lodgelens.session import collect_small, map_concurrently, materialize
 from lodgelens.sources.files import Files
@@ -180,8 +181,8 @@ def compare_models(predictions: DataFrame, actual: str) -> DataFrame:
         F.avg(F.abs(F.col(actual) - F.exp("prediction"))).alias("mae"),
         F.avg(percentage_error(actual)).alias("mape_pct"),
     )
-    is_best = F.expr("row_number() OVER (ORDER BY mae_log NULLS LAST, model) = 1")
-    return errors.withColumn("is_best", is_best)
+    ranked = number_rows(errors, [F.asc_nulls_last("mae_log"), "model"], "_rank")
+    return ranked.withColumn("is_best", F.col("_rank") == 1).drop("_rank")
 
 
 def error_by_segment(df: DataFrame, error: Column, segment: str) -> DataFrame:

@@ -38,11 +38,20 @@ def residual_diagnostics(df: DataFrame, residual: Column, order_by: str) -> Data
     Gives ``n_obs``, population ``skew`` and ``kurtosis`` (3 if normal), the ``jarque_bera`` and
     ``omnibus`` tests with their p-values, and ``durbin_watson`` along the unique ``order_by``.
     """
-    moments = _slice_sums(df, residual, order_by).selectExpr(
+    # The list has one entry per shuffle partition.
+    sums = _slice_sums(df, residual, order_by).selectExpr(
         "coalesce(sum(size), 0) AS n_obs",
-        "try_divide(sum(power_3) / sum(size), pow(sum(power_2) / sum(size), 1.5)) AS skew",
-        "try_divide(sum(power_4) / sum(size), pow(sum(power_2) / sum(size), 2)) AS kurtosis",
-        "try_divide(sum(coalesce(steps, 0) + coalesce(step_in, 0)), sum(power_2)) AS durbin_watson",
+        *(f"sum(power_{power}) / sum(size) AS m{power}" for power in (2, 3, 4)),
+        "coalesce(sum(steps), 0) AS steps_within",
+        f"array_sort(collect_list(struct({SLICE}, first, last))) AS ends",
+    )
+    steps_between = "transform(ends, (own, i) -> coalesce(own.first - get(ends, i - 1).last, 0))"
+    steps = f"aggregate({steps_between}, steps_within, (total, step) -> total + step * step)"
+    moments = sums.selectExpr(
+        "n_obs",
+        "try_divide(m3, pow(m2, 1.5)) AS skew",
+        "try_divide(m4, m2 * m2) AS kurtosis",
+        f"try_divide({steps}, n_obs * m2) AS durbin_watson",
     )
     tested = moments.selectExpr(
         "*", "n_obs / 6 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4) AS jarque_bera", *_OMNIBUS_STEPS
@@ -60,10 +69,10 @@ def residual_diagnostics(df: DataFrame, residual: Column, order_by: str) -> Data
 
 
 def _slice_sums(df: DataFrame, residual: Column, order_by: str) -> DataFrame:
-    """Per slice of the order: power sums, and squared steps within it and into it."""
+    """Per slice of the order: power sums, squared steps, and its first and last residual."""
     residuals = in_slices(df.select(F.col(order_by).alias("key"), residual.alias("e")), ["key"])
     step = F.col("e") - F.lag("e").over(Window.partitionBy(SLICE).orderBy("key"))
-    slices = (
+    return (
         residuals.withColumn("step", F.pow(step, 2))
         .groupBy(SLICE)
         .agg(
@@ -74,5 +83,3 @@ def _slice_sums(df: DataFrame, residual: Column, order_by: str) -> DataFrame:
             F.max_by("e", "key").alias("last"),
         )
     )
-    step_in = F.col("first") - F.lag("last").over(Window.orderBy(SLICE))
-    return slices.withColumn("step_in", F.pow(step_in, 2))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import percent
@@ -128,17 +128,15 @@ def concentration(owners: DataFrame, size: str, top_percent: int = 10) -> DataFr
     Gives ``n_owners``, ``n_single`` and ``pct_single`` for those with one item, and the
     ``top_share_pct`` of all items that the largest ``n_top`` hold; null if that is nobody.
     """
-    # N items allow fewer than sqrt(2N) different sizes, so these windows stay small.
     sizes = owners.groupBy(F.col(size).alias("size")).agg(F.count("*").alias("owners"))
-    larger = F.sum("owners").over(Window.orderBy(F.desc("size"))) - F.col("owners")
-    n_top = F.expr(f"sum(owners) OVER () * {int(top_percent)} div 100")
-    in_top = F.greatest(F.least("owners", F.col("n_top") - F.col("larger")), F.lit(0))
-    totals = sizes.withColumns({"larger": larger, "n_top": n_top}).agg(
-        F.sum("owners").alias("n_owners"),
-        F.expr("sum(if(size = 1, owners, 0))").alias("n_single"),
-        F.max("n_top").alias("n_top"),
-        F.sum(in_top * F.col("size")).alias("top_items"),
-        F.expr("sum(owners * size)").alias("items"),
+    n_top = f"owners_total * {int(top_percent)} div 100"
+    in_top = f"greatest(least(owners, {n_top} - (owners_so_far - owners)), 0)"
+    totals = running_totals(sizes, [F.desc("size")], ["owners"]).selectExpr(
+        "sum(owners) AS n_owners",
+        "sum(if(size = 1, owners, 0)) AS n_single",
+        f"max({n_top}) AS n_top",
+        f"sum({in_top} * size) AS top_items",
+        "sum(owners * size) AS items",
     )
     return totals.fillna(0).select(
         "n_owners",

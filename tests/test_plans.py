@@ -18,7 +18,7 @@ def columns_read(df):
     ("job", "columns"),
     [
         (availability.daily_availability, {"date", "available"}),
-        (hosts.host_concentration, {"host_id"}),
+        (hosts.top_hosts, {"host_id", "host_name", "id"}),
         (prices.price_skew_summary, {"price", "room_type"}),
         (demand.listing_demand_summary, {"id", "price", "listing_id", "date", "available"}),
     ],
