@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,16 @@ def threshold_shares(df: DataFrame, value: str, conditions: Mapping[str, Column]
     return df.dropna(subset=value).agg(n.alias("n"), *shares)
 
 
+def filter_funnel(df: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
+    """For each ``step`` of successive filters, the ``n_left`` rows and the ``n_dropped`` by it."""
+    passed = accumulate(filters.values(), and_, initial=F.lit(True))
+    counts = df.agg(F.array(*map(F.count_if, passed)).alias("counts"))
+    steps = counts.select("counts", F.posexplode(F.lit(list(filters))).alias("i", "step"))
+    return steps.selectExpr(
+        "i + 1 AS position", "step", "counts[i + 1] AS n_left", "counts[i] - n_left AS n_dropped"
+    )
+
+
 def mask_small_groups(df: DataFrame, size: str, statistic: str, min_size: int) -> DataFrame:
     """Add ``reliable``, and hide the statistic of smaller groups while keeping their rows."""
     reliable = F.col(size) >= min_size

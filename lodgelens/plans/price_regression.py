@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
+from lodgelens.functions.columns import as_measure
 from lodgelens.operators import regression
 from lodgelens.operators.correlation import as_square, spearman
 from lodgelens.operators.residuals import residual_diagnostics
+from lodgelens.operators.summaries import filter_funnel
 from lodgelens.plans.market import Market, StarMarket
 from lodgelens.plans.prices import mean_price_limits, median_price_limits
 from lodgelens.plans.star_schema import has_star_schema
@@ -60,6 +62,21 @@ def spearman_matrix(
     return _correlations(Market(spark, data_dir, settings))
 
 
+def regression_sample_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How many listings each requirement of the regression leaves out, in the order applied."""
+    columns = ("price", "price_is_sentinel", "room_type", *PREDICTORS)
+    requirements = {
+        "readable_price": F.isnotnull("price"),
+        "not_the_placeholder": ~F.col("price_is_sentinel"),
+        "positive_price": F.col("price") > 0,
+        **{f"has_{name}": as_measure(name).isNotNull() for name in PREDICTORS},
+        "has_room_type": F.isnotnull("room_type"),
+    }
+    return filter_funnel(Market(spark, data_dir, settings).facts(*columns), requirements)
+
+
 def regression_design_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``price_regression`` that SQL can state, in DuckDB's dialect."""
 
-from lodgelens.plans.market_sql import WITH_LISTINGS
+from lodgelens.plans.market_sql import WITH_LISTINGS, count_where
 
 _WITH_TRAITS = f"""{WITH_LISTINGS},
 traits AS (
@@ -32,6 +32,32 @@ SELECT variable_a, variable_b, coalesce(n_rows, 0) AS n, rho
 FROM cells LEFT JOIN measured USING (variable_a, variable_b)
 """
 
+_FAILURES = {
+    "readable_price": "price_clean IS NULL",
+    "not_the_placeholder": "price_is_sentinel",
+    "positive_price": "price_clean <= 0",
+    "has_accommodates": "accommodates IS NULL",
+    "has_bedrooms": "bedrooms IS NULL",
+    "has_bathrooms": "bathrooms_filled IS NULL",
+    "has_minimum_nights": "minimum_nights IS NULL",
+    "has_review_scores_rating": "rating IS NULL",
+    "has_host_is_superhost": "host_is_superhost IS NULL",
+    "has_room_type": "room_type IS NULL",
+}
+
+REGRESSION_SAMPLE_FUNNEL = f"""{WITH_LISTINGS},
+failed AS (
+    SELECT list_position([{", ".join(_FAILURES.values())}, true], true) AS place FROM cleaned
+)
+""" + "UNION ALL".join(
+    f"""
+    SELECT {place} AS position, '{step}' AS step, {count_where(f"place > {place}")} AS n_left,
+        {count_where(f"place = {place}")} AS n_dropped
+    FROM failed
+    """
+    for place, step in enumerate(_FAILURES, 1)
+)
+
 REGRESSION_DESIGN_MATRIX = f"""{_WITH_TRAITS},
 complete AS (
     SELECT * FROM traits WHERE price > 0 AND host_is_superhost IS NOT NULL AND room_type IS NOT NULL

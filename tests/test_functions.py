@@ -57,7 +57,7 @@ def test_only_the_first_run_of_digits_and_dots_counts(spark):
 
 
 def test_string_lists(spark):
-    readable = {'["a", " A ", "a"]': ["a", " A ", "a"], r'["é\"", "]"]': ['é"', "]"]}
+    readable = {'["a", " A ", "a"]': ["a", " A ", "a"], r'["\u00e9\"", "]"]': ['é"', "]"]}
     others = ["[]", '["a", "b', "[1]", '["a", null]', '[["a"]]', "['a']", '["a"] x', '"a"']
     cases = readable | {text: [] for text in unreadable(*others)}
     assert_maps(spark, parsing.parse_string_list("x"), cases)

@@ -90,6 +90,7 @@ STATEMENTS = {
     demand.listing_demand_summary: demand_sql.LISTING_DEMAND_SUMMARY,
     hypotheses.weekend_contingency: hypotheses_sql.WEEKEND_CONTINGENCY,
     price_regression.spearman_matrix: price_regression_sql.SPEARMAN_MATRIX,
+    price_regression.regression_sample_funnel: price_regression_sql.REGRESSION_SAMPLE_FUNNEL,
     price_regression.regression_design_matrix: price_regression_sql.REGRESSION_DESIGN_MATRIX,
     features.amenity_features: features_sql.AMENITY_FEATURES,
     features.amenity_prevalence: features_sql.AMENITY_PREVALENCE,

@@ -42,7 +42,7 @@ def test_both_readers_keep_awkward_text(spark, tmp_path, line_end):
 
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text('a ,"\\\r\n\x00 ￿', min_size=1), min_size=30, max_size=60))
+@given(st.lists(st.text('a ,"\\\r\n\x00\u2028\ufffe\uffff01', min_size=1), min_size=30, max_size=60))
 def test_any_text_survives_being_written_and_parsed(spark, texts):
     reviews = reviews_with(texts)
     assert [row.asDict() for row in parse(spark, REVIEWS, csv_text(REVIEWS, reviews))] == reviews
@@ -79,6 +79,12 @@ def test_files_are_matched_by_header_name(spark, tmp_path):
     assert [row.asDict() for row in rows] == [{"price": None, "novel.field": "07", "id": 12}]
 
 
+@pytest.mark.parametrize("dataset", [CALENDAR, REVIEWS], ids=["splittable", "multi-line"])
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, dataset):
+    (tmp_path / "export.csv").write_text(csv_text(dataset, [{"listing_id": 7}]), "utf-8-sig")
+    assert read_csv(spark, str(tmp_path / "export.csv"), dataset).first().listing_id == 7
+
+
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     content = csv_text(REVIEWS, reviews_with(AWKWARD_TEXTS))
     table = parse_csv_contents(frame(spark, "content string", [content]), REVIEWS)
