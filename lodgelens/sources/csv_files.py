@@ -52,15 +52,20 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
 
 def parse_csv_contents(
-    files: DataFrame, dataset: Dataset, content: str = "content", keep: Sequence[str] = ()
+    files: DataFrame, dataset: Dataset, keep: Sequence[str] = (), spread_above: int | None = None
 ) -> DataFrame:
-    """The records of CSV files that are held one file per row, each with a header.
+    """The records of CSV files that are held one per row in ``content``, each with a header.
 
     ``keep`` names columns to carry over to each record: any of the file's own, and
-    ``RECORD_NUMBER``, the record's position in its file from 1.
+    ``RECORD_NUMBER``, the record's position in its file from 1. The records of files with more
+    than ``spread_above`` bytes are shuffled before they are parsed; all others stay where they are.
     """
-    lines = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
-    records = files.select("*", lines.alias(RECORD_NUMBER, "_record")).where(f"{RECORD_NUMBER} > 0")
+    if spread_above is None:
+        records = _records(files, keep)
+    else:
+        is_large = F.octet_length("content") > spread_above
+        spread = _records(files.where(is_large), keep).repartition(RECORD_NUMBER)
+        records = _records(files.where(~is_large), keep).union(spread)
     schema = ", ".join(f"{quoted(name)} string" for name in dataset.columns)
     parsed = F.from_csv(_escaped(F.col("_record")), schema, _QUOTING)
     fields = records.select(*keep, parsed.alias("_fields"))
@@ -80,6 +85,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def _records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    own = (name for name in keep if name != RECORD_NUMBER)
+    return files.select(*own, lines.alias(RECORD_NUMBER, "_record")).where(f"{RECORD_NUMBER} > 0")
+
+
 def _escaped(text: Column) -> Column:
     for plain, escape in _ESCAPES:
         text = F.replace(text, F.lit(plain), F.lit(escape))

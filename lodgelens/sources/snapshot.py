@@ -15,6 +15,8 @@ from lodgelens.sources.warehouse import Warehouse
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _GEOJSON_SUFFIXES = (".geojson", ".json")
+# A delivered file below the first size is never worth a shuffle, and none can reach the second.
+_SMALL_FILE_BYTES, _MAX_TEXT_BYTES = 2**20, 2**31
 
 # What each input may be called in the folder, in order of preference.
 _FILE_NAMES = {
@@ -68,9 +70,15 @@ class Snapshot:
         return self._tables[dataset.name]
 
     def deliveries(self, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-        """The dataset's records in the table that holds one delivered CSV file per row."""
-        files = self.spark.read.parquet(self.path("deliveries"))
-        return parse_csv_contents(files.where(F.col("dataset") == dataset.name), dataset, keep=keep)
+        """The dataset's records in the table that holds one delivered CSV file per row.
+
+        A file larger than one core's share of that table is parsed by many tasks.
+        """
+        path = self.path("deliveries")
+        files = self.spark.read.parquet(path).where(F.col("dataset") == dataset.name)
+        share = self._files.size(path) // self.spark.sparkContext.defaultParallelism
+        spread_above = max(share, _SMALL_FILE_BYTES) if share < _MAX_TEXT_BYTES else None
+        return parse_csv_contents(files, dataset, keep, spread_above)
 
     def exports(self, dataset: Dataset) -> DataFrame:
         """The dataset's CSV records: from its own files if those are CSV, else as delivered."""

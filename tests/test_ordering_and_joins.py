@@ -1,7 +1,6 @@
 """The building blocks that keep ranks and joins balanced."""
 
 import random
-from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -10,12 +9,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators import joins, ordering
 from lodgelens.operators.merging import latest_per_key
 from tests.markets import BIG_ID
-from tests.support import assert_same_rows, frame, plan_of
-
-
-def largest_partition_share(df):
-    sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+from tests.support import assert_same_rows, frame, largest_partition_share, plan_of
 
 
 def test_rows_are_numbered_without_gaps(spark, either_size):

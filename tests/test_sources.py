@@ -15,8 +15,9 @@ from lodgelens.sources.schemas import CALENDAR, LISTINGS, NEIGHBOURHOODS, REVIEW
 from lodgelens.sources.snapshot import Snapshot
 from lodgelens.sources.warehouse import Warehouse
 from tests.markets import BIG_ID, csv_text, feature_collection
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, largest_partition_share, plan_of
 
+AWKWARD_CHARACTERS = 'a ,"\\\r\n\x00\u2028\ufffe\uffff01'
 AWKWARD_TEXTS = ['a "b", c', "x\r\ny\nz", " padded ", "ends in \\", '"', '""', "N/A", "#1", "良 🌿"]
 
 
@@ -42,7 +43,7 @@ def test_both_readers_keep_awkward_text(spark, tmp_path, line_end):
 
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text('a ,"\\\r\n\x00\u2028\ufffe\uffff01', min_size=1), min_size=30, max_size=60))
+@given(st.lists(st.text(AWKWARD_CHARACTERS, min_size=1), min_size=30, max_size=60))
 def test_any_text_survives_being_written_and_parsed(spark, texts):
     reviews = reviews_with(texts)
     assert [row.asDict() for row in parse(spark, REVIEWS, csv_text(REVIEWS, reviews))] == reviews
@@ -70,7 +71,17 @@ def test_a_quote_inside_a_bare_field_is_plain_text(spark):
 
 def test_a_filter_does_not_parse_the_records_again(spark, odd_market):
     records = Snapshot(spark, odd_market).deliveries(LISTINGS).where("id > 0 AND latitude > 0")
-    assert plan_of(records).count("from_csv(") == 1
+    plan = plan_of(records)
+    assert plan.count("from_csv(") == plan.count("FileScan") == 2, "for small and for large files"
+
+
+def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark, as_if_large):
+    large, small = reviews_with(AWKWARD_TEXTS * 200), reviews_with(AWKWARD_TEXTS)
+    files = frame(spark, "content string", [csv_text(REVIEWS, large), csv_text(REVIEWS, small)])
+    records = parse_csv_contents(files, REVIEWS, [RECORD_NUMBER], spread_above=10_000)
+    numbered = [(n, *row.values()) for rows in (large, small) for n, row in enumerate(rows, 1)]
+    assert_same_rows(records.collect(), numbered)
+    assert largest_partition_share(records) < 0.25
 
 
 def test_files_are_matched_by_header_name(spark, tmp_path):
