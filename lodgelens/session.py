@@ -6,10 +6,12 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,8 +53,11 @@ def build_session(
 def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
     """A copy of a session with some options changed, which leaves the caller's untouched."""
     copy = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
-    for key, value in (inherited | dict(options)).items():
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # A builder that finds a running session records start-up options on it, to no effect.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
+    for key, value in options.items():
         copy.conf.set(key, value)
     return copy
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lodgelens import build_session
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming import monitors, monitors_sql
 from tests.markets import write_table
@@ -77,3 +78,10 @@ def test_each_listing_is_stored_once_across_restarts(spark, tmp_path, settings):
         write_table(tmp_path / "listings.parquet" / f"{number}.parquet", "listings", rows)
         checked = monitors.stream_listing_validation(spark, str(tmp_path), settings)
         assert_matches_sql(checked, tmp_path, monitors_sql.CHECKED_LISTINGS)
+
+
+def test_a_stream_runs_on_a_session_that_was_built_a_second_time(spark, odd_market, settings):
+    again = build_session(options={"spark.driver.memory": "1234m"})
+    assert again.sparkContext is spark.sparkContext
+    days = monitors.stream_daily_availability(again, odd_market, settings)
+    assert_matches_sql(days, odd_market, monitors_sql.DAILY_AVAILABILITY)
