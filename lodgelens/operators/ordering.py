@@ -30,7 +30,11 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> D
     stored = materialize(df)
     if _is_one_partition(stored):
         return _number_one_partition(stored, order_by, name)
+    return number_in_slices(stored, order_by, name)
 
+
+def number_in_slices(stored: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """``number_rows`` for rows that are cheap to read twice, however they are partitioned."""
     ordered = in_slices(stored, order_by).sortWithinPartitions(*order_by)
     sliced = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     # One row per shuffle partition, which bounds both the window and the broadcast.

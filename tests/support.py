@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -53,6 +55,25 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that ends up holding the operator tree of every query run within the block."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = history.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before = next((execution.executionId() for execution in executions()), -1)
+    plans = []
+    yield plans
+    for execution in takewhile(lambda later: later.executionId() > last_before, executions()):
+        plans.append(execution.physicalPlanDescription())
+    assert plans
+
+
 def largest_partition_share(df):
     sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
