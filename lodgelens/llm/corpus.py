@@ -100,3 +100,10 @@ def sample_rows(df: DataFrame, rows: int, by: tuple[str, ...] = (), seed: int =
 def unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a uniform number from 0 up to, but not including, 1."""
     return F.shiftrightunsigned(hashed, 11) / float(2**53)
+
+
+def passage(length: int) -> Column:
+    """``length`` characters from a random place in ``text``, or all of it if it is shorter."""
+    places = F.greatest(F.length("text") - length + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("text"), places).cast("int") + 1
+    return F.col("text").substr(start, F.lit(length)).alias("passage")

@@ -9,16 +9,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import decontamination, mixing, quality, simhash, token_files
+from lodgelens.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    substrings,
+    token_files,
+)
 from lodgelens.llm.corpus import new_folder, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that never saw the ``held_out`` third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    classifier = language_id.fit_language_classifier(docs.where(~held_out))
+    predicted = language_id.identify_languages(docs, classifier)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's signals, its probability of being good prose, and whether it is kept."""
     judged = quality.assess_quality(read_table(spark, data_dir, "documents"))
@@ -33,6 +52,47 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id")
 
 
+def secret_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train_tagger(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document loses to earlier ones, and a digest of those that it keeps."""
+    cut = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
+    # Only the gaps that are not a single space already are matched, which is much faster.
+    spaced = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def license_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, as lists separated by commas."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents")).drop("text_hash")
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def language_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model that never saw the ``held_out`` seventh."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(docs, is_training=~_in_fold(2, of=7), order=3)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item that it holds most of."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -74,3 +134,8 @@ def export_tokens(
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("store")
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
