@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lodgelens.functions.columns import ColumnOrName, as_column
 
 _SMALLEST_TAIL = 1e-300
-# Beyond this many residual degrees of freedom, F's chi-square limit is the more accurate form.
+# Beyond this many residual degrees of freedom the beta form of F's tail loses digits, and
+# Bartlett's corrected chi-square takes over. There the two agree to about seven digits.
 _LIMITING_DF = 1e8
 _BISECTION_STEPS = 52
 
@@ -59,7 +60,8 @@ def f_tail(statistic: ColumnOrName, df_between: ColumnOrName, df_within: ColumnO
     between, within = _positive(df_between), _positive(df_within)
     scaled = between * as_column(statistic)
     exact = _special("Beta", "regularizedBeta", within / (within + scaled), within / 2, between / 2)
-    return F.when(within > _LIMITING_DF, chi_square_tail(scaled, between)).otherwise(_tail(exact))
+    corrected = chi_square_tail((within + between / 2 - 1) * F.log1p(scaled / within), between)
+    return F.when(within > _LIMITING_DF, corrected).otherwise(_tail(exact))
 
 
 def t_two_sided_tail(t: ColumnOrName, df: ColumnOrName) -> Column:

@@ -63,9 +63,9 @@ def p_display(p_value: ColumnOrName) -> Column:
 
 
 def floor_to_multiple(value: ColumnOrName, step: int) -> Column:
-    """The largest multiple of a whole ``step`` that is not above the value."""
-    whole = F.floor(value)
-    return whole - F.pmod(whole, F.lit(step))
+    """The largest multiple of a whole ``step`` that is not above the value; null beyond 64 bits."""
+    whole = F.when(F.abs(as_column(value).cast("double")) < 2.0**63, F.floor(value))
+    return F.try_subtract(whole, F.pmod(whole, F.lit(step)))
 
 
 def floor_to_power_of_two(count: ColumnOrName) -> Column:

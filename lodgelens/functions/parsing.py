@@ -6,15 +6,16 @@ as true. So every reader matches the whole text against its format before it cas
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import ColumnOrName, as_column
 
-# Formats of whole values. Up to 300 digits always fit a double.
+# Formats of whole values.
 _WHOLE = r"[+-]?\d+"
-_DECIMAL = r"[+-]?(?:\d{1,300}(?:\.\d*)?|\.\d+)"
-_REAL = _DECIMAL + r"(?:[eE][+-]?\d+)?"
+_REAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
@@ -23,19 +24,25 @@ def _cast_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
 
 
+def _finite_matching(text: ColumnOrName, pattern: str) -> Column:
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{pattern}\z") & (F.abs(number) < math.inf), number)
+
+
 def parse_whole(text: ColumnOrName) -> Column:
     """A 64-bit whole number. It never passes through a double, so long ids keep every digit."""
     return _cast_matching(text, _WHOLE, "bigint")
 
 
 def parse_real(text: ColumnOrName) -> Column:
-    """A machine-written number, with or without an exponent."""
-    return _cast_matching(text, _REAL, "double")
+    """A finite number, with or without an exponent."""
+    return _finite_matching(text, _REAL)
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
-    """A number in plain decimal notation, ignoring outer spaces."""
-    return _cast_matching(text, f" *{_DECIMAL} *", "double")
+    """A finite number, with or without an exponent, ignoring outer spaces."""
+    return _finite_matching(text, f" *{_REAL} *")
 
 
 def parse_money(text: ColumnOrName) -> Column:

@@ -5,8 +5,9 @@ The statements expect the snapshot's tables as views under their own names.
 
 
 def decimal(text: str) -> str:
-    is_decimal = rf"regexp_full_match(trim({text}, ' '), '[+-]?(\d+\.?\d*|\.\d+)')"
-    return f"CASE WHEN {is_decimal} THEN try_cast({text} AS DOUBLE) END"
+    is_decimal = rf"regexp_full_match(trim({text}, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {is_decimal} AND isfinite({number}) THEN {number} END"
 
 
 def iso_date(text: str) -> str:

@@ -21,7 +21,8 @@ def unreadable(*texts):
 
 def test_money(spark):
     readable = {"$1,250.50": 1250.5, "-$5.00": -5.0, " $120.00 ": 120.0, "85": 85.0, "$.5": 0.5}
-    broken = unreadable("£80", "nan", "inf", "1d", "1e3", "$", "1 2", "5\n", "9" * 400)
+    readable |= {"1e3": 1000.0, "$2.5E-1": 0.25, "0" * 300 + "5": 5.0}
+    broken = unreadable("£80", "nan", "inf", "1d", "1e", "1e999", "$", "1 2", "5\n", "9" * 400)
     assert_maps(spark, parsing.parse_money("x"), readable | broken)
 
 
@@ -149,3 +150,16 @@ def test_critical_values_of_t(spark):
     found = evaluate(spark, distributions.t_critical(0.95, "x"), "bigint", [0, 1, 4, 100, 10**12])
     assert found[0] is None
     assert found[1:] == close([12.7062047362, 2.7764451052, 1.9839715185, 1.9599639845])
+
+
+@pytest.mark.parametrize(("statistic", "between"), [(900.0, 1), (4.0, 1), (60.0, 9), (1.5, 500)])
+def test_tails_do_not_jump_at_many_degrees_of_freedom(spark, statistic, between):
+    tail = distributions.f_tail(F.lit(statistic), F.lit(between), "x")
+    below, above = evaluate(spark, tail, "bigint", [10**8, 10**8 + 1])
+    assert above == close(below, rel=1e-6)
+
+
+def test_flooring_an_absurd_number_gives_null(spark):
+    values = [-1e20, -(2.0**63), 1e300, -0.5, 75.0]
+    floors = evaluate(spark, labels.floor_to_multiple("x", 50), "double", values)
+    assert floors == [None, None, None, -50, 50]
