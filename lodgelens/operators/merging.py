@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +24,6 @@ def latest_per_key(
     return df.groupBy(*key).agg(latest.alias("_latest")).select("_latest.*")
 
 
-def thin_copies(df: DataFrame) -> DataFrame:
-    """Drop the copies within each batch of rows, with no shuffle.
-
-    On a stream ``dropDuplicates`` has no partial step, so without this every copy of a row that is
-    resent over and over would travel to the same task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    return df.mapInArrow(thin, df.schema)
-
-
 class Merge(NamedTuple):
     """The merged ``rows``, and the ``actions`` (inserted or updated) of the keys that changed."""
 
@@ -68,11 +52,32 @@ def merge_versions(
         .where(wins)
         .select(*stored.columns, action.alias("_action"))
     )
-    changed_keys = changes.select(key)
-    if fits_broadcast(changed_keys):
-        changed_keys = F.broadcast(changed_keys)
-    untouched = stored.join(changed_keys, key, "left_anti")
+    untouched = stored.join(_keys_of(changes, [key]), key, "left_anti")
     return Merge(
         rows=changes.drop("_action").unionByName(untouched),
         actions=changes.select(key, F.col("_action").alias("action")),
     )
+
+
+def replace_by_key(
+    stored: DataFrame, delivered: DataFrame, key: Sequence[str], arrival: Sequence[str]
+) -> Merge:
+    """Let each key's last delivered record replace all its stored rows, however many they are.
+
+    Records with a null in their key are ignored, and the rows of other keys stay as they are.
+    """
+    key = list(key)
+    latest = latest_per_key(delivered.dropna(subset=key), key, arrival)
+    changes = materialize(latest.select(stored.columns))
+    keys = _keys_of(changes, key)
+    held = stored.select(key).join(keys, key, "left_semi").distinct()
+    actions = changes.select(key).join(held.withColumn("action", F.lit("updated")), key, "left")
+    return Merge(
+        rows=changes.unionByName(stored.join(keys, key, "left_anti")),
+        actions=actions.fillna("inserted", "action"),
+    )
+
+
+def _keys_of(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    keys = changes.select(*key)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys

@@ -110,5 +110,5 @@ def _count_entries(warehouse: Warehouse, output: str) -> int:
         content = warehouse.read_json(output)
         return len(content) if isinstance(content, list) else 1
     if output.endswith(".csv"):
-        return len(warehouse.read_csv(output))
+        return warehouse.read_csv(output).count()
     return warehouse.read(output).count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.parsing import parse_iso_date
-from lodgelens.operators.merging import merge_versions
+from lodgelens.operators.merging import Merge, merge_versions
 from lodgelens.plans.market import Market
 from lodgelens.plans.quality import quality_report
 from lodgelens.session import map_concurrently, small_frame
@@ -20,7 +20,9 @@ from lodgelens.sources.snapshot import Snapshot
 logger = logging.getLogger(__name__)
 
 INGEST_REPORT = "ingest_quality_report.json"
-MERGED_LISTINGS = "listings_merged"
+MERGED_LISTINGS = LISTINGS.merged_table
+
+_ARRIVAL = ("file_id", RECORD_NUMBER)
 
 # The headline count of copies. Of an entity one row is wanted, so the surplus matters; among
 # events, every row that has a copy is suspect.
@@ -100,6 +102,11 @@ def ingest_quality_report(
     )
 
 
+def merge_listings(stored: DataFrame, delivered: DataFrame) -> Merge:
+    """Merge delivered listings by id, keeping the version that was crawled last."""
+    return merge_versions(stored, delivered, "id", parse_iso_date("last_scraped"), _ARRIVAL)
+
+
 def upsert_recrawled_listings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -112,14 +119,8 @@ def upsert_recrawled_listings(
     market = Market(spark, data_dir, settings)
     warehouse = market.warehouse
     has_merged = warehouse.has_table(MERGED_LISTINGS)
-    arrival = ["file_id", RECORD_NUMBER]
-    merge = merge_versions(
-        stored=warehouse.read(MERGED_LISTINGS) if has_merged else market.listings,
-        delivered=market.snapshot.deliveries(LISTINGS, keep=arrival),
-        key="id",
-        version=parse_iso_date("last_scraped"),
-        arrival=arrival,
-    )
+    stored = warehouse.read(MERGED_LISTINGS) if has_merged else market.listings
+    merge = merge_listings(stored, market.snapshot.deliveries(LISTINGS, keep=_ARRIVAL))
     merged = warehouse.write(MERGED_LISTINGS, merge.rows).join(merge.actions, "id", "left")
     action = F.coalesce("action", F.lit("kept")).alias("action")
     return merged.select("id", action, "last_scraped", "name", "price")

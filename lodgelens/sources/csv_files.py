@@ -1,76 +1,95 @@
 """CSV exports as typed rows, from files on storage or from file contents held in a table.
 
-Both readers keep every record. Empty fields, missing tokens and values that do not fit their
-column's type become null; text is never trimmed, and a backslash is plain text.
+Both readers keep every record, and match fields to columns by their own file's header. Outside
+quotes LF or CRLF ends a record, in any mixture. Empty fields, missing tokens and values that do
+not fit their column's type become null; text is never trimmed, and a backslash is plain text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
 from lodgelens.functions.parsing import parse_flag, parse_iso_date, parse_real, parse_whole
 from lodgelens.operators.cleaning import evaluate_once
+from lodgelens.operators.joins import lookup
+from lodgelens.session import materialize
+from lodgelens.sources.files import list_files
 from lodgelens.sources.schemas import Dataset
 
 RECORD_NUMBER = "record_number"
+# Arrays of text: a file's column names, a record's fields, and the fields of the wanted columns.
+HEADER, FIELDS, NAMED = "_header", "_fields", "_named"
 
-# A quote is escaped by doubling it. Without the second option, Spark drops NUL inside quotes.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-_PARSERS = {
+PARSERS = {
+    "boolean": parse_flag,
     "bigint": parse_whole,
     "double": parse_real,
     "date": parse_iso_date,
-    "boolean": parse_flag,
 }
 
+# A quote is escaped by doubling it. Without the second option, Spark drops NUL inside quotes.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A record runs to the first line break outside quotes, and only a quote at the start of a field
-# opens them. Possessive quantifiers keep the match linear and off the stack, however long it is.
-_RECORD = r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|")++'
+# opens them. Possessive quantifiers keep a match linear and off the stack, however long it is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_ENDS_OUTSIDE_QUOTES = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])")*+\z'
 
-# from_csv takes U+FFFF for a line end, and lets what follows it spill into the next row. These
-# replacements hide that character from it, and are undone afterwards.
-_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+# Files up to this size are read whole, one to a row.
+_WHOLE_FILE_BYTES = 2**24
+# A prime, so that records with a fixed number of lines do not put every cut inside quotes.
+_LINES_PER_CHUNK = 1009
 
 
-def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """A CSV file, or a folder of them, matched to the dataset's columns by header name.
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    dataset: Dataset,
+    file_column: str | None = None,
+    infer_undeclared: bool = False,
+) -> DataFrame:
+    """CSV files or folders, with the columns of their headers and, if asked, each file's path.
 
-    Columns that the dataset does not declare stay text.
+    Columns that the dataset does not declare stay text, unless their types are to be inferred.
+    The files of a dataset without line breaks in its fields must all have the same header;
+    another one is an error.
     """
-    header = spark.read.text(path, lineSep="\n").first()
-    # With the line end stated, the reader leaves line breaks inside quotes as they are.
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    fields = spark.read.options(**_QUOTING).csv(
-        path, header=True, enforceSchema=False, multiLine=dataset.multi_line, lineSep=line_end
-    )
-    return _typed(fields, F.array(*map(quoted, fields.columns)), fields.columns, dataset)
+    if not dataset.multi_line:
+        table = spark.read.options(**_QUOTING).csv(path, header=True, enforceSchema=False)
+        names = table.columns
+        fields = F.array(*map(quoted, names)).cast("array<string>")
+        records = table.select(F.col("_metadata.file_path").alias("_file"), fields.alias(NAMED))
+    else:
+        pieces = _read_pieces(spark, path)
+        names = [name for name in header_names(pieces) if name]
+        records = _split_pieces(pieces, ["_file"], names)
+    types = {name: dataset.columns.get(name, "string") for name in names or dataset.columns}
+    if infer_undeclared and types.keys() - dataset.columns.keys():
+        for name, column in zip(names, infer_types(records, names, dataset.missing_tokens)):
+            types[name] = dataset.columns.get(name, column["inferred_type"])
+    rows = typed(records, types, dataset.missing_tokens, ["_file"])
+    return rows.withColumnRenamed("_file", file_column) if file_column else rows.drop("_file")
 
 
 def parse_csv_contents(
-    files: DataFrame, dataset: Dataset, keep: Sequence[str] = (), spread_above: int | None = None
+    files: DataFrame, dataset: Dataset, keep: Sequence[str] = (), spread: bool = False
 ) -> DataFrame:
-    """The records of CSV files that are held one per row in ``content``, each with a header.
+    """The dataset's columns of CSV files that are held one per row in ``content``.
 
     ``keep`` names columns to carry over to each record: any of the file's own, and
-    ``RECORD_NUMBER``, the record's position in its file from 1. The records of files with more
-    than ``spread_above`` bytes are shuffled before they are parsed; all others stay where they are.
+    ``RECORD_NUMBER``, the record's position in its file from 1. With ``spread`` the records are
+    dealt out to all cores before their fields are parsed.
     """
-    if spread_above is None:
-        records = _records(files, keep)
-    else:
-        is_large = F.octet_length("content") > spread_above
-        spread = _records(files.where(is_large), keep).repartition(RECORD_NUMBER)
-        records = _records(files.where(~is_large), keep).union(spread)
-    schema = ", ".join(f"{quoted(name)} string" for name in dataset.columns)
-    parsed = F.from_csv(_escaped(F.col("_record")), schema, _QUOTING)
-    fields = records.select(*keep, parsed.alias("_fields"))
-    texts = F.transform(F.expr("array(_fields.*)"), _unescaped)
-    return _typed(fields, texts, list(dataset.columns), dataset, keep)
+    records = split_contents(with_header(files), keep, list(dataset.columns), spread)
+    return typed(records, dataset.columns, dataset.missing_tokens, keep)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -85,41 +104,163 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def _records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-    own = (name for name in keep if name != RECORD_NUMBER)
-    return files.select(*own, lines.alias(RECORD_NUMBER, "_record")).where(f"{RECORD_NUMBER} > 0")
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each ``content``'s ``HEADER``, after taking a byte order mark off its start."""
+    content = F.col("content")
+    unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    return files.withColumn("content", unmarked).withColumn(HEADER, _header_of(content))
+
+
+def header_names(files: DataFrame) -> list[str]:
+    """The names in any row's ``HEADER``, in the order of their earliest positions."""
+    names = files.select(F.posexplode(HEADER).alias("position", "name"))
+    earliest = names.groupBy("name").agg(F.min("position").alias("position")).collect()
+    return [row.name for row in sorted(earliest, key=lambda row: (row.position, row.name))]
 
 
-def _escaped(text: Column) -> Column:
-    for plain, escape in _ESCAPES:
-        text = F.replace(text, F.lit(plain), F.lit(escape))
-    return text
+def split_contents(
+    files: DataFrame, keep: Sequence[str] = (), names: Sequence[str] = (), spread: bool = False
+) -> DataFrame:
+    """Each record's ``RECORD_NUMBER`` and ``FIELDS``, and in ``NAMED`` the field of each name.
+
+    The files come from ``with_header``. Of a name that the header repeats the first field counts,
+    and one that it lacks is null.
+    """
+    pieces = files.withColumn("_starts_file", F.lit(True))
+    return _split_pieces(pieces, [name for name in keep if name != RECORD_NUMBER], names, spread)
 
 
-def _unescaped(text: Column) -> Column:
-    for plain, escape in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(escape), F.lit(plain))
-    return text
+def present(texts: Column | str, missing_tokens: Sequence[str]) -> Column:
+    """An array of fields with null in place of those that are empty or a missing token."""
+    return F.transform(texts, lambda text: F.when(~text.isin("", *missing_tokens), text))
 
 
-def _typed(
-    df: DataFrame, texts: Column, names: Sequence[str], dataset: Dataset, keep: Sequence[str] = ()
+def typed(
+    records: DataFrame,
+    types: Mapping[str, str],
+    missing_tokens: Sequence[str],
+    keep: Sequence[str] = (),
+    unfit_column: str | None = None,
 ) -> DataFrame:
-    """Turn an array of field texts into the typed columns ``names``.
+    """Turn the array ``NAMED`` into typed columns, and if asked list those with unfit values.
 
     The fields of each type are parsed as one array. A parser per column would make the code for a
     wide table too large for the JVM to compile.
     """
-    missing = F.lit(["", *dataset.missing_tokens])
-    present = F.transform(texts, lambda text: F.when(~F.array_contains(missing, text), text))
-    values = {name: f"_texts[{index}]" for index, name in enumerate(names)}
-    arrays = {}
-    for data_type, parse in _PARSERS.items():
-        if members := [name for name in names if dataset.columns.get(name) == data_type]:
+    values = {name: f"get(_texts, {index})" for index, name in enumerate(types)}
+    arrays, unfit = {}, [F.array().cast("array<string>")]
+    for data_type, parse in PARSERS.items():
+        if members := [name for name in types if types[name] == data_type]:
             unparsed = F.expr(f"array({', '.join(values[name] for name in members)})")
             arrays[f"_{data_type}"] = F.transform(unparsed, parse)
             values |= {name: f"_{data_type}[{index}]" for index, name in enumerate(members)}
-    parsed = df.select(*keep, present.alias("_texts")).withColumns(arrays)
-    named = (f"{value} AS {quoted(name)}" for name, value in values.items())
-    return evaluate_once(parsed, ["_texts", *arrays]).selectExpr(*map(quoted, keep), *named)
+            if unfit_column:
+                unfit.append(_names_of_lost(members, unparsed, F.col(f"_{data_type}")))
+    parsed = records.select(*keep, present(NAMED, missing_tokens).alias("_texts"))
+    named = [F.expr(f"{value} AS {quoted(name)}") for name, value in values.items()]
+    if unfit_column:
+        named.append(F.array_sort(F.concat(*unfit)).alias(unfit_column))
+    return evaluate_once(parsed.withColumns(arrays), ["_texts", *arrays]).select(*keep, *named)
+
+
+def infer_types(
+    records: DataFrame, names: Sequence[str], missing_tokens: Sequence[str]
+) -> list[dict[str, Any]]:
+    """Per column of ``NAMED``: its number of values, how many fit each type, and the type to use."""
+    cells = records.select(F.posexplode(NAMED).alias("place", "text"))
+    fits = {f"n_{data_type}": parse("text") for data_type, parse in PARSERS.items()}
+    counts = (
+        cells.where(~F.col("text").isin("", *missing_tokens))
+        .groupBy("place")
+        .agg(F.count("*").alias("n_values"), *(F.count(fits[name]).alias(name) for name in fits))
+    )
+    found = {row.place: row.asDict() for row in counts.collect()}
+
+    def describe(place: int, name: str) -> dict[str, Any]:
+        column = found.get(place) or dict.fromkeys(counts.columns, 0)
+        fitting = (kind for kind in PARSERS if column[f"n_{kind}"] == column["n_values"] > 0)
+        return column | {"column_name": name, "inferred_type": next(fitting, "string")}
+
+    return [describe(place, name) for place, name in enumerate(names)]
+
+
+def _names_of_lost(names: list[str], texts: Column, values: Column) -> Column:
+    is_lost = F.zip_with(texts, values, lambda text, value: text.isNotNull() & value.isNull())
+    return F.array_compact(F.zip_with(is_lost, F.lit(names), lambda lost, name: F.when(lost, name)))
+
+
+def _fields_of(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
+def _header_of(content: Column) -> Column:
+    first_record = F.array_remove(F.array(F.regexp_extract(content, _RECORD, 0)), "")
+    return F.flatten(F.transform(first_record, _fields_of))
+
+
+def _split_pieces(
+    pieces: DataFrame, keep: Sequence[str], names: Sequence[str], spread: bool = False
+) -> DataFrame:
+    wanted = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    places = F.transform(wanted, lambda name: F.array_position(HEADER, name).cast("int") - 1)
+    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    records = (
+        pieces.withColumn("_places", places)
+        .select(*keep, "_places", "_starts_file", lines.alias(RECORD_NUMBER, "_record"))
+        .where(f"{RECORD_NUMBER} > 0 OR NOT _starts_file")
+    )
+    if spread:
+        records = records.repartition(pieces.sparkSession.sparkContext.defaultParallelism)
+    split = records.select(*keep, "_places", RECORD_NUMBER, _fields_of(F.col("_record")).alias(FIELDS))
+    named = F.transform("_places", lambda place: F.get(FIELDS, place))
+    return evaluate_once(split, [FIELDS]).withColumn(NAMED, named).drop("_places")
+
+
+def _read_pieces(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Files as pieces of ``content`` that hold whole records, each with its file's ``HEADER``."""
+    file = F.col("_metadata.file_path").alias("_file")
+    if list_files(spark, path).where(F.col("length") > _WHOLE_FILE_BYTES).isEmpty():
+        files = spark.read.text(path, wholetext=True).select(file, F.col("value").alias("content"))
+        return with_header(files).withColumn("_starts_file", F.lit(True))
+
+    lines = spark.read.text(path, lineSep="\n").select(
+        file, "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
+    )
+    chunk = F.expr(f"struct(file_block_start, line div {_LINES_PER_CHUNK}) AS chunk")
+    chunks = lines.groupBy("_file", chunk).agg(_joined("line", "value").alias("text"))
+    pieces = _numbered_pieces(materialize(chunks)).groupBy("_file", "piece")
+    stored = materialize(pieces.agg(_joined("chunk", "text").alias("content")))
+    headers = with_header(stored.where("piece = 0")).select("_file", HEADER)
+    return lookup(stored, materialize(headers), "_file").selectExpr("*", "piece = 0 AS _starts_file")
+
+
+def _joined(order: str, line: str) -> Column:
+    """Aggregate: lines as one text."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, line)))[line], "\n")
+
+
+def _numbered_pieces(chunks: DataFrame) -> DataFrame:
+    """Add ``piece``, which goes up after each chunk of a file that ends outside quotes.
+
+    Each chunk is read twice, as if it began outside quotes and inside them. Either it ends the same
+    way both times, which settles the matter, or it passes on the state before it, perhaps flipped.
+    Only these two flags per chunk are then followed through a file.
+    """
+    ends = chunks.select(
+        "_file",
+        "chunk",
+        (~F.col("text").rlike(_ENDS_OUTSIDE_QUOTES)).alias("opens"),
+        (~F.concat(F.lit('"'), "text").rlike(_ENDS_OUTSIDE_QUOTES)).alias("stays_open"),
+    )
+    so_far = Window.partitionBy("_file").orderBy("chunk")
+    flipped = ends.withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(so_far))
+    settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), True).over(so_far)
+    closed = flipped.withColumn("closed", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 0)
+    piece = F.count_if("closed").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return chunks.join(closed.select("_file", "chunk", piece.alias("piece")), ["_file", "chunk"])

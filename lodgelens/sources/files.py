@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the data files at or below the paths."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 class Files:
     """Paths and URIs as Spark's readers see them. Nothing here deletes or moves a file."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -36,9 +42,14 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def modified_at(self, path: str) -> int:
+    def stamp(self, path: str) -> str:
+        """Text that changes with the name, size or time of a file, or of any file in a folder."""
         system, location = self._locate(path)
-        return system.getFileStatus(location).getModificationTime()
+        status = system.getFileStatus(location)
+        if status.isFile():
+            return f"{status.getLen()}-{status.getModificationTime()}"
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        return str(list_files(self._spark, path).selectExpr(digest).first()[0])
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob pattern, sorted."""

@@ -22,11 +22,13 @@ def parse_features(files: DataFrame, name_property: str) -> DataFrame:
     multi-polygons, which nest to different depths, share a column.
     """
     feature = f"struct<properties: struct<{quoted(name_property)}: string>, geometry: string>"
-    schema = f"type string, features array<{feature}>"
-    collections = files.select(
-        "file_name", F.from_json("content", schema, {"allowSingleQuotes": "false"}).alias("parsed")
-    )
-    members = F.when(F.col("parsed.type") == "FeatureCollection", F.col("parsed.features"))
+    schema = f"array<struct<type: string, features: array<{feature}>>>"
+    # The parser stops after one value. Only if nothing else follows it does it reach this mark.
+    mark = F.md5("content")
+    marked = F.concat(F.lit("["), "content", F.lit(',{"type":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(marked, schema, {"allowSingleQuotes": "false"})
+    collections = files.select("file_name", mark.alias("mark"), parsed.alias("parsed"))
+    members = F.expr("if(parsed.type = array('FeatureCollection', mark), parsed[0].features, NULL)")
     features = collections.select("file_name", F.posexplode(members).alias("index", "feature"))
     geometry = F.col("feature.geometry")
     return features.select(

@@ -34,6 +34,11 @@ class Dataset:
         """What a warehouse calls the dataset's loaded exports."""
         return f"{self.name}_raw"
 
+    @property
+    def merged_table(self) -> str:
+        """What a warehouse calls the dataset once later crawls have been merged into it."""
+        return f"{self.name}_merged"
+
 
 LISTINGS = Dataset(
     name="listings",

@@ -15,8 +15,8 @@ from lodgelens.sources.warehouse import Warehouse
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _GEOJSON_SUFFIXES = (".geojson", ".json")
-# A delivered file below the first size is never worth a shuffle, and none can reach the second.
-_SMALL_FILE_BYTES, _MAX_TEXT_BYTES = 2**20, 2**31
+# Deliveries below this size are never worth a shuffle.
+_SMALL_TABLE_BYTES = 2**20
 
 # What each input may be called in the folder, in order of preference.
 _FILE_NAMES = {
@@ -64,21 +64,32 @@ class Snapshot:
     def table(self, dataset: Dataset) -> DataFrame:
         """The dataset's rows, typed but not cleaned."""
         if dataset.name not in self._tables:
-            path, spark = self.path(dataset.name), self.spark
-            rows = read_csv(spark, path, dataset) if is_csv(path) else spark.read.parquet(path)
+            path = self.path(dataset.name)
+            rows = read_csv(self.spark, path, dataset) if is_csv(path) else self._read_stored(path)
             self._tables[dataset.name] = rows
         return self._tables[dataset.name]
 
-    def deliveries(self, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-        """The dataset's records in the table that holds one delivered CSV file per row.
+    def is_parquet_folder(self, dataset: Dataset) -> bool:
+        """Whether the dataset is a plain folder of Parquet files, to which more may be added."""
+        path = self.path(dataset.name)
+        return not is_csv(path) and self._files.is_folder(path) and not self._warehouse_of(path)
+
+    def delivered_files(self) -> DataFrame:
+        """The table that holds one delivered CSV file per row."""
+        if "deliveries" not in self._tables:
+            self._tables["deliveries"] = self._read_stored(self.path("deliveries"))
+        return self._tables["deliveries"]
+
+    def is_lumped(self) -> bool:
+        """Whether the deliveries lie in too few files to keep the cores busy parsing them."""
+        if len(self.delivered_files().inputFiles()) >= self.spark.sparkContext.defaultParallelism:
+            return False
+        return self._files.size(self.path("deliveries")) > _SMALL_TABLE_BYTES
 
-        A file larger than one core's share of that table is parsed by many tasks.
-        """
-        path = self.path("deliveries")
-        files = self.spark.read.parquet(path).where(F.col("dataset") == dataset.name)
-        share = self._files.size(path) // self.spark.sparkContext.defaultParallelism
-        spread_above = max(share, _SMALL_FILE_BYTES) if share < _MAX_TEXT_BYTES else None
-        return parse_csv_contents(files, dataset, keep, spread_above)
+    def deliveries(self, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+        """The dataset's records in the delivered files, which are read once."""
+        files = self.delivered_files().where(F.col("dataset") == dataset.name)
+        return parse_csv_contents(files, dataset, keep, spread=self.is_lumped())
 
     def exports(self, dataset: Dataset) -> DataFrame:
         """The dataset's CSV records: from its own files if those are CSV, else as delivered."""
@@ -90,12 +101,12 @@ class Snapshot:
         path = self.path("boundaries")
         if path.endswith(_GEOJSON_SUFFIXES):
             return parse_features(read_geojson_files(self.spark, path), "neighbourhood")
-        return parse_features(self.spark.read.parquet(path), "neighbourhood")
+        return parse_features(self._read_stored(path), "neighbourhood")
 
-    def fingerprint(self) -> list[tuple[str, int, int]]:
-        """Path, size and modification time of each dataset: enough to notice a changed input."""
+    def fingerprint(self) -> list[tuple[str, str]]:
+        """Each dataset's path, and a stamp that changes whenever any of its files does."""
         paths = filter(None, (self._find(dataset.name) for dataset in DATASETS))
-        return [(path, self._files.size(path), self._files.modified_at(path)) for path in paths]
+        return [(path, self._files.stamp(path)) for path in paths]
 
     def _candidates(self, name: str) -> list[str]:
         if name in self._paths:
@@ -103,9 +114,16 @@ class Snapshot:
         return [f"{self.folder}/{file_name}" for file_name in _FILE_NAMES[name]]
 
     def _find(self, name: str) -> str | None:
-        path = next(filter(self._files.exists, self._candidates(name)), None)
-        if path is None or path.endswith((".parquet", *_CSV_SUFFIXES, *_GEOJSON_SUFFIXES)):
-            return path
+        return next(filter(self._files.exists, self._candidates(name)), None)
+
+    def _read_stored(self, path: str) -> DataFrame:
+        warehouse = self._warehouse_of(path)
+        return warehouse.read(path.rpartition("/")[2]) if warehouse else self.spark.read.parquet(path)
+
+    def _warehouse_of(self, path: str) -> Warehouse | None:
+        """The warehouse of which the path is a table, if it is one."""
+        if path.endswith(".parquet"):
+            return None
         root, _, table = path.rpartition("/")
         warehouse = Warehouse(self.spark, root or ".")
-        return warehouse.location(table) if warehouse.has_table(table) else path
+        return warehouse if warehouse.has_table(table) else None

@@ -7,14 +7,12 @@ be rebuilt from itself. Nothing is ever deleted: ``superseded`` lists what may b
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +20,13 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
 from lodgelens.operators.merging import latest_per_key
-from lodgelens.session import collect_small
+from lodgelens.sources.csv_files import write_csv
 from lodgelens.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
 _MARKER = "_COMPLETE"
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _ADDED = "full", "changes", "added"
 _MAX_CHANGE_SETS = 16
 
 
@@ -69,7 +67,7 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table in full, and return its stored rows."""
-        path = self._add_version(name, df, _FULL)
+        path = self._add_version(name, df.write.parquet, _FULL)
         if self._database:
             # A view, because replacing one switches readers to the new version in a single step.
             view = f"{quoted(self._database)}.{quoted(name)}"
@@ -77,31 +75,47 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
+    def upsert(
+        self, name: str, changes: DataFrame, key: Sequence[str], batch: int | None = None
+    ) -> None:
         """Insert or replace rows by key; doing so twice in a row changes nothing more.
 
         Only the changed rows are written, and readers lay them over the older ones. Every so
         many upserts the table is written out in full, which bounds the cost of reading it.
+        A ``batch`` number above the earlier ones becomes the table's ``last_batch``.
         """
         live = self._live_versions(name)
-        if not live:
-            self._add_version(name, changes, _FULL)
-        elif len(live) <= _MAX_CHANGE_SETS:
-            self._add_version(name, changes, _CHANGES, key)
-        else:
-            self._add_version(name, _overlay([*self._layers(live), changes], key), _FULL)
+        kind = _CHANGES if 0 < len(live) <= _MAX_CHANGE_SETS else _FULL
+        if live and kind == _FULL:
+            changes = _overlay([*self._layers(live), changes], key)
+        self._add_version(name, changes.write.parquet, kind, key, batch)
+
+    def append(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Add rows to a table, unless it already holds this batch. Batches count up from 1."""
+        if batch > self.last_batch(name):
+            self._add_version(name, rows.write.parquet, _ADDED, number=batch)
+
+    def last_batch(self, name: str) -> int:
+        """The number of a table's latest complete write, or 0."""
+        return max((version.number for version in self._versions(name)), default=0)
+
+    def read_batch(self, name: str, batch: int) -> DataFrame:
+        """The rows that one ``append`` added."""
+        paths = (version.path for version in self._versions(name) if version.number == batch)
+        return self.spark.read.parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
         live = self._live_versions(name)
         if not live:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        layers = self._layers(live)
-        if len(layers) == 1:
-            return layers[0]
-        return _overlay(layers, self._read_marker(f"{live[-1].path}/{_MARKER}")["key"])
+        change_sets = [version for version in live if version.kind == _CHANGES]
+        if not change_sets:
+            return self.spark.read.parquet(*(version.path for version in live))
+        key = self._read_marker(f"{change_sets[-1].path}/{_MARKER}")["key"]
+        return _overlay(self._layers(live), key)
 
     def location(self, name: str) -> str:
-        """The Parquet folder of a table's newest full version, for tools that read it directly."""
+        """The folder of a table's or CSV report's newest full version, for other tools."""
         return self._live_versions(name)[0].path
 
     def has_table(self, name: str) -> bool:
@@ -109,7 +123,8 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         markers = self._files.find(self.root, f"*/*/{_MARKER}")
-        return sorted({marker.rsplit("/", 3)[1] for marker in markers})
+        names = {marker.rsplit("/", 3)[1] for marker in markers}
+        return sorted(name for name in names if not name.endswith(".csv"))
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -130,13 +145,11 @@ class Warehouse:
         return json.loads(self._files.read_text(self.path(file_name)))
 
     def write_csv(self, file_name: str, summary: DataFrame) -> None:
-        """Replace a report with one CSV file that holds a small result table."""
-        text = io.StringIO()
-        csv.writer(text, lineterminator="\n").writerows([summary.columns, *collect_small(summary)])
-        self._write_report(file_name, text.getvalue())
+        """Replace a report with a table of any size, as CSV files in its ``location``."""
+        self._add_version(file_name, partial(write_csv, summary), _FULL)
 
-    def read_csv(self, file_name: str) -> list[dict[str, str]]:
-        return list(csv.DictReader(io.StringIO(self._files.read_text(self.path(file_name)))))
+    def read_csv(self, file_name: str) -> DataFrame:
+        return self.spark.read.csv(self.location(file_name), header=True, multiLine=True, escape='"')
 
     def is_current(self, name: str) -> bool:
         """Whether a table or report is complete and stems from this run's inputs and settings."""
@@ -147,10 +160,17 @@ class Warehouse:
     def _layers(self, versions: Sequence[_Version]) -> list[DataFrame]:
         return [self.spark.read.parquet(version.path) for version in versions]
 
-    def _add_version(self, name: str, df: DataFrame, kind: str, key: Sequence[str] = ()) -> str:
-        number = max((version.number for version in self._versions(name)), default=0) + 1
+    def _add_version(
+        self,
+        name: str,
+        write: Callable[[str], None],
+        kind: str,
+        key: Sequence[str] = (),
+        number: int | None = None,
+    ) -> str:
+        number = max(number or 0, self.last_batch(name) + 1)
         path = f"{self.path(name)}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        write(path)
         marker = {"origin": self._origin, "key": list(key)}
         self._files.write_text(f"{path}/{_MARKER}", json.dumps(marker))
         logger.info("Stored %s in %s", name, path)
@@ -160,10 +180,10 @@ class Warehouse:
         return list(map(_Version.from_marker, self._files.find(self.path(name), f"*/{_MARKER}")))
 
     def _live_versions(self, name: str) -> list[_Version]:
-        """The newest full version and the change sets after it."""
+        """The newest full version, and the change sets or additions after it."""
         versions = self._versions(name)
         full = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        return versions[full[-1] :] if full else []
+        return versions[full[-1] :] if full else versions
 
     def _write_report(self, file_name: str, text: str) -> None:
         marker = self._report_marker(file_name)
@@ -181,6 +201,10 @@ class Warehouse:
 
 
 def _overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last layer that has one."""
-    numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
-    return latest_per_key(reduce(DataFrame.unionByName, numbered), key, ["_layer"]).drop("_layer")
+    """Each key's row from the last layer that has one. The first layer is only filtered."""
+    base, *later = layers
+    numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(later))
+    changes = reduce(DataFrame.unionByName, numbered)
+    latest = latest_per_key(changes, key, ["_layer"]).drop("_layer")
+    is_changed = [base[name].eqNullSafe(changes[name]) for name in key]
+    return base.join(changes, is_changed, "left_anti").unionByName(latest)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.columns import percent
-from lodgelens.operators.merging import thin_copies
 from lodgelens.operators.validation import violation_flags
 from lodgelens.plans.listing_rules import cleaning_steps, validation_rules
 from lodgelens.plans.market import Market
@@ -65,14 +64,11 @@ def stream_review_activity(
     market = Market(spark, data_dir, settings)
     state = runner.growing_state(market.snapshot, REVIEWS)
     reviews = _arrivals(market, REVIEWS, ["listing_id", "id", "date"], state)
-    activity = (
-        thin_copies(reviews)
-        .dropDuplicates(["id"])
-        .groupBy("listing_id")
-        .agg(
-            F.count("id").alias("n_reviews"),
-            F.min("date").alias("first_review"),
-            F.max("date").alias("last_review"),
-        )
+    activity = runner.first_arrivals(reviews).selectExpr(
+        "listing_id", "nvl2(id, 1L, 0L) AS n_reviews", "date AS first_review", "date AS last_review"
+    )
+    merges = {"n_reviews": F.sum, "first_review": F.min, "last_review": F.max}
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
+    return runner.accumulate_stream(
+        activity, market.warehouse, "review_activity", ["listing_id"], totals
     )
-    return runner.upsert_stream(activity, market.warehouse, "review_activity", ["listing_id"])

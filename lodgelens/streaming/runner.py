@@ -1,19 +1,20 @@
 """Reading a dataset as a stream, and running a stream until its backlog is processed.
 
 Progress and state are checkpointed in the warehouse, so a job that is started again on the same
-warehouse goes on where it stopped and picks up the files that arrived in between.
+warehouse goes on where it stopped and picks up the rows that arrived in between.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lodgelens.session import session_with, small_frame
-from lodgelens.sources.files import Files
+from lodgelens.session import materialize, session_with, small_frame
+from lodgelens.sources.csv_files import read_csv
+from lodgelens.sources.files import Files, list_files
 from lodgelens.sources.schemas import Dataset
 from lodgelens.sources.snapshot import Snapshot, is_csv
 from lodgelens.sources.warehouse import Warehouse
@@ -49,49 +50,122 @@ def read_stream(
 ) -> DataFrame:
     """Columns of a dataset as a stream that takes its present files in ``batches`` steps or more.
 
-    A folder of Parquet files is followed in place. A stream cannot take part of a file, so a
-    dataset in any other form is first stored, once, as several files in the warehouse. The stream
-    runs with ``options`` in a session of its own.
+    A folder of Parquet files is followed in place. Any other input may be rewritten or too large
+    for one batch, so whatever is new in it is first added to a backlog in the warehouse, and the
+    stream follows that. It runs with ``options`` in a session of its own.
     """
-    spark, folder = snapshot.spark, snapshot.path(dataset.name)
-    table = snapshot.table(dataset).select(*columns)
-    if is_csv(folder) or not Files(spark).is_folder(folder):
-        name = f"{dataset.table}_backlog"
-        if not warehouse.has_table(name):
-            files = batches * math.ceil(_tasks_for(snapshot, dataset) / batches)
-            warehouse.write(name, table.repartition(files))
-        folder = warehouse.location(name)
-        table = spark.read.schema(table.schema).parquet(folder)
+    spark, files = snapshot.spark, Files(snapshot.spark)
+    backlog = warehouse.path(f"_streams/{dataset.table}_backlog")
+    folder, followed = snapshot.path(dataset.name), f"{backlog}.followed"
+    if files.exists(followed) or snapshot.is_parquet_folder(dataset) and not files.exists(backlog):
+        earlier = files.read_text(followed) if files.exists(followed) else ""
+        if earlier not in ("", files.qualified(folder)) or not snapshot.is_parquet_folder(dataset):
+            raise ValueError(f"this warehouse follows the folder {earlier}; use a new one for {folder}")
+        files.write_text(followed, files.qualified(folder))
+    else:
+        _extend_backlog(snapshot, dataset, columns, backlog, batches)
+        folder = backlog
+    table = spark.read.parquet(folder).select(*columns)
     files_per_batch = min(max(len(table.inputFiles()) // batches, 1), _MAX_FILES_PER_BATCH)
     reader = session_with(spark, options).readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _extend_backlog(
+    snapshot: Snapshot, dataset: Dataset, columns: Sequence[str], backlog: str, batches: int
+) -> None:
+    """Add the rows by which each changed CSV file, or a changed table, exceeds its earlier ones.
+
+    Rows are compared with the backlog itself, so a run that stopped halfway is simply completed.
+    """
+    spark, files, path = snapshot.spark, Files(snapshot.spark), snapshot.path(dataset.name)
+    record = f"{backlog}.stamps"
+    known = set(files.read_text(record).splitlines()) if files.exists(record) else set()
+    if is_csv(path):
+        stamp = "concat_ws(' ', length, unix_millis(modificationTime), path)"
+        stamps = dict(list_files(spark, path).selectExpr(stamp, "path").collect())
+    else:
+        stamps = {f"{files.stamp(path)} {path}": path}
+    changed = [stamps[stamp] for stamp in stamps.keys() - known]
+    schema = ", ".join([*(f"{name} {dataset.columns[name]}" for name in columns), "_source string"])
+    if not changed:
+        if not files.exists(backlog):
+            small_frame(spark, [], schema).write.parquet(backlog)
+        return
+    if is_csv(path):
+        rows = read_csv(spark, changed, dataset, file_column="_source")
+    else:
+        rows = snapshot.table(dataset).withColumn("_source", F.lit(dataset.table))
+    rows = rows.select(*(F.col(name).cast(dataset.columns[name]) for name in columns), "_source")
+    if files.exists(backlog):
+        earlier = spark.read.schema(schema).parquet(backlog)
+        rows = rows.exceptAll(earlier.where(F.col("_source").isin(rows.select("_source").distinct())))
+    n_files = batches * math.ceil(_tasks_for(snapshot, dataset) / batches)
+    rows.repartition(n_files).write.mode("append").parquet(backlog)
+    files.write_text(record, "\n".join(stamps))
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """A stream without the copies of earlier rows, for a sink in update mode.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before its shuffle, so a row that is
+    resent over and over burdens no task. A row is new if it has only been seen in one batch.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(rows.columns)
+    seen = stamped.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def upsert_stream(
     results: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str]
 ) -> DataFrame:
     """Upsert a streaming aggregate into a warehouse table, and return the table's rows.
 
-    Each batch carries the full new values of the keys that it changed. So a batch that is run
-    again after a stop writes the same rows again, and nothing is counted twice.
+    Each batch carries the full new values of the keys that it changed.
     """
-    writer = results.writeStream.outputMode("update").foreachBatch(
-        lambda changes, _: warehouse.upsert(name, changes, key)
-    )
-    _drain(writer, warehouse, name)
-    if not warehouse.has_table(name):
-        return small_frame(warehouse.spark, [], results.schema.toDDL())
-    return warehouse.read(name)
+    _drain(results, warehouse, name, lambda rows, batch: warehouse.upsert(name, rows, key, batch))
+    return _rows_of(warehouse, name, results)
 
 
-def append_stream(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Append a stream to a Parquet folder, whose commit log keeps each row exactly once."""
-    path = warehouse.path(name)
-    _drain(rows.writeStream.format("parquet").option("path", path), warehouse, name)
-    return warehouse.spark.read.schema(rows.schema).parquet(path)
+def accumulate_stream(
+    rows: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], totals: Sequence[Column]
+) -> DataFrame:
+    """Merge each batch into a table with the same columns, by aggregates such as sums or minima."""
+
+    def merge(arrived: DataFrame, batch: int) -> None:
+        changes = arrived.groupBy(*key).agg(*totals)
+        if warehouse.has_table(name):
+            changes, stored = materialize(changes), warehouse.read(name)
+            is_touched = [stored[column].eqNullSafe(changes[column]) for column in key]
+            touched = stored.join(changes, is_touched, "left_semi")
+            changes = touched.unionByName(changes).groupBy(*key).agg(*totals)
+        warehouse.upsert(name, changes, key, batch)
 
+    _drain(rows, warehouse, name, merge)
+    return _rows_of(warehouse, name, rows)
 
-def _drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+
+def append_stream(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Append a stream to a warehouse table, and return the table's rows."""
+    _drain(rows, warehouse, name, lambda arrived, batch: warehouse.append(name, arrived, batch))
+    return _rows_of(warehouse, name, rows)
+
+
+def _drain(
+    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None]
+) -> None:
+    """Store each batch once. The table knows its last batch, should one be run again after a stop."""
+
+    def store_once(rows: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 > warehouse.last_batch(name):
+            store(rows, batch_id + 1)
+        elif batch_id + 1 == warehouse.last_batch(name):
+            # The stream's state only moves on if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            raise ValueError(f"the table {name} is ahead of its stream's checkpoint")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
     checkpoint = warehouse.path(f"_streams/{name}")
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
@@ -100,6 +174,12 @@ def _drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
         query.stop()
 
 
+def _rows_of(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:
+    if not warehouse.has_table(name):
+        return small_frame(warehouse.spark, [], stream.schema.toDDL())
+    return warehouse.read(name)
+
+
 def _tasks_for(snapshot: Snapshot, dataset: Dataset) -> int:
     size = Files(snapshot.spark).size(snapshot.path(dataset.name))
     return max(math.ceil(size / _BYTES_PER_TASK), 1)

@@ -21,10 +21,16 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us"),
 }
 _COLUMNS = {dataset.table: dataset.columns for dataset in DATASETS} | {
     "boundary_files": {"file_name": "string", "content": "string"},
-    "export_files": {"file_id": "bigint", "dataset": "string", "content": "string"},
+    "export_files": {
+        "file_id": "bigint",
+        "dataset": "string",
+        "delivered_at": "timestamp",
+        "content": "string",
+    },
 }
 _AREAS = ["Harbour", "Mill, Upper", "de l'Étang", "Zed", "Tiny"]
 _SQUARE = [[[0.5, 0.5], [0.5, 1.5], [-1.5, 1.5], [-1.5, 0.5], [0.5, 0.5]]]
@@ -54,8 +60,14 @@ def csv_text(dataset, rows, line_end="\n"):
     return text.getvalue()
 
 
-def export_file(file_id, dataset, rows):
-    return {"file_id": file_id, "dataset": dataset.name, "content": csv_text(dataset, rows)}
+def export_file(file_id, dataset, rows, day=1):
+    """A delivered file from records, or from its whole text."""
+    return {
+        "file_id": file_id,
+        "dataset": dataset.name,
+        "delivered_at": dt.datetime(2023, 11, day),
+        "content": rows if isinstance(rows, str) else csv_text(dataset, rows),
+    }
 
 
 def feature_collection(names_and_geometries, **dump_options):

@@ -3,19 +3,22 @@
 import datetime as dt
 import gzip
 import json
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from lodgelens.session import session_with
+from lodgelens.sources import csv_files
 from lodgelens.sources.csv_files import RECORD_NUMBER, parse_csv_contents, read_csv, write_csv
 from lodgelens.sources.geojson import parse_features, read_geojson_files
-from lodgelens.sources.schemas import CALENDAR, LISTINGS, NEIGHBOURHOODS, REVIEWS
+from lodgelens.sources.schemas import CALENDAR, DATASETS, LISTINGS, NEIGHBOURHOODS, REVIEWS
 from lodgelens.sources.snapshot import Snapshot
 from lodgelens.sources.warehouse import Warehouse
 from tests.markets import BIG_ID, csv_text, feature_collection
-from tests.support import assert_same_rows, frame, largest_partition_share, plan_of
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, largest_partition_share, plan_of
 
 AWKWARD_CHARACTERS = 'a ,"\\\r\n\x00\u2028\ufffe\uffff01'
 AWKWARD_TEXTS = ['a "b", c', "x\r\ny\nz", " padded ", "ends in \\", '"', '""', "N/A", "#1", "良 🌿"]
@@ -72,13 +75,13 @@ def test_a_quote_inside_a_bare_field_is_plain_text(spark):
 def test_a_filter_does_not_parse_the_records_again(spark, odd_market):
     records = Snapshot(spark, odd_market).deliveries(LISTINGS).where("id > 0 AND latitude > 0")
     plan = plan_of(records)
-    assert plan.count("from_csv(") == plan.count("FileScan") == 2, "for small and for large files"
+    assert plan.count("split(_record") == plan.count("FileScan") == 1
 
 
 def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark, as_if_large):
     large, small = reviews_with(AWKWARD_TEXTS * 200), reviews_with(AWKWARD_TEXTS)
     files = frame(spark, "content string", [csv_text(REVIEWS, large), csv_text(REVIEWS, small)])
-    records = parse_csv_contents(files, REVIEWS, [RECORD_NUMBER], spread_above=10_000)
+    records = parse_csv_contents(files, REVIEWS, [RECORD_NUMBER], spread=True)
     numbered = [(n, *row.values()) for rows in (large, small) for n, row in enumerate(rows, 1)]
     assert_same_rows(records.collect(), numbered)
     assert largest_partition_share(records) < 0.25
@@ -96,6 +99,55 @@ def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, dataset):
     assert read_csv(spark, str(tmp_path / "export.csv"), dataset).first().listing_id == 7
 
 
+@pytest.fixture(params=["whole files", "files in pieces"])
+def either_file_size(request, monkeypatch):
+    if request.param == "files in pieces":
+        monkeypatch.setattr(csv_files, "_WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "_LINES_PER_CHUNK", 3)
+
+
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+def test_line_ends_may_be_mixed_within_and_across_files(spark, tmp_path, dataset, either_file_size):
+    last = list(dataset.columns)[-1]
+    lines = csv_text(dataset, [{last: number} for number in range(1, 6)]).splitlines()
+    endings = [["\r\n"] + ["\n"] * 5, ["\n"] + ["\r\n"] * 5, ["\n", "\r\n\r\n"] * 3, ["\r\n"] * 6]
+    contents = ["".join(line + end for line, end in zip(lines, ends)) for ends in endings]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    for rows in (read_csv(spark, str(tmp_path), dataset).collect(), parse(spark, dataset, *contents)):
+        assert sorted(float(row[last]) for row in rows) == sorted([1, 2, 3, 4, 5] * 4)
+        assert not any("\r" in str(row[last]) for row in rows)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_file_size):
+    contents = ["id,comments\n1,a\n", '\ufeff"comments",new,id,id\nb,x,2,3\n']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    for rows in (read_csv(spark, str(tmp_path), REVIEWS).collect(), parse(spark, REVIEWS, *contents)):
+        assert sorted((row.id, row.comments) for row in rows) == [(1, "a"), (2, "b")]
+
+
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(AWKWARD_CHARACTERS, k=rng.randint(1, 60))) for _ in range(1500)]
+    reviews = reviews_with([*texts, "\n" * 200])
+    content = csv_text(REVIEWS, reviews) + '1,-1,,,,a bare 5" quote\n' * 9
+    (tmp_path / "reviews.csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv_files, "_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "_LINES_PER_CHUNK", 7)
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "16k"})
+    records = read_csv(session, str(tmp_path / "reviews.csv"), REVIEWS)
+    bare = [(1, -1, None, None, None, 'a bare 5" quote')] * 9
+    assert_same_rows(records.collect(), [review.values() for review in reviews] + bare)
+    assert largest_partition_share(records) < 0.4
+
+
+def test_undeclared_columns_can_have_their_types_inferred(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text("price,floors,note\n5,2,1\n6,N/A,x\n")
+    rows = read_csv(spark, str(tmp_path), LISTINGS, infer_undeclared=True)
+    assert rows.collect() == [("5", 2, "1"), ("6", None, "x")]
+
+
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     content = csv_text(REVIEWS, reviews_with(AWKWARD_TEXTS))
     table = parse_csv_contents(frame(spark, "content string", [content]), REVIEWS)
@@ -133,3 +185,10 @@ def test_geojson_features(spark, tmp_path):
         ("areas.geojson", 3, None, None, 0),
     ]
     assert [row.geometry and json.loads(row.geometry) for row in rows] == [polygon, islands, None]
+
+
+def test_a_collection_with_anything_after_it_is_no_geojson(spark):
+    collection = feature_collection([("Quay", None)])
+    tails = ["\n ", " junk", "]", "] junk", collection, f",{collection}"]
+    files = frame(spark, "file_name string, content string", [(t, collection + t) for t in tails])
+    assert [row.file_name for row in parse_features(files, "neighbourhood").collect()] == ["\n "]

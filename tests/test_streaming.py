@@ -1,15 +1,17 @@
 """Streams that are stopped and started again, and that meet late and resent rows."""
 
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgelens import build_session
+from lodgelens.sources.schemas import CALENDAR, LISTINGS, REVIEWS
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming import monitors, monitors_sql
-from tests.markets import write_table
+from tests.markets import csv_text, write_table
 from tests.support import assert_matches_sql
 
 
@@ -31,10 +33,10 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
 ):
     upsert = Warehouse.upsert
 
-    def stop_in_second_batch(warehouse, name, changes, key):
+    def stop_in_second_batch(warehouse, name, *arguments):
         is_first = not warehouse.has_table(name)
         if is_first or stored_first:
-            upsert(warehouse, name, changes, key)
+            upsert(warehouse, name, *arguments)
         if not is_first:
             raise InterruptedError
 
@@ -85,3 +87,47 @@ def test_a_stream_runs_on_a_session_that_was_built_a_second_time(spark, odd_mark
     assert again.sparkContext is spark.sparkContext
     days = monitors.stream_daily_availability(again, odd_market, settings)
     assert_matches_sql(days, odd_market, monitors_sql.DAILY_AVAILABILITY)
+
+
+@pytest.mark.parametrize("form", ["CSV folder", "CSV file", "Parquet file", "warehouse table"])
+@pytest.mark.parametrize(
+    ("job", "dataset", "sql", "table"),
+    [
+        (monitors.stream_daily_availability, CALENDAR, "DAILY_AVAILABILITY", "daily_availability"),
+        (monitors.stream_listing_validation, LISTINGS, "CHECKED_LISTINGS", "checked_listings"),
+        (monitors.stream_review_activity, REVIEWS, "REVIEW_ACTIVITY", "review_activity"),
+    ],
+    ids=["availability", "listings", "reviews"],
+)
+def test_rows_that_arrive_between_runs_count_once_in_any_form(
+    spark, tmp_path, settings, job, dataset, sql, table, form
+):
+    def row(number):
+        key = number if dataset is LISTINGS else number % 8
+        return {"id": key, "listing_id": key % 2, "date": dt.date(2024, 1, 1 + key % 4)}
+
+    rows, inputs, truth = list(map(row, range(10))), tmp_path / "inputs", tmp_path / "truth"
+    parquet, text = f"{dataset.table}.parquet", inputs / f"{dataset.name}.csv"
+    (text if form == "CSV folder" else inputs).mkdir(parents=True)
+    for before, after in [(0, 3), (3, 10), (10, 10)]:
+        write_table(truth / parquet, dataset.table, rows[:after])
+        if form == "CSV folder":
+            (text / f"{before}.csv").write_text(csv_text(dataset, rows[before:after]))
+        elif form == "CSV file":
+            text.write_text(csv_text(dataset, rows[:after]))
+        elif form == "Parquet file":
+            write_table(inputs / parquet, dataset.table, rows[:after])
+        else:
+            Warehouse(spark, inputs).write(dataset.raw_table, spark.read.parquet(str(truth / parquet)))
+        job(spark, str(inputs), replace(settings, stream_batches=1))
+        warehouse = Warehouse(spark, settings.output_dir)
+        assert warehouse.tables() == [table]
+        assert_matches_sql(warehouse.read(table), truth, getattr(monitors_sql, sql))
+
+
+def test_a_stream_refuses_to_change_the_folder_that_it_follows(spark, tmp_path, settings):
+    for name in ("first", "second"):
+        write_table(tmp_path / name / "listings.parquet" / "0.parquet", "listings", [{"id": 1}])
+    monitors.stream_listing_validation(spark, str(tmp_path / "first"), settings)
+    with pytest.raises(ValueError, match="follows the folder .*first"):
+        monitors.stream_listing_validation(spark, str(tmp_path / "second"), settings)
