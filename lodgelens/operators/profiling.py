@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
 from typing import Any
 
 import numpy as np
@@ -17,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
+from lodgelens.operators.joins import lookup
 from lodgelens.operators.validation import repeated_keys
-from lodgelens.session import map_concurrently, small_frame
+from lodgelens.session import map_concurrently, materialize, small_frame
 
 _FLOATING_TYPES = ("float", "double")
 _WHOLE_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
@@ -26,6 +26,7 @@ _MAX_PLAIN_BYTES = 64
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCHES_PER_MERGE = 512
+_GLIMPSE_ROWS = 1000
 
 # Whole-number arithmetic, because a binary fraction cannot tell an exact half.
 _PCT_MISSING = "if(n_rows = 0, 0, ((20000 * n_missing + n_rows) div (2 * n_rows)) / 100)"
@@ -157,28 +158,20 @@ def first_values(df: DataFrame, order_by: str, n: int = 3) -> dict[str, list[str
 def smallest_values(df: DataFrame, n: int = 3) -> dict[str, list[str]]:
     """Each column's ``n`` smallest distinct values, as text.
 
-    Each scan finds every column's next value as a plain minimum, which is far cheaper than
-    shuffling all distinct values.
+    A glimpse of any few rows shows how large these can be at most. Each column is then read once,
+    with that bound as a filter on the scan, so hardly any of its values are shuffled.
     """
-    # One text column would keep a whole aggregation out of generated code, so they go apart.
-    texts = [quoted(name) for name, data_type in df.dtypes if data_type == "string"]
-    others = [quoted(name) for name, data_type in df.dtypes if data_type != "string"]
-    parts = map_concurrently(df.sparkSession, lambda part: _minima(df[part], n), [texts, others])
-    return {name: list(map(_as_text, found)) for name, found in (parts[0] | parts[1]).items()}
-
-
-def _minima(df: DataFrame, n: int) -> dict[str, list[Any]]:
-    found: dict[str, list[Any]] = {name: [] for name in df.columns}
-    values = {name: F.expr(_present(name, data_type)) for name, data_type in df.dtypes}
-    wanted = {name: value.isNotNull() for name, value in values.items()}
-    while wanted:
-        minima = (F.min(F.when(is_next, values[name])) for name, is_next in wanted.items())
-        row = df.where(reduce(or_, wanted.values())).agg(*minima).first()
-        latest = {name: value for name, value in zip(wanted, row) if value is not None}
-        for name, value in latest.items():
-            found[name].append(value)
-        wanted = {name: values[name] > latest[name] for name in latest if len(found[name]) < n}
-    return found
+    values = df.selectExpr(*(f"{_present(*column)} AS {quoted(column[0])}" for column in df.dtypes))
+    glimpse = values.limit(_GLIMPSE_ROWS).collect()
+
+    def smallest(name: str) -> list[str]:
+        column = F.col(quoted(name))
+        seen = sorted({row[name] for row in glimpse} - {None})
+        wanted = column <= seen[n - 1] if len(seen) >= n else column.isNotNull()
+        found = values.select(column).where(wanted).distinct().orderBy(column).limit(n)
+        return [_as_text(value) for (value,) in found.collect()]
+
+    return dict(zip(df.columns, map_concurrently(df.sparkSession, smallest, df.columns)))
 
 
 def _as_text(value: Any) -> str:
@@ -189,36 +182,38 @@ def _as_text(value: Any) -> str:
     return str(value)
 
 
-def narrow_if_unique(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Only the key, if it proves to be unique: such rows are no copies, whatever else they hold."""
-    return df.select(*key) if repeated_keys(df, key).isEmpty() else df
-
-
 def count_duplicates(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row on exact copies, with nulls equal.
 
     Three equal rows count 2 in ``n_surplus_rows`` and 3 in ``n_member_rows``. With a natural
-    ``key`` it also gives ``n_repeated_keys`` and ``max_rows_per_key``, copies or not.
+    ``key`` it also gives ``n_repeated_keys`` and ``max_rows_per_key``, copies or not. Only the
+    keys of all rows are then shuffled, and other columns are compared only where a key repeats.
     """
-    others = [
-        f"{_identity(name, data_type)[1]} AS _other_{index}"
-        for index, (name, data_type) in enumerate(df.dtypes)
-        if name not in key
-    ]
-    compact = df.selectExpr(*map(quoted, key), *others)
-    copies = compact.groupBy(compact.columns).agg(F.count("*").alias("_copies"))
-    sums = {
-        "n_rows": "_copies",
-        "n_surplus_rows": "_copies - 1",
-        "n_member_rows": "if(_copies > 1, _copies, 0)",
-    }
-    counts = copies.groupBy(*key).agg(
-        *(F.expr(f"coalesce(sum({term}), 0)").alias(name) for name, term in sums.items())
-    )
     if not key:
-        return counts
-    return counts.selectExpr(
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in sums),
-        "count_if(n_rows > 1) AS n_repeated_keys",
-        "coalesce(max(n_rows), 0) AS max_rows_per_key",
+        return _count_copies(df)
+    packed = F.struct(*map(quoted, key)).alias("_key")
+    repeated = materialize(repeated_keys(df, key).select(packed, "n_rows"))
+    n_repeated, most = repeated.selectExpr("count(*)", "max(n_rows)").first()
+    suspects = df.limit(0)
+    if n_repeated:
+        suspects = lookup(df.select("*", packed), repeated.select("_key"), "_key", "left_semi")
+    return (
+        _count_copies(suspects.drop("_key"))
+        .withColumn("n_rows", df.selectExpr("count(*)").scalar())
+        .withColumn("n_repeated_keys", F.lit(n_repeated).cast("bigint"))
+        .withColumn("max_rows_per_key", F.least("n_rows", F.lit(most or 1)))
+    )
+
+
+def _count_copies(df: DataFrame) -> DataFrame:
+    values = (f"{_identity(*column)[1]} AS _value_{index}" for index, column in enumerate(df.dtypes))
+    compact = df.selectExpr(*values)
+    return (
+        compact.groupBy(compact.columns)
+        .count()
+        .selectExpr(
+            "coalesce(sum(count), 0) AS n_rows",
+            "coalesce(sum(count - 1), 0) AS n_surplus_rows",
+            "coalesce(sum(if(count > 1, count, 0)), 0) AS n_member_rows",
+        )
     )

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.columns import percent
 from lodgelens.functions.dates import week_start
-from lodgelens.operators.joins import lookup
+from lodgelens.operators.joins import fits_broadcast, lookup
 from lodgelens.operators.ordering import centred_mean
 from lodgelens.plans.market import AREA, Market
+from lodgelens.session import materialize
 from lodgelens.sources.schemas import CALENDAR
 
 _TREND_ROWS = 7
+_BLOCK_DAYS = 16
 _FRIDAY, _SATURDAY = 5, 6
 
 
@@ -99,11 +101,31 @@ def neighbourhood_availability_trend(
     """Each area's share of free nights by date, with a centred trend over seven rows."""
     market = Market(spark, data_dir, settings)
     calendar = market.snapshot.table(CALENDAR).where("date IS NOT NULL")
-    nights = calendar.selectExpr("listing_id", "date AS date_key", "available")
-    located = lookup(nights, market.area_facts("listing_id"), "listing_id", "inner")
-    rates = located.groupBy(AREA, "date_key").agg(
-        F.count("*").alias("n_total"),
-        percent(F.count_if("available"), F.count("*")).alias("pct_available"),
+    areas = materialize(market.area_facts("listing_id"))
+    if fits_broadcast(areas):
+        nights = calendar.join(F.broadcast(areas), "listing_id").selectExpr(
+            AREA, "date AS date_key", "1 AS n", "int(available IS TRUE) AS n_available"
+        )
+    else:
+        nights = _located_in_blocks(calendar, areas)
+    rates = nights.groupBy(AREA, "date_key").agg(
+        F.sum("n").alias("n_total"), percent(F.sum("n_available"), F.sum("n")).alias("pct_available")
     )
     trend = centred_mean("pct_available", "date_key", _TREND_ROWS, by=[AREA])
     return rates.withColumn("rolling_7d", trend)
+
+
+def _located_in_blocks(calendar: DataFrame, areas: DataFrame) -> DataFrame:
+    """Counts per listing and night, with the area. They are shuffled as one row per 16 nights."""
+    days = range(_BLOCK_DAYS)
+    blocks = (
+        calendar.withColumn("day", F.pmod(F.unix_date("date"), F.lit(_BLOCK_DAYS)))
+        .groupBy("listing_id", F.expr("date - day AS first_date"))
+        .agg(
+            *(F.expr(f"count_if(day = {day}) AS n_{day}") for day in days),
+            *(F.expr(f"count_if(day = {day} AND available) AS free_{day}") for day in days),
+        )
+    )
+    cells = ", ".join(f"first_date + {day}, n_{day}, free_{day}" for day in days)
+    nights = f"stack({_BLOCK_DAYS}, {cells}) AS (date_key, n, n_available)"
+    return blocks.join(areas, "listing_id").selectExpr(AREA, nights).where("n > 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from typing import Any
 
@@ -43,10 +43,11 @@ def _samples(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str,
     return dict(zip(tables, map_concurrently(spark, sample, tables)))
 
 
-def _copies(name: str, df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Listings are wide and normally unique, so a look at their ids can spare reading the rest."""
-    compared = profiling.narrow_if_unique(df, LISTINGS.key) if name == LISTINGS.name else df
-    return profiling.count_duplicates(compared, key)
+def _copies(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The counts of copies in the four tables, which come in the order of ``DATASETS``."""
+    keyed = zip(tables.values(), (dataset.key for dataset in DATASETS), strict=True)
+    counts = map_concurrently(spark, lambda table: profiling.count_duplicates(*table), keyed)
+    return _labelled("table_name", dict(zip(tables, counts)))
 
 
 def profile_columns(
@@ -86,12 +87,7 @@ def duplicate_row_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Exact copies of rows and repeated natural keys in each of the four tables."""
-    snapshot = Snapshot(spark, data_dir, settings.paths)
-    counts = {
-        dataset.table: _copies(dataset.name, snapshot.table(dataset), dataset.key)
-        for dataset in DATASETS
-    }
-    return _labelled("table_name", counts)
+    return _copies(spark, _tables(Snapshot(spark, data_dir, settings.paths), DATASETS))
 
 
 def repeated_calendar_nights(
@@ -225,12 +221,11 @@ def neighbourhood_key_match(
 def quality_report(market: Market, tables: Mapping[str, DataFrame]) -> dict[str, Any]:
     """The nested report on tables named by dataset: profiles, examples, copies and violations."""
     spark, settings = market.spark, market.settings
-    copies = {name: _copies(name, df) for name, df in tables.items()}
     rules = validation_rules(settings.limits)
     profiles, duplicates, violations, samples = concurrently(
         spark,
         partial(collect_small, profiling.exact_profile(tables)),
-        partial(collect_small, _labelled("table_name", copies)),
+        lambda: collect_small(_copies(spark, tables)),
         partial(collect_small, validation.count_violations(tables[LISTINGS.name], rules)),
         partial(_samples, spark, tables),
     )
