@@ -121,10 +121,15 @@ def box_summary(
 
 
 def outliers(
-    df: DataFrame, value: str, by: Sequence[str] = (), whisker_reach: float = 1.5
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    whisker_reach: float = 1.5,
+    plotted: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that ``box_summary`` counts as outliers, with their group's two fences."""
-    quartiles = _quartiles_and_fences(distribution(df, value, by), by, whisker_reach)
+    """The rows beyond their group's fences in a box plot of ``plotted``, or else of all rows."""
+    values = distribution(df if plotted is None else plotted, value, by)
+    quartiles = _quartiles_and_fences(values, by, whisker_reach)
     inside = as_measure(value).between(F.col("lower_fence"), F.col("upper_fence"))
     return attach(df, quartiles.select(*by, "lower_fence", "upper_fence"), by).where(~inside)
 

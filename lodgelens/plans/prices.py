@@ -56,13 +56,16 @@ def price_box_summary(
 def price_outlier_listings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The listings whose valid price lies beyond their room type's whiskers, however high.
+    """The listings whose valid price lies beyond the fences of their room type's box plot.
 
-    The price per guest tells a mistake from, say, a whole dormitory let as a shared room.
+    Prices too high for the plot do not move its fences, but are listed too. The price per guest
+    tells a mistake from, say, a whole dormitory let as a shared room.
     """
-    prices = Market(spark, data_dir, settings).prices("id", "room_type", "accommodates")
+    market = Market(spark, data_dir, settings)
+    prices = market.prices("id", "room_type", "accommodates").where("room_type IS NOT NULL")
+    plotted = market.chart_prices("room_type")
     per_guest = F.try_divide("price", "accommodates").alias("price_per_guest")
-    return quantiles.outliers(prices.where("room_type IS NOT NULL"), "price", ["room_type"]).select(
+    return quantiles.outliers(prices, "price", ["room_type"], plotted=plotted).select(
         "id", "room_type", "price", "lower_fence", "upper_fence", per_guest
     )
 

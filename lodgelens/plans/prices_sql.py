@@ -17,10 +17,10 @@ PRICE_BOX_SUMMARY = WITH_LISTINGS + box_summary(
 PRICE_OUTLIER_LISTINGS = f"""{WITH_LISTINGS}
 SELECT id, room_type, price, q1 - 1.5 * (q3 - q1) AS lower_fence,
     q3 + 1.5 * (q3 - q1) AS upper_fence, price / nullif(accommodates, 0) AS price_per_guest
-FROM (
-    SELECT *, quantile_cont(price, 0.25) OVER room AS q1, quantile_cont(price, 0.75) OVER room AS q3
-    FROM priced WHERE room_type IS NOT NULL WINDOW room AS (PARTITION BY room_type)
-)
+FROM priced JOIN (
+    SELECT room_type, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+    FROM priced WHERE price < 1000 GROUP BY room_type
+) USING (room_type)
 WHERE price < lower_fence OR price > upper_fence
 """
 
