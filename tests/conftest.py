@@ -14,6 +14,7 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "3000",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }

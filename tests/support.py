@@ -1,6 +1,7 @@
 """Building small frames, querying a snapshot with DuckDB, and comparing results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from itertools import takewhile
@@ -21,6 +22,8 @@ AS_IF_LARGE = {
     MAX_BROADCAST_BYTES_OPTION: "-1",
 }
 
+SLOW_STEPS = re.compile("NestedLoop|Cartesian|Python|Pandas|Arrow")
+
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples, or from bare values for a single column."""

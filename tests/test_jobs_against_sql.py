@@ -32,7 +32,7 @@ from lodgelens.plans import (
 )
 from lodgelens.session import session_with
 from lodgelens.streaming import monitors, monitors_sql
-from tests.support import AS_IF_LARGE, assert_same_tables, plan_of, query
+from tests.support import AS_IF_LARGE, SLOW_STEPS, assert_same_tables, executed_plans, query
 
 STATEMENTS = {
     ingest.load_boundaries_geojson: ingest_sql.BOUNDARIES,
@@ -103,24 +103,25 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module", params=["sample_market", "odd_market", "empty_market"])
 def runs(request, spark):
-    """A market, and each selected job's coming result and plan. Jobs run several at a time."""
+    """A market, and each selected job's coming result. Jobs run several at a time.
+
+    No query that any of them runs on the way may hold a cross join or Python code.
+    """
     market = request.getfixturevalue(request.param)
     session = session_with(spark, AS_IF_LARGE if request.param == "odd_market" else {})
 
     def run(job):
-        result = job(session, market)
-        return result.toArrow(), plan_of(result)
+        return job(session, market).toArrow()
 
     tests = (item for item in request.session.items if item.module is request.module)
     selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
-    pool = ThreadPoolExecutor(6)
-    yield market, {job: pool.submit(run, job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+    with executed_plans(spark) as plans, ThreadPoolExecutor(6) as pool:
+        yield market, {job: pool.submit(run, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+    assert [plan for plan in plans if SLOW_STEPS.search(plan)] == []
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement_without_cross_joins_or_python(runs, job):
     market, results = runs
-    rows, plan = results[job].result()
-    assert_same_tables(rows, query(market, STATEMENTS[job]))
-    assert not any(step in plan for step in ("NestedLoopJoin", "CartesianProduct", "Python"))
+    assert_same_tables(results[job].result(), query(market, STATEMENTS[job]))
