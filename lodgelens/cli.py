@@ -11,6 +11,7 @@ from dataclasses import replace
 from lodgelens.config import DEFAULT_SETTINGS, Settings, load_settings
 from lodgelens.jobs import JOBS
 from lodgelens.plans.full_run import STAGES, snapshot_full_run
+from lodgelens.plans.market import MissingOutputFolder
 from lodgelens.session import build_session
 from lodgelens.sources.csv_files import write_csv
 
@@ -41,6 +42,7 @@ def _settings(arguments: argparse.Namespace) -> Settings:
         settings,
         data_dir=arguments.data_dir or settings.data_dir,
         output_dir=arguments.output_dir or settings.output_dir,
+        scratch_output=False,
     )
 
 
@@ -60,6 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {"stage": arguments.stage} if "stage" in arguments else {}
     try:
         result = JOBS[arguments.job](spark, settings.data_dir, settings, **options)
+    except MissingOutputFolder:
+        parser.error(f"{arguments.job} stores results: give --output-dir, or set output_dir")
     except FileNotFoundError as error:
         parser.exit(1, f"lodgelens: {error}\n")
     if arguments.export:

@@ -32,12 +32,18 @@ class ModelSettings:
     boosting_depth: int = 3
     boosting_step: float = 0.25
     min_leaf_rows: int = 10
-    # Each tree fit that is under way keeps its own binned copy of the training rows.
+    # Each fit that is under way caches its own copy of the training rows. Fewer than
+    # ``parallel_fits`` run at once if these copies would take more than ``cache_mb_per_core``.
     parallel_fits: int = 10
+    cache_mb_per_core: int = 256
+    # The family that Shapley values explain: random_forest or boosted_trees.
+    explained_family: str = "random_forest"
 
     def __post_init__(self) -> None:
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
+        if self.explained_family not in ("random_forest", "boosted_trees"):
+            raise ValueError("explained_family must be random_forest or boosted_trees")
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,7 @@ class Settings:
         data_dir: Input folder of the command line, unless it is given another.
         output_dir: Warehouse folder. Without one, each job writes to a new folder under
             ``spark.checkpoint.dir``.
+        scratch_output: Whether that is allowed. If not, such a job stops at once.
         database: An existing catalog database in which rebuilt tables also get their names.
         sentinel_price: Placeholder that hosts enter instead of a real price.
         chart_price_cap: Descriptive figures use prices below this; tests and models use all.
@@ -61,6 +68,8 @@ class Settings:
         bootstrap_resamples: Resamples behind each bootstrap interval.
         normality_sample_size: Most values that a normality check looks at.
         high_vif_above: Variance inflation factor beyond which a predictor is flagged.
+        max_category_levels: Most room types that the regression makes terms for. Its equations
+            grow with the square of this, and more levels are an error.
         seed: Seed of every sample, fold and model.
         stream_batches: Micro-batches that a stream splits its backlog into.
         paths: Inputs that lie outside the input folder, by name: listings, calendar, reviews,
@@ -71,6 +80,7 @@ class Settings:
     snapshot_date: str | None = None
     data_dir: str | None = None
     output_dir: str | None = None
+    scratch_output: bool = True
     database: str | None = None
     sentinel_price: float = 9999.0
     chart_price_cap: float = 1000.0
@@ -82,6 +92,7 @@ class Settings:
     bootstrap_resamples: int = 1000
     normality_sample_size: int = 5000
     high_vif_above: float = 5.0
+    max_category_levels: int = 1000
     seed: int = 42
     stream_batches: int = 3
     paths: Mapping[str, str] = field(default_factory=dict)

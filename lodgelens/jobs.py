@@ -12,12 +12,14 @@ from lodgelens.plans import (
     areas,
     availability,
     cleaning,
+    deliveries,
     demand,
     features,
     full_run,
     hosts,
     hypotheses,
     ingest,
+    locations,
     overview,
     price_models,
     price_regression,
@@ -32,6 +34,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     full_run,
     ingest,
+    deliveries,
     quality,
     cleaning,
     star_schema,
@@ -39,6 +42,7 @@ JOB_MODULES = (
     prices,
     hosts,
     areas,
+    locations,
     availability,
     demand,
     hypotheses,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.dates import date_attributes
 from lodgelens.operators.ordering import number_rows
+from lodgelens.session import materialize
 
 
 def first_present(attribute: str, order_by: str) -> Column:
@@ -16,34 +17,56 @@ def first_present(attribute: str, order_by: str) -> Column:
     return F.min_by(attribute, F.when(F.isnotnull(attribute), F.col(order_by)))
 
 
-def lookup_dimension(df: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
-    """One row per key of a lookup table, numbered in key order.
+def lookup_members(df: DataFrame, natural_key: str) -> DataFrame:
+    """One row per key of a lookup table.
 
     Repeated keys are merged, so that joining the dimension can never multiply facts.
     """
     attributes = [F.min(name).alias(name) for name in df.columns if name != natural_key]
-    return _numbered(df, natural_key, surrogate_key, attributes)
+    return _members(df, natural_key, attributes)
 
 
-def entity_dimension(
-    df: DataFrame, natural_key: str, surrogate_key: str, attributes: Sequence[str], order_by: str
+def entity_members(
+    df: DataFrame, natural_key: str, attributes: Sequence[str], order_by: str
 ) -> DataFrame:
-    """One row per entity that many rows describe, numbered in key order.
+    """One row per entity that many rows describe.
 
     Each attribute takes its own first non-null value, so a row may mix several sources.
     """
     firsts = [first_present(name, order_by).alias(name) for name in attributes]
-    return _numbered(df, natural_key, surrogate_key, firsts)
+    return _members(df, natural_key, firsts)
 
 
-def _numbered(
-    df: DataFrame, natural_key: str, surrogate_key: str, attributes: Sequence[Column]
-) -> DataFrame:
+def _members(df: DataFrame, natural_key: str, attributes: Sequence[Column]) -> DataFrame:
     keyed = df.where(F.isnotnull(natural_key))
-    members = keyed.groupBy(natural_key).agg(*attributes) if attributes else keyed.distinct()
+    return keyed.groupBy(natural_key).agg(*attributes) if attributes else keyed.distinct()
+
+
+def new_dimension(members: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
+    """The members, numbered from 1 in key order."""
     return number_rows(members, [natural_key], surrogate_key)
 
 
+def extend_dimension(
+    dimension: DataFrame, members: DataFrame, natural_key: str, surrogate_key: str
+) -> DataFrame:
+    """A stored dimension with the members' present attributes, and no surrogate key changed.
+
+    New members continue the numbering in key order. Those that have gone stay as they were.
+    """
+    keys = dimension.select(natural_key, surrogate_key)
+    present = materialize(members.join(keys, natural_key, "left"))
+    unnumbered = present.where(F.isnull(surrogate_key)).drop(surrogate_key)
+    last_key = keys.agg(F.max(surrogate_key)).first()[0] or 0
+    added = new_dimension(unnumbered, natural_key, surrogate_key)
+    return (
+        dimension.join(present.select(natural_key), natural_key, "left_anti")
+        .select(dimension.columns)
+        .unionByName(present.where(F.isnotnull(surrogate_key)))
+        .unionByName(added.withColumn(surrogate_key, F.col(surrogate_key) + last_key))
+    )
+
+
 def date_dimension(
     df: DataFrame, date: str, weekend_days: Sequence[int], festival_months: Sequence[int]
 ) -> DataFrame:

@@ -70,10 +70,3 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     group = F.struct(*by).alias("_group")
     stored = materialize(summary.select(group, "*").drop(*by))
     return lookup(rows.select(group, "*"), stored, "_group", "inner").drop("_group")
-
-
-def keep_large_groups(df: DataFrame, group: str, min_size: int) -> DataFrame:
-    """The rows of the non-null groups that have at least ``min_size`` of them."""
-    sizes = df.groupBy(group).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") >= min_size).select(group))
-    return lookup(df, large, group, "left_semi")

@@ -26,7 +26,9 @@ logger = logging.getLogger(__name__)
 
 FillValues = Mapping[str, float]
 
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5000, 1_000_000
+_PARTITION_ROWS = 50_000
+# About what a tree fit caches for a row beside its features, and for each feature.
+_CACHED_ROW_BYTES, _CACHED_FEATURE_BYTES = 256, 4
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,21 @@ def training_table(df: DataFrame, row_id: str) -> DataFrame:
     MLlib draws its samples per partition. So the layout depends on nothing but the rows
     themselves, and a seed gives the same model on any cluster and for any input order.
     """
-    n = df.count()
-    partitions = math.ceil(max(math.sqrt(n / _MIN_PARTITION_ROWS), n / _MAX_PARTITION_ROWS, 1))
-    return materialize(df.repartition(partitions, row_id).sortWithinPartitions(row_id))
+    stored = materialize(df)
+    partitions = max(math.ceil(stored.count() / _PARTITION_ROWS), 1)
+    return materialize(stored.repartition(partitions, row_id).sortWithinPartitions(row_id))
+
+
+def fits_that_fit(table: DataFrame, n_features: int, cache_mb_per_core: float) -> int:
+    """How many fits can cache their copies of a table at once within the budget; at least one."""
+    budget = cache_mb_per_core * 2**20 * table.sparkSession.sparkContext.defaultParallelism
+    copy = table.count() * (_CACHED_ROW_BYTES + _CACHED_FEATURE_BYTES * n_features)
+    return max(int(budget // max(copy, 1)), 1)
+
+
+def fold_of(row_id: str, folds: int, seed: int) -> Column:
+    """A row's fold, by a hash of its id: the same for every model and any row order."""
+    return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(folds)).cast("int")
 
 
 def fit_regressor(
@@ -100,15 +114,35 @@ def out_of_fold_predictions(
     folds: int = 5,
     seed: int = 42,
     parallel_fits: int = 10,
+    cache_mb_per_core: float = 256,
+    fold_features: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Each row once per ``model``, with its ``fold`` and a ``prediction`` by the other folds.
 
-    A row's fold is a hash of its id, so it is the same for every model and any row order. Fill
-    values, like the model, come from the training folds alone.
+    Fill values, like the model, come from the training folds alone. Up to ``parallel_fits`` run
+    side by side, as far as their cached rows stay within ``cache_mb_per_core``.
+    ``fold_features`` gives models further features: arrays with a value for each held-out fold.
     """
-    fold = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(folds)).cast("int")
-    table = training_table(df.withColumn("fold", fold), row_id)
-    # A value seen in one fold counts towards the fill values used for each of the others.
+    table = training_table(df.withColumn("fold", fold_of(row_id, folds, seed)), row_id)
+    medians = _medians_outside_fold(table, features, folds)
+
+    def predict_fold(job: tuple[str, int]) -> DataFrame:
+        name, number = job
+        is_held_out, estimator = F.col("fold") == number, estimators[name].copy()
+        own = {f"_{column}": F.col(column)[number] for column in (fold_features or {}).get(name, ())}
+        rows = table.withColumns({"model": F.lit(name)} | own)
+        fitted = _fit(rows.where(~is_held_out), estimator, [*features, *own], medians.get(number), target)
+        return fitted.predict(rows.where(is_held_out)).drop(*own)
+
+    jobs = product(estimators, range(folds))
+    at_once = min(parallel_fits, fits_that_fit(table, len(features), cache_mb_per_core))
+    return reduce(DataFrame.union, map_concurrently(df.sparkSession, predict_fold, jobs, at_once))
+
+
+def _medians_outside_fold(
+    table: DataFrame, features: Sequence[str], folds: int
+) -> dict[int, FillValues]:
+    """For each ``fold``, the features' medians over the rows of all the other folds."""
     others = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
     tallies = (
         _feature_tallies(table, features)
@@ -116,17 +150,7 @@ def out_of_fold_predictions(
         .groupBy("fold", "feature", VALUE)
         .agg(F.sum(COUNT).alias(COUNT))
     )
-    medians = _medians_by_fold(tallies, features)
-
-    def predict_fold(job: tuple[str, int]) -> DataFrame:
-        name, number = job
-        is_held_out, estimator = F.col("fold") == number, estimators[name].copy()
-        fitted = _fit(table.where(~is_held_out), estimator, features, medians.get(number), target)
-        return fitted.predict(table.where(is_held_out).withColumn("model", F.lit(name)))
-
-    jobs = product(estimators, range(folds))
-    parts = map_concurrently(df.sparkSession, predict_fold, jobs, parallel_fits)
-    return reduce(DataFrame.union, parts)
+    return _medians_by_fold(tallies, features)
 
 
 def _fit(

@@ -22,15 +22,16 @@ from lodgelens.session import collect_small, small_frame
 
 INTERCEPT = "const"
 
-_MAX_LEVELS = 1000
 # A share of variance this small is rounding noise.
 _NOISE = 1e-12
+# A leverage this close to 1 means that a row is fitted by a term of its own.
+_ALONE = 1e-9
 
 
-def category_levels(df: DataFrame, category: str) -> list:
+def category_levels(df: DataFrame, category: str, max_levels: int = 1000) -> list:
     """The non-null levels in ascending order. The first is the baseline of dummy coding."""
     levels = df.select(category).dropna().distinct()
-    return sorted(level for (level,) in collect_small(levels, _MAX_LEVELS))
+    return sorted(level for (level,) in collect_small(levels, max_levels))
 
 
 def dummy(category: str, level: object) -> Column:
@@ -57,11 +58,13 @@ def fit_least_squares(
     target: str,
     predictors: Sequence[str],
     categories: Mapping[str, str] | None = None,
+    max_levels: int = 1000,
 ) -> LinearFit:
     """Fit ``target`` on an intercept, numeric predictors and dummies, over the complete rows.
 
     ``categories`` maps a column to the prefix of its terms: one per level but the first. Moments
-    are taken per level, so the levels are found in the same pass as everything else.
+    are taken per level, so the levels are found in the same pass as everything else. More than
+    ``max_levels`` combinations of levels are an error.
     """
     categories = categories or {}
     numeric = [target, *predictors]
@@ -71,7 +74,7 @@ def fit_least_squares(
     factors = ["1D", *(f"({quoted(x)} - {sql_double(at)})" for x, at in zip(numeric, origin))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
     moments = rows.groupBy(*categories).agg(F.expr(f"array({sums})").alias("_sums"))
-    cells = sorted(collect_small(moments.where("_sums[0] > 0"), _MAX_LEVELS))
+    cells = sorted(collect_small(moments.where("_sums[0] > 0"), max_levels))
     dummies = [
         Term(f"{prefix}_{level}", category, level)
         for category, prefix in categories.items()
@@ -206,6 +209,38 @@ class LinearFit:
         """Actual minus fitted; exactly zero for a perfect fit, rather than rounding noise."""
         return F.col(self.target) - self.prediction() if self._residual_squares else F.lit(0.0)
 
+    def influence(self) -> DataFrame:
+        """The rows with ``fitted``, ``residual``, ``leverage`` and two measures of influence.
+
+        ``studentized_residual`` and ``cooks_distance`` are null where a row alone decides its own
+        fitted value, or the whole fit is exact; its residual is then zero.
+        """
+        centred = F.array(*(t.column() - float(m) for t, m in zip(self._estimable, self._means)))
+        # Leverage is 1/n plus the squared length of a row's centred terms, once they are whitened.
+        scale = np.sqrt(self._scatter.diagonal())
+        whitening = np.linalg.inv(np.linalg.cholesky(self._scatter / np.outer(scale, scale))) / scale
+        coordinates = (
+            " + ".join(f"{sql_double(weight)} * _centred[{j}]" for j, weight in enumerate(row[: i + 1]))
+            for i, row in enumerate(whitening)
+        )
+        squares = [sql_double(1 / max(self.n, 1)), *(f"pow({x}, 2)" for x in coordinates)]
+        rows = self.rows.withColumn("_centred", centred).withColumn(
+            "_leverage", F.least(F.expr(" + ".join(squares)), F.lit(1.0))
+        )
+        leverage = F.col("_leverage")
+        residual = F.when((1 - leverage > _ALONE) & F.lit(self._residual_squares > 0), self.residual())
+        studentized = F.try_divide(residual, F.sqrt(self._error_variance * (1 - leverage)))
+        measures = {
+            "fitted": F.col(self.target) - F.coalesce(residual, F.lit(0.0)),
+            "residual": F.coalesce(residual, F.lit(0.0)),
+            "leverage": leverage,
+            "studentized_residual": studentized,
+            "cooks_distance": F.try_divide(
+                F.pow(studentized, 2) * leverage, (self.df_model + 1) * (1 - leverage)
+            ),
+        }
+        return rows.withColumns(measures).drop("_centred", "_leverage")
+
     def condition_number(self) -> float | None:
         """Largest over smallest singular value of the unscaled design, intercept included."""
         if self.n == 0 or len(self._estimable) < len(self.terms):

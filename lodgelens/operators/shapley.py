@@ -11,8 +11,8 @@ lie, with no shuffle.
 from __future__ import annotations
 
 import math
+import re
 import sys
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -21,17 +21,19 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.ordering import top_k
 from lodgelens.operators.prediction import Regressor, filled_features, with_feature_vector
-from lodgelens.session import collect_small, concurrently, shared_folder
+from lodgelens.session import collect_small
 
 # Tasks get this module's functions with their code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_NODES = 1_000_000
+# A split or a leaf in a model's description, which prints every number in full.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 # Neighbouring leaves share a table of all cases as long as they have this many splits in all.
 _SPLITS_PER_TABLE = 8
 # Leaves below more splits than this are solved row by row, as their table would be too large.
@@ -94,67 +96,55 @@ def per_feature(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     ).drop("_index", "feature_values", "contributions")
 
 
-def feature_importance(contributions: DataFrame, k: int) -> DataFrame:
-    """The top ``k`` features of ``per_feature`` rows by ``mean_abs_contribution``.
+def require_additive(explained: DataFrame, tolerance: float) -> DataFrame:
+    """The explained rows. Computing them fails if any one's parts miss its prediction."""
+    total = F.aggregate("contributions", F.col("base_value"), lambda so_far, part: so_far + part)
+    adds_up = F.abs(total - F.col("prediction")) <= tolerance
+    return explained.where(F.assert_true(adds_up, "contributions miss the prediction").isNull())
+
+
+def importance_measures() -> list[Column]:
+    """Aggregates over a feature's rows: ``mean_abs_contribution`` and ``direction``.
 
     ``direction`` is 1 if higher values go with higher contributions, -1 if with lower, else 0.
     """
-    importance = contributions.groupBy("feature").agg(
+    return [
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
         F.signum(F.covar_pop("value", "contribution")).cast("int").alias("direction"),
-    )
+    ]
+
+
+def feature_importance(contributions: DataFrame, k: int) -> DataFrame:
+    """The top ``k`` features of ``per_feature`` rows by ``mean_abs_contribution``."""
+    importance = contributions.groupBy("feature").agg(*importance_measures())
     return top_k(importance, [F.desc("mean_abs_contribution"), "feature"], k)
 
 
 def _leaves(regressor: Regressor, training: DataFrame) -> list[Leaf]:
     """The model's leaves, with branches weighted by the training rows that take them."""
-    nodes, counts = concurrently(
-        training.sparkSession,
-        lambda: _nodes(regressor, training),
-        lambda: _rows_per_leaf(regressor, training),
-    )
+    counts = _rows_per_leaf(regressor, training)
     weights = np.array(regressor.model.treeWeights)
     if isinstance(regressor.model, RandomForestRegressionModel):
         weights /= weights.sum()
-    leaves = []
-    for tree, weight in enumerate(weights):
-        by_id = {node.id: node for node in nodes if node.tree == tree}
-        # Nodes and leaves are both numbered in pre-order, so children follow their parent.
-        ends = sorted(node.id for node in by_id.values() if node.left < 0)
-        rows = {node_id: counts.get((tree, index), 0) for index, node_id in enumerate(ends)}
-        if not all(rows.values()):
-            raise ValueError("a leaf has no training rows: pass those the model was fitted on")
-        for node_id in sorted(by_id.keys() - rows.keys(), reverse=True):
-            rows[node_id] = rows[by_id[node_id].left] + rows[by_id[node_id].right]
-
-        pending = [(by_id[0], ())]
-        while pending:
-            node, path = pending.pop()
-            if node.left < 0:
-                leaves.append(Leaf(float(weight) * node.value, path))
-                continue
-            split = Split(node.feature, node.threshold)
-            for child in (node.left, node.right):
-                turn = (split, child == node.right, rows[child] / rows[node.id])
-                pending.append((by_id[child], (*path, turn)))
-    return leaves
-
-
-def _nodes(regressor: Regressor, training: DataFrame) -> list:
-    """PySpark shows a tree's splits only in the Parquet table of a saved model."""
-    spark = training.sparkSession
-    path = f"{shared_folder(spark)}/lodgelens/trees-{uuid.uuid4().hex}"
-    regressor.model.save(path)
-    nodes = spark.read.parquet(f"{path}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction AS value",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-    return collect_small(nodes, _MAX_NODES)
+    # The description lists the nodes tree by tree in pre-order, as the leaves are numbered.
+    nodes = _NODE.findall(regressor.model.toDebugString)
+    if len(nodes) != 2 * len(counts) - len(weights):
+        raise ValueError("a leaf has no training rows: pass those the model was fitted on")
+    nodes, sizes = iter(nodes), (counts[leaf] for leaf in sorted(counts))
+
+    def subtree(weight: float) -> tuple[int, list[Leaf]]:
+        feature, threshold, value = next(nodes)
+        if value:
+            return next(sizes), [Leaf(weight * float(value), ())]
+        split, sides = Split(int(feature), float(threshold)), [subtree(weight), subtree(weight)]
+        total = sum(rows for rows, _ in sides)
+        return total, [
+            Leaf(leaf.value, ((split, bool(side), rows / total), *leaf.path))
+            for side, (rows, below) in enumerate(sides)
+            for leaf in below
+        ]
+
+    return [leaf for weight in weights.tolist() for leaf in subtree(weight)[1]]
 
 
 def _rows_per_leaf(regressor: Regressor, training: DataFrame) -> dict[tuple[int, int], int]:

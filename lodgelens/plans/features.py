@@ -10,7 +10,7 @@ from lodgelens.functions.parsing import parse_string_list
 from lodgelens.operators.regression import dummy
 from lodgelens.operators.summaries import item_prevalence, select_varied_items
 from lodgelens.plans.listing_rules import HOTEL_ROOM, PRIVATE_ROOM, SHARED_ROOM
-from lodgelens.plans.market import Market
+from lodgelens.plans.market import FactMarket, Market
 from lodgelens.plans.price_regression import PREDICTORS
 
 # Amenity flags, with the text that an entry must contain in any case.
@@ -49,18 +49,22 @@ def _with_amenities(listings: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (amenities, _entries)", *flags)
 
 
-def listing_features(market: Market) -> DataFrame:
+def listing_features(market: Market, *raw: str) -> DataFrame:
     """``id``, ``room_type``, valid ``price`` and the ``FEATURES`` of every listing, nulls kept.
 
-    ``in_training`` marks those with a positive price and known bedrooms and bathrooms.
+    ``in_training`` marks those with a positive price and known bedrooms and bathrooms. The facts
+    are read from the stored listing fact if that is current; ``raw`` columns come along unchanged.
     """
-    facts = market.prices_or_null("id", "room_type", "amenities", *PREDICTORS)
+    if market.has_current("fact_listing"):
+        fact = market.warehouse.read("fact_listing").withColumnRenamed("listing_id", "id")
+        market = FactMarket(market, fact.join(market.listings.select("id", "amenities", *raw), "id"))
+    facts = market.prices_or_null("id", "room_type", "amenities", *PREDICTORS, *raw)
     rooms = {name: dummy("room_type", level) for name, level in ROOM_DUMMIES.items()}
     doubles = (f"nanvl(double({x}), NULL) AS {x}" for x in FEATURES if x not in INTERACTIONS)
     return (
         _with_amenities(facts)
         .withColumns(rooms)
-        .selectExpr("id", "room_type", "price", *doubles)
+        .selectExpr("id", "room_type", "price", *doubles, *raw)
         .selectExpr(
             "*",
             *(f"{a} * {b} AS {name}" for name, (a, b) in INTERACTIONS.items()),
@@ -69,9 +73,9 @@ def listing_features(market: Market) -> DataFrame:
     )
 
 
-def training_rows(market: Market) -> DataFrame:
+def training_rows(market: Market, *raw: str) -> DataFrame:
     """The listings that the models learn from, with their target ``log_price``."""
-    rows = listing_features(market).where("in_training").drop("in_training")
+    rows = listing_features(market, *raw).where("in_training").drop("in_training")
     return rows.withColumn("log_price", F.log("price"))
 
 

@@ -28,8 +28,7 @@ from lodgelens.plans.star_schema import through_star_schema
 from lodgelens.session import collect_small, concurrently, small_frame
 
 HYPOTHESIS_REPORT = "hypothesis_results.json"
-
-_MAX_REPORTED_AREAS = 1_000_000
+TESTED_AREAS = "hypothesis_area_medians"
 
 
 @dataclass(frozen=True)
@@ -215,11 +214,11 @@ def _comparison_entry(market: Market, comparison: _Comparison) -> dict[str, Any]
 
 def _area_entry(market: Market) -> dict[str, Any]:
     label = magnitude(F.expr("if(eta_squared < 0, 0, eta_squared)"), ETA_SQUARED_CUTS)
-    result, tested = concurrently(
+    result, _ = concurrently(
         market.spark,
         lambda: _area_test(market).withColumn("eta_label", label).first(),
-        lambda: collect_small(
-            area_medians(market).where("reliable").drop("reliable"), _MAX_REPORTED_AREAS
+        lambda: market.warehouse.write(
+            TESTED_AREAS, area_medians(market).where("reliable").drop("reliable")
         ),
     )
     return {
@@ -229,7 +228,7 @@ def _area_entry(market: Market) -> dict[str, Any]:
         "effect_size": result.eta_squared,
         "effect_measure": "eta_squared",
         **result.asDict(),
-        "areas": [area.asDict() for area in sorted(tested)],
+        "areas_table": TESTED_AREAS,
     }
 
 
@@ -248,7 +247,10 @@ def _weekend_entry(market: Market) -> dict[str, Any]:
 
 
 def publish_hypotheses(market: Market) -> list[dict[str, Any]]:
-    """Run the five tests and their checks side by side, and replace the JSON report."""
+    """Run the five tests and their checks side by side, and replace the JSON report.
+
+    The size and median of each tested area go to a table, which the report names.
+    """
     checks, *entries = concurrently(
         market.spark,
         lambda: {row.cohort: row.asDict() for row in collect_small(_normality(market))},

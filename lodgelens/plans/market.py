@@ -24,6 +24,10 @@ from lodgelens.sources.warehouse import Warehouse
 AREA = "neighbourhood_name"
 
 
+class MissingOutputFolder(ValueError):
+    """A job wants to store something, and the settings give it no place to."""
+
+
 class Market:
     """A snapshot with its settings and its warehouse. Columns are cleaned as they are asked for."""
 
@@ -35,11 +39,17 @@ class Market:
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        if not (self.settings.output_dir or self.settings.scratch_output):
+            raise MissingOutputFolder("this job stores its results, and needs an output folder")
         root = self.settings.output_dir or f"{shared_folder(self.spark)}/lodgelens/{self._run_id}"
-        choices = replace(self.settings, data_dir=None, output_dir=None)
+        choices = replace(self.settings, data_dir=None, output_dir=None, scratch_output=True)
         origin = hashlib.sha256(repr((self.snapshot.fingerprint(), choices)).encode()).hexdigest()
         return Warehouse(self.spark, root, origin, self.settings.database)
 
+    def has_current(self, name: str) -> bool:
+        """Whether an earlier job stored this output from the present inputs and settings."""
+        return bool(self.settings.output_dir) and self.warehouse.is_current(name)
+
     @property
     def listings(self) -> DataFrame:
         """The raw listings."""
@@ -106,17 +116,23 @@ class Market:
         ).where("date_key IS NOT NULL")
 
 
-class StarMarket(Market):
-    """The same view of a market, read from the star schema in its warehouse."""
+class FactMarket(Market):
+    """The same view of a market, with its facts read from a stored table."""
 
-    def __init__(self, market: Market) -> None:
+    def __init__(self, market: Market, fact: DataFrame) -> None:
         super().__init__(market.spark, market.snapshot.folder, market.settings)
-        self.snapshot, self.warehouse = market.snapshot, market.warehouse
-        self._fact = self.warehouse.read("fact_listing")
+        self.snapshot, self.warehouse, self._fact = market.snapshot, market.warehouse, fact
 
     def facts(self, *columns: str) -> DataFrame:
         return self._fact.select(*columns)
 
+
+class StarMarket(FactMarket):
+    """The same view of a market, read from the star schema in its warehouse."""
+
+    def __init__(self, market: Market) -> None:
+        super().__init__(market, market.warehouse.read("fact_listing"))
+
     def area_facts(self, *columns: str) -> DataFrame:
         key = "neighbourhood_key"
         areas = self.warehouse.read("dim_neighbourhood").select(key, AREA)

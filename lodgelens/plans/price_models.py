@@ -3,31 +3,45 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import (
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.labels import band
 from lodgelens.operators import prediction, shapley
-from lodgelens.operators.ensembles import BoostedTrees, RandomForest
+from lodgelens.operators.joins import attach
+from lodgelens.operators.spatial import has_position
+from lodgelens.operators.target_encoding import encode_by_target
 from lodgelens.plans.features import FEATURES, listing_features, training_rows
 from lodgelens.plans.listing_rules import HOTEL_ROOM, SHARED_ROOM
 from lodgelens.plans.market import Market
-from lodgelens.session import spread
+from lodgelens.session import map_concurrently, materialize, spread
 
 RIDGE, FOREST, BOOSTED = "ridge", "random_forest", "boosted_trees"
 
 OUT_OF_FOLD_TABLE = "out_of_fold_predictions"
+FEATURE_STUDY_TABLE = "feature_set_predictions"
+CONTRIBUTIONS_TABLE = "tree_contributions"
 MODEL_POINTER = "price_model.json"
 
 _PRICE_CUTS = (100, 200, 300, 500)
 _PRICE_BANDS = ("under_100", "100_200", "200_300", "300_500", "500_plus")
 _TOP_FEATURES = 15
+_ADDITIVITY_TOLERANCE = 1e-6
 # Room types too rare for a model to learn their prices well.
 _RARE_ROOM_TYPES = (HOTEL_ROOM, SHARED_ROOM)
+_TEXTS = ("description", "neighborhood_overview")
+# Sides in degrees of the grid cells whose price levels are features: a block, a quarter, a town.
+_CELL_SIDES = {"block_level": 0.004, "quarter_level": 0.016, "town_level": 0.064}
 
 
 def _estimator(family: str, settings: Settings) -> Estimator:
@@ -36,8 +50,10 @@ def _estimator(family: str, settings: Settings) -> Estimator:
         return LinearRegression(regParam=model.ridge_penalty, elasticNetParam=0.0, solver="normal")
     shared = {"minInstancesPerNode": model.min_leaf_rows, "seed": settings.seed}
     if family == FOREST:
-        return RandomForest(numTrees=model.forest_trees, maxDepth=model.forest_depth, **shared)
-    return BoostedTrees(
+        return RandomForestRegressor(
+            numTrees=model.forest_trees, maxDepth=model.forest_depth, **shared
+        )
+    return GBTRegressor(
         maxIter=model.boosting_trees,
         maxDepth=model.boosting_depth,
         stepSize=model.boosting_step,
@@ -45,21 +61,31 @@ def _estimator(family: str, settings: Settings) -> Estimator:
     )
 
 
-def _out_of_fold(market: Market, *families: str) -> DataFrame:
-    settings = market.settings
+def _cross_validate(
+    rows: DataFrame,
+    families: Mapping[str, str],
+    settings: Settings,
+    fold_features: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     predictions = prediction.out_of_fold_predictions(
-        training_rows(market),
-        {family: _estimator(family, settings) for family in families},
+        rows,
+        {model: _estimator(family, settings) for model, family in families.items()},
         FEATURES,
         target="log_price",
         row_id="id",
         folds=settings.model.folds,
         seed=settings.seed,
         parallel_fits=settings.model.parallel_fits,
+        cache_mb_per_core=settings.model.cache_mb_per_core,
+        fold_features=fold_features,
     )
     return predictions.drop(*FEATURES)
 
 
+def _out_of_fold(market: Market, *families: str) -> DataFrame:
+    return _cross_validate(training_rows(market), dict(zip(families, families)), market.settings)
+
+
 def _held_out(market: Market, family: str) -> DataFrame:
     return _out_of_fold(market, family).select("id", "fold", "log_price", "prediction")
 
@@ -97,9 +123,51 @@ def price_model_comparison(
     return prediction.compare_models(stored, "price").withColumnRenamed("mae", "mae_price")
 
 
+def text_and_location_price_study(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How much features from listing text and from location improve the ridge model, out of fold.
+
+    The features are the price levels of a listing's area and grid cells, and of the words in its
+    two texts, all learned without the held-out fold. Predictions go to ``feature_set_predictions``.
+    """
+    market, folds = Market(spark, data_dir, settings), settings.model.folds
+    raw = ("neighbourhood_cleansed", "latitude", "longitude", *_TEXTS)
+    places = {name: F.array(_grid_cell(side)) for name, side in _CELL_SIDES.items()}
+    places["area_level"] = F.array("neighbourhood_cleansed")
+    words = {f"{x}_level": F.regexp_extract_all(F.lower(x), F.lit(r"[\p{L}\p{N}]+"), 0) for x in _TEXTS}
+    sets = {"base": [], "location": [*places], "text": [*words], "both": [*places, *words]}
+
+    rows = training_rows(market, *raw).withColumn("fold", prediction.fold_of("id", folds, settings.seed))
+    encoded = encode_by_target(spread(materialize(rows)), places | words, "log_price", "id", folds)
+    predictions = _cross_validate(encoded.drop(*raw), dict.fromkeys(sets, RIDGE), settings, sets)
+    stored = market.warehouse.write(
+        FEATURE_STUDY_TABLE,
+        predictions.selectExpr("model AS feature_set", "id", "fold", "price", "log_price", "prediction"),
+    )
+    errors = prediction.compare_models(stored.withColumnRenamed("feature_set", "model"), "price")
+    base = stored.where("feature_set = 'base'")
+    deviations = base.select(F.abs(F.col("log_price") - base.agg(F.avg("log_price")).scalar()))
+    base_error = errors.where("model = 'base'").select("mae_log").scalar()
+    return errors.select(
+        F.col("model").alias("feature_set"),
+        "n",
+        deviations.toDF("miss").agg(F.avg("miss")).scalar().alias("baseline_mae_log"),
+        "mae_log",
+        "rmse_log",
+        "r_squared",
+        (100 * (1 - F.try_divide("mae_log", base_error))).alias("gain_pct"),
+    )
+
+
+def _grid_cell(side: float) -> Column:
+    indices = (F.floor(F.col(axis) / side) for axis in ("latitude", "longitude"))
+    return F.when(has_position(), F.concat_ws(" ", *indices))
+
+
 def _forest_predictions(market: Market) -> DataFrame:
     """Those that the model comparison kept, if they are current; otherwise new ones."""
-    if market.warehouse.is_current(OUT_OF_FOLD_TABLE):
+    if market.has_current(OUT_OF_FOLD_TABLE):
         return market.warehouse.read(OUT_OF_FOLD_TABLE).where(F.col("model") == FOREST)
     return _out_of_fold(market, FOREST)
 
@@ -133,23 +201,28 @@ def prediction_error_by_price_band(
     )
 
 
-def _fit_forest(market: Market) -> tuple[prediction.Regressor, DataFrame]:
-    rows = training_rows(market).select("id", "log_price", *FEATURES)
-    table = prediction.training_table(rows, "id")
-    forest = _estimator(FOREST, market.settings)
-    return prediction.fit_regressor(table, forest, FEATURES, "log_price"), table
+def _model_table(market: Market) -> DataFrame:
+    return prediction.training_table(training_rows(market).select("id", "log_price", *FEATURES), "id")
+
+
+def _fit_on_all(market: Market, table: DataFrame, family: str) -> prediction.Regressor:
+    return prediction.fit_regressor(table, _estimator(family, market.settings), FEATURES, "log_price")
 
 
 def _contributions(market: Market) -> DataFrame:
-    forest, table = _fit_forest(market)
-    explained = shapley.explain_trees(forest, table, spread(table.drop("log_price")))
+    table = _model_table(market)
+    trees = _fit_on_all(market, table, market.settings.model.explained_family)
+    explained = shapley.explain_trees(trees, table, spread(table.drop("log_price")))
     return shapley.per_feature(explained, FEATURES)
 
 
 def shapley_contributions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Each listing's log price by the forest, as a base value plus a Shapley value per feature."""
+    """Each listing's predicted log price, as a base value plus a Shapley value per feature.
+
+    The model is the forest, unless the setting ``explained_family`` names the boosted trees.
+    """
     contributions = _contributions(Market(spark, data_dir, settings))
     return contributions.select("id", "feature", "contribution", "base_value", "prediction")
 
@@ -157,11 +230,50 @@ def shapley_contributions(
 def shapley_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The fifteen features that move the forest's predictions most, with their direction."""
+    """The fifteen features with the largest Shapley values, and the direction of each."""
     contributions = _contributions(Market(spark, data_dir, settings))
     return shapley.feature_importance(contributions, _TOP_FEATURES)
 
 
+def tree_model_explanation_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """What drives the forest's and the boosted trees' prices, and whether the two models agree.
+
+    Every listing's Shapley values are kept in the table ``tree_contributions``. The job fails,
+    and leaves the earlier table, if any listing's do not add up to its prediction.
+    """
+    market = Market(spark, data_dir, settings)
+    warehouse, table = market.warehouse, _model_table(market)
+
+    def explain(family: str) -> DataFrame:
+        explained = shapley.explain_trees(_fit_on_all(market, table, family), table, spread(table))
+        checked = shapley.require_additive(explained, _ADDITIVITY_TOLERANCE)
+        return shapley.per_feature(checked, FEATURES).withColumn("model", F.lit(family))
+
+    both = DataFrame.unionByName(*map_concurrently(spark, explain, (FOREST, BOOSTED)))
+    stored = warehouse.write(CONTRIBUTIONS_TABLE, both)
+    variance = F.when(F.min("log_price") < F.max("log_price"), F.var_pop("log_price"))
+    squared_error = F.avg(F.pow(F.col("log_price") - F.col("prediction"), 2))
+    features = stored.groupBy("model", "feature").agg(
+        F.count("*").alias("n"),
+        *shapley.importance_measures(),
+        (1 - F.try_divide(squared_error, variance)).alias("r_squared"),
+        F.avg(F.abs(F.col("prediction") - F.col("base_value"))).alias("mean_abs_shift"),
+    )
+    by_importance = Window.partitionBy("model").orderBy(F.desc("mean_abs_contribution"), "feature")
+    # Every feature has all the listings, so the first one's sums serve for the whole model.
+    ranked = materialize(
+        features.select(
+            *features.columns[:-2],
+            F.row_number().over(by_importance).alias("position"),
+            *(F.first(name).over(by_importance).alias(name) for name in features.columns[-2:]),
+        )
+    )
+    positions = ranked.groupBy("feature").pivot("model", [FOREST, BOOSTED]).max("position")
+    return attach(ranked, positions.select(F.corr(FOREST, BOOSTED).alias("rank_agreement")))
+
+
 def _score(market: Market) -> DataFrame:
     warehouse = market.warehouse
     path = warehouse.path(warehouse.read_json(MODEL_POINTER)["folder"])
@@ -180,7 +292,7 @@ def score_listing_prices(
 ) -> DataFrame:
     """Train and store the forest, then let the stored model price every listing, priced or not."""
     market = Market(spark, data_dir, settings)
-    forest, _ = _fit_forest(market)
+    forest = _fit_on_all(market, _model_table(market), FOREST)
     folder = f"price_model/{uuid.uuid4().hex[:12]}"
     forest.save(spark, market.warehouse.path(folder))
     market.warehouse.write_json(MODEL_POINTER, {"family": FOREST, "folder": folder})

@@ -17,10 +17,10 @@ from lodgelens.operators import regression
 from lodgelens.operators.correlation import as_square, spearman
 from lodgelens.operators.residuals import residual_diagnostics
 from lodgelens.operators.summaries import filter_funnel
-from lodgelens.plans.market import Market, StarMarket
+from lodgelens.plans.market import Market
 from lodgelens.plans.prices import mean_price_limits, median_price_limits
-from lodgelens.plans.star_schema import has_star_schema
-from lodgelens.session import collect_small, concurrently, small_frame
+from lodgelens.plans.star_schema import through_listing_fact
+from lodgelens.session import concurrently, small_frame
 
 INTERVALS_REPORT = "ci_by_room_type.csv"
 CORRELATION_REPORT = "correlation_matrix.csv"
@@ -37,8 +37,8 @@ def _complete_cases(market: Market) -> DataFrame:
 
 
 def _fit(market: Market) -> regression.LinearFit:
-    rows = _complete_cases(market)
-    return regression.fit_least_squares(rows, "log_price", PREDICTORS, {"room_type": "room"})
+    rows, limit = _complete_cases(market), market.settings.max_category_levels
+    return regression.fit_least_squares(rows, "log_price", PREDICTORS, {"room_type": "room"}, limit)
 
 
 def _terms(fit: regression.LinearFit, settings: Settings) -> DataFrame:
@@ -82,7 +82,7 @@ def regression_design_matrix(
 ) -> DataFrame:
     """The regression's rows: log price, intercept, predictors and room type dummies."""
     rows = _complete_cases(Market(spark, data_dir, settings))
-    levels = regression.category_levels(rows, "room_type")
+    levels = regression.category_levels(rows, "room_type", settings.max_category_levels)
     dummies = F.array(*(regression.dummy("room_type", level) for level in levels[1:]))
     return rows.select(
         "id",
@@ -137,6 +137,14 @@ def linear_price_contributions(
     return predicted.select("id", F.inline(F.array(*contributions)), "base_value", "prediction")
 
 
+def ols_listing_influence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How strongly each listing sways the regression: leverage, residual and Cook's distance."""
+    fit = _fit(Market(spark, data_dir, settings))
+    return fit.influence().drop(*(name for name in fit.rows.columns if name != "id"))
+
+
 def _interval_table(market: Market) -> DataFrame:
     means = mean_price_limits(market).withColumnsRenamed(
         {"ci_lower": "ci_mean_lower", "ci_upper": "ci_mean_upper"}
@@ -154,7 +162,7 @@ def _regression_results(market: Market) -> dict[str, Any]:
     terms = _terms(fit, market.settings).withColumnRenamed("estimate", "coefficient")
     return {
         "fit": fit.summary().first().asDict(),
-        "terms": [row.asDict() for row in collect_small(terms)],
+        "terms": [row.asDict() for row in terms.collect()],
         "residuals": _diagnostics(fit).first().asDict(),
     }
 
@@ -179,11 +187,9 @@ def regression_report(
 ) -> DataFrame:
     """Publish price intervals, rank correlations and the regression; return a row per term.
 
-    Works from the stored listing fact if it is current. Otherwise the fact's measures are derived
-    on the fly, since none of its surrogate keys are needed.
+    Works from the stored listing fact, whose measures are stored first if none is current.
     """
-    market = Market(spark, data_dir, settings)
-    results = publish_regression(StarMarket(market) if has_star_schema(market) else market)
+    results = publish_regression(through_listing_fact(Market(spark, data_dir, settings)))
     return small_frame(
         spark,
         (results["fit"] | term for term in results["terms"]),

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.config import DEFAULT_SETTINGS, Settings
-from lodgelens.operators.dimensions import date_dimension, entity_dimension, lookup_dimension
+from lodgelens.operators import dimensions
 from lodgelens.operators.joins import lookup
 from lodgelens.operators.profiling import exact_profile
 from lodgelens.plans.listing_rules import FACT_MEASURES, FACT_SOURCES, HOST_ATTRIBUTES, clean
-from lodgelens.plans.market import AREA, Market, StarMarket
+from lodgelens.plans.market import AREA, FactMarket, Market, StarMarket
 from lodgelens.session import concurrently
 from lodgelens.sources.schemas import CALENDAR, NEIGHBOURHOODS
 
 logger = logging.getLogger(__name__)
 
 STAR_TABLES = ("dim_neighbourhood", "dim_host", "dim_date", "fact_listing")
+UNKEYED_FACT = "fact_listing_measures"
 
 _UNMATCHED = {
     "unmatched_hosts": "count_if(host_key IS NULL)",
@@ -31,33 +32,38 @@ def _store_areas(market: Market) -> DataFrame:
     names = market.snapshot.table(NEIGHBOURHOODS).select(
         F.col("neighbourhood").alias(AREA), "neighbourhood_group"
     )
-    areas = lookup_dimension(names, AREA, "neighbourhood_key")
+    areas = dimensions.new_dimension(dimensions.lookup_members(names, AREA), AREA, "neighbourhood_key")
     return market.warehouse.write("dim_neighbourhood", areas)
 
 
 def _store_hosts(market: Market, cleaned: DataFrame) -> DataFrame:
-    hosts = entity_dimension(cleaned, "host_id", "host_key", HOST_ATTRIBUTES, order_by="id")
+    members = dimensions.entity_members(cleaned, "host_id", HOST_ATTRIBUTES, order_by="id")
+    hosts = dimensions.new_dimension(members, "host_id", "host_key")
     return market.warehouse.write("dim_host", hosts)
 
 
-def _store_dates(market: Market) -> DataFrame:
-    calendar, settings = market.snapshot.table(CALENDAR), market.settings
-    dates = date_dimension(calendar, "date", settings.weekend_days, settings.festival_months)
-    return market.warehouse.write("dim_date", dates)
+def store_dates(market: Market, calendar: DataFrame | None = None) -> DataFrame:
+    """Replace the date dimension, from the snapshot's calendar unless another is given."""
+    calendar = market.snapshot.table(CALENDAR) if calendar is None else calendar
+    days, months = market.settings.weekend_days, market.settings.festival_months
+    return market.warehouse.write("dim_date", dimensions.date_dimension(calendar, "date", days, months))
 
 
-def _store_fact(market: Market, cleaned: DataFrame) -> dict[str, DataFrame]:
-    """Replace the fact and the two dimensions that its keys point into."""
-    areas, hosts = concurrently(
-        market.spark, partial(_store_areas, market), partial(_store_hosts, market, cleaned)
-    )
+def keyed_facts(cleaned: DataFrame, areas: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The listing fact, with its keys looked up in the two dimensions."""
     columns = ("listing_id", "host_id", AREA, *FACT_MEASURES)
     listings = cleaned.selectExpr([f"{FACT_SOURCES.get(name, name)} AS {name}" for name in columns])
     located = lookup(listings, areas.select(AREA, "neighbourhood_key"), AREA).drop(AREA)
     keyed = lookup(located, hosts.select("host_id", "host_key"), "host_id")
-    fact = market.warehouse.write(
-        "fact_listing", keyed.select("listing_id", "host_key", "neighbourhood_key", *FACT_MEASURES)
+    return keyed.select("listing_id", "host_key", "neighbourhood_key", *FACT_MEASURES)
+
+
+def _store_fact(market: Market, cleaned: DataFrame) -> dict[str, DataFrame]:
+    """Replace the fact and the two dimensions that its keys point into."""
+    areas, hosts = concurrently(
+        market.spark, partial(_store_areas, market), partial(_store_hosts, market, cleaned)
     )
+    fact = market.warehouse.write("fact_listing", keyed_facts(cleaned, areas, hosts))
     unmatched = fact.selectExpr(*_UNMATCHED.values()).first()
     level = logging.WARNING if any(unmatched) else logging.INFO
     logger.log(level, "fact_listing: %d rows lack a host key and %d an area key", *unmatched)
@@ -67,23 +73,31 @@ def _store_fact(market: Market, cleaned: DataFrame) -> dict[str, DataFrame]:
 def store_star_schema(market: Market, cleaned: DataFrame) -> dict[str, DataFrame]:
     """Replace all four tables from cleaned listings, and return their rows by name."""
     tables, dates = concurrently(
-        market.spark, partial(_store_fact, market, cleaned), partial(_store_dates, market)
+        market.spark, partial(_store_fact, market, cleaned), partial(store_dates, market)
     )
     return tables | {"dim_date": dates}
 
 
-def has_star_schema(market: Market) -> bool:
-    """Whether all four tables are stored, from the market's present inputs and settings."""
-    return all(map(market.warehouse.is_current, STAR_TABLES))
-
-
 def through_star_schema(market: Market) -> StarMarket:
     """The market as its star schema shows it, built first unless a current one is stored."""
-    if not has_star_schema(market):
+    if not all(map(market.has_current, STAR_TABLES)):
         store_star_schema(market, clean(market.listings, market.settings))
     return StarMarket(market)
 
 
+def through_listing_fact(market: Market) -> FactMarket:
+    """The market as a stored listing fact shows it.
+
+    Unless the star schema has a current one, the fact is stored without its dimension keys, which
+    takes one pass over the listings and no other input.
+    """
+    for name in ("fact_listing", UNKEYED_FACT):
+        if market.has_current(name):
+            return FactMarket(market, market.warehouse.read(name))
+    measures = market.facts("listing_id", *FACT_MEASURES)
+    return FactMarket(market, market.warehouse.write(UNKEYED_FACT, measures))
+
+
 def dim_neighbourhood(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -106,7 +120,7 @@ def dim_date(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Store the date dimension: weekday, season and festival flag of each date in the calendar."""
-    return _store_dates(Market(spark, data_dir, settings))
+    return store_dates(Market(spark, data_dir, settings))
 
 
 def fact_listing(

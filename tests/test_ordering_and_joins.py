@@ -78,11 +78,6 @@ def test_a_summary_reaches_the_null_group_too(spark):
     assert_same_rows(attached.collect(), [("a", 1, 1), (None, 2, 2), (None, 3, 2)])
 
 
-def test_only_large_enough_groups_are_kept(spark, either_size):
-    rows = frame(spark, "g string", ["nine"] * 9 + ["ten"] * 10 + [None] * 11)
-    assert joins.keep_large_groups(rows, "g", 10).collect() == [("ten",)] * 10
-
-
 def test_the_latest_row_wins_whole(spark):
     rows = frame(spark, "k int, at int, v string", [(1, 1, "a"), (1, 2, None), (2, None, "b")])
     assert sorted(latest_per_key(rows, ["k"], ["at"]).collect()) == [(1, 2, None), (2, None, "b")]

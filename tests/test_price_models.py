@@ -7,16 +7,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 from lodgelens import DEFAULT_SETTINGS, ModelSettings
 from lodgelens.operators import prediction, shapley
-from lodgelens.operators.ensembles import BoostedTrees, RandomForest
+from lodgelens.operators.target_encoding import encode_by_target
 from lodgelens.plans import price_models as jobs
 from lodgelens.plans.features import FEATURES
 from lodgelens.plans.features_sql import PRICE_FEATURE_MATRIX
 from lodgelens.session import session_with
 from lodgelens.sources.warehouse import Warehouse
+from tests.markets import write_market
 from tests.support import AS_IF_LARGE, close, frame, query
 
 SMALL_MODELS = replace(
@@ -115,7 +116,7 @@ def test_a_seed_gives_the_same_forest_for_any_layout_of_the_rows(spark):
     def forest(session, partitions):
         rows = session.range(12_000).selectExpr("id", "id % 31 AS x", "double(id % 7) AS y")
         table = prediction.training_table(rows.repartition(partitions), "id")
-        model = prediction.fit_regressor(table, RandomForest(numTrees=2, seed=1), ["x"], "y").model
+        model = prediction.fit_regressor(table, RandomForestRegressor(numTrees=2, seed=1), ["x"], "y").model
         return [tree.toDebugString.partition("\n")[2] for tree in model.trees]
 
     assert forest(spark, 1) == forest(session_with(spark, AS_IF_LARGE), 5)
@@ -150,7 +151,7 @@ def test_shapley_values_against_all_subsets(spark, tmp_path, monkeypatch, family
     y = x[:, 0] * x[:, 2] + abs(x[:, 1])
     schema = "id int, a double, b double, c double, unused double, y double"
     table = frame(spark, schema, [(i, *x[i], y[i]) for i in range(150)])
-    estimator = {"forest": RandomForest(numTrees=3), "boosted": BoostedTrees(maxIter=3)}
+    estimator = {"forest": RandomForestRegressor(numTrees=3), "boosted": GBTRegressor(maxIter=3)}
     regressor = prediction.fit_regressor(table, estimator[family], table.columns[1:5], "y")
     regressor.model.save(str(tmp_path / "model"))
     trees = [{}, {}, {}]
@@ -209,3 +210,65 @@ def test_a_stored_model_scores_every_listing_of_any_snapshot(
     assert len(rescored) == 360
     assert rescored.predicted_price.between(1, 10_000).all()
     assert set(rescored.id[rescored.low_confidence]) == set(rare["id"].to_pylist())
+
+
+def test_fewer_fits_run_at_once_as_their_rows_grow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (1024, 4096, 100_000)
+    assert [prediction.fits_that_fit(spark.range(n * cores), 64, 4) for n in sizes] == [8, 2, 1]
+
+
+def test_the_explanation_report_follows_from_its_stored_contributions(spark, sample_market, settings):
+    report = jobs.tree_model_explanation_report(spark, sample_market, settings).toPandas()
+    stored = Warehouse(spark, settings.output_dir).read(jobs.CONTRIBUTIONS_TABLE).toPandas()
+    positions = report.pivot(index="feature", columns="model", values="position")
+    assert set(report.rank_agreement.round(9)) == {positions.corr().iloc[0, 1].round(9)}
+    for model, rows in stored.groupby("model"):
+        lines = report[report.model == model].sort_values("position")
+        sizes = rows.contribution.abs().groupby(rows.feature).mean()
+        assert list(lines.mean_abs_contribution) == close(list(sizes.sort_values(ascending=False)))
+        listings = rows.groupby("id").first()
+        shifts = listings.prediction - listings.base_value
+        np.testing.assert_allclose(rows.groupby("id").contribution.sum(), shifts, atol=1e-9)
+        misses = listings.log_price - listings.prediction
+        r_squared = 1 - (misses**2).mean() / listings.log_price.var(ddof=0)
+        (summary,) = set(zip(lines.n, lines.r_squared, lines.mean_abs_shift))
+        assert list(summary) == close([len(listings), r_squared, shifts.abs().mean()])
+        assert r_squared > 0.3 and list(lines.position) == list(range(1, 23))
+
+
+def test_target_encoding_leaves_out_the_held_out_fold_and_the_rows_own(spark, either_size):
+    rows = [(1, 0, 100.0, ["a", "a"]), (2, 1, 4.0, ["a", "b"]), (3, 1, 2.0, ["b"]), (4, 2, 9.0, None)]
+    table = frame(spark, "id int, fold int, y double, words array<string>", rows)
+    encoded = encode_by_target(table, {"level": table.words}, "y", "id", folds=3, prior_rows=1)
+    levels = dict(encoded["id", "level"].collect())
+    # Row 1 shares "a" with row 2 alone. The rows that it may learn from have means 5, 9 and 3.
+    assert levels[1] == [(4 - 5) / 2, 0, (4 - 3) / 2]
+    assert levels[3] == [0, 0, 0] and levels[4] is None
+
+
+def test_text_and_location_help_only_where_they_tell_prices(spark, tmp_path, settings):
+    rng = np.random.default_rng(0)
+    listings = [
+        {
+            "id": n,
+            "bedrooms": 1,
+            "bathrooms": 1.0,
+            "description": f"{'filler ' * 200} own{n} {['PLAIN', 'Luxury'][n % 2]}",
+            "latitude": [47.1, 47.2, None][n % 3],
+            "longitude": -31.0,
+            "price": str(np.exp(4 + n % 2 + n % 3 / 2 + rng.normal(0, 0.1))),
+        }
+        for n in range(600)
+    ]
+    market = write_market(tmp_path / "market", listings=listings)
+    study = jobs.text_and_location_price_study(spark, market, settings)
+    gains = dict(study["feature_set", "gain_pct"].collect())
+    assert gains["base"] == 0 and 30 < gains["text"] < gains["both"]
+    stored = Warehouse(spark, settings.output_dir).read(jobs.FEATURE_STUDY_TABLE)
+    assert stored.count() == 4 * stored["id", "fold"].distinct().count() == 2400
+
+
+@pytest.mark.parametrize("job", [jobs.text_and_location_price_study, jobs.tree_model_explanation_report])
+def test_the_studies_take_an_empty_market(spark, empty_market, job):
+    assert all(row.n == 0 for row in job(spark, empty_market).collect())

@@ -133,11 +133,12 @@ def test_the_report_and_its_files(spark, market, settings):
 
     warehouse = Warehouse(spark, settings.output_dir)
     assert [term["term"] for term in warehouse.read_json(jobs.REGRESSION_REPORT)["terms"]] == TERMS
-    matrix = {line.pop("variable"): line for line in warehouse.read_csv(jobs.CORRELATION_REPORT)}
+    lines = warehouse.read_csv(jobs.CORRELATION_REPORT).toArrow().to_pylist()
+    matrix = {line.pop("variable"): line for line in lines}
     assert list(matrix) == list(matrix["price"]) == ["price", *jobs.TRAITS]
     for pair in query(market, SPEARMAN_MATRIX).to_pylist():
         assert float(matrix[pair["variable_a"]][pair["variable_b"]]) == close(pair["rho"])
-    intervals = warehouse.read_csv(jobs.INTERVALS_REPORT)
+    intervals = warehouse.read_csv(jobs.INTERVALS_REPORT).toArrow().to_pylist()
     assert len(intervals) == 4
     for line in intervals:
         assert all(float(text) == round(float(text), 2) for text in list(line.values())[1:])
@@ -146,3 +147,28 @@ def test_the_report_and_its_files(spark, market, settings):
 def test_the_report_of_a_market_without_rows(spark, empty_market):
     rows = jobs.regression_report(spark, empty_market).collect()
     assert [(row.coefficient, row.n_obs) for row in rows] == [(None, 0)] * 7
+
+
+def test_influence_equals_that_from_the_hat_matrix(spark, market):
+    design = jobs.regression_design_matrix(spark, market).orderBy("id").collect()
+    target = np.array([row.log_price for row in design])
+    basis, _ = np.linalg.qr([[*row[2:-1], *row.room_dummies] for row in design])
+    (n, q), leverage, fitted = basis.shape, (basis**2).sum(axis=1), basis @ (basis.T @ target)
+    residual = target - fitted
+    studentized = residual / np.sqrt(residual @ residual / (n - q) * (1 - leverage))
+    cooks = studentized**2 * leverage / (q * (1 - leverage))
+    found = [row[1:] for row in sorted(jobs.ols_listing_influence(spark, market).collect())]
+    expected = np.column_stack([fitted, residual, leverage, studentized, cooks])
+    np.testing.assert_allclose(found, expected, rtol=1e-7, atol=1e-10)
+
+
+def test_a_row_that_fits_itself_has_no_influence_measures(spark):
+    rows = [(1.0, 5.0, "a"), (2.0, 5.0, "a"), (6.0, 5.0, "a"), (9.0, 5.0, "b")]
+    df = frame(spark, "y double, constant double, kind string", rows)
+    fit = fit_least_squares(df, "y", ["constant"], {"kind": "kind"})
+    first, *_, alone = (list(row[3:]) for row in sorted(fit.influence().collect()))
+    assert first == close([3, -2, 1 / 3, -2 / (7 * 2 / 3) ** 0.5, 3 / 14])
+    assert alone == close([9, 0, 1, None, None])
+    exact = fit_least_squares(df.limit(1), "y", ["constant"])
+    assert exact.influence().first()[3:] == (1, 0, 1, None, None)
+    assert fit_least_squares(df.limit(0), "y", ["constant"]).influence().collect() == []

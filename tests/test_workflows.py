@@ -1,25 +1,31 @@
 """The jobs that publish several outputs, the staged run and the command line."""
 
 import logging
+import math
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgelens import DEFAULT_SETTINGS, Settings, cli, load_settings
 from lodgelens.jobs import JOBS
 from lodgelens.plans import (
     areas_sql,
     availability_sql,
+    features,
+    features_sql,
     full_run,
     hosts_sql,
     overview,
     overview_sql,
+    price_regression,
     prices_sql,
     star_schema,
     star_schema_sql,
 )
-from lodgelens.sources.schemas import DATASETS
+from lodgelens.plans.market import Market
+from lodgelens.sources.schemas import DATASETS, LISTINGS
 from lodgelens.sources.warehouse import Warehouse
 from tests import markets
 from tests.support import assert_matches_sql, query
@@ -50,6 +56,12 @@ def test_the_overview_stores_the_star_schema_and_every_figure(spark, market, set
 
     columns = star_schema.star_schema_dictionary(spark, market, settings).collect()
     assert len(columns) == 3 + 11 + 7 + 29
+    tables = {name: query(market, statements[name]) for name in star_schema.STAR_TABLES}
+    for column in columns:
+        values = tables[column.table_name][column.column_name].to_pylist()
+        filled = [value for value in values if value is not None and value == value]
+        counts = (len(values), len(values) - len(filled), len(set(filled)))
+        assert (column.n_rows, column.n_missing, column.n_unique) == counts
     assert warehouse.superseded("fact_listing") == []
 
 
@@ -99,6 +111,40 @@ def test_outputs_of_other_inputs_or_settings_are_not_reused(spark, tmp_path, set
         full_run.snapshot_full_run(spark, market, settings, stage="model")
 
 
+def test_an_edit_of_the_same_size_inside_a_folder_is_noticed(spark, tmp_path, settings):
+    file = tmp_path / "listings.csv" / "part.csv"
+    file.parent.mkdir()
+    for price in (100, 900):
+        file.write_text(markets.csv_text(LISTINGS, [{"id": 1, "price": f"${price}"}]))
+        market = star_schema.through_listing_fact(Market(spark, str(tmp_path), settings))
+        assert market.prices().collect() == [(price,)]
+
+
+def test_a_command_that_stores_needs_a_folder_and_replaces_its_tables(
+    spark, odd_market, tmp_path, capsys
+):
+    command = ["dim_neighbourhood", "--data-dir", odd_market]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "give --output-dir" in capsys.readouterr().err
+    for _ in range(2):
+        cli.main([*command, "--output-dir", str(tmp_path)])
+    assert len(Warehouse(spark, tmp_path).superseded("dim_neighbourhood")) == 1
+    cli.main(["price_feature_matrix", "--data-dir", odd_market])
+
+
+def test_the_regression_and_the_features_work_from_the_stored_fact(spark, odd_market, settings):
+    before = price_regression.regression_report(spark, odd_market, settings).collect()
+    warehouse = Market(spark, odd_market, settings).warehouse
+    doubled = warehouse.read(star_schema.UNKEYED_FACT).withColumn("price", F.col("price") * 2)
+    warehouse.write("fact_listing", doubled)
+    after = price_regression.regression_report(spark, odd_market, settings).collect()
+    assert after[0].coefficient - before[0].coefficient == pytest.approx(math.log(2))
+    matrix = features.price_feature_matrix(spark, odd_market, settings)
+    halved = matrix.withColumn("log_price", F.col("log_price") - math.log(2))
+    assert_matches_sql(halved, odd_market, features_sql.PRICE_FEATURE_MATRIX)
+
+
 def test_the_command_line_works_on_a_folder_of_raw_files(spark, tmp_path, odd_market, capsys):
     tables, raw = markets.odd_tables(), tmp_path / "raw"
     raw.mkdir()
