@@ -129,9 +129,10 @@ def out_of_fold_predictions(
     def predict_fold(job: tuple[str, int]) -> DataFrame:
         name, number = job
         is_held_out, estimator = F.col("fold") == number, estimators[name].copy()
-        own = {f"_{column}": F.col(column)[number] for column in (fold_features or {}).get(name, ())}
+        own = {f"_{array}": F.col(array)[number] for array in (fold_features or {}).get(name, ())}
         rows = table.withColumns({"model": F.lit(name)} | own)
-        fitted = _fit(rows.where(~is_held_out), estimator, [*features, *own], medians.get(number), target)
+        training = rows.where(~is_held_out)
+        fitted = _fit(training, estimator, [*features, *own], medians.get(number), target)
         return fitted.predict(rows.where(is_held_out)).drop(*own)
 
     jobs = product(estimators, range(folds))

@@ -206,7 +206,7 @@ def count_duplicates(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
 
 
 def _count_copies(df: DataFrame) -> DataFrame:
-    values = (f"{_identity(*column)[1]} AS _value_{index}" for index, column in enumerate(df.dtypes))
+    values = (f"{_identity(*column)[1]} AS _{index}" for index, column in enumerate(df.dtypes))
     compact = df.selectExpr(*values)
     return (
         compact.groupBy(compact.columns)

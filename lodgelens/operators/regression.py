@@ -215,20 +215,9 @@ class LinearFit:
         ``studentized_residual`` and ``cooks_distance`` are null where a row alone decides its own
         fitted value, or the whole fit is exact; its residual is then zero.
         """
-        centred = F.array(*(t.column() - float(m) for t, m in zip(self._estimable, self._means)))
-        # Leverage is 1/n plus the squared length of a row's centred terms, once they are whitened.
-        scale = np.sqrt(self._scatter.diagonal())
-        whitening = np.linalg.inv(np.linalg.cholesky(self._scatter / np.outer(scale, scale))) / scale
-        coordinates = (
-            " + ".join(f"{sql_double(weight)} * _centred[{j}]" for j, weight in enumerate(row[: i + 1]))
-            for i, row in enumerate(whitening)
-        )
-        squares = [sql_double(1 / max(self.n, 1)), *(f"pow({x}, 2)" for x in coordinates)]
-        rows = self.rows.withColumn("_centred", centred).withColumn(
-            "_leverage", F.least(F.expr(" + ".join(squares)), F.lit(1.0))
-        )
-        leverage = F.col("_leverage")
-        residual = F.when((1 - leverage > _ALONE) & F.lit(self._residual_squares > 0), self.residual())
+        rows, leverage = self._with_leverage(), F.col("_leverage")
+        is_measurable = (1 - leverage > _ALONE) & F.lit(self._residual_squares > 0)
+        residual = F.when(is_measurable, self.residual())
         studentized = F.try_divide(residual, F.sqrt(self._error_variance * (1 - leverage)))
         measures = {
             "fitted": F.col(self.target) - F.coalesce(residual, F.lit(0.0)),
@@ -239,7 +228,20 @@ class LinearFit:
                 F.pow(studentized, 2) * leverage, (self.df_model + 1) * (1 - leverage)
             ),
         }
-        return rows.withColumns(measures).drop("_centred", "_leverage")
+        return rows.withColumns(measures).drop("_leverage")
+
+    def _with_leverage(self) -> DataFrame:
+        """Leverage is 1/n plus the squared length of a row's centred terms, once whitened."""
+        centred = F.array(*(t.column() - float(m) for t, m in zip(self._estimable, self._means)))
+        scale = np.sqrt(self._scatter.diagonal())
+        factor = np.linalg.cholesky(self._scatter / np.outer(scale, scale))
+        coordinates = (
+            " + ".join(f"{sql_double(weights[j])} * _centred[{j}]" for j in range(i + 1))
+            for i, weights in enumerate(np.linalg.inv(factor) / scale)
+        )
+        squares = [sql_double(1 / max(self.n, 1)), *(f"pow({x}, 2)" for x in coordinates)]
+        leverage = F.expr(f"least({' + '.join(squares)}, 1)").alias("_leverage")
+        return self.rows.withColumn("_centred", centred).select("*", leverage).drop("_centred")
 
     def condition_number(self) -> float | None:
         """Largest over smallest singular value of the unscaled design, intercept included."""

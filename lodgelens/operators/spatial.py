@@ -54,7 +54,8 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, name: str) -> DataFra
     in_row = """transform(rings, ring -> filter(ring, edge -> _cell.y
         BETWEEN floor(least(edge.y1, edge.y2) / _cell.side)
         AND floor(greatest(edge.y1, edge.y2) / _cell.side)))"""
-    cells = materialize(_cover(polygons, extent, boxes).selectExpr("_cell", name, f"{in_row} AS _rings"))
+    covered = _cover(polygons, extent, boxes)
+    cells = materialize(covered.selectExpr("_cell", name, f"{in_row} AS _rings"))
     placed = _in_grids(points, cells, {"x": F.col("longitude"), "y": F.col("latitude")})
     is_inside = """transform(_rings, ring -> size(filter(ring, edge -> if(
         (edge.y1 > latitude) = (edge.y2 > latitude), false,
@@ -90,29 +91,31 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, k: int) -> DataF
     """
     rows = materialize(points.select(F.struct(group, "latitude", "longitude").alias("_spot"), "*"))
     members = materialize(_first(rows, "_spot", [key], k + 1))
-    circles = _search_circles(members, group, k).select(F.col("_spot").alias("_centre"), "_reach")
+    near = _within_reach(spread(members), _search_circles(members, group, k), group)
+    ranked = F.struct("_distance", key, F.struct(*points.columns).alias("row"))
+    lists = (
+        _first(near, "_centre", ["_distance", key], k + 1)
+        .groupBy(F.col("_centre").alias("_spot"))
+        .agg(F.sort_array(F.collect_list(ranked))["row"].alias("_nearest"))
+    )
+    others = F.slice(F.filter("_nearest", lambda row: row[key] != F.col(key)), 1, k)
+    listed = lookup(rows, materialize(lists), "_spot")
+    return listed.select(*points.columns, others.alias("neighbours"))
 
-    centre, spot = F.col("_centre"), F.col("_spot")
+
+def _within_reach(members: DataFrame, circles: DataFrame, group: str) -> DataFrame:
+    """Each member with the ``_centre`` and ``_distance`` of its group's circles that hold it."""
+    centre, spot, cell = F.col("_centre"), F.col("_spot"), F.col("_cell")
     radius = F.least((F.col("_reach") + 1) / EARTH_RADIUS_MM, F.lit(2.0))
     boxes = {axis: (at - radius, at + radius) for axis, at in _unit_vector(centre).items()}
-    cell = F.col("_cell")
-    cells = materialize(
-        _cover(circles, radius, boxes).withColumn("_cell", cell.withField("of", centre[group]))
-    )
-    placed = _in_grids(spread(members), cells, _unit_vector(spot))
-    pairs = lookup(placed.withColumn("_cell", cell.withField("of", spot[group])), cells, "_cell", "inner")
+    covered = _cover(circles.withColumnRenamed("_spot", "_centre"), radius, boxes)
+    cells = materialize(covered.withColumn("_cell", cell.withField("of", centre[group])))
+    placed = _in_grids(members, cells, _unit_vector(spot))
+    placed = placed.withColumn("_cell", cell.withField("of", spot[group]))
     # Most pairs are already too far apart from north to south, which is cheap to see.
-    rise = F.radians(F.abs(centre["latitude"] - spot["latitude"]))
-    near = pairs.where(rise * EARTH_RADIUS_MM <= F.col("_reach") + 1).select(
-        "_centre", "_reach", distance_mm(centre, spot).alias("_distance"), *points.columns
-    )
-    nearest = _first(near.where("_distance <= _reach"), "_centre", ["_distance", key], k + 1)
-    ranked = F.struct("_distance", key, F.struct(*points.columns).alias("row"))
-    lists = nearest.groupBy(centre.alias("_spot")).agg(
-        F.sort_array(F.collect_list(ranked))["row"].alias("_nearest")
-    )
-    others = F.slice(F.filter("_nearest", lambda row: row[key] != F.col(key)), 1, k)
-    return lookup(rows, materialize(lists), "_spot").select(*points.columns, others.alias("neighbours"))
+    rise = F.radians(F.abs(centre["latitude"] - spot["latitude"])) * EARTH_RADIUS_MM
+    pairs = lookup(placed, cells, "_cell", "inner").where(rise <= F.col("_reach") + 1)
+    return pairs.withColumn("_distance", distance_mm(centre, spot)).where("_distance <= _reach")
 
 
 def distance_mm(a: Column, b: Column) -> Column:
@@ -122,17 +125,17 @@ def distance_mm(a: Column, b: Column) -> Column:
         return F.pow(F.sin(F.radians(a[angle] - b[angle]) / 2), 2)
 
     narrowing = F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"]))
-    half_chord = F.sqrt(F.least(haversine("latitude") + narrowing * haversine("longitude"), F.lit(1.0)))
-    return F.floor(2 * EARTH_RADIUS_MM * F.asin(half_chord) + 0.5)
+    half_chord = F.sqrt(haversine("latitude") + narrowing * haversine("longitude"))
+    return F.floor(2 * EARTH_RADIUS_MM * F.asin(F.least(half_chord, F.lit(1.0))) + 0.5)
 
 
 def _search_circles(members: DataFrame, group: str, k: int) -> DataFrame:
-    """Per spot a ``_reach`` that holds ``k + 1`` rows, going by its neighbours on a Z-order curve."""
+    """Per spot a ``_reach`` that holds ``k + 1`` rows, from its neighbours on a Z-order curve."""
     curve = _spread_bits("latitude", 90).bitwiseOR(F.shiftleft(_spread_bits("longitude", 180), 1))
     sliced = in_slices(members.select(group, curve.alias("_curve"), "_spot"), [group, "_curve"])
     around = Window.partitionBy(SLICE, group).orderBy("_curve", "_spot").rowsBetween(-k, k)
     seen = sliced.withColumn("_around", F.collect_list("_spot").over(around))
-    distances = F.sort_array(F.transform("_around", lambda other: distance_mm(F.col("_spot"), other)))
+    distances = F.sort_array(F.transform("_around", lambda spot: distance_mm(F.col("_spot"), spot)))
     reach = F.coalesce(F.get(distances, k), F.lit(int(4 * EARTH_RADIUS_MM)))
     return seen.groupBy("_spot").agg(F.min(reach).alias("_reach"))
 
@@ -160,7 +163,8 @@ def _cover(df: DataFrame, min_side: Column, boxes: dict[str, tuple[Column, Colum
     """Each row once for every ``_cell`` that its box touches. A cell's side is a power of two."""
     cells, side = df.withColumn("side", F.pow(2.0, F.ceil(F.log2(min_side)))), F.col("side")
     for axis, (low, high) in boxes.items():
-        cells = cells.withColumn(axis, F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
+        touched = F.sequence(F.floor(low / side), F.floor(high / side))
+        cells = cells.withColumn(axis, F.explode(touched))
     return cells.select(*df.columns, F.struct("side", *boxes).alias("_cell"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.columns import percent
 from lodgelens.functions.dates import week_start
-from lodgelens.operators.joins import fits_broadcast, lookup
+from lodgelens.operators.joins import fits_broadcast
 from lodgelens.operators.ordering import centred_mean
 from lodgelens.plans.market import AREA, Market
 from lodgelens.session import materialize
@@ -109,7 +109,8 @@ def neighbourhood_availability_trend(
     else:
         nights = _located_in_blocks(calendar, areas)
     rates = nights.groupBy(AREA, "date_key").agg(
-        F.sum("n").alias("n_total"), percent(F.sum("n_available"), F.sum("n")).alias("pct_available")
+        F.sum("n").alias("n_total"),
+        percent(F.sum("n_available"), F.sum("n")).alias("pct_available"),
     )
     trend = centred_mean("pct_available", "date_key", _TREND_ROWS, by=[AREA])
     return rates.withColumn("rolling_7d", trend)

@@ -17,7 +17,13 @@ from lodgelens.plans.ingest import merge_listings
 from lodgelens.plans.listing_rules import HOST_ATTRIBUTES, clean
 from lodgelens.plans.market import AREA, Market
 from lodgelens.plans.star_schema import STAR_TABLES, keyed_facts, store_dates, store_star_schema
-from lodgelens.session import collect_small, concurrently, map_concurrently, materialize, small_frame
+from lodgelens.session import (
+    collect_small,
+    concurrently,
+    map_concurrently,
+    materialize,
+    small_frame,
+)
 from lodgelens.sources import csv_files
 from lodgelens.sources.csv_files import FIELDS, HEADER, RECORD_NUMBER
 from lodgelens.sources.files import Files
@@ -71,13 +77,15 @@ def _load_dataset(
     """Append a dataset's records, and return its flawed records and its lines of the ledger."""
     names, table = list(dataset.columns), f"{dataset.name}_delivered"
     files = claimed.where(F.col("dataset") == dataset.name).withColumn("_width", F.size(HEADER))
-    split = csv_files.split_contents(files, ["file_id", "_width"], names, market.snapshot.is_lumped())
+    spread = market.snapshot.is_lumped()
+    split = csv_files.split_contents(files, ["file_id", "_width"], names, spread)
     keep = ["file_id", RECORD_NUMBER, "_width", FIELDS]
     records = csv_files.typed(split, dataset.columns, dataset.missing_tokens, keep, "_unfit")
     flaw = f"""if(size({FIELDS}) <> _width OR size(_unfit) > 0, named_struct(
         'raw_fields', {FIELDS}, 'is_ragged', size({FIELDS}) <> _width, 'unfit_columns', _unfit
     ), NULL) AS flaw"""
-    market.warehouse.append(table, records.selectExpr("file_id", RECORD_NUMBER, *names, flaw), batch)
+    marked = records.selectExpr("file_id", RECORD_NUMBER, *names, flaw)
+    market.warehouse.append(table, marked, batch)
 
     stored = market.warehouse.read_batch(table, batch)
     flawed = stored.where("flaw IS NOT NULL").selectExpr(

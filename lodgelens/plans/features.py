@@ -57,7 +57,8 @@ def listing_features(market: Market, *raw: str) -> DataFrame:
     """
     if market.has_current("fact_listing"):
         fact = market.warehouse.read("fact_listing").withColumnRenamed("listing_id", "id")
-        market = FactMarket(market, fact.join(market.listings.select("id", "amenities", *raw), "id"))
+        uncleaned = market.listings.select("id", "amenities", *raw)
+        market = FactMarket(market, fact.join(uncleaned, "id"))
     facts = market.prices_or_null("id", "room_type", "amenities", *PREDICTORS, *raw)
     rooms = {name: dummy("room_type", level) for name, level in ROOM_DUMMIES.items()}
     doubles = (f"nanvl(double({x}), NULL) AS {x}" for x in FEATURES if x not in INTERACTIONS)

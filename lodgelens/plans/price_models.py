@@ -135,16 +135,15 @@ def text_and_location_price_study(
     raw = ("neighbourhood_cleansed", "latitude", "longitude", *_TEXTS)
     places = {name: F.array(_grid_cell(side)) for name, side in _CELL_SIDES.items()}
     places["area_level"] = F.array("neighbourhood_cleansed")
-    words = {f"{x}_level": F.regexp_extract_all(F.lower(x), F.lit(r"[\p{L}\p{N}]+"), 0) for x in _TEXTS}
+    words = {f"{text}_level": _words(text) for text in _TEXTS}
     sets = {"base": [], "location": [*places], "text": [*words], "both": [*places, *words]}
 
-    rows = training_rows(market, *raw).withColumn("fold", prediction.fold_of("id", folds, settings.seed))
-    encoded = encode_by_target(spread(materialize(rows)), places | words, "log_price", "id", folds)
+    fold = prediction.fold_of("id", folds, settings.seed)
+    rows = spread(materialize(training_rows(market, *raw).withColumn("fold", fold)))
+    encoded = encode_by_target(rows, places | words, "log_price", "id", folds)
     predictions = _cross_validate(encoded.drop(*raw), dict.fromkeys(sets, RIDGE), settings, sets)
-    stored = market.warehouse.write(
-        FEATURE_STUDY_TABLE,
-        predictions.selectExpr("model AS feature_set", "id", "fold", "price", "log_price", "prediction"),
-    )
+    kept = ("model AS feature_set", "id", "fold", "price", "log_price", "prediction")
+    stored = market.warehouse.write(FEATURE_STUDY_TABLE, predictions.selectExpr(*kept))
     errors = prediction.compare_models(stored.withColumnRenamed("feature_set", "model"), "price")
     base = stored.where("feature_set = 'base'")
     deviations = base.select(F.abs(F.col("log_price") - base.agg(F.avg("log_price")).scalar()))
@@ -160,6 +159,10 @@ def text_and_location_price_study(
     )
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _grid_cell(side: float) -> Column:
     indices = (F.floor(F.col(axis) / side) for axis in ("latitude", "longitude"))
     return F.when(has_position(), F.concat_ws(" ", *indices))
@@ -202,11 +205,13 @@ def prediction_error_by_price_band(
 
 
 def _model_table(market: Market) -> DataFrame:
-    return prediction.training_table(training_rows(market).select("id", "log_price", *FEATURES), "id")
+    rows = training_rows(market).select("id", "log_price", *FEATURES)
+    return prediction.training_table(rows, "id")
 
 
 def _fit_on_all(market: Market, table: DataFrame, family: str) -> prediction.Regressor:
-    return prediction.fit_regressor(table, _estimator(family, market.settings), FEATURES, "log_price")
+    estimator = _estimator(family, market.settings)
+    return prediction.fit_regressor(table, estimator, FEATURES, "log_price")
 
 
 def _contributions(market: Market) -> DataFrame:

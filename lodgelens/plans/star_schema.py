@@ -32,7 +32,8 @@ def _store_areas(market: Market) -> DataFrame:
     names = market.snapshot.table(NEIGHBOURHOODS).select(
         F.col("neighbourhood").alias(AREA), "neighbourhood_group"
     )
-    areas = dimensions.new_dimension(dimensions.lookup_members(names, AREA), AREA, "neighbourhood_key")
+    members = dimensions.lookup_members(names, AREA)
+    areas = dimensions.new_dimension(members, AREA, "neighbourhood_key")
     return market.warehouse.write("dim_neighbourhood", areas)
 
 
@@ -46,7 +47,8 @@ def store_dates(market: Market, calendar: DataFrame | None = None) -> DataFrame:
     """Replace the date dimension, from the snapshot's calendar unless another is given."""
     calendar = market.snapshot.table(CALENDAR) if calendar is None else calendar
     days, months = market.settings.weekend_days, market.settings.festival_months
-    return market.warehouse.write("dim_date", dimensions.date_dimension(calendar, "date", days, months))
+    dates = dimensions.date_dimension(calendar, "date", days, months)
+    return market.warehouse.write("dim_date", dates)
 
 
 def keyed_facts(cleaned: DataFrame, areas: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def typed(
 def infer_types(
     records: DataFrame, names: Sequence[str], missing_tokens: Sequence[str]
 ) -> list[dict[str, Any]]:
-    """Per column of ``NAMED``: its number of values, how many fit each type, and the type to use."""
+    """Per column of ``NAMED``: its values, how many fit each type, and the type to use."""
     cells = records.select(F.posexplode(NAMED).alias("place", "text"))
     fits = {f"n_{data_type}": parse("text") for data_type, parse in PARSERS.items()}
     counts = (
@@ -196,7 +196,8 @@ def _fields_of(record: Column) -> Column:
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    is_plain = ~record.contains('"')
+    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(fields, unquoted))
 
 
 def _header_of(content: Column) -> Column:
@@ -217,7 +218,7 @@ def _split_pieces(
     )
     if spread:
         records = records.repartition(pieces.sparkSession.sparkContext.defaultParallelism)
-    split = records.select(*keep, "_places", RECORD_NUMBER, _fields_of(F.col("_record")).alias(FIELDS))
+    split = records.withColumn(FIELDS, _fields_of(F.col("_record"))).drop("_starts_file", "_record")
     named = F.transform("_places", lambda place: F.get(FIELDS, place))
     return evaluate_once(split, [FIELDS]).withColumn(NAMED, named).drop("_places")
 
@@ -237,7 +238,8 @@ def _read_pieces(spark: SparkSession, path: str | list[str]) -> DataFrame:
     pieces = _numbered_pieces(materialize(chunks)).groupBy("_file", "piece")
     stored = materialize(pieces.agg(_joined("chunk", "text").alias("content")))
     headers = with_header(stored.where("piece = 0")).select("_file", HEADER)
-    return lookup(stored, materialize(headers), "_file").selectExpr("*", "piece = 0 AS _starts_file")
+    headed = lookup(stored, materialize(headers), "_file")
+    return headed.withColumn("_starts_file", F.col("piece") == 0)
 
 
 def _joined(order: str, line: str) -> Column:

@@ -117,8 +117,9 @@ class Snapshot:
         return next(filter(self._files.exists, self._candidates(name)), None)
 
     def _read_stored(self, path: str) -> DataFrame:
-        warehouse = self._warehouse_of(path)
-        return warehouse.read(path.rpartition("/")[2]) if warehouse else self.spark.read.parquet(path)
+        if warehouse := self._warehouse_of(path):
+            return warehouse.read(path.rpartition("/")[2])
+        return self.spark.read.parquet(path)
 
     def _warehouse_of(self, path: str) -> Warehouse | None:
         """The warehouse of which the path is a table, if it is one."""

@@ -149,7 +149,8 @@ class Warehouse:
         self._add_version(file_name, partial(write_csv, summary), _FULL)
 
     def read_csv(self, file_name: str) -> DataFrame:
-        return self.spark.read.csv(self.location(file_name), header=True, multiLine=True, escape='"')
+        folder = self.location(file_name)
+        return self.spark.read.csv(folder, header=True, multiLine=True, escape='"')
 
     def is_current(self, name: str) -> bool:
         """Whether a table or report is complete and stems from this run's inputs and settings."""

@@ -54,23 +54,29 @@ def read_stream(
     for one batch, so whatever is new in it is first added to a backlog in the warehouse, and the
     stream follows that. It runs with ``options`` in a session of its own.
     """
-    spark, files = snapshot.spark, Files(snapshot.spark)
-    backlog = warehouse.path(f"_streams/{dataset.table}_backlog")
-    folder, followed = snapshot.path(dataset.name), f"{backlog}.followed"
-    if files.exists(followed) or snapshot.is_parquet_folder(dataset) and not files.exists(backlog):
-        earlier = files.read_text(followed) if files.exists(followed) else ""
-        if earlier not in ("", files.qualified(folder)) or not snapshot.is_parquet_folder(dataset):
-            raise ValueError(f"this warehouse follows the folder {earlier}; use a new one for {folder}")
-        files.write_text(followed, files.qualified(folder))
-    else:
+    spark, backlog = snapshot.spark, warehouse.path(f"_streams/{dataset.table}_backlog")
+    folder = _followed_folder(snapshot, dataset, backlog)
+    if folder == backlog:
         _extend_backlog(snapshot, dataset, columns, backlog, batches)
-        folder = backlog
     table = spark.read.parquet(folder).select(*columns)
     files_per_batch = min(max(len(table.inputFiles()) // batches, 1), _MAX_FILES_PER_BATCH)
     reader = session_with(spark, options).readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _followed_folder(snapshot: Snapshot, dataset: Dataset, backlog: str) -> str:
+    """The input folder or the backlog. A checkpoint belongs to one folder, so the choice sticks."""
+    files, record = Files(snapshot.spark), f"{backlog}.followed"
+    in_place = snapshot.is_parquet_folder(dataset) and not files.exists(backlog)
+    folder = files.qualified(snapshot.path(dataset.name)) if in_place else backlog
+    earlier = files.read_text(record) if files.exists(record) else ""
+    if earlier and earlier != folder:
+        raise ValueError(f"this warehouse follows the folder {earlier}; other input needs another")
+    if in_place and not earlier:
+        files.write_text(record, folder)
+    return folder
+
+
 def _extend_backlog(
     snapshot: Snapshot, dataset: Dataset, columns: Sequence[str], backlog: str, batches: int
 ) -> None:
@@ -98,8 +104,8 @@ def _extend_backlog(
         rows = snapshot.table(dataset).withColumn("_source", F.lit(dataset.table))
     rows = rows.select(*(F.col(name).cast(dataset.columns[name]) for name in columns), "_source")
     if files.exists(backlog):
-        earlier = spark.read.schema(schema).parquet(backlog)
-        rows = rows.exceptAll(earlier.where(F.col("_source").isin(rows.select("_source").distinct())))
+        earlier, sources = spark.read.schema(schema).parquet(backlog), rows.select("_source")
+        rows = rows.exceptAll(earlier.where(F.col("_source").isin(sources.distinct())))
     n_files = batches * math.ceil(_tasks_for(snapshot, dataset) / batches)
     rows.repartition(n_files).write.mode("append").parquet(backlog)
     files.write_text(record, "\n".join(stamps))
@@ -154,7 +160,7 @@ def append_stream(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame
 def _drain(
     stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None]
 ) -> None:
-    """Store each batch once. The table knows its last batch, should one be run again after a stop."""
+    """Store each batch once. The table knows its last batch, should a stop repeat that one."""
 
     def store_once(rows: DataFrame, batch_id: int) -> None:
         if batch_id + 1 > warehouse.last_batch(name):

@@ -1,9 +1,8 @@
-"""The delivery ledger, type inference and the refresh, on files whose results are worked by hand."""
+"""The delivery ledger, type inference and the refresh, on cases worked out by hand."""
 
 import csv
 import datetime as dt
 import io
-from collections import Counter
 
 import pytest
 
@@ -84,10 +83,12 @@ def test_the_ledger_counts_the_records_that_python_reads(spark, market):
 
 def test_one_misfit_anywhere_rules_a_type_out(spark, tmp_path, settings):
     contents = [
-        "flag,whole,Whole,big,day,odd,none\nt,+7,1e3,1,2024-01-01,N/A,\nf,-8,2,2,2024-01-02,1e999,\n",
+        "flag,whole,Whole,big,day,odd,none\nt,+7,1e3,1,2024-01-01,N/A,\n"
+        "f,-8,2,2,2024-01-02,1e999,\n",
         f"big,day,big\n{2**63},,x\n",
     ]
-    files = [export_file(n, REVIEWS, text) | {"dataset": "../new"} for n, text in enumerate(contents)]
+    undeclared = {"dataset": "../new"}
+    files = [export_file(n, REVIEWS, text) | undeclared for n, text in enumerate(contents)]
     files.append(export_file(9, LISTINGS, "beds\nN/A\n2\n"))
     market = write_market(tmp_path / "market", export_files=files)
     assert_same_rows(
@@ -161,7 +162,7 @@ def test_a_refresh_keeps_keys_and_ends_alike_after_a_stop_or_a_repeat(
         ]
         areas = sorted(warehouse.read("dim_neighbourhood").collect())
         assert areas == [(1, "Mill", None), (2, "Quay", "West"), (3, "Alley", None)]
-        assert Counter(row[0] for row in warehouse.read("dim_date").collect()) == {day(1): 1, day(2): 1}
+        assert sorted(row[0] for row in warehouse.read("dim_date").collect()) == [day(1), day(2)]
         report = warehouse.read_json(deliveries.REFRESH_REPORT)
         assert [list(counts.values())[1:] for counts in report.values()] == [
             [1, 1, 1, 1],

@@ -54,8 +54,8 @@ def test_every_shape_is_tried_in_effect(spark, sample_market):
         corners = np.array(ring) @ [1, 1j] - points
         return np.abs(np.angle(corners[:, 1:] * corners[:, :-1].conj()).sum(axis=1)) > 1
 
-    inside = {}
-    for shape in query(sample_market, f"FROM {BOUNDARY_FEATURES} WHERE geometry NOTNULL").to_pylist():
+    inside, drawn = {}, f"FROM {BOUNDARY_FEATURES} WHERE geometry IS NOT NULL"
+    for shape in query(sample_market, drawn).to_pylist():
         geometry, name = json.loads(shape["geometry"]), shape["neighbourhood"]
         parts = geometry["coordinates"]
         for outer, *holes in [parts] if geometry["type"] == "Polygon" else parts:
@@ -71,13 +71,14 @@ def benchmarks_from_all_pairs(market):
     for _, rows in query(market, sql).to_pandas().groupby("room_type"):
         ids, prices = rows.id.to_numpy(), rows.price.to_numpy()
         north, east = np.radians([rows.latitude, rows.longitude])
-        xyz = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+        xyz = np.column_stack([*(np.cos(north) * [np.cos(east), np.sin(east)]), np.sin(north)])
         for at, point in enumerate(xyz):
             apart, together = (np.linalg.norm(xyz + sign * point, axis=1) for sign in (-1, 1))
             order = np.argsort(np.round(2 * 6371e6 * np.arctan2(apart, together)), kind="stable")
             nearest, price = order[order != at][:10], float(prices[at])
             median = float(np.median(prices[nearest])) if len(nearest) == 10 else None
-            yield int(ids[at]), price, ids[nearest].tolist(), median, price / median if median else None
+            ratio = price / median if median else None
+            yield int(ids[at]), price, ids[nearest].tolist(), median, ratio
 
 
 def test_benchmarks_equal_those_from_all_pairs(spark, market):
@@ -94,11 +95,14 @@ def test_neighbours_across_the_date_line_and_the_pole(spark, tmp_path, as_if_lar
         {"id": n, "latitude": y, "longitude": x, "price": str(n), "room_type": "ab"[n % 40 == 0]}
         for n, (y, x) in enumerate(spots)
     ]
-    market = write_market(tmp_path, listings=[*listings, listings[0] | {"id": -1, "room_type": "c"}])
+    alone = listings[0] | {"id": -1, "room_type": "c"}
+    market = write_market(tmp_path, listings=[*listings, alone])
     found = locations.nearby_price_benchmark(spark, market).collect()
     assert_same_rows(found, benchmarks_from_all_pairs(market))
 
 
-@pytest.mark.parametrize("job", [locations.locate_listings_in_areas, locations.nearby_price_benchmark])
+@pytest.mark.parametrize(
+    "job", [locations.locate_listings_in_areas, locations.nearby_price_benchmark]
+)
 def test_no_listings_give_no_rows(spark, empty_market, job):
     assert job(spark, empty_market).collect() == []

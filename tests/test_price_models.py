@@ -116,7 +116,8 @@ def test_a_seed_gives_the_same_forest_for_any_layout_of_the_rows(spark):
     def forest(session, partitions):
         rows = session.range(12_000).selectExpr("id", "id % 31 AS x", "double(id % 7) AS y")
         table = prediction.training_table(rows.repartition(partitions), "id")
-        model = prediction.fit_regressor(table, RandomForestRegressor(numTrees=2, seed=1), ["x"], "y").model
+        forest = RandomForestRegressor(numTrees=2, seed=1)
+        model = prediction.fit_regressor(table, forest, ["x"], "y").model
         return [tree.toDebugString.partition("\n")[2] for tree in model.trees]
 
     assert forest(spark, 1) == forest(session_with(spark, AS_IF_LARGE), 5)
@@ -218,7 +219,7 @@ def test_fewer_fits_run_at_once_as_their_rows_grow(spark):
     assert [prediction.fits_that_fit(spark.range(n * cores), 64, 4) for n in sizes] == [8, 2, 1]
 
 
-def test_the_explanation_report_follows_from_its_stored_contributions(spark, sample_market, settings):
+def test_the_explanation_report_follows_from_its_table(spark, sample_market, settings):
     report = jobs.tree_model_explanation_report(spark, sample_market, settings).toPandas()
     stored = Warehouse(spark, settings.output_dir).read(jobs.CONTRIBUTIONS_TABLE).toPandas()
     positions = report.pivot(index="feature", columns="model", values="position")
@@ -238,7 +239,7 @@ def test_the_explanation_report_follows_from_its_stored_contributions(spark, sam
 
 
 def test_target_encoding_leaves_out_the_held_out_fold_and_the_rows_own(spark, either_size):
-    rows = [(1, 0, 100.0, ["a", "a"]), (2, 1, 4.0, ["a", "b"]), (3, 1, 2.0, ["b"]), (4, 2, 9.0, None)]
+    rows = [(1, 0, 100, ["a", "a"]), (2, 1, 4, ["a", "b"]), (3, 1, 2, ["b"]), (4, 2, 9, None)]
     table = frame(spark, "id int, fold int, y double, words array<string>", rows)
     encoded = encode_by_target(table, {"level": table.words}, "y", "id", folds=3, prior_rows=1)
     levels = dict(encoded["id", "level"].collect())
@@ -269,6 +270,8 @@ def test_text_and_location_help_only_where_they_tell_prices(spark, tmp_path, set
     assert stored.count() == 4 * stored["id", "fold"].distinct().count() == 2400
 
 
-@pytest.mark.parametrize("job", [jobs.text_and_location_price_study, jobs.tree_model_explanation_report])
+@pytest.mark.parametrize(
+    "job", [jobs.text_and_location_price_study, jobs.tree_model_explanation_report]
+)
 def test_the_studies_take_an_empty_market(spark, empty_market, job):
     assert all(row.n == 0 for row in job(spark, empty_market).collect())

@@ -99,6 +99,12 @@ def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, dataset):
     assert read_csv(spark, str(tmp_path / "export.csv"), dataset).first().listing_id == 7
 
 
+def read_both_ways(spark, folder, dataset, contents):
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    return read_csv(spark, str(folder), dataset).collect(), parse(spark, dataset, *contents)
+
+
 @pytest.fixture(params=["whole files", "files in pieces"])
 def either_file_size(request, monkeypatch):
     if request.param == "files in pieces":
@@ -112,18 +118,14 @@ def test_line_ends_may_be_mixed_within_and_across_files(spark, tmp_path, dataset
     lines = csv_text(dataset, [{last: number} for number in range(1, 6)]).splitlines()
     endings = [["\r\n"] + ["\n"] * 5, ["\n"] + ["\r\n"] * 5, ["\n", "\r\n\r\n"] * 3, ["\r\n"] * 6]
     contents = ["".join(line + end for line, end in zip(lines, ends)) for ends in endings]
-    for number, content in enumerate(contents):
-        (tmp_path / f"{number}.csv").write_bytes(content.encode())
-    for rows in (read_csv(spark, str(tmp_path), dataset).collect(), parse(spark, dataset, *contents)):
+    for rows in read_both_ways(spark, tmp_path, dataset, contents):
         assert sorted(float(row[last]) for row in rows) == sorted([1, 2, 3, 4, 5] * 4)
         assert not any("\r" in str(row[last]) for row in rows)
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_file_size):
     contents = ["id,comments\n1,a\n", '\ufeff"comments",new,id,id\nb,x,2,3\n']
-    for number, content in enumerate(contents):
-        (tmp_path / f"{number}.csv").write_bytes(content.encode())
-    for rows in (read_csv(spark, str(tmp_path), REVIEWS).collect(), parse(spark, REVIEWS, *contents)):
+    for rows in read_both_ways(spark, tmp_path, REVIEWS, contents):
         assert sorted((row.id, row.comments) for row in rows) == [(1, "a"), (2, "b")]
 
 

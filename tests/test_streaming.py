@@ -118,7 +118,8 @@ def test_rows_that_arrive_between_runs_count_once_in_any_form(
         elif form == "Parquet file":
             write_table(inputs / parquet, dataset.table, rows[:after])
         else:
-            Warehouse(spark, inputs).write(dataset.raw_table, spark.read.parquet(str(truth / parquet)))
+            reloaded = spark.read.parquet(str(truth / parquet))
+            Warehouse(spark, inputs).write(dataset.raw_table, reloaded)
         job(spark, str(inputs), replace(settings, stream_batches=1))
         warehouse = Warehouse(spark, settings.output_dir)
         assert warehouse.tables() == [table]
