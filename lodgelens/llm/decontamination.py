@@ -71,7 +71,9 @@ def find_contamination(
     )
 
 
-def match_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def match_items(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """Each pair of a document and an ``(item_id, text)`` item that it holds.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``matched_words``, ``coverage`` and

@@ -76,8 +76,9 @@ class GrayIndex:
             if depth + 1 == len(self.levels):
                 yield query, self.codes[node]
             elif len(query):
-                n_children = np.minimum(len(self.levels[depth + 1].masks) - node * _FAN_OUT, _FAN_OUT)
-                children = arrays.ranges(node * _FAN_OUT, n_children)
+                first_child = node * _FAN_OUT
+                n_children = np.minimum(len(self.levels[depth + 1].masks) - first_child, _FAN_OUT)
+                children = arrays.ranges(first_child, n_children)
                 below = (query.repeat(n_children), children, distance.repeat(n_children))
                 pending.append((depth + 1, *below))
 
@@ -95,6 +96,7 @@ def hamming_links(codes: DataFrame, max_distance: int, slice_rows: int = 2_000_0
     shifts = [block * block_bits for block in range(n_blocks)]
     rotations = F.array(*(_rotated(F.col("code"), shift) for shift in shifts))
     entries = codes.select(F.posexplode(rotations).alias("block", "code"))
+    # A code's place in Gray order has each bit set by the parity of the code's bits down to it.
     entries = entries.withColumn("rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
@@ -107,7 +109,7 @@ def hamming_links(codes: DataFrame, max_distance: int, slice_rows: int = 2_000_0
 
     def search_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, runs in groupby(_runs(batches), lambda run: run[0]):
-            links = _link_slice(((visits, run) for _, visits, run in runs), max_distance, block_bits)
+            links = _link_slice((run[1:] for run in runs), max_distance, block_bits)
             back = np.uint64(shifts[block])
             restored = [(end >> back | end << (64 - back) % 64).view(np.int64) for end in links]
             yield pa.record_batch(list(contract(*restored)), ["node", "root"])
@@ -154,6 +156,7 @@ def _visitors(residents: DataFrame, max_distance: int, block_bits: int) -> DataF
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """The codes in runs that belong to one block, and either all visit or all reside."""
     for batch in batches:
         block, visits, codes = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         starts = np.flatnonzero(arrays.run_starts(block, visits))

@@ -248,7 +248,10 @@ class _Block:
         logs = []
         for buckets, estimates in self.events(counts, np.arange(len(self.tokens)), totals, False):
             present = pa.array(buckets).dictionary_encode()
-            mixtures = [weights.get(b) or _even_weights(b, order) for b in present.dictionary.tolist()]
+            mixtures = [
+                weights.get(bucket) or _even_weights(bucket, order)
+                for bucket in present.dictionary.tolist()
+            ]
             mixed = np.array(mixtures)[present.indices.to_numpy()]
             logs.append(np.log10(np.einsum("tn,nt->t", mixed, estimates)))
         plus_one = np.log10((counts[0] + 1) / (totals.tokens + totals.vocabulary + 1))

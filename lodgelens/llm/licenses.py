@@ -76,17 +76,15 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataF
     # Few texts name a license, and only those are split into words.
     any_phrase = "|".join(f"[{_SEPARATORS}]+".join(words) for words, _ in wordings)
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    texts = texts_of(docs).select(
-        "doc_id",
-        text_hash(),
-        F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"),
-        _words(F.when(F.col("text").rlike(f"(?i){any_phrase}"), lowered).otherwise("")).alias("words"),
-    )
+    searched = F.when(F.col("text").rlike(f"(?i){any_phrase}"), lowered).otherwise("")
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words")
+    texts = texts_of(docs).select("doc_id", text_hash(), n_words, _words(searched).alias("words"))
 
     def places_of(words: list[str], label: str) -> Column:
         def place(word: Column, at: Column) -> Column:
             is_here = (word == words[0]) & (F.slice("words", at + 1, len(words)) == F.lit(words))
-            return F.when(is_here, F.struct(at.cast("bigint").alias("at"), F.lit(label).alias("label")))
+            found = F.struct(at.cast("bigint").alias("at"), F.lit(label).alias("label"))
+            return F.when(is_here, found)
 
         return F.array_compact(F.transform("words", place))
 
@@ -116,8 +114,10 @@ def match_templates(
     passage of that length lies within one. Case does not count. Returns ``doc_id``, ``text_hash``,
     ``block_start``, ``template`` (its position in the list), ``label`` and ``containment``.
     """
-    if not 0 < min_containment <= 1 or block_words < 2:
-        raise ValueError("min_containment must lie above 0 and up to 1, and a block needs two words")
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must lie above 0 and up to 1")
+    if block_words < 2:
+        raise ValueError("a block needs at least two words")
     token_sets = [set(re.findall(_WORD, text.lower())) for _, text in templates]
     texts = texts_of(docs).select("doc_id", text_hash(), _words(F.lower("text")).alias("words"))
     vocabulary = _rarest_first(texts, set().union(*token_sets))

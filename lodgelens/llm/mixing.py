@@ -11,6 +11,7 @@ the next level of a tree, so no task sees more than a group however large a sour
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -139,8 +140,9 @@ def _round_in_tree(entries: DataFrame, n_groups: int, fan_in: int) -> DataFrame:
     while n_groups:
         level = store(_settle_groups(entries, len(decided)))
         decided.append(level.where("rounds_up IS NOT NULL"))
-        entries = level.where("rounds_up IS NULL").withColumn("group", F.expr(f"group div {fan_in}"))
-        n_groups = -(-n_groups // fan_in) if n_groups > 1 else 0
+        undecided = level.where("rounds_up IS NULL")
+        entries = undecided.withColumn("group", F.expr(f"group div {fan_in}"))
+        n_groups = math.ceil(n_groups / fan_in) if n_groups > 1 else 0
     # The last entry of a source has no partner left, and goes whichever way is nearer.
     decided.append(entries.withColumn("rounds_up", 2 * F.col("mass") > F.col("words")))
     return reduce(DataFrame.unionByName, decided)
@@ -149,38 +151,37 @@ def _round_in_tree(entries: DataFrame, n_groups: int, fan_in: int) -> DataFrame:
 def _settle_groups(entries: DataFrame, level: int) -> DataFrame:
     """Fill in ``rounds_up`` for all but one entry of each group, which keeps the remaining mass."""
 
-    def contender(position: Column, words: Column, mass: Column, winners: Column) -> Column:
-        fields = {"position": position, "words": words, "mass": mass, "winners": winners}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def undecided(entry: Column, mass: Column, winners: Column) -> Column:
+        return entry.withField("mass", mass).withField("winners", winners)
 
     def duel(held: Column, new: Column) -> Column:
-        total = held["mass"] + new["mass"]
+        total, winners = held["mass"] + new["mass"], held["winners"]
 
         def fill(first: Column, second: Column) -> Column:
-            winners = F.array_append(held["winners"], first["position"])
-            overflow = contender(second["position"], second["words"], total - first["words"], winners)
-            absorbed = contender(first["position"], first["words"], total, held["winners"])
-            return F.when((total >= first["words"]) & (first["words"] > 0), overflow).otherwise(
-                F.when(first["words"] > 0, absorbed).otherwise(
-                    contender(second["position"], second["words"], total, held["winners"])
-                )
-            )
+            """Either the first becomes whole and the second keeps the rest, or it takes all."""
+            rest, with_first = total - first["words"], F.array_append(winners, first["at"])
+            overflow = undecided(second, rest, with_first)
+            return F.when(rest >= 0, overflow).otherwise(undecided(first, total, winners))
 
+        # The held entry ends with the most or the least that it can, by odds that keep its mean.
         most, least = F.least(held["words"], total), F.greatest(total - new["words"], F.lit(0.0))
-        fills_held = new["chance"] * (most - least) < held["mass"] - least
+        chance = unit_interval(F.xxhash64(new["ticket"], F.lit(level)))
+        fills_held = chance * (most - least) < held["mass"] - least
         return F.when(fills_held, fill(held, new)).otherwise(fill(new, held))
 
-    def challenger(member: Column, position: Column) -> Column:
-        chance = unit_interval(F.xxhash64(member["ticket"], F.lit(level)))
-        return member.withField("position", position).withField("chance", chance)
+    def contender(member: Column, at: Column) -> Column:
+        return member.dropFields("unit").withField("at", at)
 
     members = F.sort_array(F.collect_list(F.struct("ticket", "unit", "words", "mass")))
     groups = entries.groupBy(*_SOURCE, "group").agg(members.alias("members"))
-    nobody = contender(F.lit(-1), F.lit(0.0), F.lit(0.0), F.array().cast("array<int>"))
-    outcome = F.aggregate(F.transform("members", challenger), nobody, duel)
-    settled = evaluate_once(groups.withColumn("outcome", outcome), ["outcome"])
-    rows = settled.select(*_SOURCE, "group", "outcome", F.posexplode("members").alias("at", "member"))
-    is_decided = F.col("at") != F.col("outcome.position")
+    first = contender(F.col("members")[0], F.lit(0))
+    start = undecided(first, first["mass"], F.array().cast("array<int>"))
+    others = F.slice(F.transform("members", contender), 2, F.size("members"))
+    settled = groups.withColumn("outcome", F.aggregate(others, start, duel))
+    rows = evaluate_once(settled, ["outcome"]).select(
+        *_SOURCE, "group", "outcome", F.posexplode("members").alias("at", "member")
+    )
+    has_won = F.expr("array_contains(outcome.winners, at) AND member.words > 0")
     return rows.select(
         *_SOURCE,
         "group",
@@ -188,5 +189,5 @@ def _settle_groups(entries: DataFrame, level: int) -> DataFrame:
         "member.unit",
         "member.words",
         "outcome.mass",
-        F.when(is_decided, F.array_contains("outcome.winners", F.col("at"))).alias("rounds_up"),
+        F.when(F.col("at") != F.col("outcome.at"), has_won).alias("rounds_up"),
     )

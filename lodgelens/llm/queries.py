@@ -64,10 +64,11 @@ def secret_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
+    plain_kinds = list(secret_scan.PATTERNS)
     return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
-        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in plain_kinds),
+        F.sha2(listed(of_kinds(*plain_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
@@ -131,9 +132,8 @@ def export_tokens(
     folder = folder or new_folder(spark, "tokens")
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     token_files.write_tokens(docs, folder, vocabulary, end_id=0)
-    return token_files.read_tokens(spark, folder).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("store")
-    )
+    stored = token_files.read_tokens(spark, folder)
+    return stored.withColumns({"ids_crc32": F.crc32("ids"), "store": F.lit(folder)}).drop("ids")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -29,7 +29,8 @@ _FIELD = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 # Keys that their form gives away, values that only their context does, and such contexts.
 _MARKED_KEYS = """ghp_<a36> glpat-<u20> sk_live_<a24-32> sk-<a32-48> xoxb-<d12>-<d12>-<a24>
     AIza<u35> AKIA<A16> hf_<a34> eyJ<u17-33>.eyJ<u30-60>.<u43> <l2-4>_<a28-40>""".split()
-_PLAIN_KEYS = "<a10-20> <a20-44> <b40> <b42>== <u20-43> <x32-64> <X32-40> <L1><l4-8><d2-4><a1-3>".split()
+_PLAIN_KEYS = """<a10-20> <a20-44> <b40> <b42>== <u20-43> <x32-64> <X32-40>
+    <L1><l4-8><d2-4><a1-3>""".split()
 _SECRET_CONTEXTS = (
     "Authorization: Bearer {}",
     "Authorization: Basic {}",

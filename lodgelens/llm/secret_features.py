@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from lodgelens.llm import arrays
 
@@ -72,7 +71,8 @@ class Tokens:
         lengths = self.ends - self.starts
 
         # The token's shape, and those of its neighbours. A sign is its own shape.
-        shapes = np.where(is_sign, _SIGN << 6 | first_byte.astype(int), _shape(classes, lengths, switches))
+        signs = _SIGN << 6 | first_byte.astype(int)
+        shapes = np.where(is_sign, signs, _shape(classes, lengths, switches))
         shapes = (shapes << 1 | is_attached).astype(np.int32)
         for offset in (-3, -2, -1, 0, 1, 2):
             yield _neighbours(shapes, self.bounds, offset)
@@ -105,7 +105,7 @@ class Tokens:
         """Whether each text is dense in assignments, has short lines, or names a private key."""
 
         def count(sign: str) -> np.ndarray:
-            return np.diff(np.searchsorted(np.flatnonzero(self.data == ord(sign)), self.text_bounds))
+            return np.diff(np.flatnonzero(self.data == ord(sign)).searchsorted(self.text_bounds))
 
         sizes = np.diff(self.text_bounds)
         is_settings = 100 * (count("=") + count(":")) > sizes

@@ -137,7 +137,7 @@ def _true_tags(tokens: Tokens, examples: Sequence[Example]) -> np.ndarray:
     for (text, spans), origin in zip(examples, tokens.text_bounds):
         for span in [*(found[1:] for found in pattern_spans(text)), *spans]:
             start, end = (origin + len(text[:offset].encode()) for offset in span)
-            first, after = np.searchsorted(tokens.ends, start, "right"), np.searchsorted(tokens.starts, end)
+            first, after = tokens.ends.searchsorted(start, "right"), tokens.starts.searchsorted(end)
             tags[first:after] = INSIDE
             tags[first:after][:1] = BEGIN
     return tags

@@ -19,12 +19,8 @@ import zstandard
 from lodgelens.llm import arrays
 
 # Magic numbers and the checksum flag of the seekable format, and the skippable frame for metadata.
-_SEEK_TABLE_FRAME, _SEEKABLE, _HAS_CHECKSUMS, _METADATA_FRAME = (
-    0x184D2A5E,
-    0x8F92EAB1,
-    0x80,
-    0x184D2A50,
-)
+_SEEK_TABLE_FRAME, _SEEKABLE, _HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
+_METADATA_FRAME = 0x184D2A50
 _HEADER, _ENTRY, _FOOTER = "<II", "<III", "<IBI"
 _HEADER_BYTES, _ENTRY_BYTES, _FOOTER_BYTES = map(struct.calcsize, (_HEADER, _ENTRY, _FOOTER))
 _READ_BYTES = 2**22
@@ -75,7 +71,8 @@ class SeekableReader:
     def records(self, positions: np.ndarray) -> Iterator[bytes]:
         """The records at ascending positions. Neighbours are fetched in one request."""
         decompressor = zstandard.ZstdDecompressor()
-        gaps, stretches = positions - np.arange(len(positions)), self._offsets[positions] // _READ_BYTES
+        gaps = positions - np.arange(len(positions))
+        stretches = self._offsets[positions] // _READ_BYTES
         for run in np.split(positions, np.flatnonzero(arrays.run_starts(gaps, stretches)))[1:]:
             offsets = self._offsets[run[0] : run[-1] + 2].tolist()
             frames = memoryview(self._read(offsets[0], offsets[-1]))

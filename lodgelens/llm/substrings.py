@@ -134,8 +134,9 @@ class _Shard:
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         places = arrays.window_starts(self.words.bounds, self.window)
         starts = np.flatnonzero(arrays.run_starts(least[places], places - np.arange(len(places))))
+        sizes = np.diff(starts, append=len(places))
         # Least hashes crowd the low end, so they are scrambled before they are dealt out.
-        return arrays.mix(least[places[starts]]), places[starts], np.diff(starts, append=len(places))
+        return arrays.mix(least[places[starts]]), places[starts], sizes
 
     def report_anchors(self, n_buckets: int) -> pa.Table:
         anchors, places, _ = self.anchor_runs()
@@ -224,16 +225,15 @@ class _Shard:
         span_bounds = np.searchsorted(document, np.arange(len(bounds)))
         kept_bounds = text_bounds - arrays.bounds_of(cuts[1] - cuts[0])[span_bounds]
 
-        spans = [starts - bounds[document], ends - bounds[document]]
+        origins = bounds[document]
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         return pa.table(
             {
                 "doc_id": self.rows["doc_id"],
                 "text": arrays.binaries(kept, kept_bounds).view(pa.string()),
                 "n_words": np.diff(bounds),
                 "n_removed": arrays.sums(is_removed, bounds),
-                "removed": pa.ListArray.from_arrays(
-                    span_bounds.astype(np.int32), pa.StructArray.from_arrays(spans, ["start", "end"])
-                ),
+                "removed": pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans),
             }
         )
 

@@ -35,7 +35,7 @@ _REWRITES = (
     (r"[$€£¥%°]+", r" \0 "),
     (r"[^\x00-\x7F\pL\pM\pN€£¥°]", " "),
 )
-_BLANKED = np.uint8([b if b > 127 or chr(b).isalnum() or chr(b) in "$%" else 32 for b in range(256)])
+_BLANKED = np.uint8([b if b > 127 or chr(b).isalnum() or b in b"$%" else 32 for b in range(256)])
 
 
 class Tokens(NamedTuple):
@@ -86,4 +86,4 @@ def canonicalise(texts: pa.Array) -> tuple[Tokens, Tokens]:
     is_start[words.bounds] = True
     starts = np.flatnonzero(is_start)
     merged = np.add.reduceat(values, starts[:-1])
-    return verbatim, Tokens(merged, kinds[starts[:-1]], starts, np.searchsorted(starts, words.bounds))
+    return verbatim, Tokens(merged, kinds[starts[:-1]], starts, starts.searchsorted(words.bounds))

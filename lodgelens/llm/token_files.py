@@ -94,7 +94,9 @@ def write_tokens(
     return spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 
-def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None
+) -> DataFrame:
     """The documents of a store, or only those with the given ids, checked against their checksums.
 
     Returns ``doc_id``, ``start`` (the ids in all documents before it), ``n_tokens`` and ``ids``,

@@ -52,7 +52,8 @@ def test_held_out_documents_are_right_and_their_labels_unused(spark, sample_fold
 
 def test_odd_rows(spark, as_folder):
     rows = odd_rows()
-    result = queries.language_identification(spark, as_folder(documents=corpus(spark, rows))).collect()
+    folder = as_folder(documents=corpus(spark, rows))
+    result = queries.language_identification(spark, folder).collect()
     expected = [(row[0], not any(map(str.isalpha, row[1] or ""))) for row in rows]
     assert_same_rows([(row.doc_id, row.lang_pred == "und") for row in result], expected)
     assert all(row.lang_pred in ("en", "de", "und") and 0 <= row.score <= 1 for row in result)

@@ -25,8 +25,8 @@ def chain_texts(count):
     for _ in range(count):
         words = [0, 0]
         for _ in range(chance.randint(0, 60)):
-            is_regular = chance.random() < 0.7
-            words.append((words[-1] + 3 * words[-2] + 1) % 20 if is_regular else chance.randrange(30))
+            regular = (words[-1] + 3 * words[-2] + 1) % 20
+            words.append(regular if chance.random() < 0.7 else chance.randrange(30))
         yield " ".join(f"w{word}" for word in words[2:])
 
 
@@ -67,9 +67,9 @@ def plain_scores(training, texts, order):
 
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_equal_a_plain_model_whatever_the_blocks(spark, order):
-    texts = list(chain_texts(300))
+    texts, trains = list(chain_texts(300)), F.col("doc_id") < 250
     few, many = (
-        score_documents(corpus(spark, numbered(texts), n), F.col("doc_id") < 250, order, size).collect()
+        score_documents(corpus(spark, numbered(texts), n), trains, order, size).collect()
         for n, size in ((1, 10**6), (5, 2000))
     )
     assert_same_rows(few, many)
@@ -98,7 +98,8 @@ def test_counts_on_odd_rows_equal_plain_ones(spark, as_folder):
         uses = [counts[token] for token in tokens_of(row[1])]
         base = sum(math.log10((n + 1) / slots) for n in uses)
         expected.append((row[0], out, len(uses), sum(map(bool, uses)), counts.total(), base))
-    result = queries.language_model_scoring(spark, as_folder(documents=corpus(spark, rows))).collect()
+    folder = as_folder(documents=corpus(spark, rows))
+    result = queries.language_model_scoring(spark, folder).collect()
     assert_same_rows([row[:6] for row in result], expected)
     assert all(-math.inf < row.score < 0 for row in result)
 

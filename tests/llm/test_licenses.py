@@ -9,7 +9,7 @@ import pytest
 from lodgelens.llm import licenses, queries
 from lodgelens.llm.license_templates import PHRASES, TEMPLATES
 from tests.llm.corpora import corpus, lower_ascii, numbered, odd_rows, prose
-from tests.support import assert_same_rows, executed_plans
+from tests.support import SLOW_STEPS, assert_same_rows, executed_plans
 
 
 def license_words(text):
@@ -33,7 +33,7 @@ def test_the_filters_lose_no_pair(spark, threshold):
                 if tokens and overlap >= Fraction(str(threshold)) * len(tokens):
                     expected.append((key, start, number, overlap / len(tokens)))
     matches = licenses.match_templates(corpus(spark, rows), templates, threshold, block_words=20)
-    assert_same_rows(matches["doc_id", "block_start", "template", "containment"].collect(), expected)
+    assert_same_rows(matches.drop("text_hash", "label").collect(), expected)
 
 
 def test_phrases_equal_a_plain_search_without_python(spark, as_folder, either_size):
@@ -54,17 +54,19 @@ def test_phrases_equal_a_plain_search_without_python(spark, as_folder, either_si
         ]
         starts, labels = [at for at, _ in places], ",".join(sorted({name for _, name in places}))
         extremes = min(starts, default=None), max(starts, default=None)
-        expected.append((key, len(words), len(places), *extremes, labels, labels, float(bool(places))))
+        score = 1.0 if places else 0.0
+        expected.append((key, len(words), len(places), *extremes, labels, labels, score))
     folder = as_folder(documents=corpus(spark, rows))
     with executed_plans(spark) as plans:
         assert_same_rows(queries.license_scanning(spark, folder).collect(), expected)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert not SLOW_STEPS.search("".join(plans))
 
 
 def test_an_edited_notice_is_found_wherever_it_stands(spark):
     notice = next(text for label, text in TEMPLATES if label == "bsd")
     edited = notice.replace("permitted", "allowed").upper().replace(" ", "\n * ")
-    docs = corpus(spark, numbered(f"{prose(n, n)} {edited} {prose(1, 99)}" for n in range(0, 150, 7)))
+    texts = [f"{prose(n, n)} {edited} {prose(1, 99)}" for n in range(0, 150, 7)]
+    docs = corpus(spark, numbered(texts))
     found = licenses.scan_licenses(docs).select("base_labels", "labels", "score").distinct()
     assert found.collect() == [([], ["bsd"], 18 / 19)]
 

@@ -1,13 +1,12 @@
 """Targets against a plain calculation, and the guarantees of dependent rounding."""
 
-import re
 from collections import Counter
 
 import pytest
 
 from lodgelens.llm import mixing, queries
 from tests.llm.corpora import corpus, odd_rows, words_of
-from tests.support import assert_same_rows, executed_plans
+from tests.support import SLOW_STEPS, assert_same_rows, executed_plans
 
 
 def plain_targets(sizes):
@@ -73,9 +72,9 @@ def test_applying_a_plan_repeats_whole_rows_without_python(spark):
     with executed_plans(spark) as plans:
         plan = mixing.plan_mix(docs, mixing.named_weights({"source0": 1, None: 1}), budget_share=9)
         mixed = mixing.apply_mix(docs, plan).collect()
-    wanted = [row for row in docs.collect() if row.source in ("source0", None) and words_of(row.text)]
-    assert_same_rows(mixed, 2 * wanted)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    weighted = [row for row in docs.collect() if row.source in ("source0", None)]
+    assert_same_rows(mixed, 2 * [row for row in weighted if words_of(row.text)])
+    assert not SLOW_STEPS.search("".join(plans))
 
 
 def test_a_negative_weight_is_refused(spark):

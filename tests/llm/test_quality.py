@@ -70,7 +70,8 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample_folder):
     judged = queries.quality_rules(spark, sample_folder).where("NOT base_failed").drop("quality")
     labelled = judged.join(read_table(spark, sample_folder, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    by_label = labelled.selectExpr("quality", "int(kept)").groupBy("quality")
+    kept = dict(by_label.avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

@@ -71,7 +71,8 @@ def test_the_tagger_finds_what_the_patterns_miss(spark, tagger):
         "mysql://root:{}@db.example.com/shop": "n4Kq7ZpL2xVw",
         "someone pasted {} in the chat": "zz_9fKq2LmZ8xW4vB7nR1tY6cH3jD5sG0aE",
     }
-    texts = [f"{prose(7, 300)} {context.format(key)} {prose(8, 50)}" for context, key in secrets.items()]
+    lines = [context.format(key) for context, key in secrets.items()]
+    texts = [f"{prose(7, 300)} {line} {prose(8, 50)}" for line in lines]
     found = spans_of(spark, tagger, texts)
     assert [[(kind, text[a:b]) for kind, a, b in spans] for text, spans in zip(texts, found)] == [
         [("crf", key)] for key in secrets.values()

@@ -45,7 +45,8 @@ def test_odd_rows_and_the_edge_of_the_window(spark, as_folder):
     words = words_of(prose(70, 200))
     parts = [words, words[10:59], words[10:60], ["x", *words[:50], "y", *words[150:]]]
     texts = [*map("\t ".join, parts), prose(1, 60_000), "a " * 60, " " + prose(2, 80)]
-    assert_query_is_right(spark, as_folder(documents=corpus(spark, odd_rows() + numbered(texts, 300))))
+    docs = corpus(spark, odd_rows() + numbered(texts, 300))
+    assert_query_is_right(spark, as_folder(documents=docs))
 
 
 @pytest.mark.parametrize(("window", "letters"), [(2, "abcdefghijklmnop"), (6, "abc"), (11, "ab")])
