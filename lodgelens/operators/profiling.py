@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
-from lodgelens.operators.joins import lookup
+from lodgelens.operators.joins import fits_broadcast
 from lodgelens.operators.validation import repeated_keys
 from lodgelens.session import map_concurrently, materialize, small_frame
 
@@ -186,17 +186,17 @@ def count_duplicates(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row on exact copies, with nulls equal.
 
     Three equal rows count 2 in ``n_surplus_rows`` and 3 in ``n_member_rows``. With a natural
-    ``key`` it also gives ``n_repeated_keys`` and ``max_rows_per_key``, copies or not. Only the
-    keys of all rows are then shuffled, and other columns are compared only where a key repeats.
+    ``key`` it also gives ``n_repeated_keys`` and ``max_rows_per_key``, copies or not. The keys are
+    then counted first, and if few repeat, only their rows are compared in full.
     """
     if not key:
         return _count_copies(df)
     packed = F.struct(*map(quoted, key)).alias("_key")
     repeated = materialize(repeated_keys(df, key).select(packed, "n_rows"))
     n_repeated, most = repeated.selectExpr("count(*)", "max(n_rows)").first()
-    suspects = df.limit(0)
-    if n_repeated:
-        suspects = lookup(df.select("*", packed), repeated.select("_key"), "_key", "left_semi")
+    suspects = df if n_repeated else df.limit(0)
+    if n_repeated and fits_broadcast(repeated):
+        suspects = df.select("*", packed).join(F.broadcast(repeated), "_key", "left_semi")
     return (
         _count_copies(suspects.drop("_key"))
         .withColumn("n_rows", df.selectExpr("count(*)").scalar())

@@ -9,8 +9,11 @@ from lodgelens.config import DEFAULT_SETTINGS, Settings
 from lodgelens.functions.columns import percent
 from lodgelens.operators.joins import lookup
 from lodgelens.plans.market import AREA, Market
+from lodgelens.session import materialize
 from lodgelens.sources.schemas import CALENDAR, REVIEWS
 
+_COUNTED = {"n_reviews": "id", "n_listings": "listing_id", "n_reviewers": "reviewer_id"}
+
 
 def monthly_review_demand(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
@@ -20,12 +23,11 @@ def monthly_review_demand(
     reviews = market.snapshot.table(REVIEWS).where("date IS NOT NULL")
     month = F.trunc("date", "MM").alias("month_start")
     stays = reviews.select("listing_id", "id", "reviewer_id", month)
-    located = lookup(stays, market.area_facts("listing_id"), "listing_id", "inner")
-    return located.groupBy(AREA, "month_start").agg(
-        F.count_distinct("id").alias("n_reviews"),
-        F.count_distinct("listing_id").alias("n_listings"),
-        F.count_distinct("reviewer_id").alias("n_reviewers"),
-    )
+    located = lookup(stays, materialize(market.area_facts("listing_id")), "listing_id", "inner")
+    # The three kinds of id share one column, which keeps the rows of the shuffle narrow.
+    ids = located.select(AREA, "month_start", F.posexplode(F.array(*_COUNTED.values())))
+    counts = (F.count_if(F.col("pos") == kind).alias(name) for kind, name in enumerate(_COUNTED))
+    return ids.where("col IS NOT NULL").distinct().groupBy(AREA, "month_start").agg(*counts)
 
 
 def listing_demand_summary(
