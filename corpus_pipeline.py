@@ -4,12 +4,13 @@ Each stage takes all that the stage before it kept. All but the last return docu
 columns that they came with, whatever those are called, and an empty table gives an empty table.
 A document is known by its id and its text together, so null and repeated ids do no harm.
 
-Usage: ``spark-submit corpus_pipeline.py DATA_DIR [WORK_DIR]``
+Usage: ``spark-submit corpus_pipeline.py DATA_DIR WORK_DIR TOKEN_DIR``
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, queries.training_mix(docs))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to a token store, and list them as read back from it."""
-    return queries.export_tokens(docs)
+    return queries.export_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -54,26 +57,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, work_dir: str | None = None, token_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to the folder's documents, and return what the last one returns.
 
-    Each result is stored as a Parquet table under the stage's name, in ``work_dir`` or else in a
-    new shared folder, and is read from there by the next stage.
+    Each result is stored in ``work_dir`` as a Parquet table under the stage's name, and is read
+    from there by the next stage. The token store goes to ``token_dir``, which must not hold one
+    yet. Either defaults to a new folder under ``spark.checkpoint.dir``.
     """
     results = Warehouse(spark, work_dir or new_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.write(name, stage(spark, docs, sf_dir))
+        options = {"token_dir": token_dir} if stage is write_token_files else {}
+        docs = results.write(name, stage(spark, docs, sf_dir, **options))
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("work_dir", nargs="?", help="folder for each stage's result")
-    arguments = parser.parse_args()
-    written = run(build_session("corpus pipeline"), arguments.data_dir, arguments.work_dir)
-    written.groupBy("store").agg({"*": "count", "n_tokens": "sum"}).show(truncate=False)
+    parser.add_argument("work_dir", help="folder for each stage's result")
+    parser.add_argument("token_dir", help="new folder for the token files")
+    folders = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    run(spark, folders.data_dir, folders.work_dir, folders.token_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {Warehouse(spark, folders.work_dir).read(name).count()} documents")
 
 
 if __name__ == "__main__":

@@ -125,15 +125,15 @@ def export_tokens(
 ) -> DataFrame:
     """Write a token store, then read each document's place, length and CRC-32 from its files.
 
-    The store goes to a new shared folder unless one is named, and is reported in ``store``. The
-    folder of vocabularies defaults to the environment variable ``TOKENIZER_DIR``.
+    The store goes to a new shared folder unless one is named, and its path is logged. The folder
+    of vocabularies defaults to the environment variable ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "tokens")
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     token_files.write_tokens(docs, folder, vocabulary, end_id=0)
     stored = token_files.read_tokens(spark, folder)
-    return stored.withColumns({"ids_crc32": F.crc32("ids"), "store": F.lit(folder)}).drop("ids")
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -10,6 +10,7 @@ what successful attempts report. So a lost executor leaves at most some unlisted
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from collections.abc import Collection, Iterator
@@ -31,6 +32,8 @@ from lodgelens.llm.seekable import SeekableReader, SeekableWriter
 from lodgelens.operators.ordering import running_totals
 from lodgelens.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 _FILE_SCHEMA = (
     "slice int, part int, file string, first_doc_id bigint, last_doc_id bigint, "
     "n_docs bigint, n_tokens bigint"
@@ -91,6 +94,7 @@ def write_tokens(
     totals = running_totals(written, ["slice", "part"], ["n_tokens"])
     manifest = totals.selectExpr(*written.columns, "n_tokens_so_far - n_tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
+    logger.info("Stored token ids in %s", folder)
     return spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from lodgelens.llm.token_files import read_tokens
 from lodgelens.sources.warehouse import Warehouse
 from tests.llm.corpora import corpus, numbered, odd_rows, prose, words_of
 from tests.support import frame
@@ -17,14 +18,16 @@ def benchmark(spark):
     return frame(spark, "item_id bigint, text string", [(0, ITEM)])
 
 
-def test_each_stage_takes_effect(spark, as_folder, benchmark, tmp_path):
+def test_each_stage_takes_effect(spark, as_folder, benchmark, tmp_path, capsys):
     clean = [prose(seed, 300) for seed in range(30)]
     # Deliberately corrupted text, made up for the test.
     junk = " ".join(word + "$$$" for word in words_of(prose(50, 100)))
     planted = [junk, None, clean[0], clean[1].replace(" ", "  "), f"{prose(51, 90)} {ITEM}"]
     docs = corpus(spark, numbered(clean + planted))
     folder = as_folder(documents=docs, benchmark=benchmark)
-    tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "work"))
+    corpus_pipeline.main([folder, str(tmp_path / "work"), str(tmp_path / "tokens")])
+    assert "benchmark_decontamination: 30 documents" in capsys.readouterr().out
+    tokens = read_tokens(spark, str(tmp_path / "tokens"))
 
     stored = Warehouse(spark, str(tmp_path / "work"))
     results = [stored.read(name) for name, _ in corpus_pipeline.STAGES]
