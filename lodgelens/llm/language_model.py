@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
 from lodgelens.llm.corpus import store, texts_of
-from lodgelens.llm.packets import COUNT, Packets, bucket_of
+from lodgelens.llm.packets import COUNT, Packets, bucket_of, delivered
 
 MAX_ORDER = 5
 
@@ -164,9 +164,7 @@ def _count(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
         return answers.append_column("n_distinct", pa.array(n_distinct))
 
     return (
-        blocks.mapInArrow(count_locally, _LOCAL_COUNTS.schema)
-        .repartitionById(n_buckets, F.col("receiver"))
-        .groupBy("receiver")
+        delivered(blocks.mapInArrow(count_locally, _LOCAL_COUNTS.schema), n_buckets)
         .applyInArrow(add_up, f"{_TOTALS.schema}, n_distinct bigint")
         .withColumn("n", F.lit(n))
     )

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
+from lodgelens.llm.corpus import shuffle_partitions
 
 # The type of a field of whole numbers from zero that are mostly small: seven bits to a byte.
 COUNT = "count"
 
+_MAX_RECEIVERS_PER_TASK = 256
+
 
 class Packets:
     """The layout of a kind of record: each field's NumPy type, or ``COUNT``."""
@@ -49,6 +54,12 @@ class Packets:
         return records
 
 
+def delivered(rows: DataFrame, n_receivers: int) -> GroupedData:
+    """Group rows by ``receiver``. Receivers are dealt to tasks in turn, and served one by one."""
+    n_tasks = max(shuffle_partitions(rows), n_receivers // _MAX_RECEIVERS_PER_TASK)
+    return rows.repartitionById(min(n_tasks, n_receivers), F.col("receiver")).groupBy("receiver")
+
+
 def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Deal unsigned 64-bit hashes evenly into buckets, keeping their order."""
     return (hashes >> 32) * np.uint64(n_buckets) >> 32

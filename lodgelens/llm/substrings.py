@@ -9,9 +9,9 @@ Documents are dealt into shards of a few megabytes, and recurring passages are f
    document that holds them. Windows that always appear together are joined into passages.
 
 Each shard then compiles the passages that concern it into an Aho-Corasick automaton, and streams
-its documents through it to locate every occurrence. A shard reports each anchor and window once,
-so a passage that a third of the corpus shares weighs no more on any task than a rare one does
-per shard, and no automaton grows with the corpus. The texts are shuffled once.
+its documents through it to locate every occurrence. A shard reports each anchor and window only
+once, however many of its documents hold it, and no automaton grows with the corpus. The texts are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
 from lodgelens.llm.corpus import texts_of
-from lodgelens.llm.packets import Packets, bucket_of
+from lodgelens.llm.packets import Packets, bucket_of, delivered
 
 # A shard's first occurrence of an anchor or window, and what it is told about those that recur.
 _SIGHTINGS = Packets(hash="<u8", check="<u4", doc_id="<i8", place="<u4", flags="u1")
@@ -65,9 +65,6 @@ def remove_repeated_passages(
     n_shards = max(math.ceil(n_bytes / shard_bytes), cores)
     n_buckets = max(n_shards // _SHARDS_PER_BUCKET, cores)
 
-    def delivered(rows: DataFrame, n_receivers: int) -> GroupedData:
-        return rows.repartitionById(n_receivers, F.col("receiver")).groupBy("receiver")
-
     def judged(sightings: DataFrame, tell_first: bool) -> GroupedData:
         buckets = delivered(sightings, n_buckets)
         verdicts = buckets.applyInArrow(lambda rows: _judge(rows, tell_first), _VERDICTS.schema)
