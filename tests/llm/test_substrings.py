@@ -8,8 +8,9 @@ import pytest
 from lodgelens.llm import queries
 from lodgelens.llm.corpus import read_table
 from lodgelens.llm.substrings import remove_repeated_passages
+from lodgelens.llm.substrings_sql import WORDS_LEFT_AFTER_REPEATS
 from tests.llm.corpora import corpus, numbered, odd_rows, prose, words_of
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 
 def plain_removal(rows, window):
@@ -38,6 +39,8 @@ def assert_query_is_right(spark, folder):
 
 
 def test_the_sample_corpus(spark, sample_folder):
+    result = queries.substring_dedup(spark, sample_folder)
+    assert_matches_sql(result, sample_folder, WORDS_LEFT_AFTER_REPEATS)
     assert_query_is_right(spark, sample_folder)
 
 
