@@ -27,14 +27,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id`` and ``text``, in which null has become the empty text, and the ``others``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *others)
+    """``doc_id``, ``text`` and the ``others``. Null text is empty, and broken UTF-8 is U+FFFD."""
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return docs.select(doc_id, _readable_text().alias("text"), *others)
 
 
 def text_hash() -> Column:
     """Tells apart documents whose ids are equal or null. A null text hashes like an empty one."""
-    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
+    return F.xxhash64(_readable_text()).alias("text_hash")
+
+
+def _readable_text() -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def document_key(hashed_text: Column | None = None) -> Column:
