@@ -19,7 +19,7 @@ class Dataset:
         key: The columns that should identify a row.
         columns: Column names in file order, with their types.
         missing_tokens: Text that stands for null, besides the empty field.
-        multi_line: Whether quoted fields may hold line breaks. Such a file cannot be split.
+        multi_line: Whether quoted fields may hold line breaks.
     """
 
     name: str
