@@ -82,8 +82,10 @@ def _polygons(shapes: DataFrame, name: str) -> DataFrame:
     return evaluate_once(exploded.selectExpr(name, f"{edges} AS rings"), ["rings"])
 
 
-def nearest_neighbours(points: DataFrame, key: str, group: str, k: int) -> DataFrame:
-    """Add ``neighbours``: the ``k`` nearest other rows of each row's group, or all if fewer.
+def nearest_neighbours(
+    points: DataFrame, key: str, group: str, k: int, values: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``neighbours``: the key and ``values`` of up to ``k`` nearest other rows of the group.
 
     Distance is along great circles, to the millimetre, and ties go to the smaller unique ``key``.
     Every row needs a valid position. Rows at one spot are searched for once, and only the first
@@ -91,31 +93,36 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, k: int) -> DataF
     """
     rows = materialize(points.select(F.struct(group, "latitude", "longitude").alias("_spot"), "*"))
     members = materialize(_first(rows, "_spot", [key], k + 1))
-    near = _within_reach(spread(members), _search_circles(members, group, k), group)
-    ranked = F.struct("_distance", key, F.struct(*points.columns).alias("row"))
+    circles = materialize(_search_circles(members, key, group, k))
+    near = _within_reach(spread(members), circles, group)["_circle", "_distance", key, *values]
+    ranked = F.struct("_distance", key, F.struct(key, *values).alias("row"))
     lists = (
-        _first(near, "_centre", ["_distance", key], k + 1)
-        .groupBy(F.col("_centre").alias("_spot"))
+        _first(near, "_circle", ["_distance", key], k + 1)
+        .groupBy("_circle")
         .agg(F.sort_array(F.collect_list(ranked))["row"].alias("_nearest"))
+        .join(circles, "_circle")
     )
     others = F.slice(F.filter("_nearest", lambda row: row[key] != F.col(key)), 1, k)
-    listed = lookup(rows, materialize(lists), "_spot")
+    listed = lookup(rows, materialize(lists.select("_spot", "_nearest")), "_spot")
     return listed.select(*points.columns, others.alias("neighbours"))
 
 
 def _within_reach(members: DataFrame, circles: DataFrame, group: str) -> DataFrame:
-    """Each member with the ``_centre`` and ``_distance`` of its group's circles that hold it."""
+    """Each member with every ``_circle`` of its group that holds it, and the ``_distance``."""
     centre, spot, cell = F.col("_centre"), F.col("_spot"), F.col("_cell")
     radius = F.least((F.col("_reach") + 1) / EARTH_RADIUS_MM, F.lit(2.0))
-    boxes = {axis: (at - radius, at + radius) for axis, at in _unit_vector(centre).items()}
-    covered = _cover(circles.withColumnRenamed("_spot", "_centre"), radius, boxes)
+    centres = spread(circles).withColumn("_from", _unit_vector(spot))
+    boxes = {axis: (F.col("_from")[axis] - radius, F.col("_from")[axis] + radius) for axis in "xyz"}
+    covered = _cover(centres.withColumnRenamed("_spot", "_centre"), radius, boxes)
     cells = materialize(covered.withColumn("_cell", cell.withField("of", centre[group])))
-    placed = _in_grids(members, cells, _unit_vector(spot))
+    located = members.withColumn("_to", _unit_vector(spot))
+    placed = _in_grids(located, cells, {axis: F.col("_to")[axis] for axis in "xyz"})
     placed = placed.withColumn("_cell", cell.withField("of", spot[group]))
-    # Most pairs are already too far apart from north to south, which is cheap to see.
-    rise = F.radians(F.abs(centre["latitude"] - spot["latitude"])) * EARTH_RADIUS_MM
-    pairs = lookup(placed, cells, "_cell", "inner").where(rise <= F.col("_reach") + 1)
-    return pairs.withColumn("_distance", distance_mm(centre, spot)).where("_distance <= _reach")
+    # A chord is never longer than its arc, and rules out most pairs without any trigonometry.
+    gaps = [F.col("_to")[axis] - F.col("_from")[axis] for axis in "xyz"]
+    is_close = sum(gap * gap for gap in gaps) <= radius * radius
+    pairs = lookup(placed, cells, "_cell", "inner").where(is_close)
+    return pairs.withColumn("_distance", distance_mm(centre, spot))
 
 
 def distance_mm(a: Column, b: Column) -> Column:
@@ -129,28 +136,31 @@ def distance_mm(a: Column, b: Column) -> Column:
     return F.floor(2 * EARTH_RADIUS_MM * F.asin(F.least(half_chord, F.lit(1.0))) + 0.5)
 
 
-def _search_circles(members: DataFrame, group: str, k: int) -> DataFrame:
+def _search_circles(members: DataFrame, key: str, group: str, k: int) -> DataFrame:
     """Per spot a ``_reach`` that holds ``k + 1`` rows, from its neighbours on a Z-order curve."""
-    curve = _spread_bits("latitude", 90).bitwiseOR(F.shiftleft(_spread_bits("longitude", 180), 1))
-    sliced = in_slices(members.select(group, curve.alias("_curve"), "_spot"), [group, "_curve"])
+    sliced = in_slices(_on_z_curve(members.select(key, group, "_spot")), [group, "_curve"])
     around = Window.partitionBy(SLICE, group).orderBy("_curve", "_spot").rowsBetween(-k, k)
     seen = sliced.withColumn("_around", F.collect_list("_spot").over(around))
     distances = F.sort_array(F.transform("_around", lambda spot: distance_mm(F.col("_spot"), spot)))
     reach = F.coalesce(F.get(distances, k), F.lit(int(4 * EARTH_RADIUS_MM)))
-    return seen.groupBy("_spot").agg(F.min(reach).alias("_reach"))
+    return seen.groupBy("_spot").agg(F.min(key).alias("_circle"), F.min(reach).alias("_reach"))
 
 
-def _spread_bits(angle: str, limit: int) -> Column:
-    bits = F.floor((F.col(angle) + limit) / 360 * (2**31 - 1))
+def _on_z_curve(spots: DataFrame) -> DataFrame:
+    """Add ``_curve``, in which the bits of latitude and longitude alternate."""
+    axes = {"_north": "_spot.latitude + 90", "_east": "_spot.longitude + 180"}
+    whole = {axis: F.floor(F.expr(angle) / 360 * (2**31 - 1)) for axis, angle in axes.items()}
+    spots = spots.withColumns(whole)
     for shift, mask in _BIT_SPREAD:
-        bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
-    return bits
+        spots = spots.withColumns({x: F.expr(f"({x} | {x} << {shift}) & {mask}") for x in axes})
+    return spots.withColumn("_curve", F.expr("_north | _east << 1")).drop(*axes)
 
 
-def _unit_vector(spot: Column) -> dict[str, Column]:
+def _unit_vector(spot: Column) -> Column:
     """Grids in space have no trouble with the poles or the date line."""
     north, east = F.radians(spot["latitude"]), F.radians(spot["longitude"])
-    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    return F.struct(*(value.alias(axis) for axis, value in axes.items()))
 
 
 def _first(df: DataFrame, group: str, order_by: Sequence[str], n: int) -> DataFrame:

@@ -52,7 +52,7 @@ def nearby_price_benchmark(
     around = F.sort_array("neighbours.price")
     median = F.get(around, (_COMPARABLES - 1) // 2) / 2 + F.get(around, _COMPARABLES // 2) / 2
     benchmark = F.when(F.size("neighbours") == _COMPARABLES, median)
-    return nearest_neighbours(located, "id", "room_type", _COMPARABLES).select(
+    return nearest_neighbours(located, "id", "room_type", _COMPARABLES, ["price"]).select(
         "id",
         "price",
         F.col("neighbours.id").alias("comparable_ids"),
