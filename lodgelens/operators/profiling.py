@@ -36,6 +36,10 @@ def _present(name: str, data_type: str) -> str:
     return f"nanvl({quoted(name)}, NULL)" if data_type in _FLOATING_TYPES else quoted(name)
 
 
+def _with_nan_as_null(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*(f"{_present(name, kind)} AS {quoted(name)}" for name, kind in df.dtypes))
+
+
 def _identity(name: str, data_type: str) -> tuple[str, str]:
     """A compact SQL value that is equal exactly when the column's is, and its kind."""
     column = _present(name, data_type)
@@ -138,21 +142,18 @@ def _for_every_column(tables: Mapping[str, DataFrame], counts: DataFrame) -> Dat
 def first_values(df: DataFrame, order_by: str, n: int = 3) -> dict[str, list[str]]:
     """Each column's first ``n`` values along a unique order, as text, repeats included.
 
-    One top-k scan settles every well-filled column. Further scans read only the sparse columns
-    that are left, and each settles at least one more.
+    One top-k scan settles every well-filled column. Each sparse one is then read once more, alone.
     """
-    samples: dict[str, list[str]] = {name: [] for name in df.columns}
-    values = {name: _present(name, data_type) for name, data_type in df.dtypes}
-    unsettled = df.columns
-    while unsettled:
-        cells = [values[name] for name in unsettled]
-        enough = n * len(unsettled)
-        filled = df.where(" OR ".join(f"{cell} IS NOT NULL" for cell in cells))
-        rows = filled.orderBy(F.asc_nulls_last(order_by)).limit(enough).selectExpr(*cells).collect()
-        for name, column in zip(unsettled, zip(*rows)):
-            samples[name] = [_as_text(value) for value in column if value is not None][:n]
-        unsettled = [name for name in unsettled if len(samples[name]) < n and len(rows) == enough]
-    return samples
+    values, order = _with_nan_as_null(df), F.asc_nulls_last(quoted(order_by))
+    first_rows = values.orderBy(order).limit(n * len(df.columns)).collect()
+
+    def first(name: str) -> list[str]:
+        rows, column = [row for row in first_rows if row[name] is not None], F.col(quoted(name))
+        if len(rows) < n and len(first_rows) == n * len(df.columns):
+            rows = values.where(column.isNotNull()).orderBy(order).limit(n).select(column).collect()
+        return [_as_text(row[name]) for row in rows[:n]]
+
+    return dict(zip(df.columns, map_concurrently(df.sparkSession, first, df.columns)))
 
 
 def smallest_values(df: DataFrame, n: int = 3) -> dict[str, list[str]]:
@@ -161,7 +162,7 @@ def smallest_values(df: DataFrame, n: int = 3) -> dict[str, list[str]]:
     A glimpse of any few rows shows how large these can be at most. Each column is then read once,
     with that bound as a filter on the scan, so hardly any of its values are shuffled.
     """
-    values = df.selectExpr(*(f"{_present(*column)} AS {quoted(column[0])}" for column in df.dtypes))
+    values = _with_nan_as_null(df)
     glimpse = values.limit(_GLIMPSE_ROWS).collect()
 
     def smallest(name: str) -> list[str]:
