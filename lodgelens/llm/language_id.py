@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
 from lodgelens.llm.corpus import passage, sample_rows, store, texts_of
+from lodgelens.session import collect_small
 
 UNDETERMINED = "und"
 
@@ -89,17 +90,19 @@ def fit_language_classifier(
     max_gram: int = 4,
     ridge: float = 1e-5,
     seed: int = 42,
+    max_languages: int = 2000,
 ) -> LanguageClassifier:
     """Learn from the rows of ``(doc_id, text, lang)`` that have a language and a letter.
 
     The fit uses a random sample of at most ``rows_per_language`` whole texts of each language, in
     which repeated rows count once. ``n_landmarks`` are shared equally among the languages, at
     least one each; a landmark is a random passage of up to ``landmark_chars`` from the sample.
-    These settings bound the size of the model. Without usable rows it knows no language.
+    These settings bound the size of the model, and more than ``max_languages`` are an error.
+    Without usable rows the model knows no language.
     """
     usable = texts_of(labelled, "lang").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     sample = store(sample_rows(usable, rows_per_language, ("lang",), seed).repartition(_FIT_TASKS))
-    sizes = dict(sample.groupBy("lang").count().collect())
+    sizes = dict(collect_small(sample.groupBy("lang").count(), max_languages))
     if not sizes:
         return LanguageClassifier()
     languages = tuple(sorted(sizes))
