@@ -22,7 +22,6 @@ AS_IF_LARGE = {
     MAX_BROADCAST_BYTES_OPTION: "-1",
 }
 
-SLOW_STEPS = re.compile("NestedLoop|Cartesian|Python|Pandas|Arrow")
 
 
 def frame(spark, schema, rows):
@@ -59,22 +58,23 @@ def plan_of(df):
 
 
 @contextmanager
-def executed_plans(spark):
-    """A list that ends up holding the operator tree of every query run within the block."""
+def without_cross_joins_or_python(spark):
+    """Fails if any query that runs within the block, checkpoints and writes included, has one."""
     history = spark._jsparkSession.sharedState().statusStore()
 
     def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
         newest_first = history.executionsList().reverseIterator()
         while newest_first.hasNext():
             yield newest_first.next()
 
     last_before = next((execution.executionId() for execution in executions()), -1)
-    plans = []
-    yield plans
+    yield
+    steps = set()
     for execution in takewhile(lambda later: later.executionId() > last_before, executions()):
-        plans.append(execution.physicalPlanDescription())
-    assert plans
+        steps.update(re.findall(r"^\(\d+\) (\w+)", execution.physicalPlanDescription(), re.M))
+    assert "Project" in steps
+    assert list(filter(re.compile("NestedLoop|Cartesian|Python|Pandas|Arrow").search, steps)) == []
 
 
 def largest_partition_share(df):

@@ -32,7 +32,7 @@ from lodgelens.plans import (
 )
 from lodgelens.session import session_with
 from lodgelens.streaming import monitors, monitors_sql
-from tests.support import AS_IF_LARGE, SLOW_STEPS, assert_same_tables, executed_plans, query
+from tests.support import AS_IF_LARGE, assert_same_tables, query, without_cross_joins_or_python
 
 STATEMENTS = {
     ingest.load_boundaries_geojson: ingest_sql.BOUNDARIES,
@@ -115,10 +115,9 @@ def runs(request, spark):
 
     tests = (item for item in request.session.items if item.module is request.module)
     selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
-    with executed_plans(spark) as plans, ThreadPoolExecutor(6) as pool:
+    with without_cross_joins_or_python(spark), ThreadPoolExecutor(6) as pool:
         yield market, {job: pool.submit(run, job) for job in selected}
         pool.shutdown(cancel_futures=True)
-    assert [plan for plan in plans if SLOW_STEPS.search(plan)] == []
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

@@ -6,7 +6,8 @@ import pytest
 
 from lodgelens.operators.ordering import running_totals
 from lodgelens.plans import availability, demand, hosts, prices
-from tests.support import plan_of
+from lodgelens.session import materialize
+from tests.support import plan_of, without_cross_joins_or_python
 
 
 def columns_read(df):
@@ -46,3 +47,9 @@ def test_sliced_rows_are_shuffled_once_and_only_their_totals_meet_in_one_task(sp
     exchanges = re.findall(r"Exchange (\w+)", plan)
     assert exchanges == ["shufflepartitionidpassthrough", "SinglePartition", "hashpartitioning"]
     assert re.search(r"Exchange SinglePartition.*\n.*HashAggregate\(keys=\[_slice", plan)
+
+
+def test_a_python_step_before_a_checkpoint_is_noticed(spark):
+    with pytest.raises(AssertionError), without_cross_joins_or_python(spark):
+        copied = spark.range(3).mapInArrow(lambda batches: batches, "id bigint")
+        materialize(copied).selectExpr("id + 1").collect()
