@@ -9,7 +9,7 @@ import pytest
 from lodgelens.llm import licenses, queries
 from lodgelens.llm.license_templates import PHRASES, TEMPLATES
 from tests.llm.corpora import corpus, lower_ascii, numbered, odd_rows, prose
-from tests.support import SLOW_STEPS, assert_same_rows, executed_plans
+from tests.support import assert_same_rows, without_cross_joins_or_python
 
 
 def license_words(text):
@@ -57,9 +57,8 @@ def test_phrases_equal_a_plain_search_without_python(spark, as_folder, either_si
         score = 1.0 if places else 0.0
         expected.append((key, len(words), len(places), *extremes, labels, labels, score))
     folder = as_folder(documents=corpus(spark, rows))
-    with executed_plans(spark) as plans:
+    with without_cross_joins_or_python(spark):
         assert_same_rows(queries.license_scanning(spark, folder).collect(), expected)
-    assert not SLOW_STEPS.search("".join(plans))
 
 
 def test_an_edited_notice_is_found_wherever_it_stands(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from lodgelens.llm import mixing, queries
 from tests.llm.corpora import corpus, odd_rows, words_of
-from tests.support import SLOW_STEPS, assert_same_rows, executed_plans
+from tests.support import assert_same_rows, without_cross_joins_or_python
 
 
 def plain_targets(sizes):
@@ -69,12 +69,11 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_layout(spark):
 
 def test_applying_a_plan_repeats_whole_rows_without_python(spark):
     docs = corpus(spark, odd_rows())
-    with executed_plans(spark) as plans:
+    with without_cross_joins_or_python(spark):
         plan = mixing.plan_mix(docs, mixing.named_weights({"source0": 1, None: 1}), budget_share=9)
         mixed = mixing.apply_mix(docs, plan).collect()
     weighted = [row for row in docs.collect() if row.source in ("source0", None)]
     assert_same_rows(mixed, 2 * [row for row in weighted if words_of(row.text)])
-    assert not SLOW_STEPS.search("".join(plans))
 
 
 def test_a_negative_weight_is_refused(spark):
