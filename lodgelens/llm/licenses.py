@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import json
 import math
-import re
 import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import starmap
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +32,9 @@ from lodgelens.llm.license_templates import PHRASES, TEMPLATES
 from lodgelens.operators.cleaning import evaluate_once
 from lodgelens.operators.joins import lookup
 
-# Words are separated by the ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# A to Z become lower case, and the ASCII characters that are neither letters nor digits spaces.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
 _PREFIX_ENTRY = (
     "token string, template int, label string, template_at int, needed int, "
     "template_tokens array<string>"
@@ -72,25 +74,26 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataF
     Returns per row ``doc_id``, ``text_hash``, ``n_words``, ``n_base`` (the number of places),
     ``first_word`` and ``last_word`` (their least and greatest start, from 0) and ``base_labels``.
     """
-    wordings = [(re.findall(_WORD, phrase.lower()), label) for phrase, label in phrases.items()]
-    # Few texts name a license, and only those are split into words.
-    any_phrase = "|".join(f"[{_SEPARATORS}]+".join(words) for words, _ in wordings)
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    searched = F.when(F.col("text").rlike(f"(?i){any_phrase}"), lowered).otherwise("")
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words")
-    texts = texts_of(docs).select("doc_id", text_hash(), n_words, _words(searched).alias("words"))
-
-    def places_of(words: list[str], label: str) -> Column:
+
+    def places_of(phrase: str, label: str) -> Column:
+        words = _plain_words(phrase)
+
         def place(word: Column, at: Column) -> Column:
             is_here = (word == words[0]) & (F.slice("words", at + 1, len(words)) == F.lit(words))
             found = F.struct(at.cast("bigint").alias("at"), F.lit(label).alias("label"))
             return F.when(is_here, found)
 
-        return F.array_compact(F.transform("words", place))
+        # Few texts hold all the words of a phrase, and only those are gone through.
+        has_all = reduce(and_, (F.array_contains("words", word) for word in words))
+        return F.when(has_all, F.array_compact(F.transform("words", place))).otherwise(nowhere)
 
     nowhere = F.array().cast("array<struct<at: bigint, label: string>>")
-    places = F.concat(nowhere, *(places_of(*wording) for wording in wordings))
-    placed = evaluate_once(texts, ["words"]).withColumn("places", places).drop("words")
+    placed = _split(docs).select(
+        "doc_id",
+        "text_hash",
+        F.size("words").cast("bigint").alias("n_words"),
+        F.concat(nowhere, *starmap(places_of, phrases.items())).alias("places"),
+    )
     return evaluate_once(placed, ["places"]).select(
         "doc_id",
         "text_hash",
@@ -111,16 +114,15 @@ def match_templates(
     """Every pair of a block and a ``(label, text)`` template that reaches ``min_containment``.
 
     A block starts every ``block_words / 2`` words until one reaches the end of the text, so any
-    passage of that length lies within one. Case does not count. Returns ``doc_id``, ``text_hash``,
-    ``block_start``, ``template`` (its position in the list), ``label`` and ``containment``.
+    passage of that length lies within one. Returns ``doc_id``, ``text_hash``, ``block_start``,
+    ``template`` (its position in the list), ``label`` and ``containment``.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must lie above 0 and up to 1")
     if block_words < 2:
         raise ValueError("a block needs at least two words")
-    token_sets = [set(re.findall(_WORD, text.lower())) for _, text in templates]
-    texts = texts_of(docs).select("doc_id", text_hash(), _words(F.lower("text")).alias("words"))
-    vocabulary = _rarest_first(texts, set().union(*token_sets))
+    token_sets = [set(_plain_words(text)) for _, text in templates]
+    vocabulary = _rarest_first(docs, set().union(*token_sets))
     rank = {token: position for position, token in enumerate(vocabulary)}
 
     entries = []
@@ -133,7 +135,7 @@ def match_templates(
     prefixes = docs.sparkSession.range(1).select(F.inline(_constant(entries, _PREFIX_ENTRY)))
 
     # Words that no template has cannot add to an overlap, so a block is its other words, in order.
-    blocks = _blocks(texts, block_words, sorted({entry["token"] for entry in entries}))
+    blocks = _blocks(_split(docs), block_words, sorted({entry["token"] for entry in entries}))
     ordered = F.array_intersect(F.split(F.lit(" ".join(vocabulary)), " "), "block")
     probes = evaluate_once(blocks.withColumn("tokens", ordered).drop("block"), ["tokens"])
     fewest_needed = min((entry["needed"] for entry in entries), default=1)
@@ -153,17 +155,26 @@ def match_templates(
     return verified.select("doc_id", "text_hash", "block_start", "template", "label", containment)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _words() -> Column:
+    """The words of ``text``. A table of characters is much faster here than a pattern."""
+    return F.array_remove(F.split(F.translate("text", *_FOLDING), " "), "")
+
+
+def _plain_words(text: str) -> list[str]:
+    return [word for word in text.translate(str.maketrans(*_FOLDING)).split(" ") if word]
+
+
+def _split(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).select("doc_id", text_hash(), _words().alias("words"))
 
 
 def _constant(rows: list[dict], fields: str) -> Column:
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
 
 
-def _rarest_first(texts: DataFrame, tokens: set[str]) -> list[str]:
+def _rarest_first(docs: DataFrame, tokens: set[str]) -> list[str]:
     """The tokens by their number of uses in the whole corpus, and then by name."""
-    words = texts.select(F.explode("words").alias("token"))
+    words = texts_of(docs).select(F.explode(_words()).alias("token"))
     uses = dict(words.where(F.col("token").isin(sorted(tokens))).groupBy("token").count().collect())
     return sorted(tokens, key=lambda token: (uses.get(token, 0), token))
 
