@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain, repeat
 
 import numpy as np
@@ -13,7 +14,8 @@ from lodgelens.llm import arrays
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PIECES_PER_CALL = 512
+_STARTS_WORD = r"^ [^\x00-\x20\xC2\xE1-\xE3]"
+_PIECES_PER_CALL = 256
 
 
 class Encoder:
@@ -54,19 +56,24 @@ class Encoder:
             self._forget()
         keys = pieces.to_numpy(zero_copy_only=False)
         positions = np.fromiter(map(self._positions.get, keys, repeat(-1)), np.int64, len(keys))
-        is_new = positions < 0
-        positions[is_new] = len(self._positions) + np.arange(is_new.sum())
-        self._positions.update(zip(keys[is_new], positions[is_new].tolist()))
-
-        new = pieces.filter(is_new)
-        strings = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = [strings[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL)]
-        ids, _ = self._run(calls, is_pretokenized=True)
-        piece_ends = np.cumsum(pc.binary_length(new).to_numpy())
+        starts_word = arrays.matches(pieces, _STARTS_WORD)
+        for joins in (True, False):
+            new = np.flatnonzero((positions < 0) & (starts_word == joins))
+            positions[new] = len(self._positions) + np.arange(len(new))
+            self._positions.update(zip(keys[new], positions[new].tolist()))
+            self._append(pieces.take(new), joins)
+        return positions
+
+    def _append(self, pieces: pa.Array, joins: bool) -> None:
+        """Pieces that start a word stay apart when joined, and are encoded twice as fast so."""
+        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(strings), _PIECES_PER_CALL)
+        calls = [strings[start : start + _PIECES_PER_CALL] for start in starts]
+        ids, _ = self._run(list(map("".join, calls)) if joins else calls, not joins)
+        piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy())
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
-        return positions
 
     def _run(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
         options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
@@ -89,7 +96,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and all("!" <= character <= "~" for token in added for character in token.content)
+        and not any(re.search("[^!-~]|[.,]", token.content) for token in added)
     )
     if not is_plain_byte_level:
         return None
@@ -99,11 +106,12 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where texts start, where a space starts a word, and where white space follows one."""
-    gaps = np.flatnonzero(data[1:-1] <= 0x20) + 1
+    """Where texts start, where a space starts a word, and where a gap or a sign follows one."""
+    gaps = np.flatnonzero(data[1:-1] < ord("0")) + 1
     before, gap, after = data[gaps - 1], data[gaps], data[gaps + 1]
     starts_word = (gap == 0x20) & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS)
     follows_word = (before > 0x20) & (before < 0x7F) & ((gap == 0x20) | (gap == 0x0A))
+    ends_letters = (before >= ord("a")) & (before <= ord("z")) & ((gap == 0x2C) | (gap == 0x2E))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[starts_word | follows_word]] = is_cut[text_bounds] = True
+    is_cut[gaps[starts_word | follows_word | ends_letters]] = is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
