@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens import build_session
 from lodgelens.llm import decontamination, mixing, quality, queries, simhash
-from lodgelens.llm.corpus import drop_documents, new_folder, read_table
+from lodgelens.llm.corpus import drop_documents, new_folder, read_documents, read_table
 from lodgelens.sources.warehouse import Warehouse
 
 
@@ -67,7 +67,7 @@ def run(
     yet. Either defaults to a new folder under ``spark.checkpoint.dir``.
     """
     results = Warehouse(spark, work_dir or new_folder(spark, "pipeline"))
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         options = {"token_dir": token_dir} if stage is write_token_files else {}
         docs = results.write(name, stage(spark, docs, sf_dir, **options))

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import attach, fits_broadcast
 from lodgelens.session import materialize, shared_folder
+from lodgelens.sources.files import Files
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A table that is not worth a shuffle, and the usual row group, which only one task can read.
+_TINY_BYTES, _ROW_GROUP_BYTES = 2**22, 2**27
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PLANNING = threading.Lock()
 
@@ -21,6 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's documents, dealt out to all cores if they lie in a few small files."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    n_bytes = Files(spark).size(f"{data_dir}/documents.parquet")
+    return docs.repartition(cores) if _TINY_BYTES < n_bytes < cores * _ROW_GROUP_BYTES else docs
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that all executors share."""
     return f"{shared_folder(spark)}/lodgelens/{purpose}-{uuid.uuid4().hex[:12]}"

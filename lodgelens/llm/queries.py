@@ -24,7 +24,7 @@ from lodgelens.llm import (
     substrings,
     token_files,
 )
-from lodgelens.llm.corpus import new_folder, read_table
+from lodgelens.llm.corpus import new_folder, read_documents, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -32,7 +32,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a classifier that never saw the ``held_out`` third of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
     classifier = language_id.fit_language_classifier(docs.where(~held_out))
     predicted = language_id.identify_languages(docs, classifier)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -40,21 +40,21 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's signals, its probability of being good prose, and whether it is kept."""
-    judged = quality.assess_quality(read_table(spark, data_dir, "documents"))
+    judged = quality.assess_quality(read_documents(spark, data_dir))
     signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *signals, "base_failed", "kept", "quality")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
     return groups.select("doc_id", fingerprint, "component_id")
 
 
 def secret_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = secret_scan.find_secrets(docs, secret_scan.train_tagger(docs))
 
     def of_kinds(*kinds: str) -> Column:
@@ -84,25 +84,25 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, as lists separated by commas."""
-    found = licenses.scan_licenses(read_table(spark, data_dir, "documents")).drop("text_hash")
+    found = licenses.scan_licenses(read_documents(spark, data_dir)).drop("text_hash")
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 
 def language_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model that never saw the ``held_out`` seventh."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return language_model.score_documents(docs, is_training=~_in_fold(2, of=7), order=3)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item that it holds most of."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, items)
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
-    plan = training_mix(read_table(spark, data_dir, "documents"))
+    plan = training_mix(read_documents(spark, data_dir))
     rows = plan.select("*", F.explode(F.sequence(F.lit(1), "n_rows")))
     return rows.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
