@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finaliser.
 GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # What a row costs beside its text, so that a chunk of empty texts is bounded too.
-_ROW_BYTES = 64
+ROW_BYTES = 64
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -56,7 +56,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """The rows in batches of about ``max_bytes`` of ``text``, or of one longer text."""
     for batch in batches:
-        ends = bounds_of(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
+        ends = bounds_of(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES)
         start = 0
         while start < batch.num_rows:
             stop = max(np.searchsorted(ends, ends[start] + max_bytes, "right") - 1, start + 1)

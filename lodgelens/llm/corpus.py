@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgelens.llm.arrays import ROW_BYTES
 from lodgelens.operators.joins import attach, fits_broadcast
 from lodgelens.session import materialize, shared_folder
 from lodgelens.sources.files import Files
@@ -98,6 +100,12 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def count_shares(docs: DataFrame, share_bytes: int) -> int:
+    """How many shares of this much text the corpus makes, and at least one for each core."""
+    n_bytes = texts_of(docs).agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    return max(math.ceil(n_bytes / share_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def sample_rows(df: DataFrame, rows: int, by: tuple[str, ...] = (), seed: int = 0) -> DataFrame:
     """At most ``rows`` documents per ``by`` group, numbered in ``draw`` from 1 in random order.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import re
-from itertools import chain, repeat
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,15 @@ from lodgelens.llm import arrays
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_STARTS_WORD = r"^ [^\x00-\x20\xC2\xE1-\xE3]"
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _PIECES_PER_CALL = 256
 
+# A byte-level model spells visible bytes as themselves, and the others from U+0100 upwards.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -47,33 +55,41 @@ class Encoder:
         return ids, arrays.bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
     def _forget(self) -> None:
-        self._positions: dict[bytes, int] = {}
+        self._pieces = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Each distinct piece's position among the remembered ones, after encoding the new ones."""
-        if len(self._positions) > self._max_pieces:
+        if len(self._pieces) > self._max_pieces:
             self._forget()
-        keys = pieces.to_numpy(zero_copy_only=False)
-        positions = np.fromiter(map(self._positions.get, keys, repeat(-1)), np.int64, len(keys))
-        starts_word = arrays.matches(pieces, _STARTS_WORD)
-        for joins in (True, False):
-            new = np.flatnonzero((positions < 0) & (starts_word == joins))
-            positions[new] = len(self._positions) + np.arange(len(new))
-            self._positions.update(zip(keys[new], positions[new].tolist()))
-            self._append(pieces.take(new), joins)
+        wanted_as = pc.index_in(self._pieces, pieces)
+        positions = np.full(len(pieces), -1)
+        positions[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        unknown = np.flatnonzero(positions < 0)
+        is_word = arrays.matches(pieces.take(unknown).view(pa.string()), _LATIN_WORD)
+        for new, encode in ((unknown[is_word], self._merge), (unknown[~is_word], self._split)):
+            positions[new] = len(self._pieces) + np.arange(len(new))
+            unseen = pieces.take(new)
+            self._remember(unseen, encode(unseen.to_numpy(zero_copy_only=False).tolist()))
         return positions
 
-    def _append(self, pieces: pa.Array, joins: bool) -> None:
-        """Pieces that start a word stay apart when joined, and are encoded twice as fast so."""
-        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        starts = range(0, len(strings), _PIECES_PER_CALL)
+    def _merge(self, words: list[bytes]) -> np.ndarray:
+        """Plain words need no splitting, so they go straight to the model, in its own alphabet."""
+        spelled, _ = codecs.charmap_decode(b"\0".join(words), "strict", _BYTE_ALPHABET)
+        tokens = map(self._tokenizer.model.tokenize, spelled.split(_BYTE_ALPHABET[0]))
+        return np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+
+    def _split(self, pieces: list[bytes]) -> np.ndarray:
+        strings, starts = list(map(bytes.decode, pieces)), range(0, len(pieces), _PIECES_PER_CALL)
         calls = [strings[start : start + _PIECES_PER_CALL] for start in starts]
-        ids, _ = self._run(list(map("".join, calls)) if joins else calls, not joins)
+        return self._run(calls, is_pretokenized=True)[0]
+
+    def _remember(self, pieces: pa.Array, ids: np.ndarray) -> None:
         piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy())
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
 
     def _run(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
         options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
@@ -96,7 +112,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(re.search("[^!-~]|[.,]", token.content) for token in added)
+        and not any(re.search("[^!-~]|[.,]|^[A-Za-z]+$", token.content) for token in added)
     )
     if not is_plain_byte_level:
         return None
@@ -106,12 +122,14 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where texts start, where a space starts a word, and where a gap or a sign follows one."""
+    """Where texts and lines start, where a space starts a word, and where a word ends."""
     gaps = np.flatnonzero(data[1:-1] < ord("0")) + 1
     before, gap, after = data[gaps - 1], data[gaps], data[gaps + 1]
-    starts_word = (gap == 0x20) & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS)
+    is_visible_next = (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS)
+    starts_word = (gap == 0x20) & is_visible_next
     follows_word = (before > 0x20) & (before < 0x7F) & ((gap == 0x20) | (gap == 0x0A))
     ends_letters = (before >= ord("a")) & (before <= ord("z")) & ((gap == 0x2C) | (gap == 0x2E))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[starts_word | follows_word | ends_letters]] = is_cut[text_bounds] = True
+    is_cut[gaps[follows_word & (gap == 0x0A) & is_visible_next] + 1] = True
     return np.flatnonzero(is_cut)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
-from lodgelens.llm.corpus import texts_of
+from lodgelens.llm.corpus import count_shares, texts_of
 from lodgelens.llm.packets import Packets, bucket_of, delivered
 
 # A shard's first occurrence of an anchor or window, and what it is told about those that recur.
@@ -59,10 +59,8 @@ def remove_repeated_passages(
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    texts = texts_of(docs)
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    n_shards = count_shares(docs, shard_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_bytes / shard_bytes), cores)
     n_buckets = max(n_shards // _SHARDS_PER_BUCKET, cores)
 
     def judged(sightings: DataFrame, tell_first: bool) -> GroupedData:
@@ -71,7 +69,7 @@ def remove_repeated_passages(
         return delivered(verdicts, n_shards)
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
-    shards = delivered(texts.withColumn("receiver", shard), n_shards)
+    shards = delivered(texts_of(docs).withColumn("receiver", shard), n_shards)
     anchors = shards.applyInArrow(
         lambda rows: _Shard(rows, window).report_anchors(n_buckets), _SIGHTINGS.schema
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodgelens.llm import arrays
-from lodgelens.llm.corpus import text_hash, texts_of
+from lodgelens.llm.corpus import count_shares, text_hash, texts_of
 from lodgelens.llm.encoding import Encoder
 from lodgelens.llm.seekable import SeekableReader, SeekableWriter
 from lodgelens.operators.ordering import running_totals
@@ -49,6 +49,7 @@ def write_tokens(
     folder: str,
     tokenizer_path: str,
     end_id: int = 0,
+    slice_bytes: int = 2**26,
     tokens_per_file: int = 2**27,
     level: int = 3,
 ) -> DataFrame:
@@ -57,7 +58,8 @@ def write_tokens(
     Documents are laid out by ascending id, null ids last, and equal ids by a hash of their texts.
     Every row is written, repeated ones too. A null or empty text is only its end id, a long one
     is encoded whole, and no rows give a store without files. Ids take two bytes if all fit, else
-    four. A file is closed after the batch in which it reaches ``tokens_per_file``.
+    four. A task gets about ``slice_bytes`` of text, and closes a file after the batch in which it
+    reaches ``tokens_per_file``.
     """
     spark, files = docs.sparkSession, Files(docs.sparkSession)
     folder = files.qualified(folder)
@@ -86,7 +88,7 @@ def write_tokens(
     written = (
         texts_of(docs)
         .select("*", text_hash())
-        .repartitionByRange(*order)
+        .repartitionByRange(count_shares(docs, slice_bytes), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text", F.spark_partition_id().alias("slice"))
         .mapInArrow(write_slice, _FILE_SCHEMA)
