@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.session import materialize, session_with, small_frame
 from lodgelens.sources.csv_files import read_csv
 from lodgelens.sources.files import Files, list_files
-from lodgelens.sources.schemas import Dataset
+from lodgelens.sources.schemas import LISTINGS, Dataset
 from lodgelens.sources.snapshot import Snapshot, is_csv
 from lodgelens.sources.warehouse import Warehouse
 
@@ -104,13 +104,19 @@ def _extend_backlog(
         rows = snapshot.table(dataset).withColumn("_source", F.lit(dataset.table))
     rows = rows.select(*(F.col(name).cast(dataset.columns[name]) for name in columns), "_source")
     if files.exists(backlog):
-        earlier, sources = spark.read.schema(schema).parquet(backlog), rows.select("_source")
-        rows = rows.exceptAll(earlier.where(F.col("_source").isin(sources.distinct())))
+        rows = _not_yet_in(spark.read.schema(schema).parquet(backlog), rows, dataset)
     n_files = batches * math.ceil(_tasks_for(snapshot, dataset) / batches)
     rows.repartition(n_files).write.mode("append").parquet(backlog)
     files.write_text(record, "\n".join(stamps))
 
 
+def _not_yet_in(earlier: DataFrame, rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """A listing arrives once, even if it is edited later. Nights and reviews count row by row."""
+    if dataset is LISTINGS:
+        return rows.join(earlier, list(dataset.key), "left_anti").select(rows.columns)
+    return rows.exceptAll(earlier.where(F.col("_source").isin(rows.select("_source").distinct())))
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """A stream without the copies of earlier rows, for a sink in update mode.
 

@@ -132,3 +132,11 @@ def test_a_stream_refuses_to_change_the_folder_that_it_follows(spark, tmp_path,
     monitors.stream_listing_validation(spark, str(tmp_path / "first"), settings)
     with pytest.raises(ValueError, match="follows the folder .*first"):
         monitors.stream_listing_validation(spark, str(tmp_path / "second"), settings)
+
+
+def test_a_listing_that_is_edited_in_a_replaced_file_is_not_stored_again(spark, tmp_path, settings):
+    for price, ids in [("$1", [1]), ("$22", [1, 2])]:
+        rows = [{"id": key, "price": price} for key in ids]
+        write_table(tmp_path / "listings.parquet", "listings", rows)
+        checked = monitors.stream_listing_validation(spark, str(tmp_path), settings)
+    assert sorted(checked["id", "price_clean"].collect()) == [(1, 1.0), (2, 22.0)]
