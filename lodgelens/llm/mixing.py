@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.corpus import (
     WORD,
-    broadcast_if_small,
     document_key,
     keyed_rows,
     store,
@@ -108,7 +107,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns and its id, as many times as the plan says."""
     key = F.struct(document_key(), "source").alias("key")
-    copies = broadcast_if_small(store(plan.where("copies > 0").select(key, "copies")))
+    copies = plan.where("copies > 0").select(key, "copies")
     rows = keyed_rows(docs).select(F.struct("key", "row.source").alias("key"), "row")
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
     return rows.join(copies, "key").select("row", repeats).select("row.*")
