@@ -6,7 +6,8 @@ re-parameterisation each value of the item is replaced by one value throughout.
 plain words are joined too, for copies in another case and for items that are mostly numbers.
 
 The texts are never shuffled. A bitmap of the benchmark's windows, of bounded size, discards
-nearly all windows of the corpus before the join; it only ever lets too many through.
+nearly all windows of the corpus before the join; it only ever lets too many through. A stock
+phrase that is too short to be a match never pairs the documents and items that share it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
@@ -46,6 +47,9 @@ class MatchRules:
     min_words: int = 13
     min_consistency: float = 0.8
 
+    def is_enough(self, words: Column, item_words: Column) -> Column:
+        return (words / item_words >= self.min_coverage) | (words >= self.min_words)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
@@ -83,7 +87,7 @@ def match_items(
     """
     items = store(_item_windows(benchmark, rules))
     windows = store(_document_windows(docs, items))
-    joined = lookup(windows, items, "hash", "inner")
+    joined = _join_windows(windows, store(_mark_stock_phrases(items, windows, rules)))
 
     def union(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
@@ -104,11 +108,49 @@ def match_items(
     matched = F.col("matched_words")
     coverage = matched / F.col("item_words")
     kind = F.when(matched > F.col("verbatim_words"), "template").otherwise("verbatim")
-    return pairs.where((coverage >= rules.min_coverage) | (matched >= rules.min_words)).select(
+    return pairs.where(rules.is_enough(matched, F.col("item_words"))).select(
         *pair[:3], matched, coverage.alias("coverage"), kind.alias("match_kind")
     )
 
 
+def _mark_stock_phrases(items: DataFrame, windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """The items' windows that the corpus uses, with their ``item`` and a flag ``is_stock``.
+
+    An item's stock windows are its most used ones, for as long as all of them together cover too
+    few words for a match. So every match holds another window too. Items of which the whole
+    corpus holds too little are left out.
+    """
+    uses = windows.groupBy("hash").agg(F.count("*").alias("uses"))
+    uses = store(uses.join(items.select("hash").distinct(), "hash", "left_semi"))
+    used = lookup(items, uses, "hash", "inner").withColumn("item", F.struct("item_id", "item_hash"))
+    words = (
+        used.withColumn("word", F.explode(F.sequence("first", "last")))
+        .groupBy("item", "item_words", "word")
+        .agg(F.max("uses").alias("uses"))
+    )
+    covered = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("uses")))
+    limits = (
+        words.withColumn("covered", covered)
+        .where(rules.is_enough(F.col("covered"), F.col("item_words")))
+        .groupBy("item")
+        .agg(F.max("uses").alias("max_uses"))
+    )
+    is_stock = (F.col("uses") > F.col("max_uses")).alias("is_stock")
+    return used.join(limits, "item").select(*items.columns, "item", is_stock)
+
+
+def _join_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Equal windows of documents and items, stock ones only for pairs that share another."""
+    telling = lookup(windows, items.where("NOT is_stock"), "hash", "inner")
+    stock = items.where("is_stock")
+    if stock.isEmpty():
+        return telling
+    candidates = store(telling.select(document_key(), "item").distinct())
+    wanted = lookup(candidates, stock, "item", "inner")
+    held = windows.select("*", document_key()).distinct()
+    return telling.unionByName(wanted.join(held, ["key", "hash"]).drop("key"))
+
+
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches):

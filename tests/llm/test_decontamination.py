@@ -1,9 +1,10 @@
 """Benchmark items found verbatim and re-parameterised. The questions are made up for the test."""
 
+import random
 import re
 
 from lodgelens.llm import decontamination, queries
-from lodgelens.llm.corpus import read_table
+from lodgelens.llm.corpus import read_table, store
 from tests.llm.corpora import corpus, numbered, odd_rows, prose
 from tests.support import frame
 
@@ -61,6 +62,49 @@ def test_ties_go_to_the_smallest_item(spark):
     assert (found.item_id, found.n_items) == (5, 2)
 
 
+def test_a_phrase_that_all_documents_and_items_share_does_not_pair_them(spark):
+    opening = "choose the best answer to the question that follows below"
+    questions = [" ".join(f"q{'x' * at}{end}" for end in "abcdefghijklmno") for at in range(40)]
+    items = [(at, f"{opening} {question}") for at, question in enumerate(questions)]
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    docs = corpus(spark, numbered([items[7][1], *[f"{opening} zzz"] * 200]))
+
+    rules = decontamination.MatchRules()
+    item_windows = store(decontamination._item_windows(benchmark, rules))
+    windows = store(decontamination._document_windows(docs, item_windows))
+    marked = store(decontamination._mark_stock_phrases(item_windows, windows, rules))
+    joined = decontamination._join_windows(windows, marked).collect()
+    # The one copy has 18 windows, as plain words and as a template.
+    assert [row.item_id for row in joined] == [7] * 36
+
+
+def test_items_made_of_common_and_rare_phrases_equal_a_brute_force_search(spark, either_size):
+    draw = random.Random(5)
+    phrases = [[f"w{head}{end}" for end in "abcdefgh"] for head in "abcdefghijklmn"]
+
+    def text(n_phrases):
+        chosen = draw.choices(phrases, [1 / rank for rank in range(1, 15)], k=n_phrases)
+        return [word for phrase in chosen for word in phrase]
+
+    items = {key: text(draw.randint(1, 5)) for key in (None, *range(25))}
+    docs = {key: text(draw.randint(0, 4)) for key in (None, *range(60))}
+    expected = {}
+    for doc_id, doc in docs.items():
+        held = {tuple(doc[at : at + 8]) for at in range(len(doc) - 7)}
+        for item_id, item in items.items():
+            starts = [at for at in range(len(item) - 7) if tuple(item[at : at + 8]) in held]
+            n_words = len({at + step for at in starts for step in range(8)})
+            if n_words >= 13 or 2 * n_words >= len(item):
+                expected[doc_id, item_id] = n_words
+
+    found = decontamination.match_items(
+        frame(spark, "doc_id bigint, text string", [(k, " ".join(v)) for k, v in docs.items()]),
+        frame(spark, "item_id bigint, text string", [(k, " ".join(v)) for k, v in items.items()]),
+    ).collect()
+    assert 0 < len(found) == len(expected) < len(docs) * len(items) / 2
+    assert {(row.doc_id, row.item_id): row.matched_words for row in found} == expected
+
+
 def test_the_sample_corpus_equals_a_plain_search(spark, sample_folder):
     def plain(text):
         return " " + " ".join(re.findall(r"\w+", text.casefold())) + " "
