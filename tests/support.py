@@ -23,7 +23,6 @@ AS_IF_LARGE = {
 }
 
 
-
 def frame(spark, schema, rows):
     """A DataFrame from tuples, or from bare values for a single column."""
     names = StructType.fromDDL(schema).names
