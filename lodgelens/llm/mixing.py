@@ -22,6 +22,7 @@ from lodgelens.llm.corpus import (
     WORD,
     document_key,
     keyed_rows,
+    shuffle_partitions,
     store,
     text_hash,
     texts_of,
@@ -36,6 +37,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 _UNIT = ("doc_id", "text_hash", "size", "n_rows")
 _SOURCE = ("source", "source_size", "target")
+_REPEATS_PER_RUN = 1024
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -71,8 +73,9 @@ def plan_mix(
     target, and the plan depends only on the seed and the documents, not on their order.
 
     Rows that agree in id, text and source share one row of the plan, which counts them in
-    ``n_rows``. Null is an id and a source like any other. A null or empty text has size zero and
-    no copies. A long text counts in full and is never cut. No rows give none.
+    ``n_rows`` and gives the ``copies`` of them all together. Null is an id and a source like any
+    other. A null or empty text has size zero and no copies. A long text counts in full and is
+    never cut. No rows give none.
     """
     if fan_in < 2:
         raise ValueError("groups need at least two documents")
@@ -87,30 +90,60 @@ def plan_mix(
     targets = _with_targets(weighted, budget_share, max_epochs).select(*_SOURCE, "n_groups")
 
     epochs = F.least(F.try_divide("target", "source_size"), F.lit(float(max_epochs)))
-    whole = F.when(F.col("size") > 0, F.floor(epochs)).otherwise(0)
-    words = (F.col("size") * F.col("n_rows")).cast("double")
+    # Equal rows pool their fractions first, which leaves only one of their copies undecided.
+    expected = epochs * F.col("n_rows")
+    whole = F.when(F.col("size") > 0, F.floor(expected)).otherwise(0)
+    words = F.col("size").cast("double")
     ticket = F.xxhash64("doc_id", "text_hash", F.lit(seed))
     entries = attach(units, targets, ["source"]).select(
         *_SOURCE,
         F.pmod(ticket, F.col("n_groups")).alias("group"),
         F.xxhash64(ticket).alias("ticket"),
         words.alias("words"),
-        (words * (epochs - whole)).alias("mass"),
+        (words * (expected - whole)).alias("mass"),
         F.struct(*_UNIT, whole.alias("whole")).alias("unit"),
     )
-    n_groups = weighted.agg(F.max("n_groups")).first()[0] or 1
+    n_groups = max(_largest(weighted, "n_groups"), 1)
     copies = F.col("unit.whole") + F.col("rounds_up").cast("bigint")
     rounded = _round_in_tree(entries, n_groups, fan_in)
     return rounded.select("unit.*", *_SOURCE, copies.alias("copies")).drop("whole")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns and its id, as many times as the plan says."""
+    """Each document, with all its columns and its id, as many times as the plan says.
+
+    Of rows that agree in id, text and source, the least by its other columns stands for all.
+    They collapse before the shuffle, so they may be any share of the corpus.
+    """
     key = F.struct(document_key(), "source").alias("key")
     copies = plan.where("copies > 0").select(key, "copies")
     rows = keyed_rows(docs).select(F.struct("key", "row.source").alias("key"), "row")
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(copies, "key").select("row", repeats).select("row.*")
+    if _largest(plan, "n_rows") > 1:
+        rows = rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return _repeat(rows.join(copies, "key"), "copies", _largest(plan, "copies")).select("row.*")
+
+
+def copies_by_row(plan: DataFrame) -> DataFrame:
+    """The plan with one row per input row. Equal rows share their copies as evenly as they can."""
+    rows = _repeat(plan, "n_rows", _largest(plan, "n_rows"))
+    share = F.expr("(copies + n_rows - turn) div n_rows")
+    return rows.withColumn("copies", share).drop("n_rows", "turn")
+
+
+def _largest(df: DataFrame, column: str) -> int:
+    return df.agg(F.max(column)).first()[0] or 0
+
+
+def _repeat(df: DataFrame, times: str, at_most: int) -> DataFrame:
+    """Each row ``times`` times, numbered in ``turn`` from 1. Many tasks share a long series."""
+    one, is_long = F.lit(1), F.col(times) > _REPEATS_PER_RUN
+    if at_most <= _REPEATS_PER_RUN:
+        return df.withColumn("turn", F.explode(F.sequence(one, times)))
+    firsts = F.explode(F.sequence(one, times, F.lit(_REPEATS_PER_RUN)))
+    runs = df.where(is_long).withColumn("first", firsts).repartition(shuffle_partitions(df))
+    last = F.least(F.col("first") + _REPEATS_PER_RUN - 1, times)
+    long = runs.withColumn("turn", F.explode(F.sequence("first", last))).drop("first")
+    return _repeat(df.where(~is_long), times, _REPEATS_PER_RUN).union(long)
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:

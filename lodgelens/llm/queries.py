@@ -102,8 +102,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
-    plan = training_mix(read_documents(spark, data_dir))
-    rows = plan.select("*", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rows = mixing.copies_by_row(training_mix(read_documents(spark, data_dir)))
     return rows.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )

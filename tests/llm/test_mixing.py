@@ -6,7 +6,7 @@ import pytest
 
 from lodgelens.llm import mixing, queries
 from tests.llm.corpora import corpus, odd_rows, words_of
-from tests.support import assert_same_rows, without_cross_joins_or_python
+from tests.support import assert_same_rows, largest_partition_share, without_cross_joins_or_python
 
 
 def plain_targets(sizes):
@@ -30,6 +30,11 @@ def skewed_rows():
     return [(n, "w " * (1 + n * n % 37), "en", sources[n % 8]) for n in range(1000, 4000)]
 
 
+def copied_rows():
+    """One row, without an id, is nearly the whole corpus."""
+    return [(None, "w " * 10, "en", "only")] * 9001 + [(n, "w w", "en", "only") for n in range(50)]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), skewed_rows()], ids=["odd", "skewed"])
 def test_each_source_ends_within_half_a_document_of_its_target(spark, as_folder, either_size, rows):
     result = queries.source_mixing(spark, as_folder(documents=corpus(spark, rows))).collect()
@@ -44,7 +49,7 @@ def test_each_source_ends_within_half_a_document_of_its_target(spark, as_folder,
         assert row.taken == row.copies * row.size <= 2 * row.size
         assert row.size == 0 or abs(row.copies - row.target / row.source_size) < 1
     for source, target in targets.items():
-        largest = max(rows.count(r) * len(words_of(r[1])) for r in rows[:400] if r[3] == source)
+        largest = max(len(words_of(text)) for _, text, _, s in rows if s == source)
         assert abs(taken[source] - target) <= largest / 2 + 1e-6
 
 
@@ -76,6 +81,17 @@ def test_applying_a_plan_repeats_whole_rows_without_python(spark):
     assert_same_rows(mixed, 2 * [row for row in weighted if words_of(row.text)])
 
 
+def test_a_much_repeated_row_meets_the_target_and_is_spread_over_tasks(spark, as_if_large):
+    docs, target = corpus(spark, copied_rows()), 1.5 * 90_110
+    plan = queries.training_mix(docs)
+    by_row, mixed = mixing.copies_by_row(plan).collect(), mixing.apply_mix(docs, plan)
+    taken = sum(row.size * row.copies for row in by_row)
+    assert abs(taken - target) <= 5
+    assert len(by_row) == 9051 and {row.copies for row in by_row} == {1, 2}
+    assert sum(len(words_of(row.text)) for row in mixed.select("text").collect()) == taken
+    assert mixed.columns == docs.columns and largest_partition_share(mixed) < 0.25
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(ValueError, match="weight"):
         mixing.plan_mix(corpus(spark, odd_rows()), mixing.named_weights({"Z": -1}))
