@@ -27,7 +27,7 @@ from lodgelens.session import collect_small
 
 UNDETERMINED = "und"
 
-_CHUNK_BYTES, _TEXTS_PER_PRODUCT = 2**17, 64
+_CHUNK_BYTES, _BLOCK_CHARS, _TEXTS_PER_PRODUCT = 2**17, 2**18, 64
 # An n-gram is known by a hash of this many bits. The bits above it number the text.
 _GRAM_BITS = 44
 _FIT_TASKS = 16
@@ -147,22 +147,33 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
 def _distinct_grams(texts: pa.Array, max_gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-grams, as a ragged array of hashes.
 
-    Texts are put in lower case between two spaces, and ASCII digits and signs become spaces.
+    Texts are put in lower case between two spaces, and ASCII digits and signs become spaces. A long
+    one is read in overlapping blocks, of which only the distinct n-grams stay in memory.
     """
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
     plain = _LETTERS_OR_SPACE[arrays.bytes_of(padded)[0]].tobytes().decode()
-    characters = np.frombuffer(plain.encode("utf-32-le"), "<u4").astype(np.uint64)
+    characters = np.frombuffer(plain.encode("utf-32-le"), "<u4")
     bounds = arrays.bounds_of(pc.utf8_length(padded).to_numpy())
+    keys = np.zeros(0, np.uint64)
+    for start in range(0, len(characters), _BLOCK_CHARS):
+        block = characters[start : start + _BLOCK_CHARS + max_gram - 1].astype(np.uint64)
+        keys = np.append(keys, _gram_keys(block, np.clip(bounds - start, 0, len(block)), max_gram))
+        keys.sort()
+        keys = keys[arrays.run_starts(keys)]
+    firsts = np.arange(len(bounds), dtype=np.uint64) << _GRAM_BITS
+    return keys & np.uint64(2**_GRAM_BITS - 1), np.searchsorted(keys, firsts)
+
+
+def _gram_keys(characters: np.ndarray, bounds: np.ndarray, max_gram: int) -> np.ndarray:
+    """The text's number and the hash of the n-gram that ends at each character, by length."""
+    text_starts = bounds[bounds < len(characters)]
     text = arrays.owners(bounds).astype(np.uint64) << _GRAM_BITS
     keys = np.empty((max_gram, len(characters)), np.uint64)
     hashes = np.zeros_like(characters)
     for row in keys:
         # An n-gram that would reach back before its text is the shorter one over again.
         hashes = np.roll(hashes, 1)
-        hashes[bounds[:-1]] = 0
+        hashes[text_starts] = 0
         hashes = (hashes + characters) * np.uint64(arrays.GOLDEN)
         np.bitwise_or(text, hashes >> (64 - _GRAM_BITS), out=row)
-    keys = np.sort(keys, axis=None)
-    keys = keys[arrays.run_starts(keys)]
-    firsts = np.arange(len(bounds), dtype=np.uint64) << _GRAM_BITS
-    return keys & np.uint64(2**_GRAM_BITS - 1), np.searchsorted(keys, firsts)
+    return keys
