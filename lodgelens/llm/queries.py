@@ -53,9 +53,12 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones.
+
+    An assignment is reported from the start of its name to the end of its value.
+    """
     docs = read_documents(spark, data_dir)
-    found = secret_scan.find_secrets(docs, secret_scan.train_tagger(docs))
+    found = secret_scan.find_secrets(docs, secret_scan.train_tagger(docs), whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

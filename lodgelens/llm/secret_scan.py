@@ -68,41 +68,49 @@ def train_tagger(
     return fit_chain(slots, tags[is_used], is_start[is_used], N_SLOTS * SLOT_SIZE)
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """Each document's ``spans`` of ``(kind, start, end)``: code points, with exclusive ends.
 
     All finds of the fixed patterns are there. The tagger adds those of its own, of kind ``crf``,
     that these do not already cover. Spans are ordered by start, and ties as in ``KINDS``.
 
+    An ``assign`` span is the value alone, which is the part to redact. With ``whole_matches`` it
+    starts at the name instead, and covers all of ``token = value``.
+
     There is one row per input row, whatever its id; no rows give none. A null or empty text has
     no spans, and a long one is scanned in full.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches, _CHUNK_BYTES):
-            spans = pa.array(_all_spans(batch["text"], tagger), pa.list_(_SPAN))
+            spans = pa.array(_all_spans(batch["text"], tagger, whole_matches), pa.list_(_SPAN))
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
     return texts_of(docs).mapInArrow(scan, schema)
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    """The leftmost matches of each pattern that do not overlap, less those that are too short."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """The leftmost matches of each pattern that do not overlap, less those with too short a secret.
+
+    A span covers the secret, or with ``whole_matches`` all that the pattern matched.
+    """
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= min_length
     ]
 
 
-def _all_spans(texts: pa.Array, tagger: ChainModel) -> list[list[tuple[str, int, int]]]:
+def _all_spans(
+    texts: pa.Array, tagger: ChainModel, whole_matches: bool
+) -> list[list[tuple[str, int, int]]]:
     spans = [[] for _ in range(len(texts))]
     # Arrow's much faster engine picks the texts in which any pattern may be found.
     any_pattern = "|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())
     for row in np.flatnonzero(arrays.matches(texts, any_pattern)).tolist():
-        spans[row] = pattern_spans(texts[row].as_py())
+        spans[row] = pattern_spans(texts[row].as_py(), whole_matches)
     for row, start, end in _tagged_spans(Tokens(texts), tagger):
         spans[row].append((TAGGED, start, end))
     return [list(_in_order(found)) if found else found for found in spans]

@@ -56,7 +56,7 @@ def test_the_report_on_odd_rows(spark, as_folder):
     rows = odd_rows() + [(900, long_text, None, None)]
     result = queries.secret_scanning(spark, as_folder(documents=corpus(spark, rows))).collect()
     span = f"{len(long_text) - 32}:{len(long_text)}"
-    listed = f"assign:{span},hex:{span}"
+    listed = f"assign:{long_text.index('secret=')}:{len(long_text)},hex:{span}"
     assert len(result) == len(rows)
     assert (900, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed) in result
     assert {row[1:] for row in result if row.doc_id != 900} == {
@@ -64,6 +64,30 @@ def test_the_report_on_odd_rows(spark, as_folder):
     }
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, as_folder):
+    expected = {
+        "é😀 API_KEY\" : 'abc.123' token=short": (1, 0, 0, "assign:3:22"),
+        f'token = "{HEX}"': (1, 0, 1, "assign:0:41,hex:9:41"),
+        f"passwd:AKIA{'Z' * 16} Secret=abcdef": (2, 1, 0, "assign:0:27,access:7:27,assign:28:41"),
+        f"{HEX}apikey=abcdef": (1, 0, 1, "hex:0:33,assign:32:45"),
+        "password = abcde": (0, 0, 0, ""),
+    }
+    folder = as_folder(documents=corpus(spark, numbered(expected)))
+    result = sorted(queries.secret_scanning(spark, folder).collect())
+    for row, (*counts, listed) in zip(result, expected.values(), strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert ",".join(span for span in row.spans.split(",") if "crf" not in span) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_an_assignment_is_found_as_its_value_or_as_a_whole(spark, tagger):
+    docs = corpus(spark, numbered(["log in with password: n4Kq7ZpL2xVw today"]))
+    values = secret_scan.find_secrets(docs, tagger)
+    assignments = secret_scan.find_secrets(docs, tagger, whole_matches=True)
+    assert values.first().spans == [("assign", 22, 34)]
+    assert assignments.first().spans == [("assign", 12, 34)]
+
+
 def test_the_tagger_finds_what_the_patterns_miss(spark, tagger):
     secrets = {
         "café 😀 curl -H 'Authorization: Bearer {}' now": "q8Zr2LmX0vTn5KpW7dYb3Hs9",
