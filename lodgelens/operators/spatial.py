nearby_price_benchmark: shuffle fewer copies of each listing

Symptom: On 200,000 listings (0.04 GB) the job wrote 418 MB of shuffle and read 439 MB.
Evidence: Each search circle went to about 15 grid cells and each listing to 15 grids (245 MB), the pairs came back from as many tasks (79 MB), and every finished neighbour list was shuffled once more (30 MB).
Fix: Cells are at least as wide as their circle and each grid is four times as coarse as the last; rows travel without unit vectors, and only spots of eleven or more listings look their list up again.
Effect: at 1 GB of input CPU 1337 -> 668 s, shuffle 5.48 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 386 -> 654 MB; at 6 GB of input CPU 6326 -> 2631 s, shuffle 30.06 -> 11.20 GB, spill 0.89 -> 0.19 GB, read 0.26 -> 0.26 GB, longest task 80 -> 65 s, peak JVM execution memory of a task 1124 -> 1057 MB; with hot keys, at 1 GB of input CPU 1274 -> 646 s, shuffle 5.48 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 386 -> 654 MB.

@@ -1,11 +1,12 @@
 """Exact spatial joins as equi-joins on grid cells: points in polygons, and nearest neighbours.
 
-Each polygon, or each circle to be searched, picks the grid whose cells are about its own size, so
+Each polygon, or each circle to be searched, picks a grid whose cells suit its own size, so
 it touches only a few. Points enter every grid in use. Crowded cells are salted like any hot key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,11 @@ EARTH_RADIUS_MM = 6_371e6
 
 # A polygon is about this many cells across.
 _CELLS_PER_POLYGON = 4
+# A circle is shuffled once per cell and a point once per grid, so cells are wider than their
+# circles, and each grid is several times as coarse as the one before.
+_RADII_PER_CELL, _CIRCLE_GRID_RATIO = 2, 4
+# A millionth over, for the rounding error of haversines between antipodes.
+_MAX_DEGREES_PER_MM = math.degrees(1.000001 / EARTH_RADIUS_MM)
 # Shifts and masks that move the bits of a 32-bit number to the even places of a 64-bit one.
 _BIT_SPREAD = (
     (16, 0x0000FFFF0000FFFF),
@@ -92,37 +98,61 @@ def nearest_neighbours(
     ``k + 1`` of them can be anyone's neighbours, so a spot may hold any share of the rows.
     """
     rows = materialize(points.select(F.struct(group, "latitude", "longitude").alias("_spot"), "*"))
-    members = materialize(_first(rows, "_spot", [key], k + 1))
+    members = materialize(_members(rows, key, k + 1))
     circles = materialize(_search_circles(members, key, group, k))
-    near = _within_reach(spread(members), circles, group)["_circle", "_distance", key, *values]
+    candidates = spread(members.select("_spot", *points.columns))
+    near = _within_reach(candidates, circles, group)["_circle", "_distance", key, *values]
     ranked = F.struct("_distance", key, F.struct(key, *values).alias("row"))
     lists = (
         _first(near, "_circle", ["_distance", key], k + 1)
         .groupBy("_circle")
         .agg(F.sort_array(F.collect_list(ranked))["row"].alias("_nearest"))
-        .join(circles, "_circle")
     )
+    listed = materialize(members.join(lists, "_circle", "left"))
+    # Only a full spot can have rows beside its members, so no other list has to move again.
+    full_spots = listed.where("_is_full AND _is_first").select("_spot", "_nearest")
+    crowded = lookup(rows, full_spots, "_spot", "inner")
+    every_row = listed.where("NOT _is_full").select(crowded.columns).union(crowded)
     others = F.slice(F.filter("_nearest", lambda row: row[key] != F.col(key)), 1, k)
-    listed = lookup(rows, materialize(lists.select("_spot", "_nearest")), "_spot")
-    return listed.select(*points.columns, others.alias("neighbours"))
+    return every_row.select(*points.columns, others.alias("neighbours"))
+
+
+def _members(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """Each spot's first ``n`` rows, with its ``_circle`` and whether it ``_is_full`` with them."""
+    at_spot = Window.partitionBy("_spot")
+    return _first(rows, "_spot", [key], n).withColumns(
+        {
+            "_circle": F.min(key).over(at_spot),
+            "_is_full": F.count("*").over(at_spot) == n,
+            "_is_first": F.row_number().over(at_spot.orderBy(key)) == 1,
+        }
+    )
 
 
 def _within_reach(members: DataFrame, circles: DataFrame, group: str) -> DataFrame:
     """Each member with every ``_circle`` of its group that holds it, and the ``_distance``."""
-    centre, spot, cell = F.col("_centre"), F.col("_spot"), F.col("_cell")
-    radius = F.least((F.col("_reach") + 1) / EARTH_RADIUS_MM, F.lit(2.0))
-    centres = spread(circles).withColumn("_from", _unit_vector(spot))
-    boxes = {axis: (F.col("_from")[axis] - radius, F.col("_from")[axis] + radius) for axis in "xyz"}
-    covered = _cover(centres.withColumnRenamed("_spot", "_centre"), radius, boxes)
-    cells = materialize(covered.withColumn("_cell", cell.withField("of", centre[group])))
-    located = members.withColumn("_to", _unit_vector(spot))
-    placed = _in_grids(located, cells, {axis: F.col("_to")[axis] for axis in "xyz"})
-    placed = placed.withColumn("_cell", cell.withField("of", spot[group]))
-    # A chord is never longer than its arc, and rules out most pairs without any trigonometry.
-    gaps = [F.col("_to")[axis] - F.col("_from")[axis] for axis in "xyz"]
-    is_close = sum(gap * gap for gap in gaps) <= radius * radius
-    pairs = lookup(placed, cells, "_cell", "inner").where(is_close)
-    return pairs.withColumn("_distance", distance_mm(centre, spot))
+    spot, at = F.col("_spot"), _unit_vector(F.col("_spot"))
+    cell = F.col("_cell").withField("of", spot[group])
+    angle = (F.col("_reach") + 1) / EARTH_RADIUS_MM
+    radius = F.least(angle, F.lit(2.0))
+    # The least that a degree of longitude measures anywhere in the circle, in degrees of latitude.
+    narrowing = F.cos(F.least(F.radians(F.abs(spot["latitude"])) + angle, F.pi() / 2))
+    centres = spread(circles).withColumns(
+        {"_north": spot["latitude"], "_east": spot["longitude"], "_narrowing": narrowing}
+    )
+    boxes = {axis: (at[axis] - radius, at[axis] + radius) for axis in "xyz"}
+    covered = _cover(centres, _RADII_PER_CELL * radius, boxes, _CIRCLE_GRID_RATIO)
+    cells = materialize(covered.withColumn("_cell", cell).drop("_spot"))
+    placed = _in_grids(members, cells, {axis: at[axis] for axis in "xyz"}).withColumn("_cell", cell)
+    # These gaps never overstate a distance, and rule out most pairs without any trigonometry.
+    across = F.abs(F.col("longitude") - F.col("_east"))
+    gaps = F.col("latitude") - F.col("_north"), F.least(across, 360 - across) * F.col("_narrowing")
+    limit = (F.col("_reach") + 1) * _MAX_DEGREES_PER_MM
+    is_close = sum(gap * gap for gap in gaps) <= limit * limit
+    centre = F.struct(F.col("_north").alias("latitude"), F.col("_east").alias("longitude"))
+    distance = distance_mm(centre, F.struct("latitude", "longitude"))
+    pairs = lookup(placed, cells, "_cell", "inner").where(is_close & (distance <= F.col("_reach")))
+    return pairs.withColumn("_distance", distance)
 
 
 def distance_mm(a: Column, b: Column) -> Column:
@@ -169,9 +199,12 @@ def _first(df: DataFrame, group: str, order_by: Sequence[str], n: int) -> DataFr
     return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
-def _cover(df: DataFrame, min_side: Column, boxes: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """Each row once for every ``_cell`` that its box touches. A cell's side is a power of two."""
-    cells, side = df.withColumn("side", F.pow(2.0, F.ceil(F.log2(min_side)))), F.col("side")
+def _cover(
+    df: DataFrame, min_side: Column, boxes: dict[str, tuple[Column, Column]], ratio: int = 2
+) -> DataFrame:
+    """Each row once for every ``_cell`` that its box touches. Sides are powers of ``ratio``."""
+    power = F.ceil(F.log2(min_side) / math.log2(ratio))
+    cells, side = df.withColumn("side", F.pow(float(ratio), power)), F.col("side")
     for axis, (low, high) in boxes.items():
         touched = F.sequence(F.floor(low / side), F.floor(high / side))
         cells = cells.withColumn(axis, F.explode(touched))

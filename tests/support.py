@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from itertools import takewhile
@@ -76,6 +77,27 @@ def without_cross_joins_or_python(spark):
     assert list(filter(re.compile("NestedLoop|Cartesian|Python|Pandas|Arrow").search, steps)) == []
 
 
+@contextmanager
+def stage_totals(spark):
+    """Counts the rows that the jobs within the block read, and the rows and bytes they shuffle."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # In a long session, skipped stages are the first to be forgotten.
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals["rows_read"] += stage.inputRecords()
+            totals["rows_shuffled"] += stage.shuffleWriteRecords()
+            totals["bytes_shuffled"] += stage.shuffleWriteBytes()
+
+
 def largest_partition_share(df):
     sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()

@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pytest
 
+from lodgelens.operators.spatial import nearest_neighbours
 from lodgelens.plans import locations
 from lodgelens.plans.market_sql import BOUNDARY_FEATURES, WITH_LISTINGS
 from tests.markets import feature_collection, write_market
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, frame, query, stage_totals
 
 
 def square(west, south, side):
@@ -101,6 +102,44 @@ def test_neighbours_across_the_date_line_and_the_pole(spark, tmp_path, as_if_lar
     assert_same_rows(found, benchmarks_from_all_pairs(market))
 
 
+def test_a_listing_is_shuffled_as_few_rows_however_varied_the_density(spark, tmp_path, as_if_large):
+    rng = random.Random(2)
+    spots = [(10 ** rng.uniform(-3, 0), rng.uniform(0, math.tau)) for _ in range(2000)]
+    listings = [
+        {"id": n, "latitude": 50 + r * math.sin(turn), "longitude": 8 + r * math.cos(turn)}
+        | {"price": str(n), "room_type": "a"}
+        for n, (r, turn) in enumerate(spots)
+    ]
+    market = write_market(tmp_path, listings=listings)
+    with stage_totals(spark) as totals:
+        found = locations.nearby_price_benchmark(spark, market).collect()
+    assert_same_rows(found, benchmarks_from_all_pairs(market))
+    assert 0 < totals["rows_shuffled"] < 45 * len(listings)
+
+
+def test_neighbours_of_null_and_repeated_keys_and_of_full_spots(spark, either_size):
+    groups = {
+        "no key": [(None, 1.0), (1, 2.0), (2, 3.0)],
+        "copies": [(3, 1.0), (3, 1.0), (4, 2.0)],
+        "just full": [(5, 1.0), (6, 1.0), (7, 1.0), (8, 2.0)],
+        "overfull": [(9, 1.0), (9, 1.0), (10, 1.0), (11, 1.0), (11, 1.0)],
+        "two spots": [(12, 1.0), (12, 9.0), (13, 2.0), (14, 7.0)],
+        None: [(15, -90.0), (16, 90.0)],
+    }
+    rows = [(key, name, north, 0.0) for name, spots in groups.items() for key, north in spots]
+    points = frame(spark, "id int, kind string, latitude double, longitude double", rows)
+    found = nearest_neighbours(points, "id", "kind", 2).select("id", "neighbours.id").collect()
+    expected = [
+        *[(None, None), (1, [2]), (2, [1])],
+        *[(3, [4]), (3, [4]), (4, [3, 3])],
+        *[(5, [6, 7]), (6, [5, 7]), (7, [5, 6]), (8, [5, 6])],
+        *[(9, [10]), (9, [10]), (10, [9, 9]), (11, [9, 9]), (11, [9, 9])],
+        *[(12, [13]), (12, [13]), (13, [12, 14]), (14, [12, 13])],
+        *[(15, [16]), (16, [15])],
+    ]
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize(
     "job", [locations.locate_listings_in_areas, locations.nearby_price_benchmark]
 )
