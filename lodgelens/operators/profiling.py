@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
+from operator import or_
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
@@ -159,20 +161,44 @@ def first_values(df: DataFrame, order_by: str, n: int = 3) -> dict[str, list[str
 def smallest_values(df: DataFrame, n: int = 3) -> dict[str, list[str]]:
     """Each column's ``n`` smallest distinct values, as text.
 
-    A glimpse of any few rows shows how large these can be at most. Each column is then read once,
-    with that bound as a filter on the scan, so hardly any of its values are shuffled.
+    A glimpse of any few rows gives the smallest so far, and one scan looks in the columns together
+    for smaller ones. A column of mostly distinct values may have many, and is read alone.
     """
-    values = _with_nan_as_null(df)
+    names = [f"_{index}" for index in range(len(df.columns))]
+    values = _with_nan_as_null(df).toDF(*names)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    reals = [name for name, kind in values.dtypes if kind in _FLOATING_TYPES]
+    values = values.withColumns({name: F.col(name) + 0.0 for name in reals})
     glimpse = values.limit(_GLIMPSE_ROWS).collect()
+    seen = {name: {row[name] for row in glimpse} - {None} for name in names}
 
-    def smallest(name: str) -> list[str]:
-        column = F.col(quoted(name))
-        seen = sorted({row[name] for row in glimpse} - {None})
-        wanted = column <= seen[n - 1] if len(seen) >= n else column.isNotNull()
-        found = values.select(column).where(wanted).distinct().orderBy(column).limit(n)
-        return [_as_text(value) for (value,) in found.collect()]
+    def is_smaller(name: str) -> Column:
+        column, so_far = F.col(name), sorted(seen[name])[:n]
+        in_range = column < so_far[-1] if len(so_far) == n else column.isNotNull()
+        return in_range & ~column.isin(so_far)
 
-    return dict(zip(df.columns, map_concurrently(df.sparkSession, smallest, df.columns)))
+    def search(columns: list[str]) -> list[Row]:
+        return _smallest_cells(values.select(columns), list(map(is_smaller, columns)), n).collect()
+
+    together = [name for name in names if len(seen[name]) <= _GLIMPSE_ROWS / 2]
+    scans = filter(None, [together, *([name] for name in names if name not in together)])
+    for row in chain.from_iterable(map_concurrently(df.sparkSession, search, scans)):
+        for name, value in row.asDict().items():
+            seen[name].add(value)
+    smallest = (sorted(seen[name] - {None})[:n] for name in names)
+    return {column: list(map(_as_text, found)) for column, found in zip(df.columns, smallest)}
+
+
+def _smallest_cells(df: DataFrame, wanted: Sequence[Column], n: int) -> DataFrame:
+    """Each column's ``n`` smallest distinct values among its ``wanted`` ones, one to a row."""
+    rows = df.where(reduce(or_, wanted))
+    if len(df.columns) == 1:
+        return rows.distinct().orderBy(df.columns).limit(n)
+    flagged = rows.select("*", F.posexplode(F.array(*wanted)).alias("i", "is_wanted"))
+    own = (F.when(F.col("i") == i, F.col(name)).alias(name) for i, name in enumerate(df.columns))
+    cells = flagged.where("is_wanted").select("i", *own).distinct()
+    rank = F.row_number().over(Window.partitionBy("i").orderBy(*df.columns))
+    return cells.withColumn("rank", rank).where(F.col("rank") <= n).select(df.columns)
 
 
 def _as_text(value: Any) -> str:
@@ -188,7 +214,8 @@ def count_duplicates(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
 
     Three equal rows count 2 in ``n_surplus_rows`` and 3 in ``n_member_rows``. With a natural
     ``key`` it also gives ``n_repeated_keys`` and ``max_rows_per_key``, copies or not. The keys are
-    then counted first, and if few repeat, only their rows are compared in full.
+    then counted first, and if few repeat, only their rows are compared in full. ``n_rows`` then
+    takes a scan of its own, which a caller saves by dropping that column.
     """
     if not key:
         return _count_copies(df)
@@ -198,11 +225,12 @@ def count_duplicates(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     suspects = df if n_repeated else df.limit(0)
     if n_repeated and fits_broadcast(repeated):
         suspects = df.select("*", packed).join(F.broadcast(repeated), "_key", "left_semi")
+    most = most or int(not df.isEmpty())
     return (
         _count_copies(suspects.drop("_key"))
         .withColumn("n_rows", df.selectExpr("count(*)").scalar())
         .withColumn("n_repeated_keys", F.lit(n_repeated).cast("bigint"))
-        .withColumn("max_rows_per_key", F.least("n_rows", F.lit(most or 1)))
+        .withColumn("max_rows_per_key", F.lit(most).cast("bigint"))
     )
 
 

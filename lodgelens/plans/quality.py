@@ -225,12 +225,13 @@ def quality_report(market: Market, tables: Mapping[str, DataFrame]) -> dict[str,
     profiles, duplicates, violations, samples = concurrently(
         spark,
         partial(collect_small, profiling.exact_profile(tables)),
-        lambda: collect_small(_copies(spark, tables)),
+        lambda: collect_small(_copies(spark, tables).drop("n_rows")),
         partial(collect_small, validation.count_violations(tables[LISTINGS.name], rules)),
         partial(_samples, spark, tables),
     )
     profile_of = {(row.table_name, row.column_name): row for row in profiles}
-    counts_of = {row.table_name: row.asDict() for row in duplicates}
+    sizes = {row.table_name: row.n_rows for row in profiles}
+    copies_of = {row.table_name: row.asDict() for row in duplicates}
 
     def describe(table: str, column: str) -> dict[str, Any]:
         profile = profile_of[table, column].asDict()
@@ -242,7 +243,8 @@ def quality_report(market: Market, tables: Mapping[str, DataFrame]) -> dict[str,
         "snapshot_date": settings.snapshot_date,
         "listing_violations": dict(violations),
         "tables": [
-            counts_of[table]
+            {"table_name": table, "n_rows": sizes[table]}
+            | copies_of[table]
             | {"n_columns": len(df.columns), "columns": [describe(table, c) for c in df.columns]}
             for table, df in tables.items()
         ],

@@ -12,11 +12,13 @@ from lodgelens.operators.validation import count_violations
 from lodgelens.plans import quality_sql
 from lodgelens.plans.cleaning import clean_listings
 from lodgelens.plans.listing_rules import clean, validation_rules
-from lodgelens.plans.quality import profile_distinct_approx
-from lodgelens.sources.schemas import LISTINGS
+from lodgelens.plans.market import Market
+from lodgelens.plans.quality import profile_distinct_approx, quality_report
+from lodgelens.sources.schemas import DATASETS, LISTINGS
 from lodgelens.sources.snapshot import Snapshot
 from lodgelens.sources.warehouse import Warehouse
-from tests.support import frame, plan_of, query
+from tests.markets import write_market
+from tests.support import frame, plan_of, query, stage_totals
 
 
 def test_profile_and_copies_of_one_column(spark):
@@ -57,6 +59,56 @@ def test_sample_values(spark):
     assert profiling.first_values(df, order_by="id")["flag"] == ["true", "false", "true"]
 
 
+def test_smallest_values_are_found_however_late_and_odd(spark, either_size):
+    df = spark.range(0, 6000, 1, 3).selectExpr(
+        "(6000 - id) div 3 AS i",
+        "string(6000 - id) AS varied",
+        "if(id < 5000, 10 * (id % 5), 15) AS between",
+        "if(id < 5990, NULL, substr('éZa', 1 + id % 3, id % 2)) AS late",
+        "CASE WHEN id = 0 THEN -0D WHEN id = 5999 THEN -1D ELSE double('NaN') END AS zero",
+        "id = 5999 AS flag",
+        "date(NULL) AS no",
+    )
+    assert profiling.smallest_values(df) == {
+        "i": ["0", "1", "2"],
+        "varied": ["1", "10", "100"],
+        "between": ["0", "10", "15"],
+        "late": ["", "Z", "a"],
+        "zero": ["-1.0", "0.0"],
+        "flag": ["false", "true"],
+        "no": [],
+    }
+    assert profiling.smallest_values(df.limit(0)) == dict.fromkeys(df.columns, [])
+
+
+@pytest.mark.parametrize(
+    ("rows", "counts"),
+    [
+        ([], (0, 0, 0, 0, 0)),
+        ([(None, None)], (1, 0, 0, 0, 1)),
+        ([(None, "a"), (None, "a"), (None, None), (1, "a"), (1, "b"), (2, "a")], (6, 1, 2, 2, 3)),
+    ],
+)
+def test_copies_under_null_and_repeated_keys(spark, rows, counts):
+    df = frame(spark, "id int, text string", rows)
+    assert profiling.count_duplicates(df, ["id"]).collect() == [counts]
+
+
+def test_the_report_scans_the_calendar_neither_per_column_nor_to_count_it(spark, tmp_path):
+    nights = [
+        {"listing_id": n // 4, "date": dt.date(2024, 1, 1), "available": True, "price": str(n % 9)}
+        for n in range(50_000)
+    ]
+    market = Market(spark, write_market(tmp_path, listing_calendar=nights), DEFAULT_SETTINGS)
+    tables = {dataset.name: market.snapshot.table(dataset) for dataset in DATASETS}
+    with stage_totals(spark) as totals:
+        report = quality_report(market, tables)
+    sizes = [(table["n_rows"], table["max_rows_per_key"]) for table in report["tables"]]
+    assert sizes == [(0, 0), (len(nights), 4), (0, 0), (0, 0)]
+    # Two scans for the profile, two for the copies and one for the examples.
+    assert totals["rows_read"] // len(nights) == 5
+
+
 def test_first_values_of_sparse_columns_are_found_however_late(spark):
     df = spark.range(1000).selectExpr(
         "id",
