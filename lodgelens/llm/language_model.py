@@ -86,21 +86,26 @@ def score_documents(
     # One order at a time and the largest first, so that scratch space is needed for only one.
     counts = [store(_count(blocks, n, n_buckets)) for n in range(order, 0, -1)]
     totals = _Totals(train_tokens, train_docs, counts[-1].agg(F.sum("n_distinct")).first()[0] or 0)
-    answers = reduce(DataFrame.unionByName, counts)
-    counted = blocks.groupBy("block").cogroup(answers.groupBy("receiver"))
 
-    cells = counted.applyInArrow(
-        lambda block, told: _Block(block).held_out_cells(told, order, totals),
-        "bucket bigint, cell bigint, events bigint",
-    )
+    # Fitting and scoring are one query, so that they share one shuffle of blocks and answers.
+    answers = reduce(DataFrame.unionByName, counts).repartition("receiver").groupBy("receiver")
+    dealt = blocks.repartition("block")
+
+    def hold_out(block: pa.Table, told: pa.Table) -> pa.Table:
+        return _Block(block).held_out_cells(told, order, totals)
+
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        return _Block(block).scores(told, order, totals, dict(block["weights"][0].as_py()))
+
+    counted = dealt.groupBy("block").cogroup(answers)
+    cells = counted.applyInArrow(hold_out, "bucket bigint, cell bigint, events bigint")
     histogram = cells.groupBy("bucket", "cell").agg(F.sum("events").alias("events"))
     fitted = histogram.groupBy("bucket").applyInArrow(
         lambda rows: _fit_bucket(rows, order), "bucket bigint, weights array<double>"
     )
-    weights = dict(store(fitted).collect())
-    scores = counted.applyInArrow(
-        lambda block, told: _Block(block).scores(told, order, totals, weights), _SCORE_SCHEMA
-    )
+    weights = fitted.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "weights"))))
+    weighted = dealt.withColumn("weights", weights.scalar()).groupBy("block").cogroup(answers)
+    scores = store(weighted.applyInArrow(score, _SCORE_SCHEMA))
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm import queries
 from lodgelens.llm.language_model import score_documents
+from lodgelens.session import materialize
 from tests.llm.corpora import corpus, lower_ascii, numbered, odd_rows, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stage_totals
 
 
 def tokens_of(text):
@@ -79,6 +80,28 @@ def test_scores_equal_a_plain_model_whatever_the_blocks(spark, order):
         assert sum(scores[250:]) > 0.75 * sum(row.base_score for row in few if row.held_out)
 
 
+def test_the_tokens_are_shuffled_once_however_often_the_scores_are_read(spark, either_size):
+    # Tokens drawn evenly from 200 words take a byte each, and outweigh all the counts.
+    chance, words = random.Random(0), [f"w{n}" for n in range(200)]
+    texts = [" ".join(chance.choices(words, k=10_000)) for _ in range(50)]
+    docs = materialize(corpus(spark, numbered(texts), 2))
+    with stage_totals(spark) as totals:
+        scored = score_documents(docs, F.lit(True), order=1)
+        n_tokens = sum(row.n_tokens for row in scored.collect())
+        assert scored.where("score < 0").count() == len(texts)
+    assert 0.9 * n_tokens < totals["bytes_shuffled"] < 1.5 * n_tokens
+
+
+def test_null_and_repeated_ids_and_texts_are_scored_like_any_others(spark):
+    texts = [*chain_texts(40), None, ""] * 2
+    rows = [(n % 3 or None, text) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scored = score_documents(docs, F.lit(True), block_bytes=2000).collect()
+    assert Counter(row.doc_id for row in scored) == Counter(key for key, _ in rows)
+    expected = sorted(plain_scores(texts, texts, 3))
+    assert sorted(row.score for row in scored) == pytest.approx(expected, rel=0.02)
+
+
 def test_probabilities_of_all_texts_add_up_to_one(spark):
     # With one known word and one slot for unknown ones, nearly all mass is in the short texts.
     training = ["", "", "", "a", "a", "a a"] * 5
